@@ -1,0 +1,27 @@
+"""Between Arrow list columns and numpy matrices, inside tasks."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists as a matrix of doubles."""
+    values = pc.list_flatten(lists).to_numpy().astype(np.float64)
+    return values.reshape(len(lists), len(values) // max(len(lists), 1))
+
+
+def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a list column."""
+    return split_into_lists(pa.array(matrix.ravel()), np.full(len(matrix), matrix.shape[1]))
+
+
+def split_into_lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    """Cut ``values`` into consecutive lists of the given lengths."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), values)
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1. Rows of zeros stay as they are."""
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1)

@@ -1,0 +1,249 @@
+"""Update all users, then all products, again and again, with one shuffle per step.
+
+The ratings stay in their blocks. What is shuffled is mail from one side's blocks to the other's:
+the new values that the receiver needs, each once, and the sender's part of the sums for the
+receiver's heavy ids. Finished results are passed along with the mail until the last step.
+
+Several models can share one run, and with it all its shuffles: their values lie side by side.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+
+from shelfrank.operators.arrays import to_lists, to_matrix
+from shelfrank.operators.factorization.blocks import OTHER_SIDE, Block, Partitioning, build_blocks, pack, unpack
+from shelfrank.operators.factorization.updates import Cells, Update
+from shelfrank.session import cut_lineage
+
+# A lost executor costs at most this many steps.
+_STEPS_PER_CHECKPOINT = 7
+
+_VALUES, _SUMS, _RESULT = "values", "sums", "result"
+_MAIL = "block int, subject string, data binary"
+_ARROW_MAIL = pa.schema({"block": pa.int32(), "subject": pa.string(), "data": pa.binary()})
+_RESULTS = (
+    "model int, kind string, entity_id bigint, features array<double>, rating_count bigint, "
+    "iteration int, squared_error double"
+)
+_ARROW_RESULTS = pa.schema(
+    {
+        "model": pa.int32(),
+        "kind": pa.string(),
+        "entity_id": pa.int64(),
+        "features": pa.list_(pa.float64()),
+        "rating_count": pa.int64(),
+        "iteration": pa.int32(),
+        "squared_error": pa.float64(),
+    }
+)
+
+_Letter = tuple[int, str, bytes]
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """What a run leaves. ``model`` is the position of an update among those given.
+
+    Attributes:
+        values: (model, kind, entity_id, features, rating_count) for every id that was updated,
+            where ``rating_count`` is the number of ratings its last update could use.
+        errors: (model, iteration, scored_rows, squared_error), in parts that must be added up.
+    """
+
+    values: DataFrame
+    errors: DataFrame
+
+
+def alternate(
+    ratings: DataFrame,
+    start: DataFrame,
+    updates: Sequence[Update],
+    steps: int,
+    *,
+    measure_after: Iterable[int] = (),
+    precision: type = np.float64,
+    block_ratings: int | None = None,
+) -> Outcome:
+    """Run ``steps`` updates of one side each.
+
+    Args:
+        ratings: Complete ratings, with a ``fold`` column if an update holds one out.
+        start: ``user_id`` or ``product_id`` with ``features``. The other side is updated first.
+            A rating is usable once its partner has a value; ids without any get no value.
+        measure_after: The iterations, of two steps each, after which to measure the error: on
+            the held-out fold if an update has one, or else on all ratings.
+        precision: The type in which values travel. The arithmetic is always in doubles.
+        block_ratings: The size of a block, if it is not to follow from the cluster and the models.
+    """
+    partitioning = Partitioning.for_ratings(ratings, sum(update.width for update in updates), block_ratings)
+    blocks = build_blocks(ratings, partitioning)
+    measured_steps = frozenset(2 * iteration for iteration in measure_after)
+
+    def grouped(rows: DataFrame, column: str) -> GroupedData:
+        return rows.repartitionById(partitioning.block_count, column).groupBy(column)
+
+    # Spark shuffles the blocks once per checkpoint, and reuses that shuffle in every step.
+    sides = {
+        side: grouped(blocks.where(f"side = '{side}'").selectExpr("block AS number", "data AS cells"), "number")
+        for side in OTHER_SIDE
+    }
+    side = start.columns[0].removesuffix("_id")
+    mail = start.selectExpr(f"{partitioning.block_of_column(f'{side}_id')} AS block", f"{side}_id AS id", "features")
+    for number in range(steps + 1):
+        step = _Step(partitioning, tuple(updates), precision, measured_steps, side, number, steps)
+        mail = sides[side].cogroup(grouped(mail, "block")).applyInArrow(step.as_function(), _MAIL)
+        if 0 < number < steps and number % _STEPS_PER_CHECKPOINT == 0:
+            mail = cut_lineage(mail)
+        side = OTHER_SIDE[side]
+
+    results = cut_lineage(mail.mapInArrow(_open_results, _RESULTS))
+    return Outcome(
+        results.where("iteration IS NULL").selectExpr("model", "kind", "entity_id", "features", "rating_count"),
+        results.where("iteration > 0").selectExpr("model", "iteration", "rating_count AS scored_rows", "squared_error"),
+    )
+
+
+@dataclass(frozen=True)
+class _Step:
+    """What each block of one side does with its mail. Step 0 only sends out the start values."""
+
+    partitioning: Partitioning
+    updates: tuple[Update, ...]
+    precision: type
+    measured_steps: frozenset[int]
+    side: str
+    number: int
+    last: int
+
+    def as_function(self):
+        def run(key: tuple[pa.Scalar, ...], stored: pa.Table, mail: pa.Table) -> pa.Table:
+            home = key[0].as_py()
+            if stored.num_rows:
+                block = Block.from_bytes(stored["cells"][0].as_py())
+            else:
+                block = Block.from_cells(Cells.none(), self.side, home, self.partitioning)
+            with np.errstate(over="ignore", invalid="ignore"):
+                letters = list(self._update(home, block, mail) if self.number else self._start(block, mail))
+            return pa.Table.from_struct_array(pa.array(letters, pa.struct(_ARROW_MAIL)))
+
+        return run
+
+    def _start(self, block: Block, start: pa.Table) -> Iterator[_Letter]:
+        given = [(start["id"].to_numpy(), to_matrix(start["features"]))] if start.num_rows else []
+        return self._send(block, self._aligned(block.owner_ids, given))
+
+    def _update(self, home: int, block: Block, mail: pa.Table) -> Iterator[_Letter]:
+        inbox = defaultdict(list)
+        for subject, data in zip(mail["subject"].to_pylist(), mail["data"]):
+            inbox[subject].append(data)
+        partners = self._aligned(block.partner_ids, (unpack(data.as_py()) for data in inbox[_VALUES]))
+        heavy_sums = _added_up(unpack(data.as_py()) for data in inbox[_SUMS])
+        cells = block.cells.pick(~np.isin(block.owner_ids, self.partitioning.heavy[self.side])[block.cells.owner])
+        values = self._aligned(block.owner_ids, [])
+        results = [data.as_py() for data in inbox[_RESULT]]
+
+        for model, update, columns in self._models():
+            own, known = values[:, columns], np.ascontiguousarray(partners[:, columns])
+            fitted, measured = _usable(cells, known, update.held_out_fold)
+            own[:] = update.from_cells(fitted, known, len(own))
+            counts = np.bincount(fitted.owner, fitted.repeats, len(own))
+            heavy = {np.searchsorted(block.owner_ids, id_): sums for id_, sums in heavy_sums[model].items()}
+            for owner, (fitted_sums, _) in heavy.items():
+                if fitted_sums[0]:
+                    counts[owner], own[owner] = fitted_sums[0], update.from_sums(fitted_sums[1:], fitted_sums[0])
+            has_value = np.isfinite(own).all(axis=1)
+            own[~has_value] = np.nan
+
+            if self.number in self.measured_steps:
+                measured = measured.pick(has_value[measured.owner])
+                scored, error = measured.repeats.sum(), update.error_of_cells(measured, own, known)
+                for owner, (_, sums) in heavy.items():
+                    if has_value[owner]:
+                        scored, error = scored + sums[0], error + update.error_of_sums(sums[1:], own[owner])
+                results.append(_result(model, [scored], iteration=[self.number // 2], squared_error=[error]))
+            if self.number >= self.last - 1:
+                ids, features = block.owner_ids[has_value], to_lists(own[has_value])
+                results.append(
+                    _result(model, counts[has_value], kind=[self.side] * len(ids), entity_id=ids, features=features)
+                )
+
+        yield from ((home, _RESULT, result) for result in results)
+        if self.number < self.last:
+            yield from self._send(block, values)
+
+    def _send(self, block: Block, values: np.ndarray) -> Iterator[_Letter]:
+        for receiver, owners in _grouped(block.route_blocks, block.route_owners):
+            yield receiver, _VALUES, pack(block.owner_ids[owners], values[owners])
+
+        cells = block.cells
+        is_heavy = np.isin(block.partner_ids, self.partitioning.heavy[OTHER_SIDE[self.side]])
+        places = np.flatnonzero(is_heavy[cells.partner])
+        for partner, its_places in _grouped(cells.partner[places], places):
+            # Seen from the heavy id, this block's owners are the partners.
+            its_cells = cells._replace(partner=cells.owner).pick(its_places)
+            heavy_id = block.partner_ids[partner]
+            sums = [
+                [
+                    np.append(part.repeats.sum(), update.sums(part, values[:, columns]))
+                    for part in _usable(its_cells, values[:, columns], update.held_out_fold)
+                ]
+                for _, update, columns in self._models()
+            ]
+            yield self.partitioning.block_of(heavy_id), _SUMS, pack(heavy_id, *sums)
+
+    def _models(self) -> Iterator[tuple[int, Update, slice]]:
+        first = 0
+        for model, update in enumerate(self.updates):
+            yield model, update, slice(first, first + update.width)
+            first += update.width
+
+    def _aligned(self, wanted_ids: np.ndarray, parts: Iterable[Sequence[np.ndarray]]) -> np.ndarray:
+        """One row of values per wanted id, NaN where none of the (ids, values) parts has it."""
+        aligned = np.full((len(wanted_ids), sum(update.width for update in self.updates)), np.nan, self.precision)
+        for ids, values in parts if len(wanted_ids) else ():
+            rows = np.searchsorted(wanted_ids, ids).clip(max=len(wanted_ids) - 1)
+            is_wanted = wanted_ids[rows] == ids
+            aligned[rows[is_wanted]] = values[is_wanted]
+        return aligned
+
+
+def _usable(cells: Cells, partners: np.ndarray, held_out_fold: int | None) -> tuple[Cells, Cells]:
+    """Of the cells whose partner has a value, those to fit and those to measure the error on."""
+    has_value = ~np.isnan(partners[:, 0])[cells.partner]
+    if held_out_fold is None:
+        return (cells.pick(has_value),) * 2
+    is_held_out = cells.fold == held_out_fold
+    return cells.pick(has_value & ~is_held_out), cells.pick(has_value & is_held_out)
+
+
+def _grouped(keys: np.ndarray, items: np.ndarray) -> Iterable[tuple[int, np.ndarray]]:
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return zip(distinct, np.split(items[order], starts[1:]))
+
+
+def _added_up(letters: Iterable[list[np.ndarray]]) -> dict[int, dict[int, np.ndarray]]:
+    """Per model and heavy id, the total of the sums that the other side's blocks sent."""
+    totals = defaultdict(lambda: defaultdict(float))
+    for heavy_id, *per_model in letters:
+        for model, sums in enumerate(per_model):
+            totals[model][int(heavy_id)] += sums
+    return totals
+
+
+def _result(model: int, rating_counts: Sequence[float], **columns: Sequence) -> bytes:
+    size = len(rating_counts)
+    columns |= {"model": np.full(size, model), "rating_count": rating_counts}
+    rows = pa.record_batch({name: columns.get(name, pa.nulls(size)) for name in _ARROW_RESULTS.names})
+    return rows.cast(_ARROW_RESULTS).serialize().to_pybytes()
+
+
+def _open_results(mail: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for letters in mail:
+        for data in letters["data"].to_pylist():
+            yield pa.ipc.read_record_batch(data, _ARROW_RESULTS)

@@ -1,0 +1,149 @@
+"""The ratings, partitioned once by user and once by product into blocks of bounded size.
+
+An ordinary id has all its ratings in its own block. A *heavy* id has too many for that. Its
+ratings stay in the blocks of its partners, which are spread over the whole cluster.
+"""
+
+import io
+import math
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfrank.operators.factorization.updates import Cells
+from shelfrank.operators.joins import is_one_of
+from shelfrank.session import cut_lineage, task_slots
+
+OTHER_SIDE = {"user": "product", "product": "user"}
+
+# A block is small enough that the vectors of its partners come to at most this many values.
+MAX_BLOCK_VALUES = 2**25
+
+# Below this many ratings per block, another task costs more than it saves.
+_MIN_BLOCK_RATINGS = 25_000
+
+# A multiplicative hash that Spark and numpy can both compute without overflow.
+_PRIME = 2**31 - 1
+_MULTIPLIER = 950_706_376
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """Which block each id belongs to, and the heavy ids of each side."""
+
+    block_count: int
+    heavy: dict[str, np.ndarray]
+
+    @classmethod
+    def for_ratings(cls, ratings: DataFrame, width: int, block_ratings: int | None = None) -> "Partitioning":
+        """Size the blocks for vectors of ``width`` values, or for about ``block_ratings`` ratings each."""
+        total = ratings.count()
+        if block_ratings is None:
+            fair_share = max(math.ceil(total / task_slots(ratings.sparkSession)), _MIN_BLOCK_RATINGS)
+            block_ratings = min(fair_share, MAX_BLOCK_VALUES // width)
+        # An id is heavy if it would fill half a block, so each side has at most two per block.
+        heavy = (
+            ratings.selectExpr("stack(2, 'user', user_id, 'product', product_id) AS (side, id)")
+            .groupBy("side", "id")
+            .count()
+            .where(f"count > {block_ratings // 2}")
+            .collect()
+        )
+        by_side = {side: np.array(sorted(r.id for r in heavy if r.side == side), np.int64) for side in OTHER_SIDE}
+        return cls(max(1, math.ceil(total / block_ratings)), by_side)
+
+    def block_of(self, ids: np.ndarray) -> np.ndarray:
+        return ids % _PRIME * _MULTIPLIER % _PRIME % self.block_count
+
+    def block_of_column(self, column: str) -> str:
+        return f"int(pmod({column}, {_PRIME}L) * {_MULTIPLIER} % {_PRIME} % {self.block_count})"
+
+
+class Block(NamedTuple):
+    """The cells of one block, sorted by owner, and the blocks that need each owner's value."""
+
+    owner_ids: np.ndarray
+    partner_ids: np.ndarray
+    route_blocks: np.ndarray
+    route_owners: np.ndarray
+    cells: Cells
+
+    @classmethod
+    def from_cells(cls, cells: Cells, side: str, number: int, partitioning: Partitioning) -> "Block":
+        """Index cells whose owners and partners are still ids."""
+        cells = cells.pick(np.lexsort([cells.fold, cells.partner, cells.owner]))
+        heavy = partitioning.heavy[side]
+        heavy = heavy[partitioning.block_of(heavy) == number]
+        owner_ids = np.union1d(cells.owner, heavy)
+        owner = np.searchsorted(owner_ids, cells.owner)
+        partner_ids, partner = np.unique(cells.partner, return_inverse=True)
+
+        # A value goes to the blocks of its ordinary partners; that of a heavy owner to all blocks.
+        stride = max(len(owner_ids), 1)
+        is_ordinary = ~np.isin(cells.partner, partitioning.heavy[OTHER_SIDE[side]])
+        to_partners = partitioning.block_of(cells.partner[is_ordinary]) * stride + owner[is_ordinary]
+        to_all = np.arange(partitioning.block_count)[:, None] * stride + np.searchsorted(owner_ids, heavy)
+        routes = np.array(np.divmod(np.union1d(to_partners, to_all), stride), np.int32)
+        indexed = cells._replace(owner=owner.astype(np.int32), partner=partner.astype(np.int32))
+        return cls(owner_ids, partner_ids, *routes, indexed)
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> "Block":
+        owner_ids, partner_ids, route_blocks, route_owners, *cells = unpack(data)
+        return cls(owner_ids, partner_ids, route_blocks, route_owners, Cells(*cells))
+
+    def to_bytes(self) -> bytes:
+        return pack(self.owner_ids, self.partner_ids, self.route_blocks, self.route_owners, *self.cells)
+
+
+def build_blocks(ratings: DataFrame, partitioning: Partitioning) -> DataFrame:
+    """One checkpointed (side, block, data) row for every block that has cells.
+
+    Repeated ratings of a pair are first added up into one cell, so a hot pair costs one row.
+    """
+    fold = "fold" if "fold" in ratings.columns else "0"
+    cells = (
+        ratings.groupBy("user_id", "product_id", F.expr(f"smallint({fold}) AS fold"))
+        .agg(
+            F.expr("double(count(*)) AS repeats"),
+            F.expr("sum(score) AS score_sum"),
+            F.expr("sum(score * score) AS square_sum"),
+        )
+        .selectExpr(
+            "*", *(f"{is_one_of(f'{side}_id', ids)} AS heavy_{side}" for side, ids in partitioning.heavy.items())
+        )
+        .selectExpr(
+            "*",
+            "stack(2, 'user', user_id, product_id, heavy_product OR NOT heavy_user,"
+            " 'product', product_id, user_id, heavy_user OR NOT heavy_product) AS (side, owner, partner, is_held)",
+        )
+        .where("is_held")
+        .selectExpr("side", f"{partitioning.block_of_column('owner')} AS block", *Cells._fields)
+    )
+
+    def index(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        number, side = (part.as_py() for part in key)
+        block = Block.from_cells(Cells(*(rows[name].to_numpy() for name in Cells._fields)), side, number, partitioning)
+        return pa.table({"side": [side], "block": pa.array([number], pa.int32()), "data": [block.to_bytes()]})
+
+    by_block = cells.repartitionById(partitioning.block_count, "block").groupBy("block", "side")
+    return cut_lineage(by_block.applyInArrow(index, "side string, block int, data binary"))
+
+
+def pack(*arrays: np.ndarray) -> bytes:
+    """Arrays as one binary value, which Spark moves without looking at each number."""
+    buffer = io.BytesIO()
+    for array in arrays:
+        np.save(buffer, array, allow_pickle=False)
+    return buffer.getvalue()
+
+
+def unpack(data: bytes) -> list[np.ndarray]:
+    buffer, arrays = io.BytesIO(data), []
+    while buffer.tell() < len(data):
+        arrays.append(np.load(buffer, allow_pickle=False))
+    return arrays

@@ -1,0 +1,218 @@
+"""Fitting, tuning and extending the factor model, and the simpler offset model it must beat.
+
+The factor model is explicit-feedback alternating least squares with regularisation per rating
+(Zhou, Wilkinson, Schreiber and Pan, 2008) and without bias terms.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import product
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfrank import defaults, schemas
+from shelfrank.functions.numbers import is_sound, uniform
+from shelfrank.operators.factorization.alternation import Outcome, alternate
+from shelfrank.operators.factorization.updates import DampedOffset, LeastSquares
+from shelfrank.operators.joins import lookup
+from shelfrank.operators.ratings import complete, deal_into_folds, split
+from shelfrank.session import cut_lineage, in_parallel
+
+_TEST_FOLD = 1
+
+
+@dataclass(frozen=True)
+class AlsSettings:
+    """How to fit the factor model. The same ratings and settings give the same model."""
+
+    rank: int = defaults.FACTOR_RANK
+    reg: float = defaults.REGULARISATION
+    iterations: int = defaults.ITERATIONS
+    seed: int = defaults.SEED
+
+    def __post_init__(self):
+        if self.rank < 1 or self.iterations < 1 or not self.reg >= 0:
+            raise ValueError(f"Rank and iterations must be positive, and reg not negative: {self}")
+
+
+@dataclass(frozen=True)
+class FactorModel:
+    """Sound vectors of users and products, whose dot product predicts a score.
+
+    Each table starts with its id column and ``features``; freshly fitted ones add ``rating_count``.
+    """
+
+    users: DataFrame
+    products: DataFrame
+    rank: int = defaults.FACTOR_RANK
+
+    @classmethod
+    def from_saved(cls, users: DataFrame, products: DataFrame, rank: int = defaults.FACTOR_RANK) -> "FactorModel":
+        """The model in two stored tables. Damaged vectors count as missing."""
+        return cls(sound_vectors(users, rank), sound_vectors(products, rank), rank)
+
+    def both_sides(self) -> DataFrame:
+        """The two tables as one, with ``kind`` and ``entity_id`` in place of the id column."""
+        users = self.users.selectExpr("'user' AS kind", "user_id AS entity_id", "* EXCEPT (user_id)")
+        return users.union(self.products.selectExpr("'product'", "*"))
+
+
+def sound_vectors(vectors: DataFrame, rank: int = defaults.FACTOR_RANK) -> DataFrame:
+    """The rows whose ``features`` are ``rank`` finite values."""
+    return vectors.where(is_sound("features", rank))
+
+
+def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
+    """Fit the model on all complete ratings."""
+    ratings = complete(ratings)
+    updates = [LeastSquares(settings.rank, settings.reg)]
+    start = _random_start(ratings, updates, settings.seed)
+    outcome = alternate(ratings, start, updates, 2 * settings.iterations, precision=np.float32)
+    return _as_model(outcome.values, settings.rank, "float")
+
+
+def refit(
+    ratings: DataFrame, saved_products: DataFrame, settings: AlsSettings = AlsSettings()
+) -> tuple[FactorModel, DataFrame]:
+    """Fit the model starting from saved product vectors; those of unrated products are kept.
+
+    Also returns the training error after each iteration, as (round_number, scored_rows, rmse).
+    """
+    saved = sound_vectors(saved_products, settings.rank)
+    iterations = range(1, settings.iterations + 1)
+    updates = [LeastSquares(settings.rank, settings.reg)]
+    outcome = alternate(complete(ratings), saved, updates, 2 * settings.iterations, measure_after=iterations)
+    fitted = _as_model(outcome.values, settings.rank, "float")
+    unrated = saved.join(fitted.products, "product_id", "left_anti").selectExpr("product_id", "features", "0L")
+    errors = _errors(outcome, "iteration")
+    progress = [(iteration, *errors.get(iteration, (0, None))) for iteration in iterations]
+    return (
+        FactorModel(fitted.users, fitted.products.union(unrated), settings.rank),
+        _report(ratings, progress, "round_number int, scored_rows bigint, rmse double"),
+    )
+
+
+def fold_in(ratings: DataFrame, model: FactorModel, reg: float = defaults.REGULARISATION) -> FactorModel:
+    """Vectors, in doubles, for just the users and products that ``model`` lacks, given those it has."""
+
+    def newcomers(own: DataFrame, partners: DataFrame) -> DataFrame:
+        theirs = cut_lineage(lookup(complete(ratings), own.select(own.columns[0]), own.columns[0], "left_anti"))
+        return alternate(theirs, partners, [LeastSquares(model.rank, reg)], steps=1).values
+
+    users, products = in_parallel(
+        ratings.sparkSession,
+        lambda: newcomers(model.users, model.products),
+        lambda: newcomers(model.products, model.users),
+    )
+    return _as_model(users.union(products), model.rank, "double")
+
+
+def grid_search(
+    ratings: DataFrame,
+    ranks: Sequence[int] = defaults.GRID_RANKS,
+    regs: Sequence[float] = defaults.GRID_REGULARISATIONS,
+    iterations: int = defaults.ITERATIONS,
+    seed: int = defaults.SEED,
+) -> DataFrame:
+    """Fit every rank with every regularisation on one shared split, and mark the best test error.
+
+    Ties go to the simpler model. A setting that could score nothing has no error and can't win.
+    """
+    grid = [AlsSettings(rank, float(reg), iterations, seed) for rank, reg in product(ranks, regs)]
+    folded = split(complete(ratings), seed=seed).selectExpr("*", f"if(side = 'test', {_TEST_FOLD}, 0) AS fold")
+    errors = _held_out_errors(folded, [LeastSquares(s.rank, s.reg, _TEST_FOLD) for s in grid], iterations, seed)
+    sizes = folded.selectExpr("count_if(side = 'train')", "count_if(side = 'test')").first()
+    scored = [model for model, (_, rmse) in errors.items() if rmse is not None]
+    best = min(scored, key=lambda model: (errors[model][1], grid[model].rank, -grid[model].reg), default=None)
+    rows = [(s.rank, s.reg, *sizes, *errors.get(model, (0, None)), model == best) for model, s in enumerate(grid)]
+    return _report(ratings, rows, schemas.SEARCH_RESULTS.schema)
+
+
+def cross_validate(ratings: DataFrame, settings: AlsSettings = AlsSettings(), folds: int = 5) -> DataFrame:
+    """Per fold, the error of a model fitted on the other folds, next to that of their mean score."""
+    folded = deal_into_folds(complete(ratings), folds, settings.seed)
+    numbers = range(1, folds + 1)
+    updates = [LeastSquares(settings.rank, settings.reg, fold) for fold in numbers]
+    errors, baselines = in_parallel(
+        ratings.sparkSession,
+        lambda: _held_out_errors(folded, updates, settings.iterations, settings.seed),
+        lambda: _mean_baselines(folded, numbers),
+    )
+    rows = [
+        (fold, train_rows, test_rows, *errors.get(model, (0, None)), baseline)
+        for model, (fold, train_rows, test_rows, baseline) in enumerate(baselines)
+    ]
+    schema = "fold int, train_rows bigint, test_rows bigint, scored_rows bigint, rmse double, baseline_rmse double"
+    return _report(ratings, rows, schema)
+
+
+def adjusted_scores(ratings: DataFrame, damping: float = 10.0, iterations: int = defaults.ITERATIONS) -> DataFrame:
+    """Explain each score as the overall mean plus a product's and a user's offset.
+
+    ``adjusted_score`` is the mean plus one's own offset: for a product, what an average user
+    would give it. ``damping`` imaginary average ratings keep rarely rated ids near the mean.
+    """
+    ratings = complete(ratings)
+    mean = ratings.selectExpr("coalesce(avg(score), 0)").first()[0]
+    start = ratings.selectExpr("user_id").distinct().selectExpr("user_id", "array(0D) AS features")
+    return alternate(ratings, start, [DampedOffset(mean, damping)], 2 * iterations).values.selectExpr(
+        "kind", "entity_id", "rating_count", f"double('{mean!r}') + features[0] AS adjusted_score"
+    )
+
+
+def _random_start(ratings: DataFrame, updates: Sequence[LeastSquares], seed: int) -> DataFrame:
+    """Product vectors that depend only on id and seed: 1 for the common level of all scores, then noise."""
+    parts = [
+        f"transform(sequence(1, {update.width}), i -> "
+        f"if(i = 1, 1, ({uniform(seed, 'product_id', 'i')} - 0.5D) / sqrt({update.width})))"
+        for update in updates
+    ]
+    return ratings.selectExpr("product_id").distinct().selectExpr("*", f"concat({', '.join(parts)}) AS features")
+
+
+def _as_model(values: DataFrame, rank: int, value_type: str) -> FactorModel:
+    users, products = (
+        values.where(f"kind = '{kind}'").selectExpr(
+            f"entity_id AS {kind}_id", f"cast(features AS array<{value_type}>)", "rating_count"
+        )
+        for kind in ("user", "product")
+    )
+    return FactorModel(users, products, rank)
+
+
+def _errors(outcome: Outcome, by: str) -> dict[int, tuple[int, float | None]]:
+    """The number of scored ratings and their root mean squared error, per model or iteration."""
+    rows = outcome.errors.groupBy(by).agg(
+        F.expr("sum(scored_rows)"), F.expr("sqrt(try_divide(greatest(sum(squared_error), 0), sum(scored_rows)))")
+    )
+    return {key: (scored, rmse) for key, scored, rmse in rows.collect()}
+
+
+def _held_out_errors(
+    folded: DataFrame, updates: Sequence[LeastSquares], iterations: int, seed: int
+) -> dict[int, tuple[int, float | None]]:
+    start = _random_start(folded, updates, seed)
+    outcome = alternate(folded, start, updates, 2 * iterations, measure_after=[iterations], precision=np.float32)
+    return _errors(outcome, "model")
+
+
+def _mean_baselines(folded: DataFrame, numbers: range) -> list[tuple[int, int, int, float | None]]:
+    """Per fold its number, training and test rows, and the error of the training mean where a model can score."""
+    totals = folded.groupBy("fold").agg(F.expr("count(*) AS size"), F.expr("sum(score) AS score_sum")).collect()
+    train_rows = {fold: sum(row.size for row in totals if row.fold != fold) for fold in numbers}
+    means = [sum(row.score_sum for row in totals if row.fold != fold) / max(train_rows[fold], 1) for fold in numbers]
+    scorable = folded
+    for column in ("user_id", "product_id"):
+        # An id is in the training side of each of its folds exactly if it is in more than one.
+        spread = folded.groupBy(column).agg(F.expr("min(fold) < max(fold) AS is_spread")).where("is_spread")
+        scorable = lookup(scorable, spread.select(column), column, "left_semi")
+    deviation = F.col("score") - F.element_at(F.lit(means), F.col("fold"))
+    errors = dict(scorable.groupBy("fold").agg(F.sqrt(F.avg(deviation**2))).collect())
+    all_rows = sum(row.size for row in totals)
+    return [(fold, train_rows[fold], all_rows - train_rows[fold], errors.get(fold)) for fold in numbers]
+
+
+def _report(ratings: DataFrame, rows: list[tuple], schema: str) -> DataFrame:
+    return ratings.sparkSession.createDataFrame(rows, schema)

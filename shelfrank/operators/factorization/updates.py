@@ -1,0 +1,141 @@
+"""How the values of one side follow from their ratings and the other side's values.
+
+The side being updated *owns* the ratings; the other side are its *partners*. An update can be
+computed from an owner's ratings directly, or from sums that several tasks have each taken over
+a part of them, which is how hot owners are handled.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from shelfrank.defaults import FACTOR_RANK, REGULARISATION
+
+# Owners are solved in stacks of about this many values, which stay within the processor's cache.
+_STACK_VALUES = 2**17
+
+
+class Cells(NamedTuple):
+    """Parallel arrays with one element per rated pair. Owners and partners are row numbers."""
+
+    owner: np.ndarray
+    partner: np.ndarray
+    fold: np.ndarray
+    repeats: np.ndarray
+    score_sum: np.ndarray
+    square_sum: np.ndarray
+
+    @classmethod
+    def none(cls) -> "Cells":
+        return cls(*np.empty((3, 0), np.int64), *np.empty((3, 0)))
+
+    def pick(self, selection: np.ndarray) -> "Cells":
+        """The cells at the given positions, or where the given mask is true."""
+        if selection.dtype == bool and selection.all():
+            return self
+        return Cells(*(column[selection] for column in self))
+
+
+@dataclass(frozen=True)
+class LeastSquares:
+    """Set x to minimise ``sum((score - dot(x, partner))**2) + reg * n * dot(x, x)`` over n ratings.
+
+    The ratings of ``held_out_fold`` are left out of the fit and used to measure its error.
+    """
+
+    width: int = FACTOR_RANK
+    reg: float = REGULARISATION
+    held_out_fold: int | None = None
+
+    def from_cells(self, cells: Cells, partners: np.ndarray, owner_count: int) -> np.ndarray:
+        """One vector per owner, NaN for those without cells. ``cells`` are sorted by owner."""
+        vectors = np.full((owner_count, self.width), np.nan)
+        for owners, places, is_real in _stacks(cells.owner, self.width):
+            repeats = cells.repeats[places] * is_real
+            weights = np.sqrt(repeats)
+            design = partners[cells.partner[places]] * weights[..., None]
+            target = (weights * cells.score_sum[places] / cells.repeats[places])[..., None]
+            penalty = self.reg * repeats.sum(axis=1)
+            transposed = design.transpose(0, 2, 1)
+            if places.shape[1] < self.width:
+                # With fewer ratings than dimensions, the dual system is the smaller one.
+                solved = transposed @ _solve_ridge(design @ transposed, penalty, target)
+            else:
+                solved = _solve_ridge(transposed @ design, penalty, transposed @ target)
+            vectors[owners] = solved[..., 0]
+        return vectors
+
+    def sums(self, cells: Cells, partners: np.ndarray) -> np.ndarray:
+        """The normal equations of one owner's cells, as a flat array that can be added to others."""
+        design = partners[cells.partner].astype(np.float64)
+        gram = design.T @ (design * cells.repeats[:, None])
+        return np.concatenate([[cells.square_sum.sum()], cells.score_sum @ design, gram.ravel()])
+
+    def from_sums(self, sums: np.ndarray, rating_count: float) -> np.ndarray:
+        _, moments, gram = self._parts(sums)
+        return _solve_ridge(gram[None].copy(), np.array([self.reg * rating_count]), moments[None, :, None]).ravel()
+
+    def error_of_cells(self, cells: Cells, owners: np.ndarray, partners: np.ndarray) -> float:
+        """The sum of squared errors over all ratings in ``cells``."""
+        predicted = np.einsum("ij,ij->i", owners[cells.owner], partners[cells.partner], dtype=np.float64)
+        return (cells.square_sum - 2 * predicted * cells.score_sum + cells.repeats * predicted**2).sum()
+
+    def error_of_sums(self, sums: np.ndarray, vector: np.ndarray) -> float:
+        squares, moments, gram = self._parts(sums)
+        return squares - 2 * (vector @ moments) + vector @ gram @ vector
+
+    def _parts(self, sums: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        return sums[0], sums[1 : self.width + 1], sums[self.width + 1 :].reshape(self.width, self.width)
+
+
+@dataclass(frozen=True)
+class DampedOffset:
+    """Set an offset to ``sum(score - mean - partner's offset) / (n + damping)`` over n ratings."""
+
+    mean: float
+    damping: float
+    width = 1
+    held_out_fold = None
+
+    def from_cells(self, cells: Cells, partners: np.ndarray, owner_count: int) -> np.ndarray:
+        residuals = np.bincount(cells.owner, self._residuals(cells, partners), owner_count)
+        counts = np.bincount(cells.owner, cells.repeats, owner_count)
+        return (residuals / np.where(counts > 0, counts + self.damping, np.nan))[:, None]
+
+    def sums(self, cells: Cells, partners: np.ndarray) -> np.ndarray:
+        return self._residuals(cells, partners).sum(keepdims=True)
+
+    def from_sums(self, sums: np.ndarray, rating_count: float) -> np.ndarray:
+        return sums / (rating_count + self.damping)
+
+    def _residuals(self, cells: Cells, partners: np.ndarray) -> np.ndarray:
+        return cells.score_sum - cells.repeats * (self.mean + partners[cells.partner, 0])
+
+
+Update = LeastSquares | DampedOffset
+
+
+def _stacks(owner: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Stack owners with about equally many cells: their numbers, cell positions and which aren't padding."""
+    lengths = np.bincount(owner)
+    starts = np.cumsum(lengths) - lengths
+    present = np.flatnonzero(lengths)
+    size_class = np.ceil(3 * np.log2(lengths[present]))
+    for members in (present[size_class == value] for value in np.unique(size_class)):
+        offsets = np.arange(lengths[members].max())
+        per_stack = max(1, _STACK_VALUES // (len(offsets) * width))
+        for first in range(0, len(members), per_stack):
+            owners = members[first : first + per_stack]
+            is_real = offsets < lengths[owners, None]
+            yield owners, starts[owners, None] + offsets * is_real, is_real
+
+
+def _solve_ridge(grams: np.ndarray, penalties: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    np.einsum("ijj->ij", grams)[...] += penalties[:, None]
+    try:
+        return np.linalg.solve(grams, targets)
+    except np.linalg.LinAlgError:
+        # Without a penalty, or next to absurd scores that swamp it, a system can be singular.
+        return np.linalg.pinv(np.nan_to_num(grams, posinf=0, neginf=0), hermitian=True) @ targets

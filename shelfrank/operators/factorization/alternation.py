@@ -8,11 +8,12 @@ Several models can share one run, and with it all its shuffles: their values lie
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData
 
 from shelfrank.operators.arrays import to_lists, to_matrix
@@ -94,9 +95,10 @@ def alternate(
     }
     side = start.columns[0].removesuffix("_id")
     mail = start.selectExpr(f"{partitioning.block_of_column(f'{side}_id')} AS block", f"{side}_id AS id", "features")
+    # Pickling the code takes longer than a small step does, so it is done once for all steps.
+    first_step = cloudpickle.dumps(_Step(partitioning, tuple(updates), precision, measured_steps, side, 0, steps))
     for number in range(steps + 1):
-        step = _Step(partitioning, tuple(updates), precision, measured_steps, side, number, steps)
-        mail = sides[side].cogroup(grouped(mail, "block")).applyInArrow(step.as_function(), _MAIL)
+        mail = sides[side].cogroup(grouped(mail, "block")).applyInArrow(_task(first_step, side, number), _MAIL)
         if 0 < number < steps and number % _STEPS_PER_CHECKPOINT == 0:
             mail = cut_lineage(mail)
         side = OTHER_SIDE[side]
@@ -108,6 +110,13 @@ def alternate(
     )
 
 
+def _task(first_step: bytes, side: str, number: int) -> Callable[..., pa.Table]:
+    def run(key: tuple[pa.Scalar, ...], stored: pa.Table, mail: pa.Table) -> pa.Table:
+        return replace(cloudpickle.loads(first_step), side=side, number=number).run(key[0].as_py(), stored, mail)
+
+    return run
+
+
 @dataclass(frozen=True)
 class _Step:
     """What each block of one side does with its mail. Step 0 only sends out the start values."""
@@ -120,18 +129,14 @@ class _Step:
     number: int
     last: int
 
-    def as_function(self):
-        def run(key: tuple[pa.Scalar, ...], stored: pa.Table, mail: pa.Table) -> pa.Table:
-            home = key[0].as_py()
-            if stored.num_rows:
-                block = Block.from_bytes(stored["cells"][0].as_py())
-            else:
-                block = Block.from_cells(Cells.none(), self.side, home, self.partitioning)
-            with np.errstate(over="ignore", invalid="ignore"):
-                letters = list(self._update(home, block, mail) if self.number else self._start(block, mail))
-            return pa.Table.from_struct_array(pa.array(letters, pa.struct(_ARROW_MAIL)))
-
-        return run
+    def run(self, home: int, stored: pa.Table, mail: pa.Table) -> pa.Table:
+        if stored.num_rows:
+            block = Block.from_bytes(stored["cells"][0].as_buffer())
+        else:
+            block = Block.from_cells(Cells.none(), self.side, home, self.partitioning)
+        with np.errstate(over="ignore", invalid="ignore"):
+            letters = list(self._update(home, block, mail) if self.number else self._start(block, mail))
+        return pa.Table.from_struct_array(pa.array(letters, pa.struct(_ARROW_MAIL)))
 
     def _start(self, block: Block, start: pa.Table) -> Iterator[_Letter]:
         given = [(start["id"].to_numpy(), to_matrix(start["features"]))] if start.num_rows else []
@@ -140,12 +145,12 @@ class _Step:
     def _update(self, home: int, block: Block, mail: pa.Table) -> Iterator[_Letter]:
         inbox = defaultdict(list)
         for subject, data in zip(mail["subject"].to_pylist(), mail["data"]):
-            inbox[subject].append(data)
-        partners = self._aligned(block.partner_ids, (unpack(data.as_py()) for data in inbox[_VALUES]))
-        heavy_sums = _added_up(unpack(data.as_py()) for data in inbox[_SUMS])
+            inbox[subject].append(data.as_buffer())
+        partners = self._aligned(block.partner_ids, map(unpack, inbox[_VALUES]))
+        heavy_sums = _added_up(map(unpack, inbox[_SUMS]))
         cells = block.cells.pick(~np.isin(block.owner_ids, self.partitioning.heavy[self.side])[block.cells.owner])
         values = self._aligned(block.owner_ids, [])
-        results = [data.as_py() for data in inbox[_RESULT]]
+        results = [data.to_pybytes() for data in inbox[_RESULT]]
 
         for model, update, columns in self._models():
             own, known = values[:, columns], np.ascontiguousarray(partners[:, columns])
@@ -178,7 +183,7 @@ class _Step:
 
     def _send(self, block: Block, values: np.ndarray) -> Iterator[_Letter]:
         for receiver, owners in _grouped(block.route_blocks, block.route_owners):
-            yield receiver, _VALUES, pack(block.owner_ids[owners], values[owners])
+            yield receiver, _VALUES, pack(block.owner_ids[owners], values.take(owners, axis=0))
 
         cells = block.cells
         is_heavy = np.isin(block.partner_ids, self.partitioning.heavy[OTHER_SIDE[self.side]])
@@ -194,7 +199,7 @@ class _Step:
                 ]
                 for _, update, columns in self._models()
             ]
-            yield self.partitioning.block_of(heavy_id), _SUMS, pack(heavy_id, *sums)
+            yield self.partitioning.block_of(heavy_id), _SUMS, pack(heavy_id, *map(np.array, sums))
 
     def _models(self) -> Iterator[tuple[int, Update, slice]]:
         first = 0
@@ -204,12 +209,13 @@ class _Step:
 
     def _aligned(self, wanted_ids: np.ndarray, parts: Iterable[Sequence[np.ndarray]]) -> np.ndarray:
         """One row of values per wanted id, NaN where none of the (ids, values) parts has it."""
-        aligned = np.full((len(wanted_ids), sum(update.width for update in self.updates)), np.nan, self.precision)
-        for ids, values in parts if len(wanted_ids) else ():
-            rows = np.searchsorted(wanted_ids, ids).clip(max=len(wanted_ids) - 1)
-            is_wanted = wanted_ids[rows] == ids
-            aligned[rows[is_wanted]] = values[is_wanted]
-        return aligned
+        spare_row = len(wanted_ids)
+        aligned = np.full((spare_row + 1, sum(update.width for update in self.updates)), np.nan, self.precision)
+        padded_ids = np.append(wanted_ids, 0)
+        for ids, values in parts:
+            rows = np.searchsorted(wanted_ids, ids)
+            aligned[np.where(padded_ids[rows] == ids, rows, spare_row)] = values
+        return aligned[:spare_row]
 
 
 def _usable(cells: Cells, partners: np.ndarray, held_out_fold: int | None) -> tuple[Cells, Cells]:

@@ -4,7 +4,7 @@ An ordinary id has all its ratings in its own block. A *heavy* id has too many f
 ratings stay in the blocks of its partners, which are spread over the whole cluster.
 """
 
-import io
+import json
 import math
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -26,6 +26,9 @@ MAX_BLOCK_VALUES = 2**25
 # Below this many ratings per block, another task costs more than it saves.
 _MIN_BLOCK_RATINGS = 25_000
 
+_SAMPLE_PER_HEAVY_ID = 200
+_ALIGNMENT = 8
+
 # A multiplicative hash that Spark and numpy can both compute without overflow.
 _PRIME = 2**31 - 1
 _MULTIPLIER = 950_706_376
@@ -45,12 +48,16 @@ class Partitioning:
         if block_ratings is None:
             fair_share = max(math.ceil(total / task_slots(ratings.sparkSession)), _MIN_BLOCK_RATINGS)
             block_ratings = min(fair_share, MAX_BLOCK_VALUES // width)
-        # An id is heavy if it would fill half a block, so each side has at most two per block.
+        # An id is heavy if it would fill half a block, so each side has about two per block at most.
+        # An estimate will do: it decides where an id's ratings are added up, not what comes out.
+        limit = block_ratings / 2
+        share = min(1.0, _SAMPLE_PER_HEAVY_ID / limit)
         heavy = (
-            ratings.selectExpr("stack(2, 'user', user_id, 'product', product_id) AS (side, id)")
+            ratings.sample(share, seed=0)
+            .selectExpr("stack(2, 'user', user_id, 'product', product_id) AS (side, id)")
             .groupBy("side", "id")
             .count()
-            .where(f"count > {block_ratings // 2}")
+            .where(f"count > {limit * share}D")
             .collect()
         )
         by_side = {side: np.array(sorted(r.id for r in heavy if r.side == side), np.int64) for side in OTHER_SIDE}
@@ -75,7 +82,6 @@ class Block(NamedTuple):
     @classmethod
     def from_cells(cls, cells: Cells, side: str, number: int, partitioning: Partitioning) -> "Block":
         """Index cells whose owners and partners are still ids."""
-        cells = cells.pick(np.lexsort([cells.fold, cells.partner, cells.owner]))
         heavy = partitioning.heavy[side]
         heavy = heavy[partitioning.block_of(heavy) == number]
         owner_ids = np.union1d(cells.owner, heavy)
@@ -89,10 +95,12 @@ class Block(NamedTuple):
         to_all = np.arange(partitioning.block_count)[:, None] * stride + np.searchsorted(owner_ids, heavy)
         routes = np.array(np.divmod(np.union1d(to_partners, to_all), stride), np.int32)
         indexed = cells._replace(owner=owner.astype(np.int32), partner=partner.astype(np.int32))
-        return cls(owner_ids, partner_ids, *routes, indexed)
+        # A fixed order makes the sums, and so the model, the same on every run.
+        order = np.argsort((owner * len(partner_ids) + partner) * (cells.fold.max(initial=0) + 1) + cells.fold)
+        return cls(owner_ids, partner_ids, *routes, indexed.pick(order))
 
     @classmethod
-    def from_bytes(cls, data: bytes) -> "Block":
+    def from_bytes(cls, data: pa.Buffer) -> "Block":
         owner_ids, partner_ids, route_blocks, route_owners, *cells = unpack(data)
         return cls(owner_ids, partner_ids, route_blocks, route_owners, Cells(*cells))
 
@@ -118,32 +126,35 @@ def build_blocks(ratings: DataFrame, partitioning: Partitioning) -> DataFrame:
         )
         .selectExpr(
             "*",
-            "stack(2, 'user', user_id, product_id, heavy_product OR NOT heavy_user,"
-            " 'product', product_id, user_id, heavy_user OR NOT heavy_product) AS (side, owner, partner, is_held)",
+            "stack(2, 0, user_id, product_id, heavy_product OR NOT heavy_user,"
+            " 1, product_id, user_id, heavy_user OR NOT heavy_product) AS (side, owner, partner, is_held)",
         )
         .where("is_held")
-        .selectExpr("side", f"{partitioning.block_of_column('owner')} AS block", *Cells._fields)
+        .selectExpr(f"{partitioning.block_of_column('owner')} * 2 + side AS slot", *Cells._fields)
     )
 
     def index(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        number, side = (part.as_py() for part in key)
+        number, side = key[0].as_py() // 2, ("user", "product")[key[0].as_py() % 2]
         block = Block.from_cells(Cells(*(rows[name].to_numpy() for name in Cells._fields)), side, number, partitioning)
         return pa.table({"side": [side], "block": pa.array([number], pa.int32()), "data": [block.to_bytes()]})
 
-    by_block = cells.repartitionById(partitioning.block_count, "block").groupBy("block", "side")
+    by_block = cells.repartitionById(2 * partitioning.block_count, "slot").groupBy("slot")
     return cut_lineage(by_block.applyInArrow(index, "side string, block int, data binary"))
 
 
 def pack(*arrays: np.ndarray) -> bytes:
     """Arrays as one binary value, which Spark moves without looking at each number."""
-    buffer = io.BytesIO()
-    for array in arrays:
-        np.save(buffer, array, allow_pickle=False)
-    return buffer.getvalue()
-
-
-def unpack(data: bytes) -> list[np.ndarray]:
-    buffer, arrays = io.BytesIO(data), []
-    while buffer.tell() < len(data):
-        arrays.append(np.load(buffer, allow_pickle=False))
+    header = json.dumps([(array.dtype.str, array.shape) for array in arrays]).encode()
+    parts = [len(header).to_bytes(_ALIGNMENT), header, *(array.ravel().view(np.uint8) for array in arrays)]
+    return b"".join(piece for part in parts for piece in (part, bytes(-len(part) % _ALIGNMENT)))
+
+
+def unpack(data: pa.Buffer) -> list[np.ndarray]:
+    """Read-only views of packed arrays."""
+    offset = _ALIGNMENT + int.from_bytes(data[:_ALIGNMENT])
+    arrays = []
+    for dtype, shape in json.loads(data[_ALIGNMENT:offset].to_pybytes()):
+        offset += -offset % _ALIGNMENT
+        arrays.append(np.frombuffer(data, dtype, math.prod(shape), offset).reshape(shape))
+        offset += arrays[-1].nbytes
     return arrays

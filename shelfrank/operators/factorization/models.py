@@ -21,6 +21,7 @@ from shelfrank.operators.ratings import complete, deal_into_folds, split
 from shelfrank.session import cut_lineage, in_parallel
 
 _TEST_FOLD = 1
+_START_NOISE = 0.2
 
 
 @dataclass(frozen=True)
@@ -164,12 +165,14 @@ def adjusted_scores(ratings: DataFrame, damping: float = 10.0, iterations: int =
 
 def _random_start(ratings: DataFrame, updates: Sequence[LeastSquares], seed: int) -> DataFrame:
     """Product vectors that depend only on id and seed: 1 for the common level of all scores, then noise."""
-    parts = [
-        f"transform(sequence(1, {update.width}), i -> "
-        f"if(i = 1, 1, ({uniform(seed, 'product_id', 'i')} - 0.5D) / sqrt({update.width})))"
-        for update in updates
-    ]
-    return ratings.selectExpr("product_id").distinct().selectExpr("*", f"concat({', '.join(parts)}) AS features")
+    widths = [update.width for update in updates]
+    value = f"if(i = 1, 1, ({uniform(seed, 'product_id', 'i')} - 0.5D) * {_START_NOISE}D)"
+    return (
+        ratings.selectExpr("product_id")
+        .distinct()
+        .selectExpr("product_id", f"transform(sequence(1, {max(widths)}), i -> float({value})) AS longest")
+        .selectExpr("product_id", f"concat({', '.join(f'slice(longest, 1, {width})' for width in widths)}) AS features")
+    )
 
 
 def _as_model(values: DataFrame, rank: int, value_type: str) -> FactorModel:

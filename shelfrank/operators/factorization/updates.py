@@ -14,7 +14,7 @@ import numpy as np
 from shelfrank.defaults import FACTOR_RANK, REGULARISATION
 
 # Owners are solved in stacks of about this many values, which stay within the processor's cache.
-_STACK_VALUES = 2**17
+_STACK_VALUES = 2**16
 
 
 class Cells(NamedTuple):
@@ -52,10 +52,13 @@ class LeastSquares:
     def from_cells(self, cells: Cells, partners: np.ndarray, owner_count: int) -> np.ndarray:
         """One vector per owner, NaN for those without cells. ``cells`` are sorted by owner."""
         vectors = np.full((owner_count, self.width), np.nan)
+        buffer = np.empty(max(_STACK_VALUES, np.bincount(cells.owner).max(initial=0) * self.width))
         for owners, places, is_real in _stacks(cells.owner, self.width):
             repeats = cells.repeats[places] * is_real
             weights = np.sqrt(repeats)
-            design = partners[cells.partner[places]] * weights[..., None]
+            design = buffer[: places.size * self.width].reshape(*places.shape, self.width)
+            design[:] = partners.take(cells.partner[places], axis=0)
+            design *= weights[..., None]
             target = (weights * cells.score_sum[places] / cells.repeats[places])[..., None]
             penalty = self.reg * repeats.sum(axis=1)
             transposed = design.transpose(0, 2, 1)

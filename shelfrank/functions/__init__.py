@@ -1,5 +1,5 @@
-"""Column expressions, as Spark SQL text.
+"""Column expressions that the operators share. Like Spark's own, they take columns or their names."""
 
-Each function takes column names or SQL expressions and returns an SQL expression for
-``selectExpr``, ``where`` or ``F.expr``. All of them run inside the JVM.
-"""
+from pyspark.sql import Column
+
+ColumnOrName = Column | str

@@ -1,30 +1,63 @@
 """Expressions over nested lists of (product_id, score) entries. None of them shuffles."""
 
-from shelfrank.functions.numbers import is_finite
+from collections.abc import Callable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def is_complete(entry: str) -> str:
+from shelfrank.functions import ColumnOrName
+from shelfrank.functions.numbers import is_finite, tie_rounded
+
+
+def is_complete(entry: Column) -> Column:
     """True if the entry names a product and has a finite score."""
-    return f"({entry}.product_id IS NOT NULL AND {is_finite(f'{entry}.score')})"
+    return F.isnotnull(entry["product_id"]) & is_finite(entry["score"])
 
 
-def complete_entries(entries: str) -> str:
+def complete_entries(entries: ColumnOrName) -> Column:
     """The complete entries, in stored order."""
-    return f"filter({entries}, e -> {is_complete('e')})"
+    return F.filter(entries, is_complete)
+
+
+def plain_entries(entries: ColumnOrName) -> Column:
+    """The entries with nothing but their product and score."""
+    return F.transform(entries, lambda entry: F.struct(entry["product_id"], entry["score"]))
+
+
+def first_per_product(entries: Column) -> Column:
+    """Each product's first entry, in the order given. The entries must be complete."""
+
+    def firsts(items: Column) -> Column:
+        ids = items["product_id"]
+        # Sorting brings repeats together, which keeps this fast on a list as long as the catalogue.
+        by_id = F.sort_array(F.transform(ids, lambda id_, place: F.struct(id_.alias("id"), place.alias("place"))))
+        leaders = _let(by_id, lambda run: F.filter(run, lambda e, i: ~e["id"].eqNullSafe(F.get(run, i - 1)["id"])))
+        without_repeats = F.transform(F.sort_array(leaders["place"]), lambda place: F.get(items, place))
+        return F.when(F.size(F.array_distinct(ids)) < F.size(items), without_repeats).otherwise(items)
+
+    return _let(entries, firsts)
+
+
+def best_first(entries: Column, id_field: str = "product_id", *, round_ties: bool = False) -> Column:
+    """The entries by score descending. Ties, with ``round_ties`` after rounding, go to smaller ids."""
+
+    def sortable(entry: Column) -> Column:
+        merit = tie_rounded(entry["score"]) if round_ties else entry["score"]
+        return F.struct(F.negative(merit), entry[id_field], entry.alias("entry"))
+
+    return F.sort_array(F.transform(entries, sortable))["entry"]
+
 
+def or_empty(entries: ColumnOrName) -> Column:
+    """The list, or an empty one in place of null."""
+    return F.coalesce(entries, F.array())
 
-def one_per_product(entries: str, *, keep_last: bool) -> str:
-    """The first or last complete entry of each product, as (product_id, place, score).
 
-    Sorting brings repeats together, which keeps this fast on a list as long as the catalogue.
-    """
-    placed = f"transform({complete_entries(entries)}, (e, i) -> struct(e.product_id, i AS place, e.score))"
-    ordered = f"sort_array({placed}, {not keep_last})"
-    leading = "filter(s, (e, i) -> i = 0 OR s[i - 1].product_id != e.product_id)"
-    # The one-element array gives the sorted list a name, so that it is sorted only once.
-    return f"transform(array({ordered}), s -> {leading})[0]"
+def computed_once(entries: ColumnOrName) -> Column:
+    """The same list, for unpacking. Given a bare column, Spark would also compute it to filter on its size."""
+    return F.concat(entries)
 
 
-def best_first(entries: str, rank_by: str = "e.score", id_field: str = "product_id") -> str:
-    """The entries by ``rank_by`` descending, an expression over the entry ``e``; ties go to smaller ids."""
-    return f"sort_array(transform({entries}, e -> struct(-{rank_by} AS badness, e.{id_field}, e AS entry))).entry"
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, evaluating ``value`` once. Inside a lambda Spark would do so for every element."""
+    return F.transform(F.array(value), body)[0]

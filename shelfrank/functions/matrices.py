@@ -4,16 +4,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+ArrowColumn = pa.Array | pa.ChunkedArray
 
-def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long lists as a matrix of doubles."""
-    values = pc.list_flatten(lists).to_numpy().astype(np.float64)
-    return values.reshape(len(lists), len(values) // max(len(lists), 1))
 
+def to_matrix(lists: ArrowColumn, dtype: type | None = np.float64) -> np.ndarray:
+    """A column of equally long lists as a matrix, with a row for each that isn't null."""
+    values = np.asarray(pc.list_flatten(lists), dtype)
+    height = len(lists) - lists.null_count
+    return values.reshape(height, len(values) // max(height, 1))
 
-def to_lists(matrix: np.ndarray) -> pa.ListArray:
+
+def to_lists(matrix: np.ndarray, is_null: np.ndarray | None = None) -> pa.ListArray:
     """The rows of a matrix as a list column."""
-    return split_into_lists(pa.array(matrix.ravel()), np.full(len(matrix), matrix.shape[1]))
+    offsets = pa.array(np.arange(len(matrix) + 1) * matrix.shape[1], pa.int32())
+    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=None if is_null is None else pa.array(is_null))
 
 
 def split_into_lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:

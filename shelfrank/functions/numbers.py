@@ -1,34 +1,55 @@
-"""Checks and rounding for scores and vectors."""
+"""Checking, rounding and drawing numbers."""
+
+import math
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from shelfrank.defaults import TIE_DECIMALS
+from shelfrank.functions import ColumnOrName
 
-_INFINITY = "double('Infinity')"
+_MANTISSA_BITS = 53
 
 
-def is_finite(value: str) -> str:
+def is_finite(value: ColumnOrName) -> Column:
     """True for ordinary numbers. Spark sorts NaN above infinity, so one test rules out both."""
-    return f"(abs({value}) < {_INFINITY})"
+    return F.abs(value) < math.inf
 
 
-def tie_rounded(score: str) -> str:
+def tie_rounded(score: ColumnOrName) -> Column:
     """The value by which a computed score is ranked."""
-    return f"round({score}, {TIE_DECIMALS})"
+    return F.round(score, TIE_DECIMALS)
+
 
+def total(value: ColumnOrName) -> Column:
+    """A sum that is 0, not null, over no rows."""
+    return F.zeroifnull(F.sum(value))
 
-def is_sound(vector: str, rank: int) -> str:
-    """True if the vector has exactly ``rank`` values, all present and finite."""
-    # array_contains is null, not false, for an array with a null in it.
-    return (
-        f"(size({vector}) = {rank} AND NOT array_contains({vector}, float('NaN'))"
-        f" AND array_max({vector}) < {_INFINITY} AND array_min({vector}) > -{_INFINITY})"
-    )
 
+def root_mean(sum_of_squares: ColumnOrName, count: ColumnOrName) -> Column:
+    """The root mean square from its two totals; null, never 0, over no rows.
 
-def is_nonzero(vector: str) -> str:
-    """True if the vector has a direction."""
-    return f"(array_max({vector}) > 0 OR array_min({vector}) < 0)"
+    A sum of squares that was derived from other sums can come out a hair below 0.
+    """
+    return F.sqrt(F.try_divide(F.abs(sum_of_squares), count))
 
 
-def uniform(seed: int, *columns: str) -> str:
+def uniform(seed: int, *columns: ColumnOrName) -> Column:
     """A random number in [0, 1) that depends only on the seed and the columns' values."""
-    return f"(shiftrightunsigned(xxhash64({seed}L, {', '.join(columns)}), 11) / {2**53}D)"
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 64 - _MANTISSA_BITS) / 2.0**_MANTISSA_BITS
+
+
+def is_one_of(column: str, ids: Iterable[int]) -> Column:
+    """Like ``isin`` for whole numbers, with one call to the JVM rather than one per number."""
+    literals = _as_sql(ids)
+    return F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
+
+
+def number_array(numbers: Iterable[int]) -> Column:
+    """Like ``lit`` for a list of whole numbers, with one call to the JVM rather than one per number."""
+    return F.expr(f"array({_as_sql(numbers)})")
+
+
+def _as_sql(numbers: Iterable[int]) -> str:
+    return ", ".join(f"{number:d}L" for number in numbers)

@@ -1,41 +1,43 @@
 """Splitting delimited text and reading numbers from it. Unreadable numbers become null."""
 
+import re
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from shelfrank.functions import ColumnOrName
 from shelfrank.functions.numbers import is_finite
 
 # The space and all control characters below it. No-break and ideographic spaces are text.
-_PADDING = "".join(f"\\u{code:04x}" for code in range(ord(" ") + 1))
+_PADDING = "".join(map(chr, range(ord(" ") + 1)))
 
 # The spellings of numbers that are accepted; a plain cast would accept more. The quantifiers
 # are possessive so that a very long run of digits is rejected in linear time.
 _WHOLE_NUMBER = r"^[+-]?[0-9]++\z"
-_PADDED_DECIMAL = r"^[\x00-\x20]*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)[\x00-\x20]*+\z"
+_PADDED_DECIMAL = r"^[\x00-\x20]*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[\x00-\x20]*+\z"
 
 
-def trimmed(text: str) -> str:
+def trimmed(text: ColumnOrName) -> Column:
     """The text without padding at either end."""
-    return f"btrim({text}, '{_PADDING}')"
+    return F.trim(text, F.lit(_PADDING))
 
 
-def split_fields(text: str, separator: str, limit: int = -1) -> str:
+def split_fields(text: ColumnOrName, separator: str, limit: int = -1) -> Column:
     """The pieces between single separators, without the empty ones at the end."""
-    return f"split(trim(TRAILING '{separator}' FROM {text}), r'\\{separator}', {limit})"
+    return F.split(F.rtrim(text, F.lit(separator)), re.escape(separator), limit)
 
 
-def to_id(text: str) -> str:
+def to_id(text: Column) -> Column:
     """A whole number within 64 bits."""
-    return _to_whole_number(text, "bigint")
+    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
 
 
-def to_seconds(text: str) -> str:
+def to_seconds(text: Column) -> Column:
     """A whole number within 32 bits, which rules out times in milliseconds."""
-    return _to_whole_number(text, "int")
+    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("int"))
 
 
-def to_score(text: str) -> str:
+def to_score(text: Column) -> Column:
     """A finite decimal number, which may be padded and may have an exponent."""
-    number = f"try_cast(regexp_extract({text}, r'{_PADDED_DECIMAL}', 1) AS double)"
-    return f"if({is_finite(number)}, {number}, NULL)"
-
-
-def _to_whole_number(text: str, sql_type: str) -> str:
-    return f"if({text} RLIKE r'{_WHOLE_NUMBER}', try_cast({text} AS {sql_type}), NULL)"
+    number = text.try_cast("double")
+    return F.when(is_finite(number) & text.rlike(_PADDED_DECIMAL), number)

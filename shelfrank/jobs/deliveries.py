@@ -13,32 +13,37 @@ from shelfrank.operators import catalogue, changes
 from shelfrank.operators.ratings import complete, newest_per_pair
 from shelfrank.session import cut_lineage, in_parallel
 from shelfrank.sources.layouts import PRODUCT_LINE, RATING_LINE, Layout
-from shelfrank.sources.tables import Table, Warehouse
+from shelfrank.sources.tables import Warehouse
 
 
-def start_latest_ratings(warehouse: Warehouse, ratings: DataFrame) -> Table:
-    """The table of each user's newest rating of each product, started from ``ratings`` if it is new."""
-    latest = newest_per_pair(complete(ratings)).selectExpr("*", "false AS from_stream")
-    return warehouse.table(schemas.LATEST_RATINGS).start_from(latest)
+def start_latest_ratings(warehouse: Warehouse, ratings: DataFrame) -> None:
+    """Start the table of each user's newest rating of each product from ``ratings``, if it is new."""
+    latest = newest_per_pair(complete(ratings)).withColumn("from_stream", F.lit(False))
+    warehouse.keyed(schemas.LATEST_RATINGS).start_from(latest)
 
 
-def start_catalogue(warehouse: Warehouse, products: DataFrame) -> Table:
-    """The table with one row per product, started from ``products`` if it is new."""
-    return warehouse.table(schemas.CATALOGUE).start_from(catalogue.one_version(products))
+def start_catalogue(warehouse: Warehouse, products: DataFrame) -> None:
+    """Start the table with one row per product from ``products``, if it is new."""
+    warehouse.keyed(schemas.CATALOGUE).start_from(catalogue.one_version(products))
+
+
+def products_on_sale(warehouse: Warehouse) -> DataFrame:
+    """The catalogue if deliveries have been merged into one, or else the loaded products."""
+    return warehouse.read(schemas.CATALOGUE if warehouse.table(schemas.CATALOGUE).exists() else schemas.PRODUCTS)
 
 
 def merge_ratings(warehouse: Warehouse, lines: DataFrame, delivery: str) -> DataFrame:
     """Upsert a rating file into the latest ratings. Returns that table with each row's ``change_kind``."""
-    table = warehouse.table(schemas.LATEST_RATINGS)
-    changed = changes.rating_changes(RATING_LINE.rows(lines), table.read()).selectExpr("*", "false AS from_stream")
-    return _merge(warehouse, table, changed, RATING_LINE, lines, delivery).drop("from_stream")
+    changed = changes.rating_changes(RATING_LINE.rows(lines), warehouse.read(schemas.LATEST_RATINGS))
+    changed = changed.withColumn("from_stream", F.lit(False))
+    return _merge(warehouse, schemas.LATEST_RATINGS, changed, RATING_LINE, lines, delivery).drop("from_stream")
 
 
 def merge_products(warehouse: Warehouse, lines: DataFrame, delivery: str) -> DataFrame:
     """Upsert a product file into the catalogue. Returns that table with each row's ``change_kind``."""
-    table = warehouse.table(schemas.CATALOGUE)
-    changed = changes.product_changes(catalogue.last_delivered(PRODUCT_LINE.rows(lines, "line_id")), table.read())
-    return _merge(warehouse, table, changed, PRODUCT_LINE, lines, delivery)
+    arrived = catalogue.last_delivered(PRODUCT_LINE.rows(lines, "line_id"))
+    changed = changes.product_changes(arrived, warehouse.read(schemas.CATALOGUE))
+    return _merge(warehouse, schemas.CATALOGUE, changed, PRODUCT_LINE, lines, delivery)
 
 
 def count_ratings(warehouse: Warehouse, lines: DataFrame, delivery: str, time_zone: str = TIME_ZONE) -> DataFrame:
@@ -52,16 +57,18 @@ def count_ratings(warehouse: Warehouse, lines: DataFrame, delivery: str, time_zo
 
 
 def _merge(
-    warehouse: Warehouse, table: Table, changed: DataFrame, layout: Layout, lines: DataFrame, delivery: str
+    warehouse: Warehouse, spec: schemas.TableSpec, changed: DataFrame, layout: Layout, lines: DataFrame, delivery: str
 ) -> DataFrame:
-    changed, _ = in_parallel(
-        warehouse.spark, lambda: cut_lineage(changed), lambda: _quarantine(warehouse, layout, lines, delivery)
+    table = warehouse.keyed(spec)
+    pending = changed.limit(0) if table.has(delivery) else changed
+    applied, _ = in_parallel(
+        warehouse.spark, lambda: cut_lineage(pending), lambda: _quarantine(warehouse, layout, lines, delivery)
     )
-    key = list(table.spec.key)
-    merged = table.add(changed, delivery).read()
-    return merged.join(changed.selectExpr(*key, "change_kind"), key, "left").fillna({"change_kind": "unchanged"})
+    unchanged = table.read().join(applied, list(spec.key), "left_anti").withColumn("change_kind", F.lit("unchanged"))
+    table.upsert(applied, delivery)
+    return unchanged.unionByName(applied)
 
 
 def _quarantine(warehouse: Warehouse, layout: Layout, lines: DataFrame, delivery: str) -> None:
     rejects = layout.rejects(lines).withColumn("delivery", F.lit(delivery))
-    warehouse.table(schemas.REJECTED_DELIVERY_LINES).add(rejects, f"{delivery}.{layout.source}")
+    warehouse.log(schemas.REJECTED_DELIVERY_LINES).append(rejects, f"{delivery}.{layout.source}")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from shelfrank import schemas
 from shelfrank.defaults import MIN_SIMILARITY, RECENT_COUNT
 from shelfrank.operators import neighbors
-from shelfrank.operators.lists import plain_entries
+from shelfrank.operators.lists import plain_lists
 from shelfrank.operators.ratings import complete, recents
 from shelfrank.operators.search import exact
 from shelfrank.session import cut_lineage
@@ -19,12 +19,11 @@ def add_new_products(warehouse: Warehouse, vectors: DataFrame, min_similarity: f
     Only pairs with a new product are scored, and only the lists that change are written. Those
     are also returned, with the new entries marked ``is_added``.
     """
-    table = warehouse.table(schemas.PRODUCT_LISTS)
-    stored = table.read()
-    new = vectors.join(stored.selectExpr("product_id"), "product_id", "left_anti")
-    links = cut_lineage(neighbors.similarities(exact.similar_products(vectors, min_similarity, only_for=new)))
+    stored = warehouse.read(schemas.PRODUCT_LISTS)
+    new = vectors.join(stored, "product_id", "left_anti")
+    links = neighbors.similarities(cut_lineage(exact.similar_products(vectors, min_similarity, only_for=new)))
     changed = cut_lineage(neighbors.with_added_links(neighbors.clean_lists(stored), links))
-    table.add(plain_entries(changed))
+    warehouse.keyed(schemas.PRODUCT_LISTS).upsert(plain_lists(changed))
     return changed
 
 

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.text import trimmed
+from shelfrank.functions.text import split_fields, trimmed
 from shelfrank.operators.ranking import top_k
 
 TEXTS = ["product_name", "image_url", "categories"]
+CATEGORY_SEPARATOR = "|"
 
 
 def listed_ids(products: DataFrame) -> DataFrame:
     """The ids of the products on sale, once each."""
-    return products.selectExpr("product_id").distinct()
+    return products.select("product_id").distinct()
 
 
 def one_version(products: DataFrame) -> DataFrame:
@@ -27,8 +28,8 @@ def last_delivered(delivered: DataFrame) -> DataFrame:
 def product_categories(products: DataFrame) -> DataFrame:
     """The distinct (product_id, category) pairs."""
     return (
-        products.selectExpr("product_id", r"explode(split(categories, r'\|')) AS piece")
-        .selectExpr("product_id", f"{trimmed('piece')} AS category")
-        .where("category != ''")
+        products.withColumn("piece", F.explode(split_fields("categories", CATEGORY_SEPARATOR)))
+        .select("product_id", trimmed("piece").alias("category"))
+        .where(F.col("category") != "")
         .distinct()
     )

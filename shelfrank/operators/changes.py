@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfrank.operators.catalogue import TEXTS
 from shelfrank.operators.ratings import PAIR, newest_per_pair
@@ -10,26 +11,31 @@ from shelfrank.operators.ratings import PAIR, newest_per_pair
 
 def rating_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The arrived ratings that beat the one stored for their pair. A backdated rating never does."""
-    return _changes(newest_per_pair(arrived), stored, PAIR, "struct(rated_at, score)", ">")
+    version = F.struct("rated_at", "score")
+    return _changes(newest_per_pair(arrived), stored, PAIR, version, wins=version > F.col("_stored"))
 
 
 def product_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The arrived products that are new or differ in any text. Each side has one row per product."""
-    return _changes(arrived, stored, ["product_id"], f"struct({', '.join(TEXTS)})", "!=")
+    version = F.struct(*TEXTS)
+    return _changes(arrived, stored, ["product_id"], version, wins=version != F.col("_stored"))
 
 
 def added_up(increments: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The new totals of the keys in ``increments``. All its other columns are added to the stored ones."""
     totals = [column for column in increments.columns if column not in key]
-    before = stored.selectExpr(*key, f"struct({', '.join(totals)}) AS _stored")
-    return increments.join(before, list(key), "left").selectExpr(
-        *key, *(f"{column} + coalesce(_stored.{column}, 0) AS {column}" for column in totals)
+    return (
+        increments.join(stored.select(*key, F.struct(*totals).alias("_stored")), list(key), "left")
+        .withColumns({column: F.col(column) + F.zeroifnull(f"_stored.{column}") for column in totals})
+        .drop("_stored")
     )
 
 
-def _changes(arrived: DataFrame, stored: DataFrame, key: list[str], version: str, beats: str) -> DataFrame:
+def _changes(arrived: DataFrame, stored: DataFrame, key: list[str], version: Column, wins: Column) -> DataFrame:
+    is_new = F.isnull("_stored")
     return (
-        arrived.join(stored.selectExpr(*key, f"{version} AS _stored"), key, "left")
-        .where(f"_stored IS NULL OR {version} {beats} _stored")
-        .selectExpr("* EXCEPT (_stored)", "if(_stored IS NULL, 'inserted', 'updated') AS change_kind")
+        arrived.join(stored.select(*key, version.alias("_stored")), key, "left")
+        .where(is_new | wins)
+        .withColumn("change_kind", F.when(is_new, "inserted").otherwise("updated"))
+        .drop("_stored")
     )

@@ -1,18 +1,15 @@
-"""Predicting with a factor model, and measuring how well it does."""
+"""Measuring how well a factor model predicts scores, and how well it ranks products."""
 
 import math
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from shelfrank.defaults import GOOD_SCORE
-from shelfrank.operators.arrays import to_matrix
-from shelfrank.operators.factorization.models import FactorModel
-from shelfrank.operators.joins import lookup
+from shelfrank.functions.entries import or_empty
+from shelfrank.functions.numbers import root_mean, total
+from shelfrank.operators.factorization.model import FactorModel, with_prediction
 from shelfrank.operators.lists import flatten
 from shelfrank.operators.ratings import PAIR, complete, rated_pairs
 from shelfrank.operators.search.exact import top_predictions
@@ -22,33 +19,10 @@ from shelfrank.session import cut_lineage
 CUTOFFS = (5, 10, 20)
 QUANTILE_PERCENTS = (50, 90, 99)
 
-_COUNTS = ("count(*) AS rating_count", "count(prediction) AS scored_count")
-_SQUARED_ERROR = "(score - prediction) * (score - prediction)"
-
-
-@F.arrow_udf(DoubleType())
-def _dot(left: pa.Array, right: pa.Array) -> pa.Array:
-    is_known = left.is_valid().to_numpy(False) & right.is_valid().to_numpy(False)
-    products = np.zeros(len(left))
-    products[is_known] = np.einsum("ij,ij->i", to_matrix(left.filter(is_known)), to_matrix(right.filter(is_known)))
-    return pa.array(products, mask=~is_known)
-
-
-def predict(pairs: DataFrame, model: FactorModel) -> DataFrame:
-    """Add ``prediction`` to rows with a user and a product, and ``coverage``, which says why it may be null."""
-    coverage = (
-        "CASE WHEN _user IS NULL AND _product IS NULL THEN 'cold_both' WHEN _user IS NULL THEN 'cold_user'"
-        " WHEN _product IS NULL THEN 'cold_product' ELSE 'scored' END AS coverage"
-    )
-    with_users = lookup(pairs, model.users.selectExpr("user_id", "features AS _user"), "user_id", "left")
-    with_both = lookup(with_users, model.products.selectExpr("product_id", "features AS _product"), "product_id", "left")
-    return with_both.select(*pairs.columns, F.expr(coverage), _dot("_user", "_product").alias("prediction"))
-
 
 def error_totals(ratings: DataFrame, model: FactorModel, *by: str) -> DataFrame:
     """Per group ``rating_count``, ``scored_count`` and ``squared_error``, all of which can be added up."""
-    totals = (*_COUNTS, f"coalesce(sum({_SQUARED_ERROR}), 0) AS squared_error")
-    return predict(ratings, model).groupBy(*by).agg(*map(F.expr, totals))
+    return model.predict(ratings).groupBy(*by).agg(*_counts(), total(_error() ** 2).alias("squared_error"))
 
 
 def error_against_means(ratings: DataFrame, model: FactorModel) -> DataFrame:
@@ -56,56 +30,57 @@ def error_against_means(ratings: DataFrame, model: FactorModel) -> DataFrame:
 
     All three follow from a few sums per product, so the ratings are read once.
     """
+    scored = F.when(F.isnotnull("prediction"), F.col("score"))
     per_product = (
-        *_COUNTS,
-        "sum(score) AS score_sum",
-        "sum(score) FILTER (WHERE prediction IS NOT NULL) AS scored_sum",
-        "sum(score * score) FILTER (WHERE prediction IS NOT NULL) AS scored_squares",
-        f"sum({_SQUARED_ERROR}) AS squared_error",
-    )
-    mean = "(sum(score_sum) / sum(rating_count))"
-    squared_errors = {
-        "rmse": "sum(squared_error)",
-        "global_mean_rmse": f"sum(scored_squares) - 2 * {mean} * sum(scored_sum) + sum(scored_count) * {mean} * {mean}",
-        "product_mean_rmse": "sum(scored_squares - 2 * own_mean * scored_sum + scored_count * own_mean * own_mean)",
-    }
-    return (
-        predict(complete(ratings), model)
+        model.predict(complete(ratings))
         .groupBy("product_id")
-        .agg(*map(F.expr, per_product))
-        .selectExpr("*", "score_sum / rating_count AS own_mean")
-        .selectExpr(
-            "coalesce(sum(rating_count), 0) AS rating_count",
-            "coalesce(sum(scored_count), 0) AS scored_count",
-            *(f"sqrt(try_divide(abs({total}), sum(scored_count))) AS {name}" for name, total in squared_errors.items()),
+        .agg(
+            *_counts(),
+            F.sum("score").alias("score_sum"),
+            F.sum(scored).alias("scored_sum"),
+            F.sum(scored**2).alias("scored_squares"),
+            F.sum(_error() ** 2).alias("model_error"),
         )
     )
+    mean = F.try_divide("score_sum", "rating_count")
+    error_of_mean = F.col("scored_squares") - 2 * mean * F.col("scored_sum") + F.col("scored_count") * mean**2
+    sums = per_product.withColumn("product_mean_error", error_of_mean).drop("product_id")
+    return sums.agg(*(total(column).alias(column) for column in sums.columns)).select(
+        "rating_count",
+        "scored_count",
+        root_mean("model_error", "scored_count").alias("rmse"),
+        root_mean(error_of_mean, "scored_count").alias("global_mean_rmse"),
+        root_mean("product_mean_error", "scored_count").alias("product_mean_rmse"),
+    )
 
 
 def error_by_activity(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """Error and coverage by the order of magnitude of the user's and of the product's number of ratings."""
-    banded = ratings = complete(ratings)
-    for kind in ("user", "product"):
-        band = F.expr(f"bigint(rpad('1', length(string(count(*))), '0')) AS {kind}_band")
-        banded = lookup(banded, ratings.groupBy(f"{kind}_id").agg(band), f"{kind}_id")
-    measures = (*_COUNTS, f"sqrt(avg({_SQUARED_ERROR})) AS rmse", "avg(abs(score - prediction)) AS mae")
-    return predict(banded, model).groupBy("user_band", "product_band").agg(*map(F.expr, measures))
+    ratings = complete(ratings)
+    band = F.pow(10.0, F.floor(F.log10(F.count("*")))).cast("bigint")
+
+    def with_band(kind: str, vectors: DataFrame) -> DataFrame:
+        bands = ratings.groupBy(f"{kind}_id").agg(band.alias(f"{kind}_band"))
+        return bands.join(vectors.select(f"{kind}_id", "features"), f"{kind}_id", "left")
+
+    return (
+        with_prediction(ratings, with_band("user", model.users), with_band("product", model.products))
+        .groupBy("user_band", "product_band")
+        .agg(*_counts(), F.sqrt(F.avg(_error() ** 2)).alias("rmse"), F.avg(F.abs(_error())).alias("mae"))
+    )
 
 
 def monthly_error_quantiles(
     ratings: DataFrame, model: FactorModel, percents: Sequence[int] = QUANTILE_PERCENTS, rank_error: float = 0.001
 ) -> DataFrame:
     """Quantiles of the absolute error per month, each within ``rank_error`` of its place in the sorted errors."""
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    quantiles = f"percentile_approx(abs(score - prediction), array({shares}), {math.ceil(1 / rank_error)})"
+    quantiles = F.percentile_approx(F.abs(_error()), [percent / 100 for percent in percents], math.ceil(1 / rank_error))
     return (
-        predict(with_month(ratings), model)
+        model.predict(with_month(ratings))
         .groupBy("year_month")
-        .agg(F.expr("count(prediction) AS scored_count"), F.expr(f"{quantiles} AS errors"))
-        .selectExpr("*", "posexplode(errors) AS (place, abs_error)")
-        .selectExpr(
-            "year_month", f"array({', '.join(map(str, percents))})[place] AS quantile_pct", "scored_count", "abs_error"
-        )
+        .agg(*_counts(), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles"))
+        .select("*", F.explode("quantiles").alias("quantile_pct", "abs_error"))
+        .select("year_month", "quantile_pct", "scored_count", "abs_error")
     )
 
 
@@ -113,28 +88,40 @@ def ranking_quality(
     later_ratings: DataFrame, model: FactorModel, cutoffs: Sequence[int] = CUTOFFS, good_score: float = GOOD_SCORE
 ) -> DataFrame:
     """Mean precision, recall and NDCG of the model's top lists against what its users went on to like."""
-    liked = cut_lineage(rated_pairs(later_ratings.where(f"score > {good_score}D")))
-    judged = model.users.join(liked.groupBy("user_id").agg(F.expr("count(*) AS liked_count")), "user_id")
+    liked = cut_lineage(rated_pairs(later_ratings.where(F.col("score") > good_score)))
+    judged = model.users.join(liked.groupBy("user_id").agg(F.count("*").alias("liked_count")), "user_id")
     hits = (
         flatten(top_predictions(judged, model.products, max(cutoffs)))
         .join(liked, PAIR, "left_semi")
         .groupBy("user_id")
-        .agg(F.expr("collect_list(list_rank) AS places"))
+        .agg(F.collect_list("list_rank").alias("places"))
     )
-
-    def gain(places: str) -> str:
-        return f"aggregate({places}, 0D, (total, place) -> total + 1 / log2(place + 1))"
-
-    def summary(cutoff: int) -> str:
-        within = f"filter(coalesce(places, array()), place -> place <= {cutoff})"
-        return (
-            f"struct({cutoff} AS cutoff, count(*) AS user_count, avg(size({within}) / {cutoff}) AS mean_precision,"
-            f" avg(size({within}) / liked_count) AS mean_recall,"
-            f" avg({gain(within)} / {gain(f'sequence(1, least({cutoff}, liked_count))')}) AS mean_ndcg)"
-        )
-
+    # A blank row, which no mean counts, keeps every cutoff in the result even if nobody is judged.
+    blank = liked.sparkSession.range(1, numPartitions=1).drop("id")
+    ideal_places = F.sequence(F.lit(1), F.least("cutoff", "liked_count"))
     return (
         judged.join(hits, "user_id", "left")
-        .selectExpr(f"array({', '.join(map(summary, cutoffs))}) AS summaries")
-        .selectExpr("inline(summaries)")
+        .select("liked_count", or_empty("places").alias("places"))
+        .unionByName(blank, allowMissingColumns=True)
+        .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+        .withColumn("hits", F.filter("places", lambda place: place <= F.col("cutoff")))
+        .groupBy("cutoff")
+        .agg(
+            F.count("liked_count").alias("user_count"),
+            F.avg(F.array_size("hits") / F.col("cutoff")).alias("mean_precision"),
+            F.avg(F.array_size("hits") / F.col("liked_count")).alias("mean_recall"),
+            F.avg(_discounted_gain(F.col("hits")) / _discounted_gain(ideal_places)).alias("mean_ndcg"),
+        )
     )
+
+
+def _error() -> Column:
+    return F.col("score") - F.col("prediction")
+
+
+def _counts() -> list[Column]:
+    return [F.count("*").alias("rating_count"), F.count("prediction").alias("scored_count")]
+
+
+def _discounted_gain(places: Column) -> Column:
+    return F.aggregate(places, F.lit(0.0), lambda gain, place: gain + 1 / F.log2(place + 1))

@@ -1,8 +1,12 @@
-"""Models that are fitted by updating all users and all products in turn.
+"""The factor model: a vector per user and per product, whose dot product predicts a score.
 
-``models`` is the public face. ``blocks`` partitions the ratings, ``alternation`` chains the
-shuffles, and ``updates`` holds the arithmetic of a single update.
+It is fitted by explicit-feedback alternating least squares with regularisation per rating
+(Zhou, Wilkinson, Schreiber and Pan, 2008) and has no bias terms.
 
-Spark's own ALS is not used because it takes only 32-bit ids, can't start from saved vectors,
-and gives all ratings of a hot product to one task.
+``model`` holds and applies the vectors, ``training`` fits them and ``tuning`` compares settings.
+``sharding`` spreads a step over the cluster, and ``least_squares`` is what one task computes.
+
+``pyspark.ml``'s ALS fits the same model, and the tests hold this one to its accuracy. It isn't used
+because it gives all ratings of a hot product to one task, takes only 32-bit ids, and can't start
+from saved vectors.
 """

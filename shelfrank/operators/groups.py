@@ -1,63 +1,71 @@
 """Groups of products that are connected by chains of links."""
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import lookup
-from shelfrank.operators.neighbors import strong_similarities
+from shelfrank.operators.neighbors import LINK, strong_similarities
 from shelfrank.session import cut_lineage
 
 # Products this similar are taken to be editions of one another.
 NEAR_IDENTICAL = 0.8
 
-# A graph that has shrunk to this many links, 16 MB, is finished by a single task.
-MAX_TASK_LINKS = 1_000_000
+# A task works on this many Arrow batches of links at a time: two million links by default.
+_BATCHES_AT_ONCE = 200
 
 
-def similar_groups(
-    lists: DataFrame, above: float = NEAR_IDENTICAL, max_task_links: int = MAX_TASK_LINKS
-) -> DataFrame:
+def similar_groups(lists: DataFrame, above: float = NEAR_IDENTICAL) -> DataFrame:
     """Give every owner of a clean list, and every linked product, its group's smallest id and size."""
-    links = strong_similarities(lists, above).selectExpr("product_id AS a", "similar_id AS b")
     members = cut_lineage(
-        connected_components(links, max_task_links)
-        .join(lists.selectExpr("product_id AS node"), "node", "full")
-        .selectExpr("node AS product_id", "coalesce(component, node) AS component")
+        connected_components(strong_similarities(lists, above).select(LINK))
+        .toDF("product_id", "component")
+        .join(lists.select("product_id"), "product_id", "full")
+        .withColumn("component", F.coalesce("component", "product_id"))
     )
-    groups = members.groupBy("component").agg(F.expr("min(product_id) AS group_id"), F.expr("count(*) AS group_size"))
+    groups = members.groupBy("component").agg(F.min("product_id").alias("group_id"), F.count("*").alias("group_size"))
     return lookup(members, groups, "component").drop("component")
 
 
-def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS, level: int = 0) -> DataFrame:
-    """Label each linked ``node`` with ``component``, the id of one node of its component.
+def connected_components(links: DataFrame, level: int = 0) -> DataFrame:
+    """Label each ``node`` in a table of id pairs with ``component``, the id of one node of its component.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node joins whichever
-    of itself and its neighbours has the smallest hash, which shrinks the graph by a constant
-    factor however long its chains are. The smaller graph is labelled in the same way.
+    Each task finds the pieces that its own links form, and names each after one of its nodes.
+    Pieces that share a node are linked, which gives a smaller graph to label in the same way.
+    As in randomised contraction (Bögeholz, Brand and Todor, 2020), the names are drawn by a
+    hash, so the graph shrinks by a constant factor at every level however long its chains are.
     """
-    links = cut_lineage(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    if links.count() <= max_task_links:
-        return links.groupBy(F.lit(True)).applyInArrow(_label_small_graph, "node bigint, component bigint")
-
-    leaders = cut_lineage(
-        links.selectExpr("explode(array(a, b)) AS node", "a", "b")
-        .selectExpr("node", "explode(array(a, b)) AS option")
+    both_ways = F.stack(F.lit(2), *links.columns, *reversed(links.columns)).alias("node", "other")
+    nodes = cut_lineage(
+        links.select(both_ways)
+        .hint("rebalance", "node")
+        .mapInArrow(partial(_find_pieces, level=level), "node bigint, piece bigint")
+        # A node is in one piece per task at most, however many links it has.
         .groupBy("node")
-        .agg(F.expr(f"min_by(option, xxhash64({level}, option)) AS leader"))
+        .agg(F.min("piece").alias("piece"), F.collect_set("piece").alias("pieces"))
     )
-    contracted = lookup(lookup(links, leaders.toDF("a", "new_a"), "a"), leaders.toDF("b", "new_b"), "b")
-    labels = connected_components(contracted.selectExpr("new_a AS a", "new_b AS b"), max_task_links, level + 1)
-    labelled = lookup(leaders, labels.toDF("leader", "component"), "leader", "left")
-    return cut_lineage(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
-
-
-def _label_small_graph(links: pa.Table) -> pa.Table:
-    nodes, (a, b) = np.unique([links["a"].to_numpy(), links["b"].to_numpy()], return_inverse=True)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    return pa.table({"node": nodes, "component": nodes[root]})
+    bridges = nodes.select("piece", F.explode(F.array_remove("pieces", F.col("piece"))).alias("other_piece"))
+    if bridges.isEmpty():
+        return nodes.select("node", F.col("piece").alias("component"))
+    joined_pieces = connected_components(bridges.distinct(), level + 1).toDF("piece", "component")
+    labelled = lookup(nodes, joined_pieces, "piece", "left")
+    return labelled.select("node", F.coalesce("component", "piece").alias("component"))
+
+
+def _find_pieces(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
+    for links in map(pa.Table.from_batches, batched(batches, _BATCHES_AT_ONCE)):
+        nodes, ends = np.unique([links["node"].to_numpy(), links["other"].to_numpy()], return_inverse=True)
+        by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(level)))
+        nodes, (a, b) = nodes[by_hash], np.argsort(by_hash)[ends]
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "piece": nodes[root]})

@@ -1,44 +1,52 @@
 """Joins that stay balanced when one user or product holds a large part of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.session import set_default
+from shelfrank.functions.numbers import is_one_of
 
-# Up to this many ids are written into a filter, and up to this many, some 32 MB, are broadcast.
-MAX_FILTER_IDS = 1_000
+# Up to this many ids are written into a filter, and up to this many, some 64 MB, are broadcast.
+MAX_FILTER_IDS = 2_000
 MAX_BROADCAST_IDS = 2_000_000
 
 
-def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``facts``, which may have hot keys, with ``table``, which has none.
+def lookup(
+    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", *, at_most: int | None = None
+) -> DataFrame:
+    """Join ``facts``, which may have hot ids, with ``table``, which has none.
 
-    Spark broadcasts ``table`` if its measured size allows. Otherwise adaptive execution splits
-    the oversized partitions of ``facts``, but only under two conditions, which this sets up:
-    both sides must come straight from a shuffle, which an aggregate on the join key does not,
-    and it must be allowed to split even if a later step then needs a shuffle of its own.
+    A table of a few numbers per id that has been counted to have ``at_most`` so many rows is
+    broadcast if that is within bounds. Otherwise adaptive execution measures both sides, and either
+    broadcasts ``table`` or splits the oversized partitions of ``facts``; see ``session.configure``.
     """
-    set_default(facts.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-    return facts.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
-
-
-def narrowed(table: DataFrame, ids: DataFrame, at_most: int) -> DataFrame:
-    """The rows of a large ``table`` that match ``ids``, a column with ``at_most`` so many distinct values.
-
-    A few ids become a filter, with which the scan skips the row groups that don't hold them.
-    More are broadcast, so that ``table`` is at least not shuffled. Beyond that it is a join.
-    """
-    (column,) = ids.columns
-    if at_most <= MAX_FILTER_IDS:
-        return table.where(is_one_of(column, (row[0] for row in ids.distinct().collect())))
-    if at_most <= MAX_BROADCAST_IDS:
-        return table.join(F.broadcast(ids.distinct()), column, "left_semi")
-    return lookup(table, ids.distinct(), column, "left_semi")
-
-
-def is_one_of(column: str, ids: Iterable[int]) -> str:
-    """A filter on a short list of ids, which Spark can push into a Parquet scan."""
-    literals = ", ".join(f"{value}L" for value in ids)
-    return f"({column} IN ({literals}))" if literals else "false"
+    keys = [on] if isinstance(on, str) else list(on)
+    if at_most is not None and at_most <= MAX_BROADCAST_IDS:
+        return facts.join(F.broadcast(table), keys, how)
+    # Spark splits a partition only if both sides come straight from a shuffle, which an aggregate on
+    # the join key does not. Adding 0 makes it forget how the table is partitioned.
+    return facts.join(table.withColumn(keys[0], F.col(keys[0]) + 0), keys, how)
+
+
+class IdSet:
+    """The values in a one-column DataFrame of ``at_most`` so many rows, such as a micro-batch's users."""
+
+    def __init__(self, ids: DataFrame, at_most: int):
+        self._ids = ids
+        self._at_most = at_most
+
+    def narrow(self, table: DataFrame, column: str) -> DataFrame:
+        """The rows of a large table whose ``column`` holds one of the ids.
+
+        A few ids become a filter, with which the scan skips the row groups that don't hold them.
+        More are broadcast, so that ``table`` is at least not shuffled. Beyond that it is a join.
+        """
+        if self._at_most <= MAX_FILTER_IDS:
+            return table.where(is_one_of(column, self._collected))
+        return lookup(table, self._ids.toDF(column).distinct(), column, "left_semi", at_most=self._at_most)
+
+    @cached_property
+    def _collected(self) -> set[int]:
+        return {id_ for (id_,) in self._ids.collect()}

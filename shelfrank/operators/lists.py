@@ -5,44 +5,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions import ColumnOrName
+from shelfrank.functions.entries import computed_once, plain_entries
 
-def flatten(
-    lists: DataFrame, column: str = "recommends", *, keep_empty: bool = False, **renamed: str
-) -> DataFrame:
+
+def flatten(lists: DataFrame, column: str = "recommends", *, keep_empty: bool = False, **renamed: str) -> DataFrame:
     """One row per entry: the owner's columns, ``list_rank`` from 1 and the entry's fields.
 
     With ``keep_empty``, an empty list gives one row of rank 0 with null fields. Further keywords
     rename fields, as in ``product_id="similar_id"``.
     """
     owner = [name for name in lists.columns if name != column]
-    fields = [f"_entry.{name} AS {renamed.get(name, name)}" for name in lists.schema[column].dataType.elementType.names]
-    explode = "posexplode_outer" if keep_empty else "posexplode"
-    # Given a bare column, Spark adds a filter on its size and so computes the list twice.
-    return lists.selectExpr(*owner, f"{explode}(concat({column})) AS (_place, _entry)").selectExpr(
-        *owner, "coalesce(_place + 1, 0) AS list_rank", *fields
+    fields = [renamed.get(name, name) for name in lists.schema[column].dataType.elementType.names]
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    return (
+        lists.select(*owner, explode(computed_once(column)).alias("_place", "_entry"))
+        .select(*owner, F.zeroifnull(F.col("_place") + 1), "_entry.*")
+        .toDF(*owner, "list_rank", *fields)
     )
 
 
 def nest(
     entries: DataFrame,
     by: Sequence[str],
-    order: Sequence[str],
-    fields: Sequence[str],
+    order: Sequence[ColumnOrName],
+    fields: Sequence[ColumnOrName],
     owners: DataFrame | None = None,
-    column: str = "recommends",
 ) -> DataFrame:
-    """One row per owner, with a list of ``fields`` in ascending ``order``; both are SQL expressions.
+    """One row per owner, with the list ``recommends`` of ``fields`` in ascending ``order``.
 
     Rows of ``owners`` without any entry get an empty list. A list is a single value, so the
     caller must have bounded its length: by a top-k, or by the stored list it was made from.
     """
-    keys = ", ".join(f"{expression} AS key{number}" for number, expression in enumerate(order))
-    keyed = entries.selectExpr(*by, f"struct({keys}, struct({', '.join(fields)}) AS entry) AS _keyed")
+    sortable = entries.select(*by, F.struct(*order, F.struct(*fields).alias("entry")).alias("_sortable"))
     if owners is not None:
-        keyed = keyed.unionByName(owners.selectExpr(*by), allowMissingColumns=True)
-    return keyed.groupBy(*by).agg(F.expr(f"sort_array(collect_list(_keyed)).entry AS {column}"))
+        sortable = sortable.unionByName(owners.select(*by), allowMissingColumns=True)
+    return sortable.groupBy(*by).agg(F.sort_array(F.collect_list("_sortable"))["entry"].alias("recommends"))
 
 
-def plain_entries(lists: DataFrame) -> DataFrame:
+def plain_lists(lists: DataFrame) -> DataFrame:
     """The same rows with nothing but (product_id, score) in their entries."""
-    return lists.withColumn("recommends", F.expr("transform(recommends, e -> struct(e.product_id, e.score))"))
+    return lists.withColumn("recommends", plain_entries("recommends"))

@@ -8,45 +8,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.defaults import LIST_LENGTH, MIN_SIMILARITY
-from shelfrank.functions.entries import best_first, complete_entries, is_complete, one_per_product
+from shelfrank.functions.entries import best_first, complete_entries, computed_once, first_per_product, or_empty
 from shelfrank.operators.catalogue import listed_ids
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.lists import nest
 from shelfrank.operators.ranking import look_back
 from shelfrank.operators.ratings import PAIR, complete
+from shelfrank.operators.statistics import totals
 
-_LINK = ["product_id", "similar_id"]
+LINK = ["product_id", "similar_id"]
 
 
 def clean_lists(stored: DataFrame) -> DataFrame:
     """Keep each product's last complete entry and put the entries best first."""
-    latest = f"transform({one_per_product('recommends', keep_last=True)}, e -> struct(e.product_id, e.score))"
-    return stored.selectExpr("product_id", f"{best_first(latest)} AS recommends")
+    latest = first_per_product(F.reverse(complete_entries("recommends")))
+    return stored.select("product_id", best_first(latest).alias("recommends"))
 
 
 def similarities(lists: DataFrame) -> DataFrame:
     """Clean lists as one (product_id, similar_id, similarity) row per entry."""
-    # Given a bare column, Spark adds a filter on its size and so cleans each list twice.
-    return lists.selectExpr("product_id", "inline(concat(recommends)) AS (similar_id, similarity)")
+    return lists.select("product_id", F.inline(computed_once("recommends")).alias("similar_id", "similarity"))
 
 
 def strong_similarities(lists: DataFrame, above: float = MIN_SIMILARITY) -> DataFrame:
     """The similarities strictly ``above`` a threshold between different products."""
-    return similarities(lists).where(f"similarity > {above}D AND similar_id != product_id")
+    return similarities(lists).where((F.col("similarity") > above) & (F.col("similar_id") != F.col("product_id")))
 
 
 def step_similarities(ratings: DataFrame, lists: DataFrame) -> DataFrame:
     """Count how often users rate one product right after another, and look up the similarity or 0."""
     rows = complete(ratings).drop("score")
-    steps = (
+    return (
         look_back(rows, "user_id", ["rated_at", "product_id"], F.first("product_id"), 1, "previous_id")
-        .where("previous_id != product_id")
-        .selectExpr("previous_id AS product_id", "product_id AS similar_id")
-        .groupBy(*_LINK)
+        .where(F.col("previous_id") != F.col("product_id"))
+        .groupBy("previous_id", "product_id")
         .count()
-    )
-    return steps.join(similarities(lists), _LINK, "left").selectExpr(
-        "product_id", "similar_id AS next_product_id", "count AS step_count", "coalesce(similarity, 0) AS similarity"
+        .toDF(*LINK, "step_count")
+        .join(similarities(lists), LINK, "left")
+        .fillna({"similarity": 0.0})
+        .withColumnRenamed("similar_id", "next_product_id")
     )
 
 
@@ -60,12 +60,12 @@ def rated_neighbors(pairs: DataFrame, history: DataFrame, links: DataFrame) -> D
     history for a hot user. So each pair walks the shorter of the two and probes the other.
     """
     history = history.withColumnRenamed("product_id", "similar_id")
-    history_sizes = history.groupBy("user_id").agg(F.expr("count(*) AS _history_size"))
-    list_sizes = links.groupBy("product_id").agg(F.expr("count(*) AS _list_size"))
+    history_sizes = history.groupBy("user_id").agg(F.count("*").alias("_history_size"))
+    list_sizes = links.groupBy("product_id").agg(F.count("*").alias("_list_size"))
     sized = lookup(lookup(pairs, history_sizes, "user_id"), list_sizes, "product_id")
-    by_history = lookup(sized.where("_history_size <= _list_size").join(history, "user_id"), links, _LINK)
-    by_list = lookup(sized.where("_history_size > _list_size"), links, "product_id")
-    by_list = lookup(by_list, history, ["user_id", "similar_id"])
+    history_is_shorter = F.col("_history_size") <= F.col("_list_size")
+    by_history = lookup(lookup(sized.where(history_is_shorter), history, "user_id"), links, LINK)
+    by_list = lookup(lookup(sized.where(~history_is_shorter), links, "product_id"), history, ["user_id", "similar_id"])
     return by_history.unionByName(by_list).drop("_history_size", "_list_size")
 
 
@@ -73,36 +73,39 @@ def predict_from_neighbors(
     events: DataFrame, ratings: DataFrame, lists: DataFrame, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """Add ``support_count`` and ``prediction``: the user's ratings of similar products, weighted by similarity."""
-    history = complete(ratings).groupBy(*PAIR).agg(F.expr("count(*) AS repeats"), F.expr("sum(score) AS score_sum"))
+    history = totals(complete(ratings), *PAIR)
+    weight = F.col("similarity")
     predictions = (
-        rated_neighbors(events.selectExpr(*PAIR).distinct(), history, strong_similarities(lists, min_similarity))
-        .groupBy(*PAIR)
+        rated_neighbors(events.select(PAIR).distinct(), history, strong_similarities(lists, min_similarity))
+        .groupBy(PAIR)
         .agg(
-            F.expr("sum(repeats) AS support_count"),
-            F.expr("sum(similarity * score_sum) / sum(similarity * repeats) AS prediction"),
+            F.sum("rating_count").alias("support_count"),
+            (F.sum(weight * F.col("score_sum")) / F.sum(weight * F.col("rating_count"))).alias("prediction"),
         )
     )
-    return lookup(events, predictions, PAIR, "left").selectExpr(
-        *events.columns, "coalesce(support_count, 0) AS support_count", "prediction"
+    return lookup(events, predictions, PAIR, "left").select(
+        *events.columns, F.zeroifnull("support_count").alias("support_count"), "prediction"
     )
 
 
 def audit(stored: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Count each stored list's broken, self, weak, repeated and one-sided entries, and check its order."""
-    lists = stored.selectExpr("product_id", "size(recommends) AS length", f"{complete_entries('recommends')} AS kept")
-    links = lists.selectExpr("product_id", "explode(array_distinct(kept.product_id)) AS similar_id")
-    one_sided = links.join(links.toDF(*reversed(_LINK)), _LINK, "left_anti").groupBy("product_id").count()
-    counts = lists.selectExpr(
-        "product_id",
-        "bigint(length) AS entry_count",
-        "bigint(length - size(kept)) AS broken_entries",
-        "bigint(size(filter(kept, e -> e.product_id = product_id))) AS self_entries",
-        f"bigint(size(filter(kept, e -> e.score <= {min_similarity}D))) AS weak_entries",
-        "bigint(size(kept) - size(array_distinct(kept.product_id))) AS repeated_entries",
-        "kept.score = sort_array(kept.score, false) AS is_sorted",
-    )
-    return counts.join(one_sided, "product_id", "left").selectExpr(
-        "* EXCEPT (count, is_sorted)", "coalesce(count, 0) AS one_sided", "is_sorted"
+    lists = stored.withColumn("kept", complete_entries("recommends"))
+    named = F.array_distinct("kept.product_id")
+    links = lists.select("product_id", F.explode(named).alias("similar_id"))
+    one_sided = links.join(links.toDF(*reversed(LINK)), LINK, "left_anti").groupBy("product_id").count()
+    counts = {
+        "entry_count": F.size("recommends"),
+        "broken_entries": F.size("recommends") - F.size("kept"),
+        "self_entries": F.size("kept") - F.size(F.array_remove("kept.product_id", F.col("product_id"))),
+        "weak_entries": F.size(F.filter("kept.score", lambda score: score <= min_similarity)),
+        "repeated_entries": F.size("kept") - F.size(named),
+    }
+    is_sorted = F.col("kept.score") == F.sort_array("kept.score", asc=False)
+    return (
+        lists.withColumns({name: count.cast("bigint") for name, count in counts.items()} | {"is_sorted": is_sorted})
+        .join(one_sided, "product_id", "left")
+        .select("product_id", *counts, F.zeroifnull("count").alias("one_sided"), "is_sorted")
     )
 
 
@@ -110,13 +113,10 @@ def without_delisted(stored: DataFrame, products: DataFrame) -> DataFrame:
     """The lists of listed products, with only their complete entries for listed products, in stored order."""
     listed = listed_ids(products)
     owners = stored.join(listed, "product_id", "left_semi")
-    entries = (
-        owners.selectExpr("product_id", "posexplode(recommends) AS (place, entry)")
-        .where(is_complete("entry"))
-        .selectExpr("product_id", "place", "entry.product_id AS similar_id", "entry.score")
-    )
+    entries = owners.select("product_id", F.posexplode(complete_entries("recommends")).alias("place", "entry"))
+    entries = entries.withColumn("similar_id", F.col("entry.product_id"))
     kept = lookup(entries, listed.toDF("similar_id"), "similar_id", "left_semi")
-    return nest(kept, ["product_id"], ["place"], ["similar_id AS product_id", "score"], owners)
+    return nest(kept, ["product_id"], ["place"], ["entry.product_id", "entry.score"], owners)
 
 
 def with_added_links(lists: DataFrame, links: DataFrame) -> DataFrame:
@@ -124,32 +124,34 @@ def with_added_links(lists: DataFrame, links: DataFrame) -> DataFrame:
 
     An added entry replaces a stored one for the same product, and has ``is_added`` set.
     """
-    both_ways = "stack(2, product_id, similar_id, similar_id, product_id) AS (product_id, similar_id)"
-    added = links.selectExpr(both_ways, "similarity", "true AS is_added")
-    touched = lists.join(added.selectExpr("product_id").distinct(), "product_id", "left_semi")
+    both_ways = F.stack(F.lit(2), *LINK, *reversed(LINK)).alias(*LINK)
+    added = links.select(both_ways, "similarity", F.lit(True).alias("is_added"))
+    touched = lists.join(added.select("product_id").distinct(), "product_id", "left_semi")
     entries = (
-        added.union(similarities(touched).selectExpr("*", "false"))
-        .groupBy(*_LINK)
-        .agg(F.expr("max_by(similarity, is_added) AS score"), F.expr("max(is_added) AS is_added"))
+        added.union(similarities(touched).withColumn("is_added", F.lit(False)))
+        .groupBy(LINK)
+        .agg(F.max_by("similarity", "is_added").alias("score"), F.max("is_added").alias("is_added"))
     )
-    return nest(entries, ["product_id"], ["-score", "similar_id"], ["similar_id AS product_id", "score", "is_added"])
+    fields = [F.col("similar_id").alias("product_id"), "score", "is_added"]
+    return nest(entries, ["product_id"], [F.negative("score"), "similar_id"], fields)
 
 
 def drift(
     old: DataFrame, new: DataFrame, length: int = LIST_LENGTH, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """How far each product's nearest neighbours overlap between two tables of clean lists."""
-    others = f"filter(recommends, e -> e.score > {min_similarity}D AND e.product_id != product_id)"
-    nearest = f"slice({others}, 1, {length}).product_id"
+    others = F.filter("recommends", lambda e: (e["score"] > min_similarity) & (e["product_id"] != F.col("product_id")))
+    nearest = F.slice(others, 1, length)["product_id"]
+    union_count = F.col("old_count") + F.col("new_count") - F.col("shared_count")
     return (
-        old.selectExpr("product_id", f"{nearest} AS old")
-        .join(new.selectExpr("product_id", f"{nearest} AS new"), "product_id", "full")
-        .selectExpr("product_id", "coalesce(old, array()) AS old", "coalesce(new, array()) AS new")
-        .selectExpr(
+        old.select("product_id", nearest.alias("old"))
+        .join(new.select("product_id", nearest.alias("new")), "product_id", "full")
+        .withColumns({"old": or_empty("old"), "new": or_empty("new")})
+        .select(
             "product_id",
-            "size(old) AS old_count",
-            "size(new) AS new_count",
-            "size(array_intersect(old, new)) AS shared_count",
+            F.size("old").alias("old_count"),
+            F.size("new").alias("new_count"),
+            F.size(F.array_intersect("old", "new")).alias("shared_count"),
         )
-        .selectExpr("*", "try_divide(shared_count, old_count + new_count - shared_count) AS jaccard")
+        .withColumn("jaccard", F.try_divide("shared_count", union_count))
     )

@@ -6,29 +6,28 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.joins import is_one_of
+from shelfrank.functions import ColumnOrName
+from shelfrank.functions.numbers import is_one_of, number_array
 from shelfrank.session import cut_lineage
 
 # A key with more rows than this is spread over several tasks.
-MAX_WINDOW_ROWS = 5_000_000
+MAX_WINDOW_ROWS = 500_000
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
 
-def top_k(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "list_rank"
-) -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1.
+def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:
+    """The first ``k`` rows of each group, with their ``list_rank`` from 1.
 
     Spark applies the limit before the shuffle too, so each task sends at most ``k`` rows per group.
     """
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn(rank, place).where(f"{rank} <= {k}")
+    return rows.withColumn("list_rank", place).where(F.col("list_rank") <= k)
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], rank: str, running_sum_of: str | None = None
+    rows: DataFrame, order: Sequence[ColumnOrName], rank: str, running_sum_of: str | None = None
 ) -> DataFrame:
     """Number all rows from 1 in ``order``.
 
@@ -36,22 +35,22 @@ def number_rows(
     of those before it. With ``running_sum_of``, a column of whole numbers, the result also has
     ``running_sum`` up to and including each row, and ``total_sum``.
     """
-    ranges = cut_lineage(rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _slot"))
-    ranges = ranges.selectExpr("*", f"int(shiftright(_slot, {_ROW_BITS})) AS _range")
-    totals = ranges.groupBy("_range").agg(F.expr("count(*)"), F.expr(f"sum({running_sum_of or 0})")).collect()
+    ranges = cut_lineage(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
+    ranges = ranges.withColumn("_range", F.shiftright("_slot", _ROW_BITS).cast("int"))
+    totals = ranges.groupBy("_range").agg(F.count("*"), F.sum(running_sum_of or F.lit(0))).collect()
     range_count = max((number for number, _, _ in totals), default=0) + 1
     sizes, sums = [0] * range_count, [0] * range_count
     for number, size, total in totals:
         sizes[number], sums[number] = size, total
 
-    def of_earlier_ranges(values: list[int]) -> str:
-        return f"array({', '.join(f'{value}L' for value in accumulate(values, initial=0))})[_range]"
+    def in_earlier_ranges(per_range: list[int]) -> Column:
+        return F.get(number_array(accumulate(per_range, initial=0)), "_range")
 
-    columns = [f"{of_earlier_ranges(sizes)} + _slot % {2**_ROW_BITS} + 1 AS {rank}"]
+    added = {rank: in_earlier_ranges(sizes) + F.col("_slot") % 2**_ROW_BITS + 1}
     if running_sum_of:
-        within = f"sum({running_sum_of}) OVER (PARTITION BY _range ORDER BY _slot)"
-        columns += [f"{of_earlier_ranges(sums)} + {within} AS running_sum", f"{sum(sums)}L AS total_sum"]
-    return ranges.selectExpr(*rows.columns, *columns)
+        within_range = F.sum(running_sum_of).over(Window.partitionBy("_range").orderBy("_slot"))
+        added |= {"running_sum": in_earlier_ranges(sums) + within_range, "total_sum": F.lit(sum(sums))}
+    return ranges.withColumns(added).drop("_slot", "_range")
 
 
 def look_back(
@@ -68,17 +67,22 @@ def look_back(
     The rows of a hot key are cut into consecutive pieces, each preceded by a copy of the end of
     the piece before, so the result is that of one unbroken window. ``key`` is a non-null id.
     """
-    hot_ids = [row[0] for row in rows.groupBy(key).count().where(f"count > {max_window_rows}").collect()]
+    hot_ids = [id_ for id_, _ in rows.groupBy(key).count().where(F.col("count") > max_window_rows).collect()]
     is_hot = is_one_of(key, hot_ids)
-    pieces = rows.where(f"NOT {is_hot}").selectExpr("*", "0L AS _place", "0L AS _piece", "false AS _is_copy")
-    if hot_ids:
-        size = max(max_window_rows, reach)
-        # Sorting by the source partition last spreads even rows that are equal in all else.
-        hot = rows.where(is_hot).selectExpr("*", "spark_partition_id() AS _source")
-        pieces = pieces.unionByName(
-            number_rows(hot, [key, *order, "_source"], "_place")
-            .selectExpr("*", f"explode(sequence(_place div {size}, (_place + {reach}) div {size})) AS _piece")
-            .selectExpr("* EXCEPT (_source)", f"_piece != _place div {size} AS _is_copy")
-        )
-    window = Window.partitionBy(key, "_piece").orderBy(*order, "_place").rowsBetween(-reach, 0)
-    return pieces.withColumn(name, value.over(window)).where("NOT _is_copy").selectExpr(*rows.columns, name)
+    whole_key = Window.partitionBy(key).orderBy(*order).rowsBetween(-reach, 0)
+    ordinary = rows.where(~is_hot).withColumn(name, value.over(whole_key))
+    if not hot_ids:
+        return ordinary
+
+    size = max(max_window_rows, reach)
+    own_piece, last_piece = (F.floor((F.col("_place") + ahead) / size) for ahead in (0, reach))
+    one_piece = Window.partitionBy(key, "_piece").orderBy("_place").rowsBetween(-reach, 0)
+    # Sorting by the source partition last spreads even rows that are equal in all else.
+    hot = rows.where(is_hot).withColumn("_source", F.spark_partition_id())
+    return ordinary.union(
+        number_rows(hot, [key, *order, "_source"], "_place")
+        .withColumn("_piece", F.explode(F.sequence(own_piece, last_piece)))
+        .withColumn(name, value.over(one_piece))
+        .where(F.col("_piece") == own_piece)
+        .select(ordinary.columns)
+    )

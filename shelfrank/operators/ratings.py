@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.defaults import RECENT_COUNT, SEED, TRAIN_SHARE
-from shelfrank.functions.numbers import is_finite, uniform
+from shelfrank.functions.entries import or_empty
+from shelfrank.functions.numbers import is_finite, total, uniform
 from shelfrank.operators.lists import flatten
 from shelfrank.operators.ranking import top_k
 
@@ -14,22 +15,18 @@ COLUMNS = [*PAIR, "score", "rated_at"]
 
 def complete(ratings: DataFrame) -> DataFrame:
     """The ratings with all four fields and a finite score. Repeats stay."""
-    present = " AND ".join(f"{column} IS NOT NULL" for column in COLUMNS)
-    return ratings.where(f"{present} AND {is_finite('score')}")
+    return _with_both_ids(ratings).where(F.isnotnull("rated_at") & is_finite("score"))
 
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:
     """Who has rated what, once each, whatever became of the score or the time."""
-    return ratings.selectExpr(*PAIR).where("user_id IS NOT NULL AND product_id IS NOT NULL").distinct()
+    return _with_both_ids(ratings).select(PAIR).distinct()
 
 
 def newest_per_pair(ratings: DataFrame) -> DataFrame:
     """Each user's newest rating of each product; of two in the same second, the higher."""
-    return (
-        ratings.groupBy(*PAIR)
-        .agg(F.expr("max(struct(rated_at, score)) AS newest"))
-        .selectExpr(*PAIR, "newest.score", "newest.rated_at")
-    )
+    newest = F.max(F.struct("rated_at", "score")).alias("newest")
+    return ratings.groupBy(PAIR).agg(newest).select(*PAIR, "newest.score", "newest.rated_at")
 
 
 def recents(ratings: DataFrame, count: int = RECENT_COUNT, by: str = "rated_at") -> DataFrame:
@@ -38,20 +35,20 @@ def recents(ratings: DataFrame, count: int = RECENT_COUNT, by: str = "rated_at")
     return (
         top_k(ratings, ["user_id"], [F.desc(field) for field in fields], count)
         .groupBy("user_id")
-        .agg(F.expr(f"sort_array(collect_list(struct({', '.join(fields)})), false) AS recents"))
+        .agg(F.sort_array(F.collect_list(F.struct(*fields)), asc=False).alias("recents"))
     )
 
 
 def merge_recents(arrived: DataFrame, stored: DataFrame, count: int = RECENT_COUNT) -> DataFrame:
     """The recents of the users in ``arrived``, taken together with their ``stored`` ones."""
-    return arrived.join(stored.withColumnRenamed("recents", "stored"), "user_id", "left").selectExpr(
-        "user_id", f"slice(sort_array(concat(recents, coalesce(stored, array())), false), 1, {count}) AS recents"
-    )
+    newest_first = F.sort_array(F.concat("recents", or_empty("stored")), asc=False)
+    both = arrived.join(stored.withColumnRenamed("recents", "stored"), "user_id", "left")
+    return both.select("user_id", F.slice(newest_first, 1, count).alias("recents"))
 
 
 def flatten_recents(user_recents: DataFrame) -> DataFrame:
     """One row per recent rating, with ``list_rank`` 1 for the newest."""
-    return flatten(user_recents, "recents").selectExpr("user_id", "list_rank", "product_id", "score", "rated_at")
+    return flatten(user_recents, "recents").select("user_id", "list_rank", "product_id", "score", "rated_at")
 
 
 def split(ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
@@ -60,66 +57,77 @@ def split(ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED
     The side follows from the rating's own values, so it is the same for equal rows, on every
     run and however the table is partitioned.
     """
-    return ratings.selectExpr("*", f"if({uniform(seed, *COLUMNS)} < {train_share}D, 'train', 'test') AS side")
+    return ratings.withColumn("side", F.when(uniform(seed, *COLUMNS) < train_share, "train").otherwise("test"))
 
 
 def deal_into_folds(ratings: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 1. All ratings of a pair share it, so no repeat leaks into training."""
-    return ratings.selectExpr("*", f"int({uniform(seed, *PAIR)} * {folds}) + 1 AS fold")
+    return ratings.withColumn("fold", (uniform(seed, *PAIR) * folds).cast("int") + 1)
+
+
+def both_kinds(users: DataFrame, products: DataFrame) -> DataFrame:
+    """A table about users and a like one about products as one, with ``kind`` and ``entity_id`` for the id."""
+    users = users.select(F.lit("user").alias("kind"), "*").withColumnRenamed("user_id", "entity_id")
+    return users.union(products.select(F.lit("product"), "*"))
 
 
 def matrix_profile(ratings: DataFrame) -> DataFrame:
     """Every user and product that training would see, and how much evidence there is for each."""
-    pairs = (
-        complete(ratings)
-        .groupBy(*PAIR)
-        .agg(F.expr("count(*) AS repeats"), F.expr("min(rated_at) AS first"), F.expr("max(rated_at) AS last"))
-    )
+    both_sides = F.stack(F.lit(2), F.lit("user"), "user_id", F.lit("product"), "product_id")
     return (
-        pairs.selectExpr("*", "stack(2, 'user', user_id, 'product', product_id) AS (kind, entity_id)")
+        complete(ratings)
+        .groupBy(PAIR)
+        .agg(F.count("*").alias("repeats"), F.min("rated_at").alias("first"), F.max("rated_at").alias("last"))
+        .select("*", both_sides.alias("kind", "entity_id"))
         .groupBy("kind", "entity_id")
         .agg(
-            F.expr("sum(repeats) AS rating_count"),
-            F.expr("count(*) AS partner_count"),
-            F.expr("min(first) AS first_rated_at"),
-            F.expr("max(last) AS last_rated_at"),
+            F.sum("repeats").alias("rating_count"),
+            F.count("*").alias("partner_count"),
+            F.min("first").alias("first_rated_at"),
+            F.max("last").alias("last_rated_at"),
         )
     )
 
 
 def integrity_audit(ratings: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """Count the rows with missing values, repeats and ids that are in neither catalogue nor user table."""
-    checks = {
-        "all_rows": "sum(copies)",
-        "null_field": "sum(null_fields)",
-        "non_finite_score": "sum(non_finite)",
-        "repeated_row": "sum(copies - versions)",
-        "repeated_pair": "sum(copies - 1) FILTER (WHERE user_id IS NOT NULL AND product_id IS NOT NULL)",
-    }
-    has_null = " OR ".join(f"{column} IS NULL" for column in COLUMNS)
+    copies = F.col("count")
+    lacks_id = F.isnull("user_id") | F.isnull("product_id")
+    has_null = lacks_id | F.isnull("score") | F.isnull("rated_at")
     own_checks = (
-        ratings.groupBy(*COLUMNS)
+        ratings.groupBy(COLUMNS)
         .count()
-        .groupBy(*PAIR)
+        .groupBy(PAIR)
         .agg(
-            F.expr("sum(count) AS copies"),
-            F.expr("count(*) AS versions"),
-            F.expr(f"sum(count) FILTER (WHERE {has_null}) AS null_fields"),
-            F.expr(f"sum(count) FILTER (WHERE NOT {is_finite('score')}) AS non_finite"),
+            F.sum(copies).alias("count"),
+            F.sum(copies - 1).alias("repeated_rows"),
+            F.sum(F.when(has_null, copies)).alias("null_fields"),
+            F.sum(F.when(~is_finite("score"), copies)).alias("non_finite"),
         )
-        .selectExpr(*(f"coalesce({total}, 0) AS {name}" for name, total in checks.items()))
-        .unpivot([], list(checks), "check_name", "row_count")
+        .agg(
+            total(copies).alias("all_rows"),
+            total("null_fields").alias("null_field"),
+            total("non_finite").alias("non_finite_score"),
+            total("repeated_rows").alias("repeated_row"),
+            total(F.when(~lacks_id, copies - 1)).alias("repeated_pair"),
+        )
+        .unpivot([], None, "check_name", "row_count")
     )
+    return own_checks.union(_unknown_ids(ratings, "product", products)).union(_unknown_ids(ratings, "user", users))
 
-    def unknown(kind: str, known: DataFrame) -> DataFrame:
-        column = f"{kind}_id"
-        return (
-            ratings.where(f"{column} IS NOT NULL")
-            .groupBy(column)
-            .count()
-            # An anti join would be moved below the count, where hot ids are still hot.
-            .join(known.selectExpr(column, "true AS is_known").distinct(), column, "left")
-            .selectExpr(f"'unknown_{kind}'", "coalesce(sum(count) FILTER (WHERE is_known IS NULL), 0)")
-        )
 
-    return own_checks.union(unknown("product", products)).union(unknown("user", users))
+def _with_both_ids(ratings: DataFrame) -> DataFrame:
+    return ratings.where(F.isnotnull("user_id") & F.isnotnull("product_id"))
+
+
+def _unknown_ids(ratings: DataFrame, kind: str, known: DataFrame) -> DataFrame:
+    """One row that counts the ratings whose id isn't ``known``. A hot id is added up before the shuffle."""
+    column = f"{kind}_id"
+    return (
+        ratings.select(column, F.lit(True).alias("is_rating"))
+        .union(known.select(column, F.lit(False)))
+        .where(F.isnotnull(column))
+        .groupBy(column)
+        .agg(F.when(F.every("is_rating"), F.count("*")).alias("unknown"))
+        .agg(F.lit(f"unknown_{kind}"), total("unknown"))
+    )

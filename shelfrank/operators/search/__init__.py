@@ -1,6 +1,7 @@
 """Finding, for each query vector, the item vectors that score best against it.
 
 ``exact`` misses nothing; ``approximate`` trades a measured share of the matches for less work.
-Both cut the work into ``tiles`` of bounded size and score each with the matrix products in
-``scoring``. Pairs exist only inside a task's matrix: none but the matches ever becomes a row.
+Both cut the work into ``tiles`` of bounded size. Within a tile, ``pruning`` rules out the items
+that provably can't match, and ``scoring`` multiplies the rest as matrices. Pairs exist only
+inside such a matrix: none but the matches ever becomes a row.
 """

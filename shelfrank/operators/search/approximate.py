@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.defaults import LIST_LENGTH, MIN_SIMILARITY, SEED
+from shelfrank.functions.matrices import split_into_lists, to_matrix, unit_rows
 from shelfrank.functions.numbers import uniform
-from shelfrank.operators.arrays import split_into_lists, to_matrix, unit_rows
+from shelfrank.operators.neighbors import similarities
 from shelfrank.operators.ranking import top_k
 from shelfrank.operators.search import exact
 from shelfrank.operators.search.scoring import Criterion, Vectors, find_matches
-from shelfrank.operators.search.tiles import Tiling
+from shelfrank.operators.search.tiles import Tiling, in_one_cell
 from shelfrank.session import cut_lineage
 
 # These three bound what is collected, to about 130,000 vectors, and the centres sent to tasks.
@@ -81,8 +82,7 @@ def similar_pairs(
     else:
         histogram = (
             index.probe_matches(index.probes, products)
-            .selectExpr(f"score > {strong_above}D AS is_strong", f"floor(affinity * {_AFFINITY_BINS}) AS bin")
-            .groupBy("is_strong", "bin")
+            .groupBy(F.col("score") > strong_above, F.floor(F.col("affinity") * _AFFINITY_BINS))
             .count()
             .toArrow()
         )
@@ -92,8 +92,7 @@ def similar_pairs(
             is_strong = np.ones_like(is_strong)
         cut = min(_cut(bins, counts, recall), _cut(bins[is_strong], counts[is_strong], strong_recall))
         lists = index.search(products, products, np.full(len(index.centres), cut / _AFFINITY_BINS))
-    pairs = lists.selectExpr("product_id", "inline(recommends) AS (similar_id, similarity)")
-    return pairs.where("product_id < similar_id")
+    return similarities(lists).where(F.col("product_id") < F.col("similar_id"))
 
 
 def _top_lists(queries: DataFrame, items: DataFrame, criterion: Criterion, recall: float, seed: int) -> DataFrame:
@@ -101,7 +100,7 @@ def _top_lists(queries: DataFrame, items: DataFrame, criterion: Criterion, recal
     if index is None:
         nobody = Tiling([1], [1], tasks=1)
         names = queries.columns[0], items.columns[0]
-        return nobody.match_lists(exact.in_one_cell(queries), exact.in_one_cell(items.limit(0)), criterion, names)
+        return nobody.match_lists(in_one_cell(queries), in_one_cell(items.limit(0)), criterion, names)
 
     # Some cells score higher than others. So the centres are probed too, and each cell's cut is
     # set relative to the last entry of its centre's own list.
@@ -143,16 +142,10 @@ class _Index:
         if not count:
             return None
         cell_count = min(_MAX_CELLS, math.ceil(math.sqrt(count) / 4))
-        drawn = (
-            exact.in_one_cell(queries)
-            .selectExpr(
-                "*",
-                f"{uniform(seed, 'id')} * {count} < {cell_count * _SAMPLE_PER_CELL} AS is_sample",
-                f"{uniform(seed + 1, 'id')} * {count} < {_PROBES} AS is_probe",
-            )
-            .where("is_sample OR is_probe")
-            .toArrow()
-        )
+        is_sample = uniform(seed, "id") < cell_count * _SAMPLE_PER_CELL / count
+        is_probe = uniform(seed + 1, "id") < _PROBES / count
+        drawn = in_one_cell(queries).where(is_sample | is_probe)
+        drawn = drawn.withColumns({"is_sample": is_sample, "is_probe": is_probe}).toArrow()
         sample = unit_rows(Vectors.from_arrow(drawn.filter(drawn["is_sample"])).matrix)
         centres = np.random.default_rng(seed).permutation(np.unique(sample, axis=0))[:cell_count]
         for _ in range(_CLUSTERING_ITERATIONS):
@@ -175,7 +168,7 @@ class _Index:
                     yield pa.record_batch(columns, names=["probe", "cell", "id", "score", "affinity"])
 
         schema = "probe bigint, cell bigint, id bigint, score double, affinity double"
-        return exact.in_one_cell(items).mapInArrow(run, schema)
+        return in_one_cell(items).mapInArrow(run, schema)
 
     def search(self, queries: DataFrame, items: DataFrame, cuts: np.ndarray) -> DataFrame:
         """Score each cell's queries against the items whose affinity reaches that cell's cut."""
@@ -193,8 +186,8 @@ class _Index:
             return split_into_lists(pa.array(np.nonzero(is_wanted)[1], pa.int32()), is_wanted.sum(axis=1))
 
         names = queries.columns[0], items.columns[0]
-        queries = exact.in_one_cell(queries).withColumn("cell", own_cell("features"))
-        items = exact.in_one_cell(items).withColumn("cell", F.explode(interested_cells("features")))
+        queries = in_one_cell(queries).withColumn("cell", own_cell("features"))
+        items = in_one_cell(items).withColumn("cell", F.explode(interested_cells("features")))
         return Tiling.measure(queries, items, len(self.centres)).match_lists(queries, items, self.criterion, names)
 
     def _as_scored(self, items: np.ndarray) -> np.ndarray:

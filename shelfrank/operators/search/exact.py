@@ -1,16 +1,17 @@
-"""Exact top lists and similarity lists. Vector tables start with an id column and ``features``."""
+"""Exact top lists and similarity lists. Vector tables start with an id column and have sound ``features``."""
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.defaults import LIST_LENGTH, MIN_SIMILARITY
-from shelfrank.functions.numbers import is_nonzero
+from shelfrank.functions.numbers import total
+from shelfrank.functions.vectors import is_nonzero
 from shelfrank.operators.search.scoring import Criterion, Vectors, count_similar
-from shelfrank.operators.search.tiles import BLOCK_SIZE, Tiling
+from shelfrank.operators.search.tiles import BLOCK_SIZE, Tiling, in_one_cell
 
 SWEEP_PERCENTS = (30, 40, 50, 60, 70, 80, 90)
 
@@ -30,8 +31,8 @@ def top_predictions(
     """
     names = queries.columns[0], items.columns[0]
     if excluded is not None:
-        excluded = excluded.selectExpr("0 AS cell", f"{names[0]} AS id", f"{names[1]} AS item_id")
-    queries, items = in_one_cell(queries), in_one_cell(items)
+        excluded = excluded.select(F.lit(0), *names).toDF("cell", "id", "item_id")
+    queries, items = in_one_cell(with_direction(queries)), in_one_cell(items)
     criterion = Criterion(cosine=False, above=0.0, limit=length, round_ties=round_ties)
     return Tiling.measure(queries, items, block_size=block_size).match_lists(queries, items, criterion, names, excluded)
 
@@ -45,7 +46,8 @@ def similar_products(
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """For each product, or ``only_for`` some, the clean list of the others with a cosine ``above`` the threshold."""
-    queries, items = (in_one_cell(with_direction(side)) for side in (only_for or products, products))
+    items = in_one_cell(with_direction(products))
+    queries = items if only_for is None else in_one_cell(with_direction(only_for))
     criterion = Criterion(cosine=True, above=above, limit=length)
     tiling = Tiling.measure(queries, items, block_size=block_size)
     return tiling.match_lists(queries, items, criterion, ("product_id", "product_id"))
@@ -56,33 +58,27 @@ def threshold_sweep(
 ) -> DataFrame:
     """The size that the similarity table would have at each threshold. Tiles report counts, not pairs."""
     percents = sorted(set(percents))
-    columns = [f"count{number}" for number in range(len(percents))]
+    columns = [f"length{number}" for number in range(len(percents))]
 
-    def counts(queries: Vectors, items: Vectors, _: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def list_lengths(queries: Vectors, items: Vectors, _: np.ndarray) -> Iterator[pa.RecordBatch]:
         table = count_similar(queries, items, [percent / 100 for percent in percents])
         yield pa.record_batch([queries.ids, *table.T], names=["id", *columns])
 
+    def summary(percent: int, length: str) -> Column:
+        return F.struct(F.lit(percent), total(length), F.count(F.nullifzero(length)), F.zeroifnull(F.max(length)))
+
     vectors = in_one_cell(with_direction(products))
     tiling = Tiling.measure(vectors, vectors, block_size=block_size)
-    summaries = [
-        f"struct({percent} AS threshold_pct, coalesce(sum({column}), 0) AS pair_count,"
-        f" count_if({column} > 0) AS covered_products, coalesce(max({column}), 0) AS longest_list)"
-        for percent, column in zip(percents, columns)
-    ]
     return (
-        tiling.apply(vectors, vectors, counts, ", ".join(f"{column} bigint" for column in ["id", *columns]))
+        tiling.apply(vectors, vectors, list_lengths, ", ".join(f"{column} bigint" for column in ["id", *columns]))
         .groupBy("id")
-        .agg(*(F.expr(f"sum({column}) AS {column}") for column in columns))
-        .selectExpr(f"array({', '.join(summaries)}) AS summaries")
-        .selectExpr("inline(summaries)")
+        .sum(*columns)
+        .toDF("id", *columns)
+        .agg(F.array(*map(summary, percents, columns)).alias("summaries"))
+        .select(F.inline("summaries").alias("threshold_pct", "pair_count", "covered_products", "longest_list"))
     )
 
 
 def with_direction(vectors: DataFrame) -> DataFrame:
-    """The vectors that have a cosine with others."""
+    """The vectors that aren't all zero. The others have no cosine and no positive dot product."""
     return vectors.where(is_nonzero("features"))
-
-
-def in_one_cell(vectors: DataFrame) -> DataFrame:
-    """The vectors ready for tiling so that every query meets every item."""
-    return vectors.selectExpr("0 AS cell", f"{vectors.columns[0]} AS id", "features")

@@ -6,9 +6,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shelfrank.defaults import TIE_DECIMALS
-from shelfrank.operators.arrays import to_matrix, unit_rows
+from shelfrank.functions.matrices import to_matrix, unit_rows
 
 # Scores are computed for this many pairs at a time: 16 MB.
 _PAIRS_AT_ONCE = 2**21
@@ -48,8 +49,11 @@ class Vectors(NamedTuple):
 
     def rows_of(self, ids: np.ndarray) -> np.ndarray:
         """The row of each id, or -1."""
-        rows = np.searchsorted(self.ids, ids).clip(max=len(self.ids) - 1)
-        return np.where(self.ids[rows] == ids, rows, -1)
+        return pc.index_in(ids, pa.array(self.ids)).fill_null(-1).to_numpy()
+
+    def take(self, rows: np.ndarray) -> "Vectors":
+        rows = np.sort(rows)
+        return Vectors(self.ids[rows], self.matrix[rows])
 
     def unit(self) -> "Vectors":
         return Vectors(self.ids, unit_rows(self.matrix))
@@ -71,10 +75,7 @@ def find_matches(
         queries, items = queries.unit(), items.unit()
         excluded = np.hstack([excluded, [queries.ids, queries.ids]])
     for first, scores in _score_chunks(queries, items, excluded):
-        floor = np.maximum(criterion.above, _kth_best_at_least(scores, criterion.limit))
-        places = np.flatnonzero(scores >= floor - 2 * _TICK)
-        query, item = np.divmod(places, len(items.ids))
-        found = Matches(query + first, item, scores.ravel()[places])
+        found = _reaching(scores, _floors(scores, criterion), first)
         if criterion.cosine:
             found = _ranked_cosines(found, _ticks(found, queries, items), criterion.above, len(items.ids))
         else:
@@ -87,14 +88,17 @@ def find_matches(
         yield found
 
 
+def score_floors(queries: Vectors, some_items: Vectors, criterion: Criterion, excluded: np.ndarray) -> np.ndarray:
+    """For each query a dot product that all its matches reach, judging by some of the items alone."""
+    return np.vstack([_floors(scores, criterion) for _, scores in _score_chunks(queries, some_items, excluded)]).ravel()
+
+
 def count_similar(queries: Vectors, items: Vectors, thresholds: Sequence[float]) -> np.ndarray:
     """For each query and each of the ascending thresholds, the number of other ids with a cosine above it."""
     queries, items = queries.unit(), items.unit()
     bands = np.zeros((len(queries.ids), len(thresholds) + 1), np.int64)
     for first, scores in _score_chunks(queries, items, np.array([queries.ids, queries.ids])):
-        places = np.flatnonzero(scores >= thresholds[0] - _TICK)
-        query, item = np.divmod(places, len(items.ids))
-        found = Matches(query + first, item, scores.ravel()[places])
+        found = _reaching(scores, thresholds[0] - _TICK, first)
         np.add.at(bands, (found.query, np.searchsorted(thresholds, _ticks(found, queries, items) / _TICKS_PER_UNIT)), 1)
     return bands.sum(axis=1, keepdims=True) - bands.cumsum(axis=1)[:, :-1]
 
@@ -114,17 +118,25 @@ def _score_chunks(queries: Vectors, items: Vectors, excluded: np.ndarray) -> Ite
         yield first, scores
 
 
-def _kth_best_at_least(scores: np.ndarray, k: int | None) -> np.ndarray | float:
-    """A lower bound on each row's k-th best score: the k-th best of the maxima of groups of columns.
+def _floors(scores: np.ndarray, criterion: Criterion) -> np.ndarray:
+    """A column of scores that each row's matches reach, even those that get in by a rounded tie.
 
-    It leaves few more than k survivors, at a tenth of the cost of selecting among all columns.
+    The k-th best score is at least the k-th best of the maxima of groups of columns. That bound
+    leaves few more than k survivors, at a tenth of the cost of selecting among all columns.
     """
-    width = scores.shape[1]
-    if k is None or width <= k:
-        return -np.inf
-    groups = min(width, 8 * k)
-    maxima = scores[:, : width - width % groups].reshape(len(scores), -1, groups).max(axis=1)
-    return np.partition(maxima, -k, axis=1)[:, [-k]]
+    (height, width), k = scores.shape, criterion.limit
+    floors = np.full((height, 1), criterion.above, float)
+    if k is not None and width > k:
+        groups = min(width, 8 * k)
+        maxima = scores[:, : width - width % groups].reshape(height, -1, groups).max(axis=1)
+        floors = np.maximum(floors, np.partition(maxima, -k, axis=1)[:, [-k]])
+    return floors - 2 * _TICK
+
+
+def _reaching(scores: np.ndarray, floors: np.ndarray | float, first_row: int) -> Matches:
+    places = np.flatnonzero(scores >= floors)
+    query, item = np.divmod(places, scores.shape[1])
+    return Matches(query + first_row, item, scores.ravel()[places])
 
 
 def _ticks(found: Matches, queries: Vectors, items: Vectors) -> np.ndarray:

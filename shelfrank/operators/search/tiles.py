@@ -12,16 +12,17 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.entries import best_first
-from shelfrank.functions.numbers import tie_rounded
-from shelfrank.operators.arrays import split_into_lists
+from shelfrank.functions.matrices import split_into_lists
+from shelfrank.functions.numbers import number_array
+from shelfrank.operators.search.pruning import worth_scoring
 from shelfrank.operators.search.scoring import Criterion, Vectors, find_matches
 from shelfrank.session import task_slots
 
-# Vectors per block. At rank 50 a full tile takes 50 MB and some twenty seconds of one core.
+# Vectors per block. At rank 50 a full tile takes 50 MB, and up to twenty seconds of one core.
 BLOCK_SIZE = 2**16
 
 _MAX_TASKS = 100_000
@@ -30,6 +31,11 @@ _QUERY, _ITEM, _EXCLUDED = range(3)
 TileFunction = Callable[[Vectors, Vectors, np.ndarray], Iterator[pa.RecordBatch]]
 
 
+def in_one_cell(vectors: DataFrame) -> DataFrame:
+    """A table that starts with an id and has ``features``, ready for tiling so that all vectors meet."""
+    return vectors.select(F.lit(0), vectors.columns[0], "features").toDF("cell", "id", "features")
+
+
 @dataclass(frozen=True)
 class Tiling:
     """Per cell, into how many blocks its queries and items are cut. Only the same cell's meet.
@@ -46,45 +52,26 @@ class Tiling:
         cls, queries: DataFrame, items: DataFrame, cell_count: int = 1, block_size: int = BLOCK_SIZE
     ) -> "Tiling":
         """Count both sides, and cut them into blocks that fit a task and keep the cluster busy."""
-        sides = queries.selectExpr(f"{_QUERY} AS side", "cell").union(items.selectExpr(str(_ITEM), "cell"))
+        sides = queries.select(F.lit(_QUERY).alias("side"), "cell").union(items.select(F.lit(_ITEM), "cell"))
         sizes = np.ones((2, cell_count))
         for side, cell, count in sides.groupBy("side", "cell").count().collect():
             sizes[side, cell] = count
         pairs = sizes.prod(axis=0)
         tasks = min(_MAX_TASKS, max(task_slots(queries.sparkSession), math.ceil(pairs.sum() / block_size**2)))
-        item_blocks = np.ceil(sizes[_ITEM] / block_size)
-        query_blocks = np.ceil(np.maximum(sizes[_QUERY] / block_size, pairs / pairs.sum() * tasks / item_blocks))
-        return cls(query_blocks.astype(int).tolist(), item_blocks.astype(int).tolist(), tasks)
+        item_blocks = np.ceil(sizes[_ITEM] / block_size).astype(int)
+        to_fill_tasks = pairs / pairs.sum() * tasks // item_blocks
+        query_blocks = np.maximum(np.ceil(sizes[_QUERY] / block_size), to_fill_tasks).astype(int)
+        return cls(query_blocks.tolist(), item_blocks.tolist(), tasks)
 
     def apply(
-        self, queries: DataFrame, items: DataFrame, function: TileFunction, schema: str, excluded: DataFrame | None = None
+        self,
+        queries: DataFrame,
+        items: DataFrame,
+        function: TileFunction,
+        schema: str,
+        excluded: DataFrame | None = None,
     ) -> DataFrame:
         """Call ``function`` on every tile, with the distinct ``excluded`` (cell, id, item_id) that fall in it."""
-        firsts = accumulate((q * i for q, i in zip(self.query_blocks, self.item_blocks)), initial=0)
-        first, query_blocks, item_blocks = (
-            f"array({', '.join(map(str, values))})[cell]" for values in (firsts, self.query_blocks, self.item_blocks)
-        )
-
-        def placed(rows: DataFrame, role: int, query_block: str, item_block: str) -> DataFrame:
-            return rows.selectExpr("*", f"{role} AS role", f"{query_block} AS q", f"{item_block} AS i")
-
-        def own(column: str, blocks: str) -> str:
-            return f"int(pmod(xxhash64({column}), {blocks}))"
-
-        def every(blocks: str) -> str:
-            return f"explode(sequence(0, {blocks} - 1))"
-
-        if excluded is None:
-            excluded = queries.selectExpr("cell", "id", "id AS item_id").limit(0)
-        rows = (
-            placed(queries, _QUERY, own("id", query_blocks), every(item_blocks))
-            .union(placed(items, _ITEM, every(query_blocks), own("id", item_blocks)))
-            .unionByName(
-                placed(excluded, _EXCLUDED, own("id", query_blocks), own("item_id", item_blocks)),
-                allowMissingColumns=True,
-            )
-            .selectExpr(f"{first} + q * {item_blocks} + i AS tile", "role", "id", "item_id", "features")
-        )
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tile = pa.Table.from_batches(batches)
@@ -95,7 +82,8 @@ class Tiling:
                 pairs = np.array([pairs["id"].to_numpy(), pairs["item_id"].to_numpy()], np.int64)
                 yield from function(Vectors.from_arrow(its_queries), Vectors.from_arrow(its_items), pairs)
 
-        return rows.repartitionById(self.tasks, "tile").groupBy("tile").applyInArrow(run, schema)
+        tiles = self._dealt(queries, items, excluded).repartitionById(self.tasks, "tile")
+        return tiles.groupBy("tile").applyInArrow(run, schema)
 
     def match_lists(
         self,
@@ -108,21 +96,49 @@ class Tiling:
         """The non-empty list ``recommends`` of each query, with query and item ids called by ``names``."""
         query_id, item_id = names
 
-        def lists(its_queries: Vectors, its_items: Vectors, pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
-            for found in find_matches(its_queries, its_items, criterion, pairs):
-                lengths = np.bincount(found.query)
-                owners = np.flatnonzero(lengths)
-                entries = pa.StructArray.from_arrays([its_items.ids[found.item], found.score], [item_id, "score"])
-                yield pa.record_batch(
-                    {query_id: its_queries.ids[owners], "recommends": split_into_lists(entries, lengths[owners])}
-                )
+        def lists(tile_queries: Vectors, tile_items: Vectors, pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
+            for asking, offered in worth_scoring(tile_queries, tile_items, criterion, pairs):
+                for found in find_matches(asking, offered, criterion, pairs):
+                    lengths = np.bincount(found.query)
+                    owners = np.flatnonzero(lengths)
+                    entries = pa.StructArray.from_arrays([offered.ids[found.item], found.score], [item_id, "score"])
+                    recommends = split_into_lists(entries, lengths[owners])
+                    yield pa.record_batch({query_id: asking.ids[owners], "recommends": recommends})
 
         schema = f"{query_id} bigint, recommends array<struct<{item_id}:bigint,score:double>>"
         parts = self.apply(queries, items, lists, schema, excluded)
         if max(self.item_blocks) == 1:
             return parts
-        rank_by = tie_rounded("e.score") if criterion.round_ties and not criterion.cosine else "e.score"
-        merged = best_first("flatten(collect_list(recommends))", rank_by, item_id)
+        round_ties = criterion.round_ties and not criterion.cosine
+        merged = best_first(F.flatten(F.collect_list("recommends")), item_id, round_ties=round_ties)
         if criterion.limit is not None:
-            merged = f"slice({merged}, 1, {criterion.limit})"
-        return parts.groupBy(query_id).agg(F.expr(f"{merged} AS recommends"))
+            merged = F.slice(merged, 1, criterion.limit)
+        return parts.groupBy(query_id).agg(merged.alias("recommends"))
+
+    def _dealt(self, queries: DataFrame, items: DataFrame, excluded: DataFrame | None) -> DataFrame:
+        """Each query for every tile in its row, each item for every tile in its column, each pair for one."""
+        tile_counts = (rows * columns for rows, columns in zip(self.query_blocks, self.item_blocks))
+        first_tile, rows, columns = (
+            F.get(number_array(per_cell), "cell")
+            for per_cell in (accumulate(tile_counts, initial=0), self.query_blocks, self.item_blocks)
+        )
+
+        def placed(table: DataFrame, role: int, row: Column, column: Column) -> DataFrame:
+            return table.select("*", F.lit(role).alias("role"), row.alias("row"), column.alias("column"))
+
+        dealt = placed(queries, _QUERY, _own_block("id", rows), _every_block(columns))
+        dealt = dealt.union(placed(items, _ITEM, _every_block(rows), _own_block("id", columns)))
+        dealt = dealt.withColumn("item_id", F.lit(None).cast("bigint"))
+        if excluded is not None:
+            pairs = placed(excluded, _EXCLUDED, _own_block("id", rows), _own_block("item_id", columns))
+            dealt = dealt.unionByName(pairs, allowMissingColumns=True)
+        tile = first_tile + F.col("row") * columns + F.col("column")
+        return dealt.select(tile.cast("int").alias("tile"), "role", "id", "item_id", "features")
+
+
+def _own_block(id_column: str, block_count: Column) -> Column:
+    return F.pmod(F.xxhash64(id_column), block_count)
+
+
+def _every_block(block_count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), block_count - 1))

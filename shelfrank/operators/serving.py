@@ -1,84 +1,104 @@
 """The lists that users see: compacting, blending, explaining and measuring them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.defaults import GOOD_SCORE, LIST_LENGTH, MIN_SIMILARITY
-from shelfrank.functions.entries import complete_entries, is_complete, one_per_product
+from shelfrank.functions.entries import complete_entries, first_per_product, is_complete, or_empty
 from shelfrank.operators.catalogue import listed_ids, one_version
 from shelfrank.operators.joins import lookup
-from shelfrank.operators.lists import nest
+from shelfrank.operators.lists import flatten, nest
 from shelfrank.operators.neighbors import rated_neighbors, strong_similarities
 from shelfrank.operators.ranking import number_rows, top_k
 from shelfrank.operators.ratings import PAIR, complete, rated_pairs
-from shelfrank.operators.statistics import average_scores
+from shelfrank.operators.statistics import average_scores, most_rated_first
 from shelfrank.session import cut_lineage
 
 
 def current_lists(served: DataFrame) -> DataFrame:
     """Each user's last written list, even an empty one, and the number of lists it supersedes."""
     return served.groupBy("user_id").agg(
-        F.expr("max(list_id) AS list_id"),
-        F.expr("max_by(recommends, list_id) AS recommends"),
-        F.expr("count(*) - 1 AS superseded_lists"),
+        F.max("list_id").alias("list_id"),
+        F.max_by("recommends", "list_id").alias("recommends"),
+        (F.count("*") - 1).alias("superseded_lists"),
     )
 
 
 def shown_pairs(lists: DataFrame) -> DataFrame:
     """The distinct (user_id, product_id) among the complete entries of one list per user."""
-    return lists.selectExpr(
-        "user_id", f"explode(array_distinct({complete_entries('recommends')}.product_id)) AS product_id"
+    shown = F.array_distinct(complete_entries("recommends")["product_id"])
+    return lists.select("user_id", F.explode(shown).alias("product_id"))
+
+
+def audit(lists: DataFrame, products: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per list, how many entries can still be shown, and what is wrong with the others.
+
+    Each entry counts once, under the first that applies of: broken, repeated, delisted, rated.
+    """
+    is_listed, is_rated = F.isnotnull("is_listed"), F.isnotnull("is_rated")
+    verdicts = {"delisted": ~is_listed, "rated": is_listed & is_rated, "usable": is_listed & ~is_rated}
+    judged = (
+        lookup(shown_pairs(lists), listed_ids(products).withColumn("is_listed", F.lit(True)), "product_id", "left")
+        .join(rated_pairs(ratings).withColumn("is_rated", F.lit(True)), PAIR, "left")
+        .groupBy("user_id")
+        .agg(*(F.count_if(applies).cast("int").alias(f"{verdict}_entries") for verdict, applies in verdicts.items()))
+    )
+    named = complete_entries("recommends")["product_id"]
+    sizes = lists.select(
+        "user_id",
+        F.size("recommends").alias("entry_count"),
+        (F.size("recommends") - F.size(named)).alias("broken_entries"),
+        (F.size(named) - F.size(F.array_distinct(named))).alias("repeated_entries"),
     )
+    return sizes.join(judged, "user_id", "left").fillna(0)
 
 
 def blend(online: DataFrame, offline: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """Each user's online entries, filled up from their offline list with products not yet named."""
 
     def part(lists: DataFrame, origin: str) -> DataFrame:
-        entry = f"struct(e.product_id, '{origin}' AS origin, e.score)"
-        return lists.selectExpr("user_id", f"transform({complete_entries('recommends')}, e -> {entry}) AS {origin}")
+        def with_origin(entry: Column) -> Column:
+            return F.struct(entry["product_id"], F.lit(origin).alias("origin"), entry["score"])
 
-    first_entry = "id -> element_at(entries, int(array_position(ids, id)))"
+        return lists.select("user_id", F.transform(complete_entries("recommends"), with_origin).alias(origin))
+
+    entries = F.concat(or_empty("online"), or_empty("offline"))
     return (
         part(online, "online")
         .join(part(offline, "offline"), "user_id", "full")
-        .where("size(online) > 0 OR size(offline) > 0")
-        .selectExpr("user_id", "concat(coalesce(online, array()), coalesce(offline, array())) AS entries")
-        .selectExpr("*", "entries.product_id AS ids")
-        .selectExpr("user_id", f"transform(slice(array_distinct(ids), 1, {length}), {first_entry}) AS recommends")
+        .where(F.size(entries) > 0)
+        .select("user_id", F.slice(first_per_product(entries), 1, length).alias("recommends"))
     )
 
 
 def feeds(lists: DataFrame, products: DataFrame, ratings: DataFrame) -> DataFrame:
     """Lists ready for display: listed products only, once each, with name, image and average score."""
     details = ["product_name", "image_url", "avg_score"]
-    cards = one_version(products).join(average_scores(ratings), "product_id", "left").selectExpr("product_id", *details)
-    entries = lists.selectExpr("user_id", f"inline({one_per_product('recommends', keep_last=False)})")
-    return nest(lookup(entries, cards, "product_id"), ["user_id"], ["place"], ["product_id", "score", *details])
+    cards = one_version(products).join(average_scores(ratings), "product_id", "left").select("product_id", *details)
+    entries = flatten(lists.select("user_id", first_per_product(complete_entries("recommends")).alias("recommends")))
+    return nest(lookup(entries, cards, "product_id"), ["user_id"], ["list_rank"], ["product_id", "score", *details])
 
 
 def users_without_vector(users: DataFrame, vectors: DataFrame) -> DataFrame:
     """The distinct users whom a model doesn't know."""
-    return cut_lineage(lookup(users, vectors.selectExpr("user_id"), "user_id", "left_anti").distinct())
+    return lookup(users.select("user_id"), vectors, "user_id", "left_anti").distinct()
 
 
-def popular_fallback(
-    users: DataFrame, ratings: DataFrame, products: DataFrame, length: int = LIST_LENGTH
-) -> DataFrame:
+def popular_fallback(users: DataFrame, ratings: DataFrame, products: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """For each of the distinct ``users``, the most rated listed products that they haven't rated.
 
     Whoever has rated n products finds their list within the first ``length + n`` places of the
     chart, so the work grows with users plus ratings rather than with users times products.
     """
-    listed = average_scores(ratings).join(listed_ids(products), "product_id")
-    chart = number_rows(listed, [F.desc("rating_count"), "product_id"], "place")
+    users = cut_lineage(users)
+    chart = number_rows(average_scores(ratings).join(listed_ids(products), "product_id"), most_rated_first(), "place")
     rated = lookup(rated_pairs(lookup(ratings, users, "user_id", "left_semi")), chart, "product_id")
     free_places = (
         users.join(rated.groupBy("user_id").count(), "user_id", "left")
-        .selectExpr("user_id", f"explode(sequence(1L, {length} + coalesce(count, 0))) AS place")
+        .select("user_id", F.explode(F.sequence(F.lit(1), F.zeroifnull("count") + length)).alias("place"))
         .join(rated, ["user_id", "place"], "left_anti")
     )
-    return lookup(top_k(free_places, ["user_id"], ["place"], length), chart, "place").selectExpr(
+    return lookup(top_k(free_places, ["user_id"], ["place"], length), chart, "place").select(
         "user_id", "list_rank", "product_id", "rating_count", "avg_score"
     )
 
@@ -92,48 +112,47 @@ def reasons(
 ) -> DataFrame:
     """For each recommended product, the most similar one that the user liked, and how many there are."""
     shown = shown_pairs(lists)
-    liked = rated_pairs(complete(ratings).where(f"score > {good_score}D"))
+    liked = rated_pairs(complete(ratings).where(F.col("score") > good_score))
+    nearest = F.min(F.struct(F.negative("similarity"), "similar_id", "similarity"))
     found = (
         rated_neighbors(shown, liked, strong_similarities(neighbor_lists, min_similarity))
-        .groupBy(*PAIR)
-        .agg(F.expr("min(struct(-similarity AS distance, similar_id)) AS best"), F.expr("count(*) AS reason_count"))
-    )
-    return shown.join(found, PAIR, "left").selectExpr(
-        *PAIR,
-        "best.similar_id AS reason_id",
-        "-best.distance AS similarity",
-        "coalesce(reason_count, 0) AS reason_count",
+        .groupBy(PAIR)
+        .agg(
+            nearest["similar_id"].alias("reason_id"),
+            nearest["similarity"].alias("similarity"),
+            F.count("*").alias("reason_count"),
+        )
     )
+    return shown.join(found, PAIR, "left").fillna({"reason_count": 0})
 
 
 def hit_rate_by_place(lists: DataFrame, later_ratings: DataFrame, good_score: float = GOOD_SCORE) -> DataFrame:
     """Per place in the list, how often users who rated anything later rated, and liked, what stood there."""
-    verdicts = later_ratings.groupBy(*PAIR).agg(F.expr("max(score) AS best_score"))
+    verdicts = later_ratings.groupBy(PAIR).agg(F.max("score").alias("best_score"))
     return (
-        lists.join(later_ratings.selectExpr("user_id").distinct(), "user_id", "left_semi")
-        .selectExpr("user_id", "posexplode(recommends) AS (place, entry)")
-        .where(is_complete("entry"))
-        .selectExpr("user_id", "entry.product_id", "place + 1 AS list_rank")
+        flatten(lists.join(later_ratings.select("user_id").distinct(), "user_id", "left_semi"))
+        .where(is_complete(F.struct("product_id", "score")))
         .join(verdicts, PAIR, "left")
         .groupBy("list_rank")
         .agg(
-            F.expr("count(*) AS shown_count"),
-            F.expr("count(best_score) AS rated_count"),
-            F.expr(f"count_if(best_score > {good_score}D) AS liked_count"),
+            F.count("*").alias("shown_count"),
+            F.count("best_score").alias("rated_count"),
+            F.count_if(F.col("best_score") > good_score).alias("liked_count"),
         )
-        .selectExpr("*", "rated_count / shown_count AS hit_rate")
+        .withColumn("hit_rate", F.try_divide("rated_count", "shown_count"))
     )
 
 
 def exposure(lists: DataFrame, products: DataFrame, ratings: DataFrame) -> DataFrame:
     """Rank listed or recommended products by how many users see them, with the running share of all views."""
-    audience = shown_pairs(lists).groupBy("product_id").agg(F.expr("count(*) AS user_count"))
+    audience = shown_pairs(lists).groupBy("product_id").agg(F.count("*").alias("user_count"))
     counts = (
         listed_ids(products)
-        .selectExpr("*", "true AS in_catalog")
+        .withColumn("in_catalog", F.lit(True))
         .join(audience, "product_id", "full")
-        .join(average_scores(ratings).selectExpr("product_id", "rating_count"), "product_id", "left")
+        .join(average_scores(ratings).drop("avg_score"), "product_id", "left")
         .fillna({"in_catalog": False, "user_count": 0, "rating_count": 0})
     )
     ranked = number_rows(counts, [F.desc("user_count"), "product_id"], "exposure_rank", running_sum_of="user_count")
-    return ranked.selectExpr(*counts.columns, "exposure_rank", "try_divide(running_sum, total_sum) AS cumulative_share")
+    share = F.try_divide("running_sum", "total_sum").alias("cumulative_share")
+    return ranked.select(*counts.columns, "exposure_rank", share)

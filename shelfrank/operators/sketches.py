@@ -21,12 +21,12 @@ def monthly_raters(ratings: DataFrame, precision: int = 13) -> DataFrame:
     return (
         with_month(ratings)
         .groupBy("product_id", "year_month")
-        .agg(F.expr("count(*) AS rating_count"), F.expr(f"theta_sketch_agg(user_id, {precision}) AS raters"))
-        .selectExpr("* EXCEPT (year_month)", f"explode(array(year_month, {ALL_MONTHS})) AS year_month")
+        .agg(F.count("*").alias("rating_count"), F.theta_sketch_agg("user_id", precision).alias("raters"))
+        .withColumn("year_month", F.explode(F.array("year_month", F.lit(ALL_MONTHS))))
         .groupBy("product_id", "year_month")
         .agg(
-            F.expr("sum(rating_count) AS rating_count"),
-            F.expr(f"theta_sketch_estimate(theta_union_agg(raters, {precision})) AS approx_raters"),
+            F.sum("rating_count").alias("rating_count"),
+            F.theta_sketch_estimate(F.theta_union_agg("raters", precision)).alias("approx_raters"),
         )
     )
 
@@ -40,10 +40,11 @@ def monthly_heavy_hitters(ratings: DataFrame, share: float = 0.01, error: float
     # A frequent-items sketch that tracks n items is off by at most 3.5 / n of the total.
     tracked = math.ceil(3.5 / error)
     most_possible = math.ceil(1 / (share - 2 * error))
+    leaders = F.call_function("approx_top_k", "product_id", F.lit(most_possible), F.lit(tracked))
     return (
         with_month(ratings)
         .groupBy("year_month")
-        .agg(F.expr("count(*) AS month_total"), F.expr(f"approx_top_k(product_id, {most_possible}, {tracked}) AS top"))
-        .selectExpr("year_month", "inline(top) AS (product_id, approx_count)", "month_total")
-        .where(f"approx_count > {share - error}D * month_total")
+        .agg(F.count("*").alias("month_total"), leaders.alias("leaders"))
+        .select("year_month", F.inline("leaders").alias("product_id", "approx_count"), "month_total")
+        .where(F.col("approx_count") > F.col("month_total") * (share - error))
     )

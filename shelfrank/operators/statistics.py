@@ -4,7 +4,7 @@ Everything here first reduces the ratings to counts and sums inside each task, s
 reaches the shuffle as one row per task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.defaults import LIST_LENGTH, TIME_ZONE
@@ -14,17 +14,25 @@ from shelfrank.operators.catalogue import product_categories
 from shelfrank.operators.ranking import number_rows, top_k
 from shelfrank.operators.ratings import complete
 
-AVG_SCORE = "score_sum / rating_count AS avg_score"
-
 
 def with_month(ratings: DataFrame, time_zone: str = TIME_ZONE) -> DataFrame:
     """The complete ratings with the ``year_month`` they fall in."""
-    return complete(ratings).selectExpr("*", f"{year_month('rated_at', time_zone)} AS year_month")
+    return complete(ratings).withColumn("year_month", year_month(F.col("rated_at"), time_zone))
 
 
 def totals(ratings: DataFrame, *by: str) -> DataFrame:
     """``rating_count`` and ``score_sum`` per group. Unlike means, these can be added to later."""
-    return ratings.groupBy(*by).agg(F.expr("count(*) AS rating_count"), F.expr("sum(score) AS score_sum"))
+    return ratings.groupBy(*by).agg(F.count("*").alias("rating_count"), F.sum("score").alias("score_sum"))
+
+
+def rolled_up(finer_totals: DataFrame, *by: str) -> DataFrame:
+    """Totals added up into larger groups."""
+    return finer_totals.groupBy(*by).sum("rating_count", "score_sum").toDF(*by, "rating_count", "score_sum")
+
+
+def with_average(some_totals: DataFrame, name: str = "avg_score") -> DataFrame:
+    """Add the mean score to rows of totals."""
+    return some_totals.withColumn(name, F.try_divide("score_sum", "rating_count"))
 
 
 def monthly_totals(ratings: DataFrame, time_zone: str = TIME_ZONE) -> DataFrame:
@@ -32,73 +40,67 @@ def monthly_totals(ratings: DataFrame, time_zone: str = TIME_ZONE) -> DataFrame:
     return totals(with_month(ratings, time_zone), "product_id", "year_month")
 
 
-def over_all_months(monthly: DataFrame) -> DataFrame:
-    """Monthly totals added up per product."""
-    return monthly.groupBy("product_id").agg(
-        F.expr("sum(rating_count) AS rating_count"), F.expr("sum(score_sum) AS score_sum")
-    )
+def average_scores(ratings: DataFrame) -> DataFrame:
+    """The ``rating_count`` and ``avg_score`` of each product."""
+    return with_average(totals(complete(ratings), "product_id")).drop("score_sum")
 
 
-def average_scores(ratings: DataFrame) -> DataFrame:
-    """The totals and ``avg_score`` of each product."""
-    return totals(complete(ratings), "product_id").selectExpr("*", AVG_SCORE)
+def most_rated_first() -> list[Column]:
+    return [F.desc("rating_count"), F.asc("product_id")]
 
 
-def popularity_order() -> list:
-    """Newest month first, then the most rated."""
-    return [F.desc("year_month"), F.desc("rating_count"), "product_id"]
+def newest_month_first() -> list[Column]:
+    return [F.desc("year_month"), *most_rated_first()]
 
 
-def average_order() -> list:
-    """Best average first."""
-    return [F.desc(F.expr(tie_rounded("avg_score"))), "product_id"]
+def best_average_first() -> list[Column]:
+    return [tie_rounded("avg_score").desc(), F.asc("product_id")]
 
 
 def monthly_ranking(ratings: DataFrame, time_zone: str = TIME_ZONE) -> DataFrame:
-    """Monthly counts with their ``overall_rank`` in popularity order."""
-    return number_rows(monthly_totals(ratings, time_zone).drop("score_sum"), popularity_order(), "overall_rank")
+    """Monthly counts with their ``overall_rank``: newest month first, then the most rated."""
+    return number_rows(monthly_totals(ratings, time_zone).drop("score_sum"), newest_month_first(), "overall_rank")
 
 
 def average_ranking(ratings: DataFrame) -> DataFrame:
     """Average scores with their ``overall_rank``."""
-    return number_rows(average_scores(ratings).drop("score_sum"), average_order(), "overall_rank")
+    return number_rows(average_scores(ratings), best_average_first(), "overall_rank")
 
 
 def category_monthly_top(ratings: DataFrame, products: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """The most rated products of each category and month, with their share of its ratings."""
     group = ["category", "year_month"]
     counts = monthly_totals(ratings).join(product_categories(products), "product_id")
-    leaders = top_k(counts, group, [F.desc("rating_count"), "product_id"], length)
-    sizes = counts.groupBy(*group).agg(F.expr("sum(rating_count) AS group_count"))
-    return leaders.join(sizes, group).selectExpr(
-        *group, "list_rank", "product_id", "rating_count", "rating_count / group_count AS category_share"
+    share = F.try_divide("rating_count", "group_count").alias("category_share")
+    return (
+        top_k(counts, group, most_rated_first(), length)
+        .join(counts.groupBy(group).agg(F.sum("rating_count").alias("group_count")), group)
+        .select(*group, "list_rank", "product_id", "rating_count", share)
     )
 
 
 def category_best_rated(ratings: DataFrame, products: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """The products with the best average in each category, next to the category's own average."""
-    averages = average_scores(ratings).join(product_categories(products), "product_id")
-    order = [F.desc(F.expr(tie_rounded("avg_score"))), F.desc("rating_count"), "product_id"]
-    overall = averages.groupBy("category").agg(F.expr("sum(score_sum) / sum(rating_count) AS category_avg_score"))
+    members = with_average(totals(complete(ratings), "product_id")).join(product_categories(products), "product_id")
+    overall = with_average(rolled_up(members, "category"), "category_avg_score")
     return (
-        top_k(averages, ["category"], order, length)
-        .join(overall, "category")
-        .selectExpr("category", "list_rank", "product_id", "avg_score", "rating_count", "category_avg_score")
+        top_k(members, ["category"], [tie_rounded("avg_score").desc(), *most_rated_first()], length)
+        .join(overall.select("category", "category_avg_score"), "category")
+        .select("category", "list_rank", "product_id", "avg_score", "rating_count", "category_avg_score")
     )
 
 
 def trending(ratings: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """The products of each month whose count rose most against the calendar month before."""
-    # Each count is booked twice: as this month's, and as the next month's previous count.
-    bookings = f"stack(2, year_month, rating_count, 0L, {next_month('year_month')}, 0L, rating_count)"
+    # A product has one row per month here, so even a hot one makes a short window.
+    by_month = Window.partitionBy("product_id").orderBy("year_month")
+    follows_directly = F.col("year_month") == F.lag(next_month(F.col("year_month"))).over(by_month)
     gains = (
         monthly_totals(ratings)
-        .selectExpr("product_id", f"{bookings} AS (year_month, current, previous)")
-        .groupBy("product_id", "year_month")
-        .agg(F.expr("sum(current) AS rating_count"), F.expr("sum(previous) AS previous_count"))
-        .selectExpr("*", "rating_count - previous_count AS gain")
-        .where("gain > 0")
+        .withColumn("previous_count", F.when(follows_directly, F.lag("rating_count").over(by_month)).otherwise(0))
+        .withColumn("gain", F.col("rating_count") - F.col("previous_count"))
+        .where(F.col("gain") > 0)
     )
-    return top_k(gains, ["year_month"], [F.desc("gain"), "product_id"], length).selectExpr(
+    return top_k(gains, ["year_month"], [F.desc("gain"), "product_id"], length).select(
         "year_month", "list_rank", "product_id", "rating_count", "previous_count", "gain"
     )

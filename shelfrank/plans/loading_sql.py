@@ -2,10 +2,15 @@
 
 from shelfrank.plans.shared_sql import (
     COMPLETE,
+    COSINES,
     DELIVERED,
+    PRODUCT_VECTORS,
     REGISTERED,
+    TOP_PREDICTIONS,
+    USER_VECTORS,
     decimal,
     entries_or_blank,
+    month,
     pieces,
     statement,
     trim,
@@ -63,7 +68,28 @@ FROM checked WHERE is_short OR bad_field IS NOT NULL""",
 )
 
 COLLECTION_DOCUMENT_ROUNDTRIP = f"""
-SELECT product_id, place AS list_rank, e.product_id AS similar_id, e.score FROM {entries_or_blank("product_neighbors")}"""
+SELECT product_id, place AS list_rank, e.product_id AS similar_id, e.score
+FROM {entries_or_blank("product_neighbors")}"""
+
+EXPORT_SHOP_COLLECTIONS = statement(
+    _DELIVERED_PRODUCTS,
+    DELIVERED,
+    REGISTERED,
+    USER_VECTORS,
+    PRODUCT_VECTORS,
+    TOP_PREDICTIONS,
+    COSINES,
+    select=f"""
+SELECT collection_name, row_count, row_count AS document_count, 0::BIGINT AS unmatched_count FROM (
+    SELECT 'Product', count(*) FROM delivered_products
+    UNION ALL SELECT 'Rating', count(*) FROM delivered
+    UNION ALL SELECT 'User', count(*) FROM registered
+    UNION ALL SELECT 'RecentlyHotProducts', count(DISTINCT (product_id, {month("rated_at")})) FROM delivered
+    UNION ALL SELECT 'AverageRateProducts', count(DISTINCT product_id) FROM delivered
+    UNION ALL SELECT 'OfflineUserRecommends', count(DISTINCT user_id) FROM predictions
+    UNION ALL SELECT 'ProductRecommends', count(DISTINCT product_id) FROM cosines WHERE similarity > 0.4
+) AS figures (collection_name, row_count)""",
+)
 
 MERGE_RATING_DELIVERY = statement(
     COMPLETE,

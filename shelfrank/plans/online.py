@@ -26,7 +26,7 @@ def recent_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def unrated_similar_products(spark: SparkSession, folder: str) -> DataFrame:
     """For each product that a user rated in the stream, its nearest neighbours that they hadn't rated."""
     inputs = Inputs(spark, folder)
-    triggers = inputs.streamed_ratings.selectExpr("user_id", "product_id AS trigger_id")
+    triggers = inputs.streamed_ratings.withColumnRenamed("product_id", "trigger_id")
     return online.candidates(triggers, clean_lists(inputs.product_neighbors), inputs.ratings)
 
 
@@ -46,5 +46,5 @@ def online_replay_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def neighbor_rating_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Predict each streamed rating from the user's stored ratings of similar products."""
     inputs = Inputs(spark, folder)
-    events = inputs.streamed_ratings.selectExpr("message_id", "user_id", "product_id", "score")
+    events = inputs.streamed_ratings.select("message_id", "user_id", "product_id", "score")
     return predict_from_neighbors(events, inputs.ratings, clean_lists(inputs.product_neighbors))

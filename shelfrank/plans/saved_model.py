@@ -1,13 +1,14 @@
 """Queries that use the saved factor model, or measure it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import tie_rounded
 from shelfrank.jobs import offline
 from shelfrank.operators import evaluation
-from shelfrank.operators.factorization.models import FactorModel
+from shelfrank.operators.factorization.model import FactorModel
 from shelfrank.operators.lists import flatten
-from shelfrank.operators.ratings import rated_pairs
+from shelfrank.operators.ratings import both_kinds, rated_pairs
 from shelfrank.operators.search import approximate, exact
 from shelfrank.sources.inputs import Inputs
 from shelfrank.sources.tables import Warehouse
@@ -16,7 +17,7 @@ from shelfrank.sources.tables import Warehouse
 def predict_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every rated pair, and say which side the model lacks where it can't."""
     inputs, model = _open(spark, folder)
-    return evaluation.predict(rated_pairs(inputs.ratings), model)
+    return model.predict(rated_pairs(inputs.ratings))
 
 
 def user_top_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,11 +48,11 @@ def fold_in_newcomers(spark: SparkSession, folder: str) -> DataFrame:
     """Add vectors for unknown users and products to a copy of the model; one row per new value."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
     offline.save_model(warehouse, FactorModel(inputs.user_factors, inputs.product_factors))
+    newcomers = offline.add_newcomers(warehouse, inputs.ratings)
     return (
-        offline.add_newcomers(warehouse, inputs.ratings)
-        .both_sides()
-        .selectExpr("*", "posexplode(features) AS (place, value)")
-        .selectExpr("kind", "entity_id", "place + 1 AS dimension", f"{tie_rounded('value')} AS factor", "rating_count")
+        both_kinds(newcomers.users, newcomers.products)
+        .select("kind", "entity_id", F.posexplode("features").alias("dimension", "factor"), "rating_count")
+        .withColumns({"dimension": F.col("dimension") + 1, "factor": tie_rounded("factor")})
     )
 
 

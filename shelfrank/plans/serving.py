@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank import schemas
 from shelfrank.operators import serving
-from shelfrank.operators.factorization.models import sound_vectors
+from shelfrank.operators.factorization.model import sound_vectors
 from shelfrank.operators.lists import flatten
 from shelfrank.operators.neighbors import clean_lists
 from shelfrank.operators.search import exact
@@ -16,16 +16,21 @@ from shelfrank.sources.tables import Warehouse
 def compact_served_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Store only the last written list of each user."""
     _, current = _open(spark, folder)
-    return flatten(Warehouse.scratch(spark).store(schemas.COMPACTED_LISTS, current), keep_empty=True).selectExpr(
+    return flatten(Warehouse.scratch(spark).store(schemas.COMPACTED_LISTS, current), keep_empty=True).select(
         "user_id", "list_rank", "list_id", "product_id", "score", "superseded_lists"
     )
 
 
+def served_list_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the current lists that have gone stale through delisted, already rated or broken entries."""
+    inputs, current = _open(spark, folder)
+    return serving.audit(current, inputs.products, inputs.ratings)
+
+
 def cold_start_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Popular products for registered users whom the saved model doesn't know."""
     inputs = Inputs(spark, folder)
-    registered = USER_LINE.rows(inputs.user_lines).selectExpr("user_id")
-    cold_users = serving.users_without_vector(registered, sound_vectors(inputs.user_factors))
+    cold_users = serving.users_without_vector(USER_LINE.rows(inputs.user_lines), sound_vectors(inputs.user_factors))
     return serving.popular_fallback(cold_users, inputs.ratings, inputs.products)
 
 

@@ -23,6 +23,25 @@ SELECT user_id, place AS list_rank, list_id, e.product_id, e.score, superseded_l
 FROM {entries_or_blank("current_lists")}""",
 )
 
+SERVED_LIST_AUDIT = statement(
+    CURRENT_LISTS,
+    """
+judged AS (
+    SELECT user_id,
+           CASE WHEN place > min(place) OVER (PARTITION BY user_id, product_id) THEN 'repeated'
+                WHEN NOT EXISTS (FROM products p WHERE p.product_id = s.product_id) THEN 'delisted'
+                WHEN EXISTS (FROM ratings r WHERE r.user_id = s.user_id AND r.product_id = s.product_id) THEN 'rated'
+                ELSE 'usable' END AS verdict
+    FROM shown s)""",
+    select="""
+SELECT user_id, min(len(recommends))::INT AS entry_count, (entry_count - count(verdict))::INT AS broken_entries,
+       count(*) FILTER (verdict = 'repeated')::INT AS repeated_entries,
+       count(*) FILTER (verdict = 'delisted')::INT AS delisted_entries,
+       count(*) FILTER (verdict = 'rated')::INT AS rated_entries,
+       count(*) FILTER (verdict = 'usable')::INT AS usable_entries
+FROM current_lists LEFT JOIN judged USING (user_id) GROUP BY user_id""",
+)
+
 COLD_START_RECOMMENDATIONS = statement(
     COMPLETE,
     REGISTERED,

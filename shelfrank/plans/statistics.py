@@ -26,8 +26,9 @@ def incremental_static_statistics(spark: SparkSession, folder: str) -> DataFrame
     added = deliveries.count_ratings(warehouse, inputs.rating_lines, "rating_lines")
     return (
         statistics_job.side_by_side(warehouse)
-        .join(added.selectExpr(*key, "rating_count AS added"), key, "left")
-        .selectExpr(*key, "rating_count", "coalesce(added, 0) AS added_count", "avg_score")
+        .join(added.withColumnRenamed("rating_count", "added_count"), key, "left")
+        .fillna({"added_count": 0})
+        .select(*key, "rating_count", "added_count", "avg_score")
     )
 
 

@@ -1,8 +1,9 @@
 """Queries that run a streaming job over all waiting messages and return its final output."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfrank.operators.factorization.models import FactorModel
+from shelfrank.operators.factorization.model import FactorModel
 from shelfrank.operators.lists import flatten
 from shelfrank.operators.neighbors import clean_lists
 from shelfrank.operators.ratings import flatten_recents
@@ -38,12 +39,12 @@ def stream_event_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Log the list that every single message triggers, and return its length and best entry."""
     inputs = Inputs(spark, folder)
     job = RecommendationLog(Warehouse.scratch(spark), inputs.ratings, clean_lists(inputs.product_neighbors))
-    return job.catch_up(inputs.message_source).selectExpr(
+    return job.catch_up(inputs.message_source).select(
         "message_id",
         "user_id",
-        "size(recommends) AS list_length",
-        "get(recommends, 0).product_id AS best_product_id",
-        "get(recommends, 0).score AS best_score",
+        F.size("recommends").alias("list_length"),
+        F.get("recommends.product_id", 0).alias("best_product_id"),
+        F.get("recommends.score", 0).alias("best_score"),
     )
 
 

@@ -1,6 +1,6 @@
 """The declared schemas of all inputs and stored tables. Nothing is ever inferred."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 RECOMMENDS = "recommends array<struct<product_id:bigint,score:double>>"
 
@@ -23,7 +23,7 @@ class TableSpec:
     """What a stored table holds and how its files are laid out.
 
     Attributes:
-        key: Columns that identify a row. Rows added later replace rows with the same key.
+        key: The columns that identify a row, for a table that is upserted into.
         cluster_by: Columns by which rows are brought together and sorted before writing.
         lookup_by: Columns with Bloom filters, which let a search by id skip row groups.
         long_lists: Whether a row may hold a list as long as the catalogue.
@@ -35,7 +35,6 @@ class TableSpec:
     cluster_by: tuple[str, ...] = ()
     lookup_by: tuple[str, ...] = ()
     long_lists: bool = False
-    file_format: str = "parquet"
 
 
 _USER = ("user_id",)
@@ -53,14 +52,10 @@ LATEST_RATINGS = TableSpec("latest_ratings", f"{RATING}, from_stream boolean", k
 
 # Statistics.
 MONTHLY_POPULARITY = TableSpec(
-    "monthly_popularity",
-    "product_id bigint, year_month int, rating_count bigint",
-    key=("product_id", "year_month"),
+    "monthly_popularity", "product_id bigint, year_month int, rating_count bigint", key=("product_id", "year_month")
 )
 AVERAGE_SCORES = TableSpec(
-    "average_scores",
-    "product_id bigint, rating_count bigint, score_sum double, avg_score double",
-    key=_PRODUCT,
+    "average_scores", "product_id bigint, rating_count bigint, score_sum double, avg_score double", key=_PRODUCT
 )
 
 # The factor model and its lists.
@@ -71,46 +66,41 @@ SEARCH_RESULTS = TableSpec(
     "factor_rank int, reg double, train_rows bigint, test_rows bigint, scored_rows bigint, "
     "rmse double, is_best boolean",
 )
-OFFLINE_LISTS = TableSpec("offline_lists", USER_LIST, key=_USER, lookup_by=_USER)
+OFFLINE_LISTS = TableSpec("offline_lists", USER_LIST, lookup_by=_USER)
 PRODUCT_LISTS = TableSpec("product_lists", PRODUCT_LIST, key=_PRODUCT, lookup_by=_PRODUCT, long_lists=True)
-PRODUCT_DOCUMENTS = TableSpec("product_documents", PRODUCT_LIST, file_format="json")
 
 # Lists for the shop front.
 ONLINE_LISTS = TableSpec("online_lists", f"{USER_LIST}, message_id bigint", key=_USER, lookup_by=_USER)
 BACKFILLED_LISTS = TableSpec(
     "backfilled_lists",
     "user_id bigint, recommends array<struct<product_id:bigint,score:double,good_count:int,bad_count:int>>",
-    key=_USER,
     lookup_by=_USER,
 )
-COMPACTED_LISTS = TableSpec(
-    "compacted_lists", f"{SERVED_LIST}, superseded_lists bigint", key=_USER, lookup_by=_USER
-)
+COMPACTED_LISTS = TableSpec("compacted_lists", f"{SERVED_LIST}, superseded_lists bigint", key=_USER, lookup_by=_USER)
 BLENDED_LISTS = TableSpec(
     "blended_lists",
     "user_id bigint, recommends array<struct<product_id:bigint,origin:string,score:double>>",
-    key=_USER,
     lookup_by=_USER,
 )
 FEEDS = TableSpec(
     "feeds",
     "user_id bigint, recommends array<struct<product_id:bigint,score:double,"
     "product_name:string,image_url:string,avg_score:double>>",
-    key=_USER,
     lookup_by=_USER,
 )
-RECENT_CACHE = TableSpec("recent_cache", CACHE_LIST, key=("cache_key",))
+RECENT_CACHE = TableSpec("recent_cache", CACHE_LIST)
 
 # Output and state of the streaming jobs.
 STREAMED_RATINGS = TableSpec("streamed_ratings", f"message_id bigint, {RATING}")
 REJECTED_MESSAGES = TableSpec("rejected_messages", f"{MESSAGE}, reason string, field_number int")
-USER_LISTS = TableSpec("user_lists", USER_LIST, key=_USER, lookup_by=_USER)
+STATEFUL_LISTS = TableSpec("stateful_lists", USER_LIST, key=_USER, lookup_by=_USER)
 RECENTS = TableSpec(
     "recents",
     "user_id bigint, recents array<struct<rated_at:int,product_id:bigint,score:double>>",
     key=_USER,
     lookup_by=_USER,
 )
+STATEFUL_RECENTS = replace(RECENTS, name="stateful_recents")
 RECENT_MESSAGES = TableSpec(
     "recent_messages",
     "user_id bigint, recents array<struct<message_id:bigint,product_id:bigint,score:double>>",
@@ -118,7 +108,7 @@ RECENT_MESSAGES = TableSpec(
     lookup_by=_USER,
 )
 RATED_PRODUCTS = TableSpec(
-    "rated_products", "user_id bigint, product_id bigint", cluster_by=_USER, lookup_by=_USER
+    "rated_products", "user_id bigint, product_id bigint", key=_PAIR, cluster_by=_USER, lookup_by=_USER
 )
 LIST_LOG = TableSpec("list_log", f"message_id bigint, {USER_LIST}")
 HOURLY_TOTALS = TableSpec(

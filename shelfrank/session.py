@@ -4,31 +4,57 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-T = TypeVar("T")
-
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_SETTINGS = {
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
+    # Every micro-batch runs the same plans, whose compiled code should stay cached.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Iterations and micro-batches leave shuffle files and checkpoints behind until these are cleaned.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.cleaner.periodicGC.interval": "5min",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording a Python call site for every column costs more than a small micro-batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PLANNING_SETTINGS = {
+    # Split a hot key's join partition even if the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition of one side measures less than this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Rows with lists grow many times over when unpacked, so even small partitions are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The filters here only remove a few broken rows, which isn't worth the extra scan for a Bloom filter.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+}
+_MEASURED_BROADCAST_LIMIT = "64m"
+
 
 def build_session(
     name: str = "shelfrank", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session suited to these jobs. They also run on any session of the caller's."""
-    builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session suited to these jobs."""
+    builder = SparkSession.builder.appName(name).config(map={**_START_SETTINGS, **(settings or {})})
+    return configure((builder.master(master) if master else builder).getOrCreate())
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Set Spark's planning up for skewed ratings and nested lists. Whatever the caller has set is left alone."""
+    broadcast_limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) or _MEASURED_BROADCAST_LIMIT
+    settings = {**_PLANNING_SETTINGS, "spark.sql.adaptive.autoBroadcastJoinThreshold": broadcast_limit}
+    for setting, value in settings.items():
+        set_default(spark, setting, value)
+    return spark
 
 
 def set_default(spark: SparkSession, setting: str, value: str) -> None:
@@ -69,8 +95,8 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -3,7 +3,8 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfrank.functions import text
 
@@ -12,7 +13,7 @@ from shelfrank.functions import text
 class Kind:
     """How a field is read, and the reason given when it can't be. Text is always readable."""
 
-    read: Callable[[str], str]
+    read: Callable[[Column], Column]
     reason: str | None = None
 
 
@@ -51,39 +52,35 @@ class Layout:
         Parsing never raises, so no line can end up in an error message or a log.
         """
         width = max(field.number for field in self.fields)
-        pieces = text.split_fields(f"coalesce({column}, '')", self.separator, width + 1)
-        values = [f"{f.kind.read(f'get(pieces, {f.number - 1})')} AS {f.name}" for f in self.fields]
-        checked = sorted((f for f in self.fields if f.kind.reason), key=lambda f: f.number)
-        reasons = " ".join(f"WHEN {f.name} IS NULL THEN '{f.kind.reason}'" for f in checked)
-        numbers = " ".join(f"WHEN {f.name} IS NULL THEN {f.number}" for f in checked)
+        values = [field.kind.read(F.get("_pieces", field.number - 1)).alias(field.name) for field in self.fields]
+        has_all_fields = F.isnotnull(F.get("_pieces", width - 1)).alias("_has_all_fields")
+
+        is_short = ~F.col("_has_all_fields")
+        reason, number = F.when(is_short, "too_few_fields"), F.when(is_short, None)
+        for field in sorted(self.fields, key=lambda field: field.number):
+            if field.kind.reason:
+                is_bad = F.isnull(field.name)
+                reason, number = reason.when(is_bad, field.kind.reason), number.when(is_bad, field.number)
+
         return (
-            rows.selectExpr("*", f"{pieces} AS pieces")
-            .selectExpr("*", *values, f"size(pieces) < {width} AS is_short")
+            rows.withColumn("_pieces", text.split_fields(column, self.separator, width + 1))
             # Filters can't move below a generator. Without it, each would parse the line again.
-            .selectExpr(*rows.columns, f"inline(array(struct({', '.join(self.columns)}, is_short)))")
-            .selectExpr(
-                "* EXCEPT (is_short)",
-                f"CASE WHEN is_short THEN 'too_few_fields' {reasons} END AS reason",
-                f"CASE WHEN is_short THEN NULL {numbers} END AS field_number",
-            )
+            .select("*", F.inline(F.array(F.struct(*values, has_all_fields))))
+            .withColumns({"reason": reason, "field_number": number})
+            .drop("_pieces", "_has_all_fields")
         )
 
     def rows(self, lines: DataFrame, *keep: str) -> DataFrame:
         """The typed rows of the well-formed lines, after the input columns named in ``keep``."""
-        return self.parse(lines).where("reason IS NULL").selectExpr(*keep, *self.columns)
+        return self.parse(lines).where(F.isnull("reason")).select(*keep, *self.columns)
 
     def rejects(self, lines: DataFrame) -> DataFrame:
         """The malformed lines and what is wrong with them. Lines that hold secrets are blanked."""
+        shown_line = F.lit(None).cast("string").alias("raw_line") if self.holds_secrets else "raw_line"
         return (
             self.parse(lines)
-            .where("reason IS NOT NULL")
-            .selectExpr(
-                f"'{self.source}' AS source_table",
-                "line_id",
-                "reason",
-                "field_number",
-                "string(NULL) AS raw_line" if self.holds_secrets else "raw_line",
-            )
+            .where(F.isnotnull("reason"))
+            .select(F.lit(self.source).alias("source_table"), "line_id", "reason", "field_number", shown_line)
         )
 
 

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank import schemas
 from shelfrank.defaults import TOPIC
@@ -54,10 +55,10 @@ MessageSource = MessageFolder | MessageTopic
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Give Kafka records ids that are unique in the topic and rise within a partition."""
-    return records.selectExpr(
-        f"`offset` * {_MAX_TOPIC_PARTITIONS} + `partition` AS message_id",
-        "`timestamp` AS received_at",
-        "string(value) AS payload",
+    return records.select(
+        (F.col("offset") * _MAX_TOPIC_PARTITIONS + F.col("partition")).alias("message_id"),
+        F.col("timestamp").alias("received_at"),
+        F.col("value").cast("string").alias("payload"),
     )
 
 
@@ -68,4 +69,4 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 def well_formed(parsed: DataFrame) -> DataFrame:
     """The ratings among parsed messages, with their ``message_id`` and ``received_at``."""
-    return parsed.where("reason IS NULL").selectExpr("message_id", "received_at", *RATING_MESSAGE.columns)
+    return parsed.where(F.isnull("reason")).select("message_id", "received_at", *RATING_MESSAGE.columns)

@@ -1,229 +1,102 @@
-"""Stored tables that can be replaced or added to while others read them.
+"""The warehouse: a folder of Parquet tables through which jobs hand their results over.
 
-Every write goes to a new folder of ordinary Parquet or JSON files, and counts only once an
-empty marker file names it in ``_commits``. A job that stops halfway therefore leaves the table
-as it was, and a DataFrame keeps seeing the version it was read from. A marker also carries the
-write's label, which is how a replayed batch or a repeated delivery is recognised.
+There are three kinds of table, one for each way of writing:
 
-A table has one writer at a time.
+* a ``Table`` is overwritten whole,
+* a ``BatchLog`` gains one partition per micro-batch or delivery,
+* a ``KeyedTable`` is upserted into, or swapped while others read it.
 """
 
-import math
-import re
-import time
-import uuid
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.schemas import TableSpec
 from shelfrank.session import unused_folder
+from shelfrank.sources.files import Folder, read_folders, write_folder
+from shelfrank.sources.keyed import KeyedTable, checked_label
 
-_LABEL = re.compile(r"[A-Za-z0-9._-]*")
-
-# This many additions of similar size are merged into one, so that a table that has been added
-# to n times is read from about log(n) folders.
-MERGE_FAN_IN = 8
-
-# Spark decodes thousands of rows at a time, but never more than one row group.
-_LONG_LIST_OPTIONS = {"parquet.block.size": str(16 * 2**20), "parquet.page.size.row.check.min": "1"}
-
-
-@dataclass(frozen=True, order=True)
-class _Commit:
-    """One write. It stands in for all commits numbered from ``first`` up to its own ``number``."""
-
-    number: int
-    first: int
-    token: str
-    label: str
 
-    @classmethod
-    def from_marker(cls, marker: str) -> "_Commit":
-        number, first, token, label = marker.split("-", 3)
-        return cls(int(number), int(first), token, label)
+class Table:
+    """A plain Parquet folder. Spark marks it complete only at the end of a write."""
 
-    @property
-    def marker(self) -> str:
-        return f"{self.number:012d}-{self.first:012d}-{self.token}-{self.label}"
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+        self.spark = spark
+        self.path = path
+        self.spec = spec
 
-    @property
-    def folder(self) -> str:
-        return f"{self.number:012d}-{self.token}"
+    def exists(self) -> bool:
+        return Folder(self.spark, self.path).has("_SUCCESS")
 
-    @property
-    def tier(self) -> int:
-        return int(math.log(self.number - self.first + 1, MERGE_FAN_IN))
+    def read(self) -> DataFrame:
+        return read_folders(self.spark, self.spec, [self.path])
 
+    def replace(self, rows: DataFrame) -> None:
+        write_folder(rows, self.spec, self.path)
 
-class Table:
-    """A stored table at ``path``.
 
-    Superseded versions are left in place unless ``retention_seconds`` is given. With it, this
-    object removes what it wrote itself that long after superseding it, and nothing else.
-    """
+class BatchLog:
+    """An append-only Parquet folder. A batch that is written again overwrites its own partition."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, retention_seconds: float | None = None):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.path = path
         self.spec = spec
-        self._schema = StructType.fromDDL(spec.schema)
-        self._retention_seconds = retention_seconds
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._written: list[_Commit] = []
-        self._superseded_at: dict[_Commit, float] = {}
-
-    def version(self) -> int:
-        """A number that rises with every write; 0 before the first."""
-        return max((commit.number for commit in self._commits()), default=0)
 
     def has(self, label: str) -> bool:
-        """Whether a write with this label has been completed."""
-        return any(commit.label == label for commit in self._commits())
-
-    def folders(self) -> list[str]:
-        """The folders that make up the table now, oldest first. Just one after a replacement."""
-        return [self._folder(commit) for commit in self._live()]
+        """Whether the batch with this label has been written in full."""
+        return Folder(self.spark, self.path).has(f"batch={checked_label(label)}/_SUCCESS")
 
     def read(self) -> DataFrame:
-        """The table as it is now. A table that was never written is empty."""
-        live = self._live()
-        if not live:
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        if len(live) == 1 or not self.spec.key:
-            return self._scan(live)
-        changes = self._combined(live[1:])
-        untouched = self._scan(live[:1]).join(changes, list(self.spec.key), "left_anti")
-        return changes.unionByName(untouched)
-
-    def replace(self, rows: DataFrame) -> "Table":
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._write(rows, first=0)
-        return self
-
-    def start_from(self, rows: DataFrame) -> "Table":
-        """Make ``rows`` the table's first version, unless it already has one."""
-        return self if self.version() else self.replace(rows)
-
-    def add(self, rows: DataFrame, label: str = "") -> "Table":
-        """Append ``rows``, or upsert them if the table has a key, which they must not repeat.
-
-        Only ``rows`` are written. Nothing is if a write with the same label has been completed.
-        """
-        if not (label and self.has(label)):
-            self._merge_additions()
-            self._write(rows, label=label)
-        return self
-
-    def compact(self) -> "Table":
-        """Rewrite the table into a single folder, which any Parquet or JSON reader can use."""
-        return self.replace(self.read())
-
-    def _commits(self) -> list[_Commit]:
-        log = self._hadoop_path(f"{self.path}/_commits")
-        markers = self._files.listStatus(log) if self._files.exists(log) else []
-        return sorted(_Commit.from_marker(marker.getPath().getName()) for marker in markers)
-
-    def _live(self) -> list[_Commit]:
-        live = []
-        for commit in reversed(self._commits()):
-            if not live or commit.number < live[0].first:
-                live.insert(0, commit)
-        return live
-
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/{commit.folder}"
-
-    def _marker(self, commit: _Commit):
-        return self._hadoop_path(f"{self.path}/_commits/{commit.marker}")
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        folders = [self._folder(commit) for commit in commits]
-        return self.spark.read.load(folders, self.spec.file_format, self.spec.schema, mode="FAILFAST")
-
-    def _combined(self, commits: list[_Commit]) -> DataFrame:
-        """The rows of these commits, the latest alone where a key comes more than once."""
-        rows = self._scan(commits)
-        if len(commits) == 1 or not self.spec.key:
-            return rows
-        latest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc("_file"))
-        return (
-            rows.selectExpr("*", "_metadata.file_path AS _file")
-            .withColumn("_age", F.row_number().over(latest_first))
-            .where("_age = 1")
-            .drop("_file", "_age")
-        )
-
-    def _merge_additions(self) -> None:
-        while True:
-            newest = self._live()[1:][-MERGE_FAN_IN:]
-            if len(newest) < MERGE_FAN_IN or newest[0].tier != newest[-1].tier:
-                return
-            self._write(self._combined(newest).hint("rebalance"), first=newest[0].first)
-
-    def _write(self, rows: DataFrame, first: int | None = None, label: str = "") -> None:
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"A label may hold only letters, digits, '.', '_' and '-': {label!r}")
-        number = self.version() + 1
-        commit = _Commit(number, number if first is None else first, uuid.uuid4().hex[:12], label)
-        rows = rows.selectExpr(*self._schema.names)
-        if self.spec.cluster_by:
-            rows = rows.hint("rebalance", *self.spec.cluster_by).sortWithinPartitions(*self.spec.cluster_by)
-        rows.write.save(self._folder(commit), self.spec.file_format, **self._write_options())
-        self._files.create(self._marker(commit), False).close()
-        if self._retention_seconds is not None:
-            self._written.append(commit)
-            if first is not None:
-                self._expire_own_commits(superseded_by=commit)
-
-    def _write_options(self) -> dict[str, str]:
-        if self.spec.file_format == "json":
-            return {"ignoreNullFields": "false"}
-        options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in self.spec.lookup_by}
-        options["parquet.bloom.filter.adaptive.enabled"] = "true"
-        return options | (_LONG_LIST_OPTIONS if self.spec.long_lists else {})
-
-    def _expire_own_commits(self, superseded_by: _Commit) -> None:
-        now = time.monotonic()
-        for commit in [c for c in self._written if superseded_by.first <= c.number < superseded_by.number]:
-            self._files.delete(self._marker(commit), False)
-            self._written.remove(commit)
-            self._superseded_at[commit] = now
-        for commit, since in list(self._superseded_at.items()):
-            if now - since >= self._retention_seconds:
-                self._files.delete(self._hadoop_path(self._folder(commit)), True)
-                del self._superseded_at[commit]
+        """All batches so far, which may be none."""
+        return read_folders(self.spark, self.spec, [self.path] if Folder(self.spark, self.path).has() else [])
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add a batch, unless it is there already."""
+        if not self.has(label):
+            write_folder(rows, self.spec, f"{self.path}/batch={label}")
 
 
 class Warehouse:
-    """The folder in which jobs keep their tables and hand them over to each other."""
+    """The tables under ``root``, each in a folder named after it."""
 
-    def __init__(self, spark: SparkSession, root: str, retention_seconds: float | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._retention_seconds = retention_seconds
-        self._tables: dict[TableSpec, Table] = {}
+        self._keyed: dict[TableSpec, KeyedTable] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the session's shared folder."""
         return cls(spark, unused_folder(spark))
 
-    def table(self, spec: TableSpec) -> Table:
-        if spec not in self._tables:
-            self._tables[spec] = Table(self.spark, f"{self.root}/{spec.name}", spec, self._retention_seconds)
-        return self._tables[spec]
+    def table(self, spec: TableSpec) -> Table | KeyedTable:
+        """A table that can be replaced whole: a keyed one if ``spec`` has a key."""
+        return self.keyed(spec) if spec.key else Table(self.spark, self._path(spec), spec)
+
+    def keyed(self, spec: TableSpec) -> KeyedTable:
+        if spec not in self._keyed:
+            self._keyed[spec] = KeyedTable(self.spark, self._path(spec), spec)
+        return self._keyed[spec]
+
+    def log(self, spec: TableSpec) -> BatchLog:
+        return BatchLog(self.spark, self._path(spec), spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """Read a table that an earlier job must have written."""
+        """Read a table that an earlier job must have written in full."""
         table = self.table(spec)
-        if not table.version():
-            raise FileNotFoundError(f"No table has been written to {table.path}.")
+        if not table.exists():
+            raise FileNotFoundError(f"There is no complete table at {table.path}.")
         return table.read()
 
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows`` and return it as read back."""
-        return self.table(spec).replace(rows).read()
+        table = self.table(spec)
+        table.replace(rows)
+        return table.read()
+
+    def expire_own_writes(self) -> None:
+        """Let go of what was written through this object and has been superseded since."""
+        for table in list(self._keyed.values()):
+            table.expire_own_writes()
+
+    def _path(self, spec: TableSpec) -> str:
+        return f"{self.root}/{spec.name}"

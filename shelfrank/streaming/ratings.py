@@ -1,20 +1,21 @@
 """Jobs that store the streamed ratings themselves."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfrank import schemas
 from shelfrank.defaults import RECENT_COUNT
 from shelfrank.jobs.deliveries import start_latest_ratings
 from shelfrank.operators.changes import rating_changes
-from shelfrank.operators.ratings import complete, merge_recents, recents
+from shelfrank.operators.ratings import COLUMNS, complete, merge_recents, recents
 from shelfrank.session import in_parallel
 from shelfrank.sources.messages import well_formed
 from shelfrank.sources.tables import Warehouse
-from shelfrank.streaming.job import Batch, StreamJob
+from shelfrank.streaming.job import Batch, Input, MicroBatchJob, StreamJob, as_of_now
 
 
-class Ingest(StreamJob):
+class Ingest(MicroBatchJob):
     """Append every message exactly once, either to the streamed ratings or to the rejected messages."""
 
     name = "ingest"
@@ -22,74 +23,75 @@ class Ingest(StreamJob):
     def process(self, batch: Batch) -> None:
         in_parallel(
             self.spark,
-            lambda: self.warehouse.table(schemas.STREAMED_RATINGS).add(batch.ratings, batch.label),
+            lambda: self.warehouse.log(schemas.STREAMED_RATINGS).append(batch.ratings, batch.label),
             lambda: self.set_aside_malformed(batch),
         )
 
     def result(self) -> DataFrame:
-        return self.warehouse.table(schemas.STREAMED_RATINGS).read()
+        return self.warehouse.log(schemas.STREAMED_RATINGS).read()
 
 
 class DistinctRatings(StreamJob):
     """Append each rating once, however often and however late it is delivered.
 
-    No watermark could promise that, so Spark's state store remembers every rating. For a long
-    stream, choose its RocksDB provider, which keeps the state off the heap.
+    No watermark could promise that, so Spark's state store remembers every rating. Sessions from
+    ``build_session`` keep that state in RocksDB, off the heap.
     """
 
     name = "distinct_ratings"
 
-    @property
-    def path(self) -> str:
-        return f"{self.warehouse.root}/{self.name}"
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._path = f"{warehouse.root}/{self.name}"
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         # The state store compares bytes. Adding 0 makes a score of -0 the same as one of 0.
-        ratings = well_formed(messages).selectExpr("user_id", "product_id", "score + 0 AS score", "rated_at")
-        return ratings.dropDuplicates().writeStream.format("parquet").option("path", self.path)
+        ratings = well_formed(messages).select(COLUMNS).withColumn("score", F.col("score") + 0)
+        return ratings.dropDuplicates().writeStream.format("parquet").option("path", self._path)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(schemas.RATING).parquet(self.path)
+        return self.spark.read.schema(schemas.RATING).parquet(self._path)
 
 
-class LatestRatings(StreamJob):
+class LatestRatings(MicroBatchJob):
     """Keep each user's newest rating of each product, for the next training."""
 
     name = "latest_ratings"
 
-    def __init__(self, warehouse: Warehouse, ratings: DataFrame):
+    def __init__(self, warehouse: Warehouse, ratings: Input):
         super().__init__(warehouse)
         self._ratings = ratings
-        self._table = self.warehouse.table(schemas.LATEST_RATINGS)
+        self._table = self.warehouse.keyed(schemas.LATEST_RATINGS)
 
     def prepare(self) -> None:
-        start_latest_ratings(self.warehouse, self._ratings)
+        start_latest_ratings(self.warehouse, as_of_now(self._ratings))
 
     def process(self, batch: Batch) -> None:
-        changed = rating_changes(batch.ratings, batch.touched(self._table.read()))
-        self._table.add(changed.selectExpr("*", "true AS from_stream"), batch.label)
+        changed = rating_changes(batch.ratings, batch.for_its_users(self._table.read()))
+        self._table.upsert(changed.withColumn("from_stream", F.lit(True)), batch.label)
 
     def result(self) -> DataFrame:
         return self._table.read()
 
 
-class RecentRatings(StreamJob):
+class RecentRatings(MicroBatchJob):
     """Keep each user's newest ratings by the time of rating, so that a late one finds its place."""
 
     name = "recent_ratings"
+    recents_table = schemas.RECENTS
 
-    def __init__(self, warehouse: Warehouse, ratings: DataFrame, count: int = RECENT_COUNT):
+    def __init__(self, warehouse: Warehouse, ratings: Input, count: int = RECENT_COUNT):
         super().__init__(warehouse)
-        self._ratings = complete(ratings)
+        self._ratings = ratings
         self._count = count
-        self.recents = self.own_table(schemas.RECENTS)
+        self._recents = self.warehouse.keyed(self.recents_table)
 
     def prepare(self) -> None:
-        self.recents.start_from(recents(self._ratings, self._count))
+        self._recents.start_from(recents(complete(as_of_now(self._ratings)), self._count))
 
     def process(self, batch: Batch) -> None:
-        arrived = recents(batch.ratings, self._count)
-        self.recents.add(merge_recents(arrived, batch.touched(self.recents.read()), self._count), batch.label)
+        arrived, stored = recents(batch.ratings, self._count), batch.for_its_users(self._recents.read())
+        self._recents.upsert(merge_recents(arrived, stored, self._count), batch.label)
 
     def result(self) -> DataFrame:
-        return self.recents.read()
+        return self._recents.read()

@@ -9,33 +9,31 @@ from pyspark.sql import functions as F
 
 from shelfrank import schemas
 from shelfrank.defaults import LIST_LENGTH, TIME_ZONE
-from shelfrank.functions.dates import year_month_day
+from shelfrank.functions.dates import HOUR, hour_start, year_month_day
+from shelfrank.functions.numbers import root_mean
 from shelfrank.jobs import statistics
+from shelfrank.operators.changes import added_up
 from shelfrank.operators.evaluation import error_totals
-from shelfrank.operators.factorization.models import FactorModel
-from shelfrank.operators.joins import narrowed
+from shelfrank.operators.factorization.model import FactorModel
 from shelfrank.operators.ranking import top_k
-from shelfrank.operators.statistics import AVG_SCORE, totals
+from shelfrank.operators.statistics import most_rated_first, totals, with_average
 from shelfrank.sources.tables import Warehouse
-from shelfrank.streaming.job import Batch, StreamJob
+from shelfrank.streaming.job import Batch, Input, MicroBatchJob, as_of_now
 
-HOUR = 3600
-_ARRIVAL = "unix_seconds(received_at)"
 
-
-class LiveStatistics(StreamJob):
+class LiveStatistics(MicroBatchJob):
     """Count streamed ratings into the tables of the statistics job."""
 
     name = "statistics"
 
-    def __init__(self, warehouse: Warehouse, ratings: DataFrame, time_zone: str = TIME_ZONE):
+    def __init__(self, warehouse: Warehouse, ratings: Input, time_zone: str = TIME_ZONE):
         super().__init__(warehouse)
         self._ratings = ratings
         self._time_zone = time_zone
 
     def prepare(self) -> None:
         if not statistics.is_built(self.warehouse):
-            statistics.rebuild(self.warehouse, self._ratings, self._time_zone)
+            statistics.rebuild(self.warehouse, as_of_now(self._ratings), self._time_zone)
 
     def process(self, batch: Batch) -> None:
         statistics.add_ratings(self.warehouse, batch.ratings, batch.label, self._time_zone)
@@ -44,7 +42,7 @@ class LiveStatistics(StreamJob):
         return statistics.side_by_side(self.warehouse)
 
 
-class HourlyHotProducts(StreamJob):
+class HourlyHotProducts(MicroBatchJob):
     """Rank the most rated products of each hour, from ratings dated within ``tolerance`` seconds of arrival."""
 
     name = "hourly_hot_products"
@@ -53,24 +51,25 @@ class HourlyHotProducts(StreamJob):
         super().__init__(warehouse)
         self._length = length
         self._tolerance = tolerance
-        self._totals = self.warehouse.table(schemas.HOURLY_TOTALS)
-        self._charts = self.warehouse.table(schemas.HOURLY_HOT_PRODUCTS)
+        self._totals = self.warehouse.keyed(schemas.HOURLY_TOTALS)
+        self._charts = self.warehouse.keyed(schemas.HOURLY_HOT_PRODUCTS)
 
     def process(self, batch: Batch) -> None:
-        timely = batch.ratings.where(f"abs(rated_at - {_ARRIVAL}) <= {self._tolerance}").selectExpr(
-            "*", f"bigint(rated_at) - pmod(rated_at, {HOUR}) AS hour_start"
-        )
-        batch.accumulate(self._totals, totals(timely, "hour_start", "product_id"))
+        is_timely = F.abs(F.col("rated_at") - F.unix_seconds("received_at")) <= self._tolerance
+        timely = batch.ratings.where(is_timely).withColumn("hour_start", hour_start(F.col("rated_at")))
+        hours, key = batch.ids(timely.select("hour_start")), self._totals.spec.key
+        stored = hours.narrow(self._totals.read(), "hour_start")
+        self._totals.upsert(added_up(totals(timely, *key), stored, key), batch.label)
+
         # A chart never gets shorter, so upserting its places replaces all of it.
-        changed_hours = narrowed(self._totals.read(), timely.selectExpr("hour_start"), batch.size)
-        charts = top_k(changed_hours, ["hour_start"], [F.desc("rating_count"), "product_id"], self._length)
-        self._charts.add(charts.selectExpr("*", AVG_SCORE), batch.label)
+        updated = with_average(hours.narrow(self._totals.read(), "hour_start"))
+        self._charts.upsert(top_k(updated, ["hour_start"], most_rated_first(), self._length), batch.label)
 
     def result(self) -> DataFrame:
         return self._charts.read()
 
 
-class DailyModelError(StreamJob):
+class DailyModelError(MicroBatchJob):
     """Track a saved model's error on each day's ratings, and how many it can't score."""
 
     name = "model_error"
@@ -78,14 +77,14 @@ class DailyModelError(StreamJob):
     def __init__(self, warehouse: Warehouse, model: FactorModel):
         super().__init__(warehouse)
         self._model = model
-        self._table = self.warehouse.table(schemas.DAILY_MODEL_ERROR)
+        self._table = self.warehouse.keyed(schemas.DAILY_MODEL_ERROR)
 
     def process(self, batch: Batch) -> None:
-        model = self._model
-        needed = FactorModel(batch.touched(model.users), batch.touched(model.products, "product_id"), model.rank)
-        dated = batch.ratings.selectExpr("*", f"{year_month_day(_ARRIVAL)} AS arrival_day")
-        rmse = "sqrt(try_divide(squared_error, scored_count)) AS rmse"
-        batch.accumulate(self._table, error_totals(dated, needed, "arrival_day"), rmse)
+        products = batch.ids(batch.ratings.select("product_id")).narrow(self._model.products, "product_id")
+        dated = batch.ratings.withColumn("arrival_day", year_month_day(F.unix_seconds("received_at")))
+        increments = error_totals(dated, FactorModel(batch.for_its_users(self._model.users), products), "arrival_day")
+        days = added_up(increments, self._table.read(), ["arrival_day"])
+        self._table.upsert(days.withColumn("rmse", root_mean("squared_error", "scored_count")), batch.label)
 
     def result(self) -> DataFrame:
         return self._table.read().drop("squared_error")

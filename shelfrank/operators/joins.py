@@ -26,8 +26,8 @@ def lookup(
     if at_most is not None and at_most <= MAX_BROADCAST_IDS:
         return facts.join(F.broadcast(table), keys, how)
     # Spark splits a partition only if both sides come straight from a shuffle, which an aggregate on
-    # the join key does not. Adding 0 makes it forget how the table is partitioned.
-    return facts.join(table.withColumn(keys[0], F.col(keys[0]) + 0), keys, how)
+    # the join key does not. Shifting the key by 0 bits makes it forget how the table is partitioned.
+    return facts.join(table.withColumn(keys[0], F.shiftleft(keys[0], 0)), keys, how)
 
 
 class IdSet:

@@ -1,10 +1,27 @@
-"""Comparing a query's rows with those of an SQL statement."""
+"""Comparing a query's rows with expected ones, or with those of an SQL statement."""
 
+import importlib.util
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from shelfrank.plans.registry import Query
+
+
+def rows_of(table: DataFrame) -> list[tuple]:
+    """The rows as plain tuples in a fixed order, nulls last."""
+    return sorted(map(tuple, table.collect()), key=lambda row: [(value is None, value) for value in row])
+
+
+def statement_of(query: Query) -> str | None:
+    """The SQL that stands beside a named query, if any does."""
+    module = f"{query.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), query.__name__.upper(), None)
 
 
 def run_sql(folder: str | Path, statement: str) -> pa.Table:

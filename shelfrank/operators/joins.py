@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import is_one_of
+from shelfrank.session import cut_lineage
 
 # Up to this many ids are written into a filter, and up to this many, some 64 MB, are broadcast.
 MAX_FILTER_IDS = 2_000
@@ -25,9 +26,17 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if at_most is not None and at_most <= MAX_BROADCAST_IDS:
         return facts.join(F.broadcast(table), keys, how)
-    # Spark splits a partition only if both sides come straight from a shuffle, which an aggregate on
-    # the join key does not. Shifting the key by 0 bits makes it forget how the table is partitioned.
-    return facts.join(table.withColumn(keys[0], F.shiftleft(keys[0], 0)), keys, how)
+    return facts.join(_with_unknown_partitioning(table, keys[0]), keys, how)
+
+
+def _with_unknown_partitioning(table: DataFrame, key: str) -> DataFrame:
+    """The same rows, with an id that Spark no longer recognises as the one they are partitioned by.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, which an aggregate on
+    the join key does not. As the new id can't be null, no filter is derived from it that would keep
+    the table's earlier stages from being shared with the rest of the query.
+    """
+    return table.where(F.isnotnull(key)).withColumn(key, F.zeroifnull(F.shiftleft(key, 0)))
 
 
 class IdSet:
@@ -45,8 +54,12 @@ class IdSet:
         """
         if self._at_most <= MAX_FILTER_IDS:
             return table.where(is_one_of(column, self._collected))
-        return lookup(table, self._ids.toDF(column).distinct(), column, "left_semi", at_most=self._at_most)
+        return lookup(table, self._distinct.toDF(column), column, "left_semi", at_most=self._at_most)
 
     @cached_property
     def _collected(self) -> set[int]:
         return {id_ for (id_,) in self._ids.collect()}
+
+    @cached_property
+    def _distinct(self) -> DataFrame:
+        return cut_lineage(self._ids.distinct())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import ColumnOrName
-from shelfrank.functions.entries import computed_once, plain_entries
+from shelfrank.functions.entries import computed_once, or_empty, plain_entries
 
 
 def flatten(lists: DataFrame, column: str = "recommends", *, keep_empty: bool = False, **renamed: str) -> DataFrame:
@@ -37,10 +37,11 @@ def nest(
     Rows of ``owners`` without any entry get an empty list. A list is a single value, so the
     caller must have bounded its length: by a top-k, or by the stored list it was made from.
     """
-    sortable = entries.select(*by, F.struct(*order, F.struct(*fields).alias("entry")).alias("_sortable"))
-    if owners is not None:
-        sortable = sortable.unionByName(owners.select(*by), allowMissingColumns=True)
-    return sortable.groupBy(*by).agg(F.sort_array(F.collect_list("_sortable"))["entry"].alias("recommends"))
+    sortable = F.struct(*order, F.struct(*fields).alias("entry"))
+    lists = entries.groupBy(*by).agg(F.sort_array(F.collect_list(sortable))["entry"].alias("recommends"))
+    if owners is None:
+        return lists
+    return owners.select(*by).join(lists, list(by), "left").withColumn("recommends", or_empty("recommends"))
 
 
 def plain_lists(lists: DataFrame) -> DataFrame:

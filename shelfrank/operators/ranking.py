@@ -10,8 +10,10 @@ from shelfrank.functions import ColumnOrName
 from shelfrank.functions.numbers import is_one_of, number_array
 from shelfrank.session import cut_lineage
 
-# A key with more rows than this is spread over several tasks.
-MAX_WINDOW_ROWS = 500_000
+# A key with more rows than this is spread over several tasks, if it is among so many of the largest.
+# Any other then has a ten-thousandth of all rows at most, and is sorted by one task.
+MAX_WINDOW_ROWS = 200_000
+_MAX_HOT_KEYS = 10_000
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -67,7 +69,8 @@ def look_back(
     The rows of a hot key are cut into consecutive pieces, each preceded by a copy of the end of
     the piece before, so the result is that of one unbroken window. ``key`` is a non-null id.
     """
-    hot_ids = [id_ for id_, _ in rows.groupBy(key).count().where(F.col("count") > max_window_rows).collect()]
+    large = rows.groupBy(key).count().where(F.col("count") > max_window_rows)
+    hot_ids = [id_ for id_, _ in large.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
     is_hot = is_one_of(key, hot_ids)
     whole_key = Window.partitionBy(key).orderBy(*order).rowsBetween(-reach, 0)
     ordinary = rows.where(~is_hot).withColumn(name, value.over(whole_key))

@@ -1,7 +1,6 @@
 """Scoring one block of queries against one block of items, inside a task."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -11,22 +10,24 @@ import pyarrow.compute as pc
 from shelfrank.defaults import TIE_DECIMALS
 from shelfrank.functions.matrices import to_matrix, unit_rows
 
-# Scores are computed for this many pairs at a time: 16 MB.
-_PAIRS_AT_ONCE = 2**21
+# How many pairs are scored at a time when all may become matches, and when only a few per query can.
+_PAIRS_AT_ONCE = 2**19
+_SCREENED_AT_ONCE = 2**23
 
+# A tick is one unit of the last decimal that a rounded score keeps.
 _TICKS_PER_UNIT = 10**TIE_DECIMALS
 _TICK = 1 / _TICKS_PER_UNIT
+
 _NO_PAIRS = np.empty((2, 0), np.int64)
 
 
-@dataclass(frozen=True)
-class Criterion:
+class Criterion(NamedTuple):
     """Which items match a query.
 
     Attributes:
         cosine: Score by cosine, rounded, and never match an id with itself; or else by dot product.
         above: The score that a match must exceed.
-        limit: How many of the best matches to keep, if not all. Ties go to smaller ids.
+        limit: How many of the best matches to keep. Ties go to smaller ids. Only cosines can do without.
         round_ties: Whether dot products count as tied when they are equal after rounding.
     """
 
@@ -74,95 +75,122 @@ def find_matches(
     if criterion.cosine:
         queries, items = queries.unit(), items.unit()
         excluded = np.hstack([excluded, [queries.ids, queries.ids]])
-    for first, scores in _score_chunks(queries, items, excluded):
-        found = _reaching(scores, _floors(scores, criterion), first)
-        if criterion.cosine:
-            found = _ranked_cosines(found, _ticks(found, queries, items), criterion.above, len(items.ids))
-        else:
-            merit = _ticks(found, queries, items) if criterion.round_ties else found.score
-            order = np.lexsort([-merit, found.query])
-            found = _picked(found, order[found.score[order] > criterion.above])
-        if criterion.limit is not None:
-            rank = np.arange(len(found.query)) - np.searchsorted(found.query, found.query)
-            found = _picked(found, rank < criterion.limit)
-        yield found
-
-
-def score_floors(queries: Vectors, some_items: Vectors, criterion: Criterion, excluded: np.ndarray) -> np.ndarray:
-    """For each query a dot product that all its matches reach, judging by some of the items alone."""
-    return np.vstack([_floors(scores, criterion) for _, scores in _score_chunks(queries, some_items, excluded)]).ravel()
+    search = _all_similar if criterion.limit is None else _best_few
+    return search(queries, items, criterion, excluded)
 
 
 def count_similar(queries: Vectors, items: Vectors, thresholds: Sequence[float]) -> np.ndarray:
     """For each query and each of the ascending thresholds, the number of other ids with a cosine above it."""
-    queries, items = queries.unit(), items.unit()
     bands = np.zeros((len(queries.ids), len(thresholds) + 1), np.int64)
-    for first, scores in _score_chunks(queries, items, np.array([queries.ids, queries.ids])):
-        found = _reaching(scores, thresholds[0] - _TICK, first)
-        np.add.at(bands, (found.query, np.searchsorted(thresholds, _ticks(found, queries, items) / _TICKS_PER_UNIT)), 1)
+    for query, _, ticks in _rounded_cosines(queries.unit(), items.unit(), thresholds[0], np.array([queries.ids] * 2)):
+        np.add.at(bands, (query, np.searchsorted(thresholds, ticks / _TICKS_PER_UNIT)), 1)
     return bands.sum(axis=1, keepdims=True) - bands.cumsum(axis=1)[:, :-1]
 
 
-def _score_chunks(queries: Vectors, items: Vectors, excluded: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The first query row and the scores of each chunk, in one reused buffer; excluded pairs score -inf."""
-    barred = np.array([queries.rows_of(excluded[0]), items.rows_of(excluded[1])])
-    barred = barred[:, (barred >= 0).all(axis=0)]
-    barred_rows, barred_columns = barred[:, np.argsort(barred[0])]
-    height = min(len(queries.ids), max(1, _PAIRS_AT_ONCE // len(items.ids)))
-    buffer = np.empty((height, len(items.ids)))
-    for first in range(0, len(queries.ids), height):
-        chunk = queries.matrix[first : first + height]
-        scores = np.matmul(chunk, items.matrix.T, out=buffer[: len(chunk)])
-        here = slice(*np.searchsorted(barred_rows, [first, first + height]))
-        scores[barred_rows[here] - first, barred_columns[here]] = -np.inf
-        yield first, scores
+def score_floors(queries: Vectors, some_items: Vectors, criterion: Criterion, excluded: np.ndarray) -> np.ndarray:
+    """For each query a dot product that all its matches reach, judging by some of the items alone."""
+    chunks = _score_chunks(queries, some_items, excluded, _PAIRS_AT_ONCE)
+    kth_best = np.concatenate([_at_most_kth_best(scores, criterion.limit) for _, scores in chunks])
+    return np.maximum(kth_best, criterion.above) - 2 * _TICK
 
 
-def _floors(scores: np.ndarray, criterion: Criterion) -> np.ndarray:
-    """A column of scores that each row's matches reach, even those that get in by a rounded tie.
+def _best_few(queries: Vectors, items: Vectors, criterion: Criterion, excluded: np.ndarray) -> Iterator[Matches]:
+    for query, item in _contenders(queries, items, criterion, excluded):
+        score = _dot_products(queries, items, query, item)
+        merit = np.floor(score * _TICKS_PER_UNIT + 0.5) / _TICKS_PER_UNIT if criterion.round_ties else score
+        score = merit if criterion.cosine else score
+        order = np.lexsort([-merit, query])
+        order = order[score[order] > criterion.above]
+        place_in_list = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+        order = order[place_in_list < criterion.limit]
+        yield Matches(query[order], item[order], score[order])
 
-    The k-th best score is at least the k-th best of the maxima of groups of columns. That bound
-    leaves few more than k survivors, at a tenth of the cost of selecting among all columns.
+
+def _contenders(
+    queries: Vectors, items: Vectors, criterion: Criterion, excluded: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs that may be among a query's best, found in single precision, which is twice as fast.
+
+    The vectors are scaled so that no score exceeds 1, which bounds the rounding error of every score.
     """
-    (height, width), k = scores.shape, criterion.limit
-    floors = np.full((height, 1), criterion.above, float)
-    if k is not None and width > k:
-        groups = min(width, 8 * k)
-        maxima = scores[:, : width - width % groups].reshape(height, -1, groups).max(axis=1)
-        floors = np.maximum(floors, np.partition(maxima, -k, axis=1)[:, [-k]])
-    return floors - 2 * _TICK
+    longest_item = np.linalg.norm(items.matrix, axis=1).max() or 1.0
+    scale = np.maximum(np.linalg.norm(queries.matrix, axis=1) * longest_item, np.finfo(float).tiny)
+    leeway = (items.matrix.shape[1] + 4) * float(np.finfo(np.float32).eps) + 2 * _TICK / scale
+    queries = queries._replace(matrix=unit_rows(queries.matrix).astype(np.float32))
+    items = items._replace(matrix=(items.matrix / longest_item).astype(np.float32))
+    for rows, scores in _score_chunks(queries, items, excluded, _SCREENED_AT_ONCE):
+        floors = np.maximum(_at_most_kth_best(scores, criterion.limit), criterion.above / scale[rows]) - leeway[rows]
+        query, item = _where(scores >= floors.clip(-2, 2).astype(np.float32)[:, None])
+        yield query + rows.start, item
+
+
+def _all_similar(queries: Vectors, items: Vectors, criterion: Criterion, excluded: np.ndarray) -> Iterator[Matches]:
+    """Cosines are bounded, so query, score and item fit into one integer, which sorts fastest."""
+    span, item_count = 2 * _TICKS_PER_UNIT + 1, len(items.ids)
+    for query, item, ticks in _rounded_cosines(queries, items, criterion.above, excluded):
+        keys = ((query - query[:1]) * span + _TICKS_PER_UNIT - ticks.astype(np.int64)) * item_count + item
+        rest, item = np.divmod(np.sort(keys), item_count)
+        yield Matches(query, item, (_TICKS_PER_UNIT - rest % span) / _TICKS_PER_UNIT)
 
 
-def _reaching(scores: np.ndarray, floors: np.ndarray | float, first_row: int) -> Matches:
-    places = np.flatnonzero(scores >= floors)
-    query, item = np.divmod(places, scores.shape[1])
-    return Matches(query + first_row, item, scores.ravel()[places])
+def _rounded_cosines(
+    queries: Vectors, items: Vectors, above: float, excluded: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The pairs of unit vectors whose rounded cosine is ``above`` a threshold, with that cosine in ticks.
+
+    The last bits of a matrix product depend on its shape. Scores close to halfway between two ticks
+    are therefore computed again on their own, so that a pair is rounded alike in both directions.
+    """
+    for rows, scores in _score_chunks(queries, items, excluded, _PAIRS_AT_ONCE):
+        may_be_above = scores >= above - _TICK
+        query, item = _where(may_be_above)
+        query += rows.start
+        scaled = scores[may_be_above] * _TICKS_PER_UNIT
+        close = np.flatnonzero(np.abs(scaled - np.rint(scaled)) > 0.499)
+        scaled[close] = _dot_products(queries, items, query[close], item[close]) * _TICKS_PER_UNIT
+        ticks = np.floor(scaled + 0.5)
+        is_above = ticks / _TICKS_PER_UNIT > above
+        yield query[is_above], item[is_above], ticks[is_above]
+
+
+def _score_chunks(
+    queries: Vectors, items: Vectors, excluded: np.ndarray, pairs_at_once: int
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """The scores of a few query rows at a time, in one reused buffer. Excluded pairs score minus infinity."""
+    barred = np.array([queries.rows_of(excluded[0]), items.rows_of(excluded[1])])
+    barred = barred[:, (barred >= 0).all(axis=0)]
+    barred_rows, barred_columns = barred[:, np.argsort(barred[0])]
+    height = max(1, min(len(queries.ids), pairs_at_once // len(items.ids)))
+    buffer = np.empty((height, len(items.ids)), items.matrix.dtype)
+    for first in range(0, len(queries.ids), height):
+        rows = slice(first, first + height)
+        chunk = queries.matrix[rows]
+        scores = np.matmul(chunk, items.matrix.T, out=buffer[: len(chunk)])
+        here = slice(*np.searchsorted(barred_rows, [rows.start, rows.stop]))
+        scores[barred_rows[here] - first, barred_columns[here]] = -np.inf
+        yield rows, scores
 
 
-def _ticks(found: Matches, queries: Vectors, items: Vectors) -> np.ndarray:
-    """The scores as whole numbers of the last kept decimal.
+def _at_most_kth_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """A lower bound on each row's k-th best score: the k-th best of the maxima of groups of columns.
 
-    The last bits of a matrix product depend on its shape. Scores close to halfway between two
-    ticks are therefore summed again in a fixed order, so that a pair is rounded alike in every
-    tile and in both directions.
+    It leaves few more than k survivors, at a tenth of the cost of selecting among all columns.
     """
-    scaled = found.score * _TICKS_PER_UNIT
-    ticks = np.rint(scaled)
-    close = np.flatnonzero(np.abs(scaled - ticks) > 0.499)
-    again = (queries.matrix[found.query[close]] * items.matrix[found.item[close]]).sum(axis=1)
-    ticks[close] = np.floor(again * _TICKS_PER_UNIT + 0.5)
-    return ticks
+    height, width = scores.shape
+    if width <= k:
+        return np.full(height, -np.inf)
+    groups = min(width, 8 * k)
+    maxima = scores[:, : width - width % groups].reshape(height, -1, groups).max(axis=1)
+    return np.partition(maxima, -k, axis=1)[:, -k]
 
 
-def _ranked_cosines(found: Matches, ticks: np.ndarray, above: float, item_count: int) -> Matches:
-    """Cosines are bounded, so query, score and item fit into one integer, which sorts fastest."""
-    span = 2 * _TICKS_PER_UNIT + 1
-    first = found.query[:1]
-    keys = ((found.query - first) * span + (_TICKS_PER_UNIT - ticks).astype(np.int64)) * item_count + found.item
-    rest, item = np.divmod(np.sort(keys[ticks / _TICKS_PER_UNIT > above]), item_count)
-    query, distance = np.divmod(rest, span)
-    return Matches(query + first, item, (_TICKS_PER_UNIT - distance) / _TICKS_PER_UNIT)
+def _dot_products(queries: Vectors, items: Vectors, query: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """The scores of single pairs, each summed in the same order wherever it is computed."""
+    part_count = len(query) * items.matrix.shape[1] // _PAIRS_AT_ONCE + 1
+    parts = zip(np.array_split(query, part_count), np.array_split(item, part_count))
+    return np.concatenate([(queries.matrix[rows] * items.matrix[columns]).sum(axis=1) for rows, columns in parts])
 
 
-def _picked(found: Matches, selection: np.ndarray) -> Matches:
-    return Matches(*(column[selection] for column in found))
+def _where(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``nonzero`` for a matrix, and several times faster."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])

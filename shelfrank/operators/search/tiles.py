@@ -131,7 +131,8 @@ class Tiling:
         dealt = dealt.withColumn("item_id", F.lit(None).cast("bigint"))
         if excluded is not None:
             pairs = placed(excluded, _EXCLUDED, _own_block("id", rows), _own_block("item_id", columns))
-            dealt = dealt.unionByName(pairs, allowMissingColumns=True)
+            # Spark takes quadratic time to convert a run of null arrays to Arrow, but not one of empty arrays.
+            dealt = dealt.unionByName(pairs.withColumn("features", F.array()))
         tile = first_tile + F.col("row") * columns + F.col("column")
         return dealt.select(tile.cast("int").alias("tile"), "role", "id", "item_id", "features")
 

@@ -6,6 +6,11 @@ from pyspark.sql.types import StructType
 
 from shelfrank.schemas import TableSpec
 
+_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
 # Spark decodes thousands of rows at a time, but never more than one row group.
 _LONG_LIST_OPTIONS = {"parquet.block.size": str(16 * 2**20), "parquet.page.size.row.check.min": "1"}
 
@@ -16,9 +21,10 @@ def write_folder(rows: DataFrame, spec: TableSpec, path: str) -> None:
     if spec.cluster_by:
         # Unlike a repartition, a rebalance splits the partition of a hot id.
         rows = rows.hint("rebalance", *spec.cluster_by).sortWithinPartitions(*spec.cluster_by)
-    options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in spec.lookup_by}
-    options["parquet.bloom.filter.adaptive.enabled"] = "true"
-    rows.write.options(**options, **(_LONG_LIST_OPTIONS if spec.long_lists else {})).parquet(path, mode="overwrite")
+    options = _OPTIONS | {f"parquet.bloom.filter.enabled#{column}": "true" for column in spec.lookup_by}
+    if spec.long_lists:
+        options |= _LONG_LIST_OPTIONS
+    rows.write.options(**options).parquet(path, mode="overwrite")
 
 
 def read_folders(spark: SparkSession, spec: TableSpec, paths: list[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """The command line: one command per job."""
 
+import logging
 import sys
 from argparse import ArgumentParser
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="shelfrank", description="Product recommendations from ratings, on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit has set it")
     parser.add_argument("--conf", type=key_and_value, action="append", default=[], help="a Spark setting, as KEY=VALUE")
+    parser.add_argument("--log-level", choices=("DEBUG", "INFO", "WARNING"), default="INFO", help="of the jobs' log")
     subparsers = parser.add_subparsers(dest="command", metavar="command", required=True)
     for command in COMMANDS:
         command.add_to(subparsers)
@@ -25,6 +27,8 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("shelfrank").setLevel(args.log_level)
     spark = build_session(f"shelfrank {args.command}", args.master, dict(args.conf))
     try:
         args.run(spark, args)

@@ -11,6 +11,7 @@ from shelfrank.jobs.load import RawFiles
 from shelfrank.operators.factorization.training import AlsSettings
 from shelfrank.operators.online import OnlineRule
 from shelfrank.operators.ratings import COLUMNS
+from shelfrank.sources.documents import Connector
 from shelfrank.sources.messages import MessageFolder, MessageSource, MessageTopic
 from shelfrank.sources.tables import Warehouse
 
@@ -65,6 +66,8 @@ MIN_SIMILARITY = option(
     "--min-similarity", "products are similar above this cosine", type=float, default=defaults.MIN_SIMILARITY
 )
 NEIGHBOR_COUNT = option("--neighbor-count", "keep only so many similar products per product", type=int)
+CONNECTOR = option("--connector", "the Spark data source of the shop front's document store, such as mongodb")
+CONNECTOR_OPTION = option("--option", "a connector option, as KEY=VALUE", type=key_and_value, action="append")
 
 
 def file_options(parser: ArgumentParser) -> None:
@@ -122,6 +125,10 @@ def online_rule(args: Namespace) -> OnlineRule:
     return OnlineRule(args.candidate_count, args.recent_count, args.min_similarity, args.good_score)
 
 
+def connector(args: Namespace) -> Connector | None:
+    return Connector(args.connector, dict(args.option or [])) if args.connector else None
+
+
 def message_source(args: Namespace) -> MessageSource:
     if args.messages:
         return MessageFolder(args.messages, args.message_format, args.batch_limit)

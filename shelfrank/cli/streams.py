@@ -32,10 +32,15 @@ _SCORING = (
     option("--neighbors", "a Parquet table of neighbour lists, in place of the warehouse's product lists"),
     options.rule_options,
 )
-_SERVED_LISTS = option("--served-lists", "a Parquet table of lists to start from, in place of the backfilled ones")
+_SHOP_FRONT = (
+    options.CACHE,
+    option("--served-lists", "a Parquet table of lists to start from, in place of the backfilled ones"),
+    options.CONNECTOR,
+    options.CONNECTOR_OPTION,
+)
 
 
-@command("online", *_STREAM, *_SCORING, options.CACHE, _SERVED_LISTS)
+@command("online", *_STREAM, *_SCORING, *_SHOP_FRONT)
 def online(spark: SparkSession, args: Namespace) -> None:
     """Replace a user's list whenever they rate something, with recent ratings from the shop front's cache."""
     _run(_online_job(CachedRecommender, spark, args), args)
@@ -45,8 +50,7 @@ def online(spark: SparkSession, args: Namespace) -> None:
     "online-retraining",
     *_FOLLOWING,
     *_SCORING,
-    options.CACHE,
-    _SERVED_LISTS,
+    *_SHOP_FRONT,
     options.model_options,
     options.NEIGHBOR_COUNT,
     option("--retrain-every", "seconds from one training to the next", type=float, required=True),
@@ -140,7 +144,8 @@ def _online_job[Job: CachedRecommender](job_class: type[Job], spark: SparkSessio
     else:
         first_lists = backfilled.read() if backfilled.exists() else None
     cache = partial(options.parquet, spark, args.cache, schemas.CACHE_LIST)
-    return job_class(*_scoring_inputs(spark, args), cache, first_lists, options.online_rule(args))
+    rule, shop_front = options.online_rule(args), options.connector(args)
+    return job_class(*_scoring_inputs(spark, args), cache, first_lists, rule, shop_front)
 
 
 COMMANDS = (

@@ -8,7 +8,7 @@ from shelfrank import schemas
 from shelfrank.cli import options
 from shelfrank.cli.options import WAREHOUSE, command, option
 from shelfrank.jobs import exchange
-from shelfrank.sources.documents import COLLECTIONS, Connector, DocumentStore, JsonFolders
+from shelfrank.sources.documents import COLLECTIONS, DocumentStore, JsonFolders
 
 _KEYED_TABLES = {spec.name: spec for spec in vars(schemas).values() if isinstance(spec, schemas.TableSpec) and spec.key}
 
@@ -16,10 +16,8 @@ _KEYED_TABLES = {spec.name: spec for spec in vars(schemas).values() if isinstanc
 def _store_options(parser: ArgumentParser) -> None:
     store = parser.add_mutually_exclusive_group(required=True)
     store.add_argument("--documents", help="a folder with one folder of JSON documents per collection")
-    store.add_argument("--connector", help="a Spark data source for a document store, such as mongodb")
-    parser.add_argument(
-        "--option", type=options.key_and_value, action="append", default=[], help="a connector's option, as KEY=VALUE"
-    )
+    options.CONNECTOR(store)
+    options.CONNECTOR_OPTION(parser)
 
 
 @command("compact", WAREHOUSE, option("table", "a keyed table that no job is writing", choices=sorted(_KEYED_TABLES)))
@@ -61,7 +59,7 @@ def import_collections(spark: SparkSession, args: Namespace) -> None:
 
 
 def _store(args: Namespace) -> DocumentStore:
-    return JsonFolders(args.documents) if args.documents else Connector(args.connector, dict(args.option))
+    return JsonFolders(args.documents) if args.documents else options.connector(args)
 
 
 COMMANDS = (compact, export, import_collections)

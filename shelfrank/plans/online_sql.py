@@ -1,6 +1,17 @@
 """What the batch queries around the online rule return, stated in SQL."""
 
-from shelfrank.plans.shared_sql import AGE, COMPLETE, ONLINE_RULE, SIMS, STREAMED, decimal, pieces, statement, trim, whole
+from shelfrank.plans.shared_sql import (
+    AGE,
+    COMPLETE,
+    ONLINE_RULE,
+    SIMS,
+    STREAMED,
+    decimal,
+    pieces,
+    statement,
+    trim,
+    whole,
+)
 
 CACHED_RECENT_RATINGS = statement(
     """
@@ -67,7 +78,8 @@ NEIGHBOR_RATING_PREDICTIONS = statement(
     """
 supporters AS (
     SELECT message_id, similarity, r.score AS rating
-    FROM streamed m JOIN sims s USING (product_id) JOIN complete r ON r.user_id = m.user_id AND r.product_id = similar_id
+    FROM streamed m JOIN sims s USING (product_id)
+    JOIN complete r ON r.user_id = m.user_id AND r.product_id = similar_id
     WHERE similarity > 0.4 AND similar_id != s.product_id)""",
     select="""
 SELECT message_id, user_id, product_id, score, count(rating) AS support_count,

@@ -89,7 +89,8 @@ per_user AS (
            coalesce(sum(1 / log2(list_rank + 1)) FILTER (list_rank <= cutoff), 0) AS gain
     FROM cutoffs, liked LEFT JOIN top_predictions USING (user_id, product_id) GROUP BY ALL)""",
     select="""
-SELECT cutoff, count(user_id) AS user_count, avg(hits / cutoff) AS mean_precision, avg(hits / liked_count) AS mean_recall,
+SELECT cutoff, count(user_id) AS user_count, avg(hits / cutoff) AS mean_precision,
+       avg(hits / liked_count) AS mean_recall,
        avg(gain / list_sum([1 / log2(place + 2) FOR place IN range(least(cutoff, liked_count))])) AS mean_ndcg
 FROM cutoffs LEFT JOIN per_user USING (cutoff) GROUP BY cutoff""",
 )

@@ -83,7 +83,8 @@ TOP_PREDICTIONS = f"""
 predictions AS (
     SELECT user_id, product_id, {PREDICTION} AS score FROM user_vectors, product_vectors WHERE score > 0),
 top_predictions AS (
-    SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, product_id)::INT AS list_rank,
+    SELECT user_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, product_id)::INT AS list_rank,
            product_id, score
     FROM predictions QUALIFY list_rank <= 20)"""
 
@@ -123,7 +124,8 @@ supported AS (
     FROM candidates c JOIN recents r USING (request)
     JOIN sims ON sims.product_id = c.product_id AND similar_id = r.product_id AND similarity > 0.4
     GROUP BY ALL),
-priorities AS (SELECT *, affinity + log10(greatest(good_count, 1)) - log10(greatest(bad_count, 1)) AS score FROM supported),
+priorities AS (
+    SELECT *, affinity + log10(greatest(good_count, 1)) - log10(greatest(bad_count, 1)) AS score FROM supported),
 online AS (
     SELECT *, row_number() OVER (PARTITION BY request ORDER BY round(score, 9) DESC, product_id)::INT AS list_rank
     FROM priorities)"""

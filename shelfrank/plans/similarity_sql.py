@@ -49,7 +49,8 @@ added AS (
 merged AS (
     SELECT *, true AS is_added FROM added
     UNION ALL
-    SELECT *, false FROM (FROM sims SEMI JOIN added USING (product_id)) ANTI JOIN added USING (product_id, similar_id))""",
+    SELECT *, false FROM (FROM sims SEMI JOIN added USING (product_id))
+    ANTI JOIN added USING (product_id, similar_id))""",
     select=f" SELECT product_id, similar_id, {_RANK} AS list_rank, similarity, is_added FROM merged",
 )
 
@@ -92,7 +93,8 @@ PURGE_DELISTED_PRODUCTS = statement(
 kept AS (
     SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY place)::INT AS new_place,
            e.product_id AS similar_id, e.score AS similarity
-    FROM {entries("product_neighbors")} WHERE isfinite(e.score) AND e.product_id IN (SELECT product_id FROM products))""",
+    FROM {entries("product_neighbors")}
+    WHERE isfinite(e.score) AND e.product_id IN (SELECT product_id FROM products))""",
     select="""
 SELECT product_id, coalesce(new_place, 0) AS list_rank, similar_id, similarity
 FROM (FROM product_neighbors SEMI JOIN products USING (product_id)) LEFT JOIN kept USING (product_id)""",

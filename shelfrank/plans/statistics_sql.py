@@ -3,7 +3,8 @@
 from shelfrank.plans.shared_sql import COMPLETE, DELIVERED, month, statement, trim
 
 _MONTHLY = f"""
-monthly AS (SELECT product_id, {month("rated_at")} AS year_month, count(*) AS rating_count FROM complete GROUP BY ALL)"""
+monthly AS (
+    SELECT product_id, {month("rated_at")} AS year_month, count(*) AS rating_count FROM complete GROUP BY ALL)"""
 
 _AVERAGES = """
 averages AS (SELECT product_id, count(*) AS rating_count, avg(score) AS avg_score FROM complete GROUP BY ALL)"""
@@ -22,7 +23,8 @@ INCREMENTAL_STATIC_STATISTICS = statement(
     DELIVERED,
     """
 together AS (
-    SELECT *, avg(score) OVER (PARTITION BY product_id) AS mean FROM (FROM complete UNION ALL BY NAME FROM delivered))""",
+    SELECT *, avg(score) OVER (PARTITION BY product_id) AS mean
+    FROM (FROM complete UNION ALL BY NAME FROM delivered))""",
     select=f"""
 SELECT product_id, {month("rated_at")} AS year_month, count(*) AS rating_count, count(line_id) AS added_count,
        min(mean) AS avg_score
@@ -64,11 +66,12 @@ CATEGORY_BEST_RATED = statement(
     _CATEGORIES,
     """
 overall AS (
-    SELECT category, avg(score) AS category_avg_score FROM complete JOIN memberships USING (product_id) GROUP BY ALL)""",
+    SELECT category, avg(score) AS category_avg_score
+    FROM complete JOIN memberships USING (product_id) GROUP BY ALL)""",
     select="""
 SELECT category,
-       row_number() OVER (PARTITION BY category ORDER BY round(avg_score, 9) DESC, rating_count DESC, product_id)::INT
-           AS list_rank,
+       row_number() OVER (
+           PARTITION BY category ORDER BY round(avg_score, 9) DESC, rating_count DESC, product_id)::INT AS list_rank,
        product_id, avg_score, rating_count, category_avg_score
 FROM averages JOIN memberships USING (product_id) JOIN overall USING (category) QUALIFY list_rank <= 20""",
 )

@@ -25,13 +25,16 @@ ONLINE_RECOMMENDATIONS = statement(
     SIMS,
     CURRENT_LISTS,
     f"""
-requests AS (SELECT user_id AS request, user_id, arg_max(product_id, message_id) AS trigger_id FROM streamed GROUP BY ALL),
+requests AS (
+    SELECT user_id AS request, user_id, arg_max(product_id, message_id) AS trigger_id
+    FROM streamed GROUP BY ALL),
 recents AS (SELECT *, user_id AS request FROM ({CACHED_RECENT_RATINGS})),
 rated AS (FROM ratings)""",
     ONLINE_RULE,
     select=f"""{_NEW_LISTS}
 UNION ALL
-SELECT user_id, place, e.product_id, e.score FROM {entries_or_blank("current_lists")} ANTI JOIN requests USING (user_id)""",
+SELECT user_id, place, e.product_id, e.score
+FROM {entries_or_blank("current_lists")} ANTI JOIN requests USING (user_id)""",
 )
 
 STREAM_STATEFUL_RECOMMENDATIONS = statement(

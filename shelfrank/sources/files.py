@@ -1,11 +1,15 @@
 """Parquet folders on whichever file system their path names."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.schemas import TableSpec
 
+logger = logging.getLogger(__name__)
+
 _OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
@@ -25,6 +29,7 @@ def write_folder(rows: DataFrame, spec: TableSpec, path: str) -> None:
     if spec.long_lists:
         options |= _LONG_LIST_OPTIONS
     rows.write.options(**options).parquet(path, mode="overwrite")
+    logger.debug("Wrote %s", path)
 
 
 def read_folders(spark: SparkSession, spec: TableSpec, paths: list[str]) -> DataFrame:

@@ -5,6 +5,7 @@ A job that stops halfway therefore leaves the table as it was, and a DataFrame k
 folders it was read from. A table has one writer at a time.
 """
 
+import logging
 import math
 import re
 import time
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from shelfrank.schemas import TableSpec
 from shelfrank.sources.files import Folder, read_folders, write_folder
 
+logger = logging.getLogger(__name__)
+
 # This many folders of similar age are merged into one, so n upserts are read from about log(n) folders.
 MERGED_AT_ONCE = 8
 
@@ -118,6 +121,7 @@ class KeyedTable:
         An upsert with a ``label`` is applied once, however often it is attempted.
         """
         if label is not None and self.has(checked_label(label)):
+            logger.info("%s has already been applied to %s", label, self.spec.name)
             return
         self._merge_small_folders()
         self._write(rows, label or "")

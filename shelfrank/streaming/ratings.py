@@ -1,5 +1,8 @@
 """Jobs that store the streamed ratings themselves."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -47,7 +50,8 @@ class DistinctRatings(StreamJob):
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         # The state store compares bytes. Adding 0 makes a score of -0 the same as one of 0.
         ratings = well_formed(messages).select(COLUMNS).withColumn("score", F.col("score") + 0)
-        return ratings.dropDuplicates().writeStream.format("parquet").option("path", self._path)
+        thinned = ratings.mapInArrow(_distinct_per_batch, schemas.RATING)
+        return thinned.dropDuplicates().writeStream.format("parquet").option("path", self._path)
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(schemas.RATING).parquet(self._path)
@@ -95,3 +99,9 @@ class RecentRatings(MicroBatchJob):
 
     def result(self) -> DataFrame:
         return self._recents.read()
+
+
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin a flood of copies out before the shuffle, which a streaming ``dropDuplicates`` doesn't do itself."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 _LIST = pa.list_(pa.struct({"product_id": pa.int64(), "score": pa.float64()}))
+_INSTANT = pa.timestamp("us", "UTC")
 _LINES = pa.schema({"line_id": pa.int64(), "raw_line": pa.string()})
 SCHEMAS = {
     "ratings": pa.schema({"user_id": pa.int64(), "product_id": pa.int64(), "score": "double", "rated_at": "int32"}),
@@ -16,7 +17,7 @@ SCHEMAS = {
     "product_lines": _LINES,
     "rating_lines": _LINES,
     "user_lines": _LINES,
-    "rating_messages": pa.schema({"message_id": pa.int64(), "received_at": pa.timestamp("us", "UTC"), "payload": "str"}),
+    "rating_messages": pa.schema({"message_id": pa.int64(), "received_at": _INSTANT, "payload": "str"}),
     "recent_lists": pa.schema({"cache_key": pa.string(), "entries": pa.list_(pa.string())}),
     "product_neighbors": pa.schema({"product_id": pa.int64(), "recommends": _LIST}),
     "served_lists": pa.schema({"list_id": pa.int64(), "user_id": pa.int64(), "recommends": _LIST}),
@@ -167,7 +168,8 @@ def _vectors(dice: random.Random, ids: list[int]) -> list[tuple]:
     tastes = [[dice.gauss(0, 1) for _ in range(50)] for _ in range(2)]
     usual = [[value + dice.gauss(0, 1) for value in dice.choice(tastes)] for _ in ids]
     damaged = [[], usual[0][:49], [*usual[0], 1.0], *([odd, *usual[0][1:]] for odd in (None, math.nan, -math.inf))]
-    alike = [[0.0] * 50, [2 * value for value in usual[0]], [-value for value in usual[0]], *usual[:1] * (len(ids) // 3)]
-    vectors = [*damaged, *alike, *usual][: len(ids)]
+    scaled = [[factor * value for value in usual[0]] for factor in (0, 2, -1)]
+    copies = usual[:1] * (len(ids) // 3)
+    vectors = [*damaged, *scaled, *copies, *usual][: len(ids)]
     dice.shuffle(vectors)
     return list(zip(ids, vectors))

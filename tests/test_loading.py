@@ -40,19 +40,22 @@ def test_a_strict_load_fails_without_touching_the_tables_or_quoting_a_line(wareh
 
 
 def test_merging_ratings_keeps_the_newest_and_can_be_repeated(spark, warehouse, lines):
-    deliveries.start_latest_ratings(warehouse, spark.createDataFrame([(1, 1, 2.0, 50), (1, 2, 2.0, 50)], schemas.RATING))
+    stored = spark.createDataFrame([(1, 1, 2.0, 50), (1, 2, 2.0, 50)], schemas.RATING)
+    deliveries.start_latest_ratings(warehouse, stored)
     delivered = lines("1 1 5 49", "1 2 3 50", "1 3 1 1", "malformed")
     expected = [(1, 1, 2.0, 50, "unchanged"), (1, 2, 3.0, 50, "updated"), (1, 3, 1.0, 1, "inserted")]
     assert rows_of(deliveries.merge_ratings(warehouse, delivered, "monday")) == expected
     for name in ("monday", "sent-again"):
-        assert {row.change_kind for row in deliveries.merge_ratings(warehouse, delivered, name).collect()} == {"unchanged"}
+        merged = deliveries.merge_ratings(warehouse, delivered, name)
+        assert {row.change_kind for row in merged.collect()} == {"unchanged"}
     assert rows_of(warehouse.read(schemas.LATEST_RATINGS)) == [(*row[:4], False) for row in expected]
     rejected = warehouse.log(schemas.REJECTED_DELIVERY_LINES).read()
     assert rows_of(rejected.select("delivery", "line_id")) == [("monday", 4), ("sent-again", 4)]
 
 
 def test_an_old_product_delivery_does_not_undo_a_later_one(spark, warehouse, lines):
-    deliveries.start_catalogue(warehouse, spark.createDataFrame([(1, "Cup", None, ""), (2, "Pot", "", "")], schemas.PRODUCT))
+    stored = spark.createDataFrame([(1, "Cup", None, ""), (2, "Pot", "", "")], schemas.PRODUCT)
+    deliveries.start_catalogue(warehouse, stored)
     for name, product_name in (("monday", "Mug"), ("tuesday", "Beaker"), ("monday", "Mug")):
         deliveries.merge_products(warehouse, lines(f"1^{product_name}^^Home^^^^a.png"), name)
     assert rows_of(deliveries.products_on_sale(warehouse)) == [(1, "Beaker", "a.png", "Home"), (2, "Pot", "", "")]

@@ -47,7 +47,8 @@ def test_similar_products_are_merged_across_many_tiles(model, length):
 
 
 def test_the_threshold_sweep_does_not_depend_on_the_tiles(model):
-    assert rows_of(exact.threshold_sweep(model.products, block_size=16)) == rows_of(exact.threshold_sweep(model.products))
+    in_small_tiles = exact.threshold_sweep(model.products, block_size=16)
+    assert rows_of(in_small_tiles) == rows_of(exact.threshold_sweep(model.products))
 
 
 def test_a_cosine_of_exactly_the_threshold_is_not_similar(spark):
@@ -82,6 +83,16 @@ def test_pruning_never_changes_a_list(seed, agreement, limit, cosine):
     assert matched_ids(pruned, criterion, excluded) == matched_ids([(queries, items)], criterion, excluded)
 
 
+@pytest.mark.parametrize("scale", [1e-12, 1, 1e18])
+def test_single_precision_screening_keeps_what_only_double_precision_tells_apart(scale):
+    dice = np.random.default_rng(5)
+    queries = Vectors(np.arange(10), dice.random((10, 50)) * scale)
+    items = Vectors(np.arange(500), (dice.random(50) + dice.normal(0, 1e-8, (500, 50))) * scale)
+    expected = brute_force.top_lists(dict(zip(*queries)), dict(zip(*items)), 20)
+    found = matched_ids([(queries, items)], Criterion(cosine=False, above=0.0, limit=20), np.empty((2, 0), int))
+    assert found == [(query, item) for query, entries in expected.items() for item, _ in entries]
+
+
 def test_pruning_skips_most_pairs_when_users_largely_agree():
     queries, items, excluded = tile(seed=1, agreement=8, query_count=1000)
     parts = worth_scoring(queries, items, Criterion(cosine=False, above=0.0, limit=20), excluded[:, :0])
@@ -117,7 +128,8 @@ def assert_nine_in_ten_hits(rows, queries, items, above, skip_self=False):
 def test_approximate_user_lists_hold_nine_in_ten_entries_and_nobody_is_left_out(spark, shop, request):
     folder = request.getfixturevalue(shop)
     users, products = (brute_force.sound(shops.read(folder, f"{kind}_factors")) for kind in ("user", "product"))
-    served, with_full_list = assert_nine_in_ten_hits(saved_model.approx_user_top_products(spark, folder), users, products, 0)
+    lists = saved_model.approx_user_top_products(spark, folder)
+    served, with_full_list = assert_nine_in_ten_hits(lists, users, products, 0)
     assert with_full_list <= served
 
 

@@ -106,9 +106,10 @@ def test_error_quantiles_are_within_half_a_percent_of_their_place(spark, shop, r
             by_month[month_of(rating[3])].append(abs(error))
 
     quantiles = rows_of(saved_model.approx_error_quantiles(spark, folder))
-    assert [row[:2] for row in quantiles] == [(month, percent) for month in sorted(by_month) for percent in (50, 90, 99)]
+    assert [row[:2] for row in quantiles] == [(month, pct) for month in sorted(by_month) for pct in (50, 90, 99)]
     for month, percent, count, estimate in quantiles:
         errors, share = sorted(by_month[month]), percent / 100
-        lowest, highest = max(1, math.floor((share - 0.005) * count)), min(count, math.ceil((share + 0.005) * count + 1))
+        lowest = max(1, math.floor((share - 0.005) * count))
+        highest = min(count, math.ceil((share + 0.005) * count + 1))
         assert count == len(errors)
         assert errors[lowest - 1] - 1e-9 <= estimate <= errors[highest - 1] + 1e-9

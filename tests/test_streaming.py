@@ -11,11 +11,12 @@ from shelfrank import schemas
 from shelfrank.operators.factorization.training import AlsSettings
 from shelfrank.plans import streams
 from shelfrank.plans.registry import named_queries
+from shelfrank.sources.documents import Connector
 from shelfrank.sources.keyed import KeyedTable
 from shelfrank.sources.messages import MessageFolder
 from shelfrank.sources.tables import Warehouse
 from shelfrank.streaming.ratings import Ingest
-from shelfrank.streaming.recommenders import RefreshingRecommender
+from shelfrank.streaming.recommenders import CachedRecommender, RefreshingRecommender
 from tests import shops
 from tests.compare import assert_same_rows, rows_of, run_sql, statement_of
 
@@ -32,6 +33,12 @@ def live_shop(awkward_shop, tmp_path, monkeypatch) -> Path:
     return tmp_path
 
 
+@pytest.fixture
+def inbox(tmp_path) -> Path:
+    (tmp_path / "inbox").mkdir()
+    return tmp_path / "inbox"
+
+
 def deliver(inbox: Path, messages: list[tuple]) -> None:
     """Drop a file of messages. It gets its name once it is whole, as a running stream requires."""
     pq.write_table(shops.to_arrow("rating_messages", messages), inbox / "_arriving")
@@ -77,16 +84,18 @@ def test_batches_restarts_and_a_replay_change_nothing(spark, awkward_shop, live_
 )
 def test_a_stop_between_two_tables_is_made_good(spark, awkward_shop, live_shop, monkeypatch, query, last_table):
     upsert = KeyedTable.upsert
+
+    def upsert_or_stop(table, *args):
+        (stop if table.spec == last_table else upsert)(table, *args)
+
     deliver(live_shop / "rating_messages.parquet", shops.read(awkward_shop, "rating_messages"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-        patch.setattr(KeyedTable, "upsert", lambda table, *args: (stop if table.spec == last_table else upsert)(table, *args))
+        patch.setattr(KeyedTable, "upsert", upsert_or_stop)
         query(spark, str(live_shop))
     assert_same_rows(query(spark, str(live_shop)).toArrow(), run_sql(awkward_shop, statement_of(query)))
 
 
-def test_every_message_is_either_ingested_or_set_aside(warehouse, tmp_path):
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
+def test_every_message_is_either_ingested_or_set_aside(warehouse, inbox):
     for batch in ([message(1, "1|2|4|9"), message(2, None)], [message(3, "1|2|four|9")], [message(4, "1|2|4|9")]):
         deliver(inbox, batch)
     job = Ingest(warehouse)
@@ -94,9 +103,21 @@ def test_every_message_is_either_ingested_or_set_aside(warehouse, tmp_path):
     assert rows_of(job.rejected_messages().select("message_id", "reason")) == [(2, "too_few_fields"), (3, "bad_score")]
 
 
-def test_a_running_job_takes_up_a_retrained_model_that_knows_the_streamed_ratings(spark, warehouse, tmp_path):
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
+def test_only_replaced_lists_are_sent_to_the_shop_front(spark, warehouse, inbox, tmp_path):
+    ratings = spark.createDataFrame([], schemas.RATING)
+    neighbors = spark.createDataFrame([(1, [(9, 0.5)]), (9, [(1, 0.5)])], schemas.PRODUCT_LIST)
+    cache = spark.createDataFrame([("userId:2", ["1:4"])], schemas.CACHE_LIST)
+    served = spark.createDataFrame([(2, [(5, 1.0)]), (3, [(5, 1.0)])], schemas.USER_LIST)
+    shop_front = Connector("json", {"path": str(tmp_path / "store")})
+    deliver(inbox, [message(1, "2|1|4|9")])
+
+    job = CachedRecommender(warehouse, ratings, neighbors, cache, served, shop_front=shop_front)
+    job.catch_up(MessageFolder(str(inbox)))
+    sent = spark.read.json(str(tmp_path / "store")).toArrow().to_pylist()
+    assert sent == [{"userId": 2, "recommends": [{"productId": 9, "score": 2.0}], "messageId": 1}]
+
+
+def test_a_running_job_takes_up_a_retrained_model_that_knows_the_streamed_ratings(spark, warehouse, inbox):
     ratings = spark.createDataFrame([(1, 1, 5.0, 0), (1, 2, 5.0, 0)], schemas.RATING)
     old_lists = spark.createDataFrame([(1, [(9, 0.5)]), (9, [(1, 0.5)])], schemas.PRODUCT_LIST)
     cache = spark.createDataFrame([("userId:2", ["1:4"]), ("userId:3", ["1:4"])], schemas.CACHE_LIST)

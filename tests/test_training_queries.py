@@ -150,7 +150,8 @@ def test_a_full_refresh_gives_every_active_user_their_lists(spark, awkward_shop)
         for statement in (LOAD_RATINGS, STREAM_INGEST_RATINGS, LOAD_USERS)
     )
     users = loading.full_refresh_from_files(spark, awkward_shop).collect()
-    assert sorted(row[:4] for row in users) == [(u, u in registered, stored[u], streamed[u]) for u in sorted(stored | streamed)]
+    expected = [(user, user in registered, stored[user], streamed[user]) for user in sorted(stored | streamed)]
+    assert sorted(row[:4] for row in users) == expected
     assert all((row.offline_length is None) == (row.rating_count == 0) for row in users)
     assert all((row.online_length is None) == (row.message_count == 0) for row in users)
     assert 0 < max(row.online_length or 0 for row in users) <= 20

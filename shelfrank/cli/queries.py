@@ -1,5 +1,7 @@
 """The command that runs a named query."""
 
+import inspect
+import textwrap
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 
 from pyspark.sql import SparkSession
@@ -11,7 +13,8 @@ from shelfrank.plans.registry import named_queries
 def _query_name(parser: ArgumentParser) -> None:
     queries = named_queries()
     parser.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
-    parser.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())
+    descriptions = {name: inspect.getdoc(query).replace("\n\n", "\n") for name, query in queries.items()}
+    parser.epilog = "\n\n".join(f"{name}\n{textwrap.indent(text, '    ')}" for name, text in descriptions.items())
     parser.formatter_class = RawDescriptionHelpFormatter
 
 

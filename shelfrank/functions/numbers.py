@@ -18,8 +18,11 @@ def is_finite(value: ColumnOrName) -> Column:
 
 
 def tie_rounded(score: ColumnOrName) -> Column:
-    """The value by which a computed score is ranked."""
-    return F.round(score, TIE_DECIMALS)
+    """The value by which a computed score is ranked: a whole number of its last kept decimal.
+
+    This orders like ``round``, which would make a decimal string out of every score.
+    """
+    return F.rint(F.try_multiply(score, F.lit(10.0**TIE_DECIMALS)))
 
 
 def total(value: ColumnOrName) -> Column:

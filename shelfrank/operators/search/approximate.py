@@ -36,6 +36,7 @@ _PROBES = 512
 _CLUSTERING_ITERATIONS = 6
 _ROWS_AT_ONCE = 1024
 _AFFINITY_BINS = 1000
+_ROUNDING = 1e-9
 
 
 def top_predictions(
@@ -179,21 +180,27 @@ class _Index:
 
         @F.arrow_udf("array<int>")
         def interested_cells(features: pa.Array) -> pa.Array:
-            affinity = self._as_scored(to_matrix(features)) @ self.centres.T
-            # A product always goes to its own cell too, where any copies of it are.
-            needed = np.minimum(cuts, affinity.max(axis=1, keepdims=True)) if self.criterion.cosine else cuts
-            is_wanted = affinity >= needed - 1e-9
-            return split_into_lists(pa.array(np.nonzero(is_wanted)[1], pa.int32()), is_wanted.sum(axis=1))
+            return pa.concat_arrays([self._cells_wanting(chunk, cuts) for chunk in _in_chunks(to_matrix(features))])
 
         names = queries.columns[0], items.columns[0]
         queries = in_one_cell(queries).withColumn("cell", own_cell("features"))
         items = in_one_cell(items).withColumn("cell", F.explode(interested_cells("features")))
         return Tiling.measure(queries, items, len(self.centres)).match_lists(queries, items, self.criterion, names)
 
+    def _cells_wanting(self, items: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
+        affinity = self._as_scored(items) @ self.centres.T
+        # A product always goes to its own cell too, where any copies of it are.
+        needed = np.minimum(cuts, affinity.max(axis=1, keepdims=True)) if self.criterion.cosine else cuts
+        is_wanted = affinity >= needed - _ROUNDING
+        return split_into_lists(pa.array(np.nonzero(is_wanted)[1], pa.int32()), is_wanted.sum(axis=1))
+
     def _as_scored(self, items: np.ndarray) -> np.ndarray:
         return unit_rows(items) if self.criterion.cosine else items
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    chunks = np.array_split(vectors, len(vectors) // _ROWS_AT_ONCE + 1)
-    return np.concatenate([(chunk @ centres.T).argmax(axis=1) for chunk in chunks])
+    return np.concatenate([(chunk @ centres.T).argmax(axis=1) for chunk in _in_chunks(vectors)])
+
+
+def _in_chunks(vectors: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(vectors, len(vectors) // _ROWS_AT_ONCE + 1)

@@ -14,37 +14,58 @@ from shelfrank.sources.tables import Warehouse
 
 
 def cached_recent_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """The dump of the recent-ratings cache as typed rows, as online scoring sees it."""
+    """The dump of the recent-ratings cache as typed rows, as online scoring sees it.
+
+    One row per well-formed entry among a user's first 21. A malformed entry leaves a gap in the ranks.
+    """
     return cache.cached_ratings(cache.user_entries(Inputs(spark, folder).recent_lists))
 
 
 def recent_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the recent-ratings cache from the stored history, and return its ratings."""
+    """Rebuild the recent-ratings cache from the stored history, and return its ratings.
+
+    Up to 21 rows per user, newest first. Run it when the shop front's cache has lost entries.
+    """
     return flatten_recents(maintenance.rebuild_recent_cache(Warehouse.scratch(spark), Inputs(spark, folder).ratings))
 
 
 def unrated_similar_products(spark: SparkSession, folder: str) -> DataFrame:
-    """For each product that a user rated in the stream, its nearest neighbours that they hadn't rated."""
+    """For each product that a user rated in the stream, its nearest neighbours that they hadn't rated.
+
+    Up to 20 rows per user and trigger. These are the candidates that the online rule goes on to score.
+    """
     inputs = Inputs(spark, folder)
     triggers = inputs.streamed_ratings.withColumnRenamed("product_id", "trigger_id")
     return online.candidates(triggers, clean_lists(inputs.product_neighbors), inputs.ratings)
 
 
 def online_scores_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Store an online list for every user from their history, to start the online job from."""
+    """Store an online list for every user from their history, to start the online job from.
+
+    One row per entry, with the numbers of liked and of other recent ratings that support it. A user's
+    newest rating stands in for the trigger.
+    """
     inputs = Inputs(spark, folder)
     lists = online.backfill(inputs.ratings, clean_lists(inputs.product_neighbors))
     return flatten(Warehouse.scratch(spark).store(schemas.BACKFILLED_LISTS, lists))
 
 
 def online_replay_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether, and at which place, the online rule would have offered what each user rated last."""
+    """Whether, and at which place, the online rule would have offered what each user rated last.
+
+    One row per user with at least two distinct ratings. The last is held out, and the one before is the
+    trigger.
+    """
     inputs = Inputs(spark, folder)
     return online.backtest(inputs.ratings, clean_lists(inputs.product_neighbors))
 
 
 def neighbor_rating_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Predict each streamed rating from the user's stored ratings of similar products."""
+    """Predict each streamed rating from the user's stored ratings of similar products.
+
+    One row per well-formed message. The closer these weighted means come to the real scores, the better
+    the similarity table.
+    """
     inputs = Inputs(spark, folder)
     events = inputs.streamed_ratings.select("message_id", "user_id", "product_id", "score")
     return predict_from_neighbors(events, inputs.ratings, clean_lists(inputs.product_neighbors))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.numbers import tie_rounded
+from shelfrank.defaults import TIE_DECIMALS
 from shelfrank.jobs import offline
 from shelfrank.operators import evaluation
 from shelfrank.operators.factorization.model import FactorModel
@@ -15,67 +15,103 @@ from shelfrank.sources.tables import Warehouse
 
 
 def predict_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Predict every rated pair, and say which side the model lacks where it can't."""
+    """Predict every rated pair, and say which side the model lacks where it can't.
+
+    One row per distinct user and product. A damaged vector counts as missing.
+    """
     inputs, model = _open(spark, folder)
     return model.predict(rated_pairs(inputs.ratings))
 
 
 def user_top_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish each user's best products among all, rated ones included."""
+    """Publish each user's best products among all, rated ones included.
+
+    Up to 20 rows per user, for positive predictions only. The search is exact.
+    """
     _, model = _open(spark, folder)
     return flatten(offline.publish_user_lists(Warehouse.scratch(spark), model))
 
 
 def user_top_unrated_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's best products among those they haven't rated."""
+    """Each user's best products among those they haven't rated.
+
+    Up to 20 rows per user. Rated products are removed before the cut, so the most active users get full
+    lists too.
+    """
     inputs, model = _open(spark, folder)
     return flatten(exact.top_predictions(model.users, model.products, excluded=rated_pairs(inputs.ratings)))
 
 
 def product_top_audience(spark: SparkSession, folder: str) -> DataFrame:
-    """Each product's most promising users among those who haven't rated it."""
+    """Each product's most promising users among those who haven't rated it.
+
+    Up to 20 rows per product: the people to tell about it first.
+    """
     inputs, model = _open(spark, folder)
     return flatten(exact.top_predictions(model.products, model.users, excluded=rated_pairs(inputs.ratings)))
 
 
 def approx_user_top_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Most of each user's best products, found without scoring the whole catalogue for everyone."""
+    """Most of each user's best products, found without scoring the whole catalogue for everyone.
+
+    Up to 20 rows per user, with true predictions. About 96% of the entries are those of the exact
+    lists.
+    """
     _, model = _open(spark, folder)
     return flatten(approximate.top_predictions(model.users, model.products))
 
 
 def fold_in_newcomers(spark: SparkSession, folder: str) -> DataFrame:
-    """Add vectors for unknown users and products to a copy of the model; one row per new value."""
+    """Add vectors for unknown users and products to a copy of the model; one row per new value.
+
+    Each newcomer is solved from the saved vectors of what it is linked to by ratings, so it can be
+    served before the next training.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
     offline.save_model(warehouse, FactorModel(inputs.user_factors, inputs.product_factors))
     newcomers = offline.add_newcomers(warehouse, inputs.ratings)
     return (
         both_kinds(newcomers.users, newcomers.products)
         .select("kind", "entity_id", F.posexplode("features").alias("dimension", "factor"), "rating_count")
-        .withColumns({"dimension": F.col("dimension") + 1, "factor": tie_rounded("factor")})
+        .withColumns({"dimension": F.col("dimension") + 1, "factor": F.round("factor", TIE_DECIMALS)})
     )
 
 
 def saved_model_rmse(spark: SparkSession, folder: str) -> DataFrame:
-    """The model's error on the stored ratings, next to that of the overall mean and the product means."""
+    """The model's error on the stored ratings, next to that of the overall mean and the product means.
+
+    A single row. All three errors are over the same ratings, and null if the model can score none. A
+    model that doesn't beat the means is due for retraining.
+    """
     inputs, model = _open(spark, folder)
     return evaluation.error_against_means(inputs.ratings, model)
 
 
 def model_error_by_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """The model's error and coverage for light and heavy users and for rare and popular products."""
+    """The model's error and coverage for light and heavy users and for rare and popular products.
+
+    One row per pair of bands, a band being the power of ten at or below a number of ratings. It shows
+    failures that one overall figure hides.
+    """
     inputs, model = _open(spark, folder)
     return evaluation.error_by_activity(inputs.ratings, model)
 
 
 def approx_error_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The approximate median and tail of the model's absolute error in each month."""
+    """The approximate median and tail of the model's absolute error in each month.
+
+    Three rows per month, for 50%, 90% and 99%. The tail tells how wrong the worst predictions get.
+    """
     inputs, model = _open(spark, folder)
     return evaluation.monthly_error_quantiles(inputs.ratings, model)
 
 
 def ranking_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Precision, recall and NDCG of the model's top lists against what users liked in the stream."""
+    """Precision, recall and NDCG of the model's top lists against what users liked in the stream.
+
+    One row each for lists of 5, 10 and 20. A model can predict scores well and still put the wrong
+    products on top.
+    """
     inputs, model = _open(spark, folder)
     return evaluation.ranking_quality(inputs.streamed_ratings, model)
 

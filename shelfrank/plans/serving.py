@@ -14,7 +14,10 @@ from shelfrank.sources.tables import Warehouse
 
 
 def compact_served_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """Store only the last written list of each user."""
+    """Store only the last written list of each user.
+
+    One row per entry of a kept list, exactly as stored, and a row of rank 0 for an empty one.
+    """
     _, current = _open(spark, folder)
     return flatten(Warehouse.scratch(spark).store(schemas.COMPACTED_LISTS, current), keep_empty=True).select(
         "user_id", "list_rank", "list_id", "product_id", "score", "superseded_lists"
@@ -22,46 +25,72 @@ def compact_served_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def served_list_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the current lists that have gone stale through delisted, already rated or broken entries."""
+    """Find the current lists that have gone stale through delisted, already rated or broken entries.
+
+    One row per user. A list is replaced only when its user rates something, so those with few usable
+    entries need a backfill.
+    """
     inputs, current = _open(spark, folder)
     return serving.audit(current, inputs.products, inputs.ratings)
 
 
 def cold_start_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Popular products for registered users whom the saved model doesn't know."""
+    """Popular products for registered users whom the saved model doesn't know.
+
+    Up to 20 rows per such user: the most rated products on sale that they haven't rated themselves.
+    """
     inputs = Inputs(spark, folder)
     cold_users = serving.users_without_vector(USER_LINE.rows(inputs.user_lines), sound_vectors(inputs.user_factors))
     return serving.popular_fallback(cold_users, inputs.ratings, inputs.products)
 
 
 def blended_user_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Store one list per user: their online entries first, filled up from the saved model."""
+    """Store one list per user: their online entries first, filled up from the saved model.
+
+    Up to 20 rows per user, each with its origin. Online lists are fresh but often short or empty.
+    """
     inputs, current = _open(spark, folder)
     offline = exact.top_predictions(sound_vectors(inputs.user_factors), sound_vectors(inputs.product_factors))
     return flatten(Warehouse.scratch(spark).store(schemas.BLENDED_LISTS, serving.blend(current, offline)))
 
 
 def recommendation_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Store each user's current list ready for display, without delisted products."""
+    """Store each user's current list ready for display, without delisted products.
+
+    One row per entry, with the product's name, image and average score, so that a page needs a single
+    lookup.
+    """
     inputs, current = _open(spark, folder)
     feeds = serving.feeds(current, inputs.products, inputs.ratings)
     return flatten(Warehouse.scratch(spark).store(schemas.FEEDS, feeds))
 
 
 def recommendation_reasons(spark: SparkSession, folder: str) -> DataFrame:
-    """Explain each current recommendation by the most similar product that the user liked."""
+    """Explain each current recommendation by the most similar product that the user liked.
+
+    One row per user and recommended product, for a line such as 'because you liked ...'. The reason is
+    null if there is none.
+    """
     inputs, current = _open(spark, folder)
     return serving.reasons(current, clean_lists(inputs.product_neighbors), inputs.ratings)
 
 
 def served_list_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """How often users went on to rate what their lists showed them, by place in the list."""
+    """How often users went on to rate what their lists showed them, by place in the list.
+
+    One row per place, over the users who rated anything in the stream. It shows how far down a list is
+    worth filling.
+    """
     inputs, current = _open(spark, folder)
     return serving.hit_rate_by_place(current, inputs.streamed_ratings)
 
 
 def recommendation_exposure(spark: SparkSession, folder: str) -> DataFrame:
-    """How many users see each product, next to how popular it is."""
+    """How many users see each product, next to how popular it is.
+
+    One row per product on sale or in a list, most seen first. The running share shows how few products
+    take up most places.
+    """
     inputs, current = _open(spark, folder)
     return serving.exposure(current, inputs.products, inputs.ratings)
 

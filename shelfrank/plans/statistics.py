@@ -12,14 +12,22 @@ SHOP_TIME_ZONE = "Asia/Shanghai"
 
 
 def static_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the statistics job, and return its monthly counts next to its average scores."""
+    """Run the statistics job, and return its monthly counts next to its average scores.
+
+    One row per product and month, in UTC. These are the recommendations that need no model: what is
+    popular, and what is well liked.
+    """
     warehouse = Warehouse.scratch(spark)
     statistics_job.rebuild(warehouse, Inputs(spark, folder).ratings)
     return statistics_job.side_by_side(warehouse)
 
 
 def incremental_static_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the statistics, then add the rating file to them without reading the history again."""
+    """Store the statistics, then add the rating file to them without reading the history again.
+
+    One row per product and month, equal to a full recount. ``added_count`` is the file's part of the
+    count.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
     statistics_job.rebuild(warehouse, inputs.ratings)
     key = ["product_id", "year_month"]
@@ -33,42 +41,72 @@ def incremental_static_statistics(spark: SparkSession, folder: str) -> DataFrame
 
 
 def monthly_hot_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank all monthly counts in the shop's time zone: newest month first, then the most rated."""
+    """Rank all monthly counts in the shop's time zone: newest month first, then the most rated.
+
+    One row per product and month, numbered through, so that a page of the chart is a range of ranks.
+    """
     return statistics.monthly_ranking(Inputs(spark, folder).ratings, SHOP_TIME_ZONE)
 
 
 def average_score_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank all products by their average score."""
+    """Rank all products by their average score.
+
+    One row per rated product. There is no minimum count, so read the average together with
+    ``rating_count``.
+    """
     return statistics.average_ranking(Inputs(spark, folder).ratings)
 
 
 def category_monthly_top_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The most rated products of each category in each month."""
+    """The most rated products of each category in each month.
+
+    Up to 20 rows per category and month, each with its share of the category's ratings. A product
+    counts in every category that any of its catalogue rows names.
+    """
     inputs = Inputs(spark, folder)
     return statistics.category_monthly_top(inputs.ratings, inputs.products)
 
 
 def category_best_rated(spark: SparkSession, folder: str) -> DataFrame:
-    """The products with the best average score in each category."""
+    """The products with the best average score in each category.
+
+    Up to 20 rows per category, with the category's own average to compare against. Ties go to the more
+    rated.
+    """
     inputs = Inputs(spark, folder)
     return statistics.category_best_rated(inputs.ratings, inputs.products)
 
 
 def trending_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The products of each month whose number of ratings rose most."""
+    """The products of each month whose number of ratings rose most.
+
+    Up to 20 rows per month. The comparison is with the calendar month before, so newcomers can beat
+    steady sellers.
+    """
     return statistics.trending(Inputs(spark, folder).ratings)
 
 
 def rating_matrix_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """The distinct users and products that training will see, with their ratings, partners and time span."""
+    """The distinct users and products that training will see, with their ratings, partners and time span.
+
+    One row per user and per product. Those with few partners are where the model will be least
+    reliable.
+    """
     return ratings.matrix_profile(Inputs(spark, folder).ratings)
 
 
 def approx_monthly_raters(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate how many different users rated each product, per month and, under month 0, overall."""
+    """Estimate how many different users rated each product, per month and, under month 0, overall.
+
+    One row per product and month, next to the exact number of ratings. A wide gap between the two means
+    that a few accounts are doing the rating.
+    """
     return sketches.monthly_raters(Inputs(spark, folder).ratings)
 
 
 def approx_hot_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The products with more than 1% of a month's ratings, with approximate counts."""
+    """The products with more than 1% of a month's ratings, with approximate counts.
+
+    None above 1% is missed and none below 0.5% is reported, from one small sketch per month.
+    """
     return sketches.monthly_heavy_hitters(Inputs(spark, folder).ratings)

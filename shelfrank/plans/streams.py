@@ -16,7 +16,11 @@ from shelfrank.streaming.statistics import DailyModelError, HourlyHotProducts, L
 
 
 def online_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the online job on top of the served lists, and return every user's final list."""
+    """Run the online job on top of the served lists, and return every user's final list.
+
+    One row per entry, and a row of rank 0 for an empty list. A user's last message replaces their list,
+    even with an empty one; other users keep theirs.
+    """
     inputs = Inputs(spark, folder)
     job = CachedRecommender(
         Warehouse.scratch(spark),
@@ -29,14 +33,21 @@ def online_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_stateful_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Online lists from recents that the job keeps itself, never offering what was just rated."""
+    """Online lists from recents that the job keeps itself, never offering what was just rated.
+
+    One row per entry for the users who sent a message, and a row of rank 0 for an empty list. The order
+    of arrival makes no difference.
+    """
     inputs = Inputs(spark, folder)
     job = StatefulRecommender(Warehouse.scratch(spark), inputs.ratings, clean_lists(inputs.product_neighbors))
     return flatten(job.catch_up(inputs.message_source), keep_empty=True)
 
 
 def stream_event_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Log the list that every single message triggers, and return its length and best entry."""
+    """Log the list that every single message triggers, and return its length and best entry.
+
+    One row per well-formed message. The log tells afterwards what a user was offered at any moment.
+    """
     inputs = Inputs(spark, folder)
     job = RecommendationLog(Warehouse.scratch(spark), inputs.ratings, clean_lists(inputs.product_neighbors))
     return job.catch_up(inputs.message_source).select(
@@ -49,40 +60,66 @@ def stream_event_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ingest_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse the stream into an append-only table, setting malformed messages aside."""
+    """Parse the stream into an append-only table, setting malformed messages aside.
+
+    One row per well-formed message, redeliveries included: the record from which all else can be
+    rebuilt.
+    """
     return Ingest(Warehouse.scratch(spark)).catch_up(Inputs(spark, folder).message_source)
 
 
 def stream_drop_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Store each streamed rating once, however often it is delivered."""
+    """Store each streamed rating once, however often it is delivered.
+
+    One row per distinct user, product, score and time, however the message spelled them.
+    """
     return DistinctRatings(Warehouse.scratch(spark)).catch_up(Inputs(spark, folder).message_source)
 
 
 def stream_recent_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep each user's newest ratings up to date from the stream."""
+    """Keep each user's newest ratings up to date from the stream.
+
+    Up to 21 rows per user, from stored and streamed ratings together. This can take the place of the
+    outside cache.
+    """
     inputs = Inputs(spark, folder)
     return flatten_recents(RecentRatings(Warehouse.scratch(spark), inputs.ratings).catch_up(inputs.message_source))
 
 
 def stream_upsert_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed streamed ratings into the table of each user's newest rating of each product."""
+    """Feed streamed ratings into the table of each user's newest rating of each product.
+
+    One row per user and product, marked if the stream brought it. Training on this table sees each
+    user's current opinion only.
+    """
     inputs = Inputs(spark, folder)
     return LatestRatings(Warehouse.scratch(spark), inputs.ratings).catch_up(inputs.message_source)
 
 
 def stream_static_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep monthly counts and average scores current as ratings stream in."""
+    """Keep monthly counts and average scores current as ratings stream in.
+
+    One row per product and month, equal to a full recount. A late rating counts in its own month.
+    """
     inputs = Inputs(spark, folder)
     return LiveStatistics(Warehouse.scratch(spark), inputs.ratings).catch_up(inputs.message_source)
 
 
 def stream_hourly_hot_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The most rated products of each hour, from the messages that arrived in time."""
+    """The most rated products of each hour, from the messages that arrived in time.
+
+    Up to 20 rows per hour. A rating dated more than an hour from its arrival says nothing about now,
+    and is ignored.
+    """
     return HourlyHotProducts(Warehouse.scratch(spark)).catch_up(Inputs(spark, folder).message_source)
 
 
 def stream_model_error(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved model's error on each day's streamed ratings, and how many it could score."""
+    """The saved model's error on each day's streamed ratings, and how many it could score.
+
+    One row per day of arrival, in UTC. A rising error or a falling share of scored ratings calls for
+    retraining.
+    """
     inputs = Inputs(spark, folder)
     model = FactorModel.from_saved(inputs.user_factors, inputs.product_factors)
     return DailyModelError(Warehouse.scratch(spark), model).catch_up(inputs.message_source)

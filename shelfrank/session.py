@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -42,6 +43,7 @@ _PLANNING_SETTINGS = {
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
 }
 _MEASURED_BROADCAST_LIMIT = "64m"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(
@@ -67,6 +69,21 @@ def set_default(spark: SparkSession, setting: str, value: str) -> None:
         spark.conf.set(setting, value)
 
 
+@contextmanager
+def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, for iterations that checkpoint their results.
+
+    Otherwise they stay on the executors' disks until some later garbage collection.
+    """
+    was_unset = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    set_default(spark, _SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor can reach.
 

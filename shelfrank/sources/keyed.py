@@ -31,6 +31,10 @@ _LABEL = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 _REPLACED, _MERGED = "_replaced", "_merged"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote to the table meanwhile. The write that noticed is not part of the table."""
+
+
 def checked_label(label: str) -> str:
     """The name of a batch or delivery, which becomes part of a file name."""
     if not _LABEL.fullmatch(label):
@@ -151,6 +155,9 @@ class KeyedTable:
     def _writes(self) -> list[_Write]:
         return sorted(map(_Write.from_marker, self._folder.names_in(_MARKERS)))
 
+    def _next_number(self) -> int:
+        return max((write.number for write in self._writes()), default=0) + 1
+
     def _current(self) -> list[_Write]:
         current: list[_Write] = []
         for write in reversed(self._writes()):
@@ -184,8 +191,10 @@ class KeyedTable:
             self._write(self._newest(newest).hint("rebalance"), _MERGED, first=newest[0].first)
 
     def _write(self, rows: DataFrame, label: str, first: int | None = None) -> None:
-        number = max((write.number for write in self._writes()), default=0) + 1
+        number = self._next_number()
         write = _Write(number, number if first is None else first, uuid.uuid4().hex[:12], label)
         write_folder(rows, self.spec, f"{self.path}/{write.folder}")
+        if self._next_number() != number:
+            raise ConcurrentWriteError(f"{self.path} must have one writer at a time.")
         self._folder.touch(write.marker)
         self._own_writes.append(write)

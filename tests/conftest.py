@@ -44,12 +44,13 @@ def set_conf(spark):
 
 @pytest.fixture
 def as_if_large(set_conf):
-    """Plan as for large tables: nothing is small enough to broadcast, and partitions stay apart."""
+    """Plan as for large tables: nothing is broadcast unasked, partitions stay apart, and cross joins fail."""
     set_conf(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.crossJoin.enabled": "false",
         }
     )
 

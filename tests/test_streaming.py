@@ -103,6 +103,14 @@ def test_every_message_is_either_ingested_or_set_aside(warehouse, inbox):
     assert rows_of(job.rejected_messages().select("message_id", "reason")) == [(2, "too_few_fields"), (3, "bad_score")]
 
 
+def test_adaptive_execution_is_on_within_a_batch_to_split_hot_keys(warehouse, inbox, monkeypatch):
+    seen = []
+    monkeypatch.setattr(Ingest, "process", lambda _, batch: seen.append(batch.ratings.sparkSession.conf))
+    deliver(inbox, [message(1, "1|2|4|9")])
+    Ingest(warehouse).catch_up(MessageFolder(str(inbox)))
+    assert {seen[0].get(f"spark.sql.adaptive.{name}") for name in ("enabled", "forceOptimizeSkewedJoin")} == {"true"}
+
+
 def test_only_replaced_lists_are_sent_to_the_shop_front(spark, warehouse, inbox, tmp_path):
     ratings = spark.createDataFrame([], schemas.RATING)
     neighbors = spark.createDataFrame([(1, [(9, 0.5)]), (9, [(1, 0.5)])], schemas.PRODUCT_LIST)

@@ -7,6 +7,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from shelfrank import schemas
+from shelfrank.operators.joins import IdSet
 from shelfrank.schemas import TableSpec
 from shelfrank.sources import keyed
 from shelfrank.sources.keyed import KeyedTable
@@ -35,6 +37,16 @@ def test_a_replaced_table_is_one_plain_parquet_folder(spark, warehouse, rows):
     assert rows_of(spark.read.parquet(f"{warehouse.root}/plain")) == [(0, "new"), (1, "new")]
 
 
+def test_a_search_for_a_few_users_reaches_the_scan(spark, warehouse, capsys):
+    stored = warehouse.store(schemas.RATINGS, spark.createDataFrame([(1, 2, 4.0, 0), (5, 2, 4.0, 0)], schemas.RATING))
+    found = IdSet(spark.range(3), at_most=3).narrow(stored, "user_id").select("product_id")
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PushedFilters: [In(user_id, [0,1,2])]" in plan
+    assert "ReadSchema: struct<user_id:bigint,product_id:bigint>" in plan
+    assert rows_of(found) == [(2,)]
+
+
 def test_a_half_written_table_is_refused_until_a_rerun_completes_it(warehouse, rows):
     stop_halfway(warehouse.table(PLAIN).replace, rows)
     with pytest.raises(FileNotFoundError):
@@ -71,6 +83,20 @@ def test_a_stop_halfway_leaves_a_keyed_table_as_it_was(warehouse, rows):
     assert not table.has("one")
 
 
+def test_a_write_that_overlaps_another_fails_instead_of_losing_rows(spark, warehouse, rows, monkeypatch):
+    table = warehouse.keyed(KEYED)
+
+    def overtaken(*args):
+        monkeypatch.undo()
+        KeyedTable(spark, table.path, KEYED).upsert(rows("quick", 1))
+        keyed.write_folder(*args)
+
+    monkeypatch.setattr(keyed, "write_folder", overtaken)
+    with pytest.raises(keyed.ConcurrentWriteError):
+        table.upsert(rows("slow", 1))
+    assert rows_of(table.read()) == [(0, "quick")]
+
+
 def test_a_reader_keeps_the_version_it_opened(warehouse, rows):
     before = warehouse.store(KEYED, rows("old", 1))
     after = warehouse.store(KEYED, before.withColumn("value", F.upper("value")))

@@ -7,7 +7,7 @@ from shelfrank.defaults import ITERATIONS
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ratings import PAIR, both_kinds, complete
 from shelfrank.operators.statistics import totals
-from shelfrank.session import cut_lineage
+from shelfrank.session import cut_lineage, iterating_over
 
 # So many imaginary average ratings keep the offsets of rarely rated ids near 0.
 DAMPING = 10.0
@@ -22,8 +22,7 @@ def adjusted_scores(ratings: DataFrame, damping: float = DAMPING, iterations: in
     """
     if iterations < 1:
         raise ValueError(f"The number of iterations must be positive: {iterations}")
-    pairs = totals(complete(ratings), *PAIR).persist()
-    try:
+    with iterating_over(totals(complete(ratings), *PAIR)) as pairs:
         mean = F.zeroifnull(F.try_divide(F.sum("score_sum"), F.sum("rating_count")))
         mean_score, user_count, product_count = pairs.agg(mean, *map(F.count_distinct, PAIR)).first()
         residual = F.col("score_sum") - F.col("rating_count") * (F.col("offset") + mean_score)
@@ -41,6 +40,4 @@ def adjusted_scores(ratings: DataFrame, damping: float = DAMPING, iterations: in
                 products = cut_lineage(products)
             users = update("user_id", products, product_count)
         offsets = both_kinds(cut_lineage(users), products)
-    finally:
-        pairs.unpersist()
     return offsets.withColumn("adjusted_score", F.col("offset") + mean_score).drop("offset")

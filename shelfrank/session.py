@@ -69,21 +69,6 @@ def set_default(spark: SparkSession, setting: str, value: str) -> None:
         spark.conf.set(setting, value)
 
 
-@contextmanager
-def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each query's shuffle files when it ends, for iterations that checkpoint their results.
-
-    Otherwise they stay on the executors' disks until some later garbage collection.
-    """
-    was_unset = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
-    set_default(spark, _SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        if was_unset:
-            spark.conf.unset(_SHUFFLE_CLEANUP)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor can reach.
 
@@ -111,6 +96,26 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def iterating_over(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache the input of an iteration for the duration. Results that are to outlast it must be checkpointed.
+
+    Meanwhile Spark drops each query's shuffle files when it ends. Otherwise those of all iterations
+    would stay on the executors' disks until some later garbage collection.
+    """
+    spark = rows.sparkSession
+    was_unset = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    try:
+        # Once the cache is filled, Spark knows how it is partitioned and needn't shuffle it again.
+        rows.persist().count()
+        set_default(spark, _SHUFFLE_CLEANUP, "true")
+        yield rows
+    finally:
+        rows.unpersist()
+        if was_unset:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Handed over as Arrow, they need no Python workers to be read."""
     fields = StructType.fromDDL(schema)

@@ -57,12 +57,12 @@ class HourlyHotProducts(MicroBatchJob):
     def process(self, batch: Batch) -> None:
         is_timely = F.abs(F.col("rated_at") - F.unix_seconds("received_at")) <= self._tolerance
         timely = batch.ratings.where(is_timely).withColumn("hour_start", hour_start(F.col("rated_at")))
-        hours, key = batch.ids(timely.select("hour_start")), self._totals.spec.key
-        stored = hours.narrow(self._totals.read(), "hour_start")
-        self._totals.upsert(added_up(totals(timely, *key), stored, key), batch.label)
+        is_touched = F.col("hour_start").between(*timely.agg(F.min("hour_start"), F.max("hour_start")).first())
+        key = self._totals.spec.key
+        self._totals.upsert(added_up(totals(timely, *key), self._totals.read().where(is_touched), key), batch.label)
 
         # A chart never gets shorter, so upserting its places replaces all of it.
-        updated = with_average(hours.narrow(self._totals.read(), "hour_start"))
+        updated = with_average(self._totals.read().where(is_touched))
         self._charts.upsert(top_k(updated, ["hour_start"], most_rated_first(), self._length), batch.label)
 
     def result(self) -> DataFrame:
@@ -80,10 +80,9 @@ class DailyModelError(MicroBatchJob):
         self._table = self.warehouse.keyed(schemas.DAILY_MODEL_ERROR)
 
     def process(self, batch: Batch) -> None:
-        products = batch.ids(batch.ratings.select("product_id")).narrow(self._model.products, "product_id")
+        needed = FactorModel(batch.for_its_users(self._model.users), batch.for_its_products(self._model.products))
         dated = batch.ratings.withColumn("arrival_day", year_month_day(F.unix_seconds("received_at")))
-        increments = error_totals(dated, FactorModel(batch.for_its_users(self._model.users), products), "arrival_day")
-        days = added_up(increments, self._table.read(), ["arrival_day"])
+        days = added_up(error_totals(dated, needed, "arrival_day"), self._table.read(), ["arrival_day"])
         self._table.upsert(days.withColumn("rmse", root_mean("squared_error", "scored_count")), batch.label)
 
     def result(self) -> DataFrame:

@@ -59,7 +59,7 @@ _junk = st.text("0123456789+-.eE \t\x7f ٣", max_size=4)
 _lines = st.tuples(_whole | _junk, _whole, _decimal, _whole, _junk).map(" ".join)
 
 
-@settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(_lines, min_size=60, max_size=100))
 def test_rating_lines_parse_as_defined(spark, lines):
     expected = [(number, *rating) for number, rating in enumerate(map(parse_rating, lines)) if rating]

@@ -74,7 +74,7 @@ def matched_ids(parts, criterion, excluded) -> list[tuple]:
     return sorted(pairs, key=lambda pair: pair[0])
 
 
-@settings(max_examples=60, deadline=None, database=None)
+@settings(max_examples=60, deadline=None, derandomize=True)
 @given(st.integers(0, 2**32), st.sampled_from([0, 0.5, 3, 100]), st.sampled_from([1, 20, 400]), st.booleans())
 def test_pruning_never_changes_a_list(seed, agreement, limit, cosine):
     queries, items, excluded = tile(seed, agreement)

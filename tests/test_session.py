@@ -47,9 +47,11 @@ def test_the_callers_settings_are_left_alone(spark):
     assert own.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold") == "-1"
 
 
-def test_shuffles_are_discarded_only_for_the_duration(spark):
-    with session.discarding_shuffles(spark):
+def test_an_iteration_leaves_no_cache_or_setting_behind(spark):
+    with session.iterating_over(spark.range(3)) as rows:
+        assert rows.is_cached
         assert spark.conf.get(CLEANUP_SETTING) == "true"
+    assert not rows.is_cached
     assert spark.conf.get(CLEANUP_SETTING, None) is None
 
 

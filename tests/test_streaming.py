@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfrank import schemas
-from shelfrank.operators.factorization.training import AlsSettings
+from shelfrank.operators.factorization.training import AlsSettings, fit
 from shelfrank.plans import streams
 from shelfrank.plans.registry import named_queries
 from shelfrank.sources.documents import Connector
 from shelfrank.sources.keyed import KeyedTable
 from shelfrank.sources.messages import MessageFolder
 from shelfrank.sources.tables import Warehouse
+from shelfrank.streaming import recommenders
 from shelfrank.streaming.ratings import Ingest
 from shelfrank.streaming.recommenders import CachedRecommender, RefreshingRecommender
 from tests import shops
@@ -125,15 +126,22 @@ def test_only_replaced_lists_are_sent_to_the_shop_front(spark, warehouse, inbox,
     assert sent == [{"userId": 2, "recommends": [{"productId": 9, "score": 2.0}], "messageId": 1}]
 
 
-def test_a_running_job_takes_up_a_retrained_model_that_knows_the_streamed_ratings(spark, warehouse, inbox):
+def test_a_job_keeps_scoring_during_retraining_and_then_takes_up_the_new_model(spark, warehouse, inbox, monkeypatch):
     ratings = spark.createDataFrame([(1, 1, 5.0, 0), (1, 2, 5.0, 0)], schemas.RATING)
     old_lists = spark.createDataFrame([(1, [(9, 0.5)]), (9, [(1, 0.5)])], schemas.PRODUCT_LIST)
-    cache = spark.createDataFrame([("userId:2", ["1:4"]), ("userId:3", ["1:4"])], schemas.CACHE_LIST)
+    cache = spark.createDataFrame([(f"userId:{user}", ["1:4"]) for user in (2, 3)], schemas.CACHE_LIST)
     job = RefreshingRecommender(warehouse, ratings, old_lists, cache)
 
+    def fit_while_a_message_arrives(*args):
+        deliver(inbox, [message(2, "2|1|4|9")])
+        model = fit(*args)
+        query.processAllAvailable()
+        return model
+
+    monkeypatch.setattr(recommenders, "fit", fit_while_a_message_arrives)
     query = job.start(MessageFolder(str(inbox)), "100 milliseconds")
     try:
-        deliver(inbox, [message(1, "2|1|4|9"), message(2, "1|3|5|9")])
+        deliver(inbox, [message(1, "1|3|5|9")])
         query.processAllAvailable()
         job.refresh_model(AlsSettings(rank=2, iterations=2))
         deliver(inbox, [message(3, "3|1|4|9")])

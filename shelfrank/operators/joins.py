@@ -54,7 +54,7 @@ class IdSet:
         """
         if self._at_most <= MAX_FILTER_IDS:
             return table.where(is_one_of(column, self._collected))
-        return lookup(table, self._distinct.toDF(column), column, "left_semi", at_most=self._at_most)
+        return lookup(table, self._distinct.toDF(column), column, "left_semi", at_most=self._distinct_at_most)
 
     @cached_property
     def _collected(self) -> set[int]:
@@ -63,3 +63,7 @@ class IdSet:
     @cached_property
     def _distinct(self) -> DataFrame:
         return cut_lineage(self._ids.distinct())
+
+    @cached_property
+    def _distinct_at_most(self) -> int:
+        return self._at_most if self._at_most <= MAX_BROADCAST_IDS else self._distinct.count()

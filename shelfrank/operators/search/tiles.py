@@ -58,10 +58,12 @@ class Tiling:
             sizes[side, cell] = count
         pairs = sizes.prod(axis=0)
         tasks = min(_MAX_TASKS, max(task_slots(queries.sparkSession), math.ceil(pairs.sum() / block_size**2)))
-        item_blocks = np.ceil(sizes[_ITEM] / block_size).astype(int)
-        to_fill_tasks = pairs / pairs.sum() * tasks // item_blocks
-        query_blocks = np.maximum(np.ceil(sizes[_QUERY] / block_size), to_fill_tasks).astype(int)
-        return cls(query_blocks.tolist(), item_blocks.tolist(), tasks)
+        tasks_per_cell = pairs / pairs.sum() * tasks
+        query_blocks, item_blocks = np.ceil(sizes / block_size)
+        query_blocks = np.maximum(query_blocks, tasks_per_cell // item_blocks)
+        # Items that fit one block stay in one, which saves merging the lists afterwards.
+        item_blocks = np.where(item_blocks > 1, np.maximum(item_blocks, tasks_per_cell // query_blocks), 1)
+        return cls(query_blocks.astype(int).tolist(), item_blocks.astype(int).tolist(), tasks)
 
     def apply(
         self,

@@ -39,6 +39,8 @@ _PLANNING_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Rows with lists grow many times over when unpacked, so even small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Size the partitions of a cached table by its contents too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The filters here only remove a few broken rows, which isn't worth the extra scan for a Bloom filter.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
 }

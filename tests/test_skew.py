@@ -7,8 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.operators import joins
+from shelfrank.operators.factorization.least_squares import Fit
+from shelfrank.operators.factorization.sharding import PRODUCTS, USERS, ShardedRatings
 from shelfrank.operators.groups import connected_components
 from shelfrank.operators.ranking import look_back, number_rows, top_k
+from shelfrank.operators.ratings import complete
+from shelfrank.session import cut_lineage
+from shelfrank.sources.inputs import Inputs
 from tests.compare import rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -50,13 +55,31 @@ def test_a_lookup_broadcasts_only_within_its_bound(skewed, final_plan):
     assert "Broadcast" not in final_plan(joins.lookup(skewed, table, "key", at_most=joins.MAX_BROADCAST_IDS + 1))
 
 
-@pytest.mark.parametrize("at_most", [3, joins.MAX_FILTER_IDS + 1, joins.MAX_BROADCAST_IDS + 1])
-def test_every_way_of_narrowing_gives_the_same_rows(spark, at_most):
+@pytest.mark.parametrize(
+    ("filter_limit", "broadcast_limit", "step"),
+    [(3, 3, " IN ("), (2, 3, "BroadcastHashJoin"), (2, 2, "BroadcastHashJoin"), (1, 1, "hashpartitioning")],
+)
+def test_every_way_of_narrowing_gives_the_same_rows(
+    spark, monkeypatch, final_plan, filter_limit, broadcast_limit, step
+):
+    monkeypatch.setattr(joins, "MAX_FILTER_IDS", filter_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", broadcast_limit)
     table = spark.createDataFrame([(-(2**63), "a"), (2, "b"), (2, "b"), (3, "c"), (None, "d")], "key bigint, v string")
-    ids = joins.IdSet(spark.createDataFrame([(2,), (2,), (-(2**63),)], "id bigint"), at_most)
+    ids = joins.IdSet(spark.createDataFrame([(2,), (2,), (-(2**63),)], "id bigint"), at_most=3)
+    assert step in final_plan(ids.narrow(table, "key"))
     assert rows_of(ids.narrow(table, "key")) == [(-(2**63), "a"), (2, "b"), (2, "b")]
 
 
+def test_a_training_step_shuffles_vectors_but_not_ratings(spark, awkward_shop, final_plan):
+    ratings = complete(Inputs(spark, awkward_shop).ratings)
+    with ShardedRatings(ratings, [Fit(1, 0.1)], shard_size=300).cached() as sharded:
+        start = sharded.ids(PRODUCTS).withColumn("fit0", F.struct(F.array(F.lit(1.0)).alias("features")))
+        plan = final_plan(sharded.solve(USERS, cut_lineage(start)))
+    ratings_side = plan.partition("FlatMapCoGroupsInArrow")[2].partition("InMemoryTableScan")[0]
+    assert "Exchange" not in ratings_side
+    assert "TableCacheQueryStage" in ratings_side
+
+
 def test_top_k_is_cut_before_the_shuffle(skewed, final_plan):
     assert "row_number(), 5, Partial" in final_plan(top_k(skewed, ["key"], ["value"], 5))
 

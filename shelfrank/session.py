@@ -65,6 +65,36 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def own_session(spark: SparkSession) -> SparkSession:
+    """A configured session with the caller's settings, in which a job can change them without affecting the caller."""
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for setting, value in spark.conf.getAll.items():
+        if inherited.get(setting) != value:
+            own.conf.set(setting, value)
+    return configure(own)
+
+
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, planned from here on with the settings of another session of the application."""
+    view = f"shelfrank_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").select("*")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def with_shuffle_cleanup(rows: DataFrame) -> DataFrame:
+    """The same rows in a session of their own, which drops each query's shuffle files when the query ends.
+
+    Otherwise the files of all steps of a job stay on the executors' disks until some later garbage collection.
+    """
+    own = own_session(rows.sparkSession)
+    set_default(own, _SHUFFLE_CLEANUP, "true")
+    return moved_to(own, rows)
+
+
 def set_default(spark: SparkSession, setting: str, value: str) -> None:
     """Give a session setting a value unless the caller has chosen one."""
     if spark.conf.get(setting, None) is None:

@@ -55,6 +55,12 @@ class Folder:
         statuses = self._system.listStatus(self._child(name)) if self.has(name) else []
         return [status.getPath().getName() for status in statuses]
 
+    def size(self) -> int:
+        return self._system.getContentSummary(self._root).getLength()
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._root)
+
     def touch(self, name: str) -> None:
         self._system.create(self._child(name), False).close()
 

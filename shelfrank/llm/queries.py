@@ -3,14 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.tables import read_documents
+from shelfrank.llm.dedup.near_copies import near_copy_groups
+from shelfrank.llm.dedup.sketches import Likeness
+from shelfrank.llm.lm.scoring import train_and_score
+from shelfrank.llm.tables import in_fold, read_documents, read_table
 from shelfrank.llm.tokens import counts, encoding, packing
 from shelfrank.llm.tokens.vocabulary import load_vocabulary
+from shelfrank.llm.warc.archive import Archive
+from shelfrank.llm.warc.pages import archive_pages, describe_pages
 from shelfrank.session import unused_folder
 
 TOKEN_LIMIT = 1024
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under the attention model and under word counts; a seventh is held out."""
+    return train_and_score(read_documents(spark, folder), in_fold(7, 2), load_vocabulary())
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, by shingles of four words and a similarity of 80%."""
+    return near_copy_groups(read_documents(spark, folder), Likeness(shingle_words=4)).drop("text_key")
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages in the shared folder, and describe each from its reconstructed record."""
+    archive = Archive(spark, unused_folder(spark))
+    archive_pages(read_table(spark, folder, "pages"), archive)
+    return describe_pages(archive.records())
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as training sequences of 2,048 ids, written to the shared folder and read back."""
     sequences = packing.pack(read_documents(spark, folder), load_vocabulary())

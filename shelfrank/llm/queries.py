@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.llm import language
+from shelfrank.llm.decontamination.matching import mark_contaminated
 from shelfrank.llm.dedup.near_copies import near_copy_groups
 from shelfrank.llm.dedup.sketches import Likeness
 from shelfrank.llm.lm.scoring import train_and_score
+from shelfrank.llm.quality.cutoffs import judge
+from shelfrank.llm.secrets.scanner import Scanner
 from shelfrank.llm.tables import in_fold, read_documents, read_table
 from shelfrank.llm.tokens import counts, encoding, packing
 from shelfrank.llm.tokens.vocabulary import load_vocabulary
@@ -16,6 +20,12 @@ from shelfrank.session import unused_folder
 TOKEN_LIMIT = 1024
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the documents hold credentials, after a random forest has dropped the false candidates."""
+    docs = read_documents(spark, folder)
+    return Scanner.for_corpus(docs).scan(docs, path="source")
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability under the attention model and under word counts; a seventh is held out."""
     return train_and_score(read_documents(spark, folder), in_fold(7, 2), load_vocabulary())
@@ -50,3 +60,21 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     encoded = encoding.encode_and_decode(read_documents(spark, folder), load_vocabulary())
     decoded_digest = F.sha2("decoded", 256).alias("decoded_sha256")
     return encoded.select("doc_id", "n_tokens", "ids_sha256", decoded_digest, "lossless")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the benchmark items that it holds, word for word or re-parameterised."""
+    return mark_contaminated(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality signals, and whether it passes the cutoffs certified for its language."""
+    verdicts = judge(read_documents(spark, folder), read_table(spark, folder, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "reason", "stratum", "bound")
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by profiles that were learned without a third of the documents."""
+    docs, held_out = read_documents(spark, folder), in_fold(3, 1)
+    return language.identify(docs, language.learn_profiles(docs.where(~held_out)), held_out.alias("held_out"))

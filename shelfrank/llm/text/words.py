@@ -28,14 +28,21 @@ class Spans:
     offsets: np.ndarray
 
     @classmethod
-    def runs(cls, texts: Ragged, inside: np.ndarray) -> Self:
-        """The longest runs of bytes marked ``inside`` that stay within one text."""
+    def runs(cls, texts: Ragged, inside: np.ndarray, breaks: np.ndarray | None = None) -> Self:
+        """The longest runs of bytes marked ``inside`` that stay within one text. A new run starts at any ``breaks``."""
         continues = np.zeros(len(inside) + 1, bool)
         continues[1:-1] = inside[1:] & inside[:-1]
         continues[texts.offsets] = False
+        if breaks is not None:
+            continues[:-1] &= ~breaks
         starts = np.flatnonzero(inside & ~continues[:-1])
         return cls(starts, np.flatnonzero(inside & ~continues[1:]) + 1, np.searchsorted(starts, texts.offsets))
 
+    @classmethod
+    def whole(cls, texts: Ragged) -> Self:
+        """Each text as one span."""
+        return cls(texts.offsets[:-1], texts.offsets[1:], np.arange(len(texts) + 1))
+
     def hashes(self, data: np.ndarray) -> Ragged:
         """A 64-bit hash of the bytes of each span, the same in every batch and process."""
         padded = np.concatenate([data, np.zeros(8, np.uint8)])

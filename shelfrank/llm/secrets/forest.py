@@ -3,27 +3,26 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.numbers import uniform
+from shelfrank.functions.numbers import number_array, uniform
 from shelfrank.llm.tables import stored
 
 # No feature exceeds this, so a node that doesn't split sends everything to its left child.
 _NEVER = 2**31 - 1
-# The chances of drawing a row at most 0, 1, 2, ... times in a bootstrap sample.
-_POISSON = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(7)))
+# How often a bootstrap sample draws a row: equally likely outcomes that make up a Poisson distribution.
+_DRAWS = [times for times in range(6) for _ in range(round(256 * math.exp(-1) / math.factorial(times)))]
 
 
 @dataclass(frozen=True)
 class Growth:
-    """``feature_share`` of the features is tried at each node. Of more than ``max_rows`` rows, about so many are drawn."""
+    """Each node draws ``features_tried`` features. Of more than ``max_rows`` distinct rows, about so many are used."""
 
-    trees: int = 48
+    trees: int = 32
     depth: int = 8
-    feature_share: float = 0.4
+    features_tried: int = 6
     max_rows: int = 200_000
     seed: int = 0
 
@@ -73,11 +72,12 @@ def grow_forest(examples: DataFrame, growth: Growth = Growth()) -> Forest:
     All trees grow a level at a time, and only the chosen splits are collected. Rows with a null
     label are left out. Samples and ties follow from hashes, so the same rows give the same forest.
     """
-    examples = stored(examples.where(F.isnotnull("label")).groupBy("features", "label").count())
+    examples = examples.where(F.isnotnull("label")).groupBy("features", "label").count()
+    examples = stored(examples.withColumn("row_key", F.xxhash64("features", "label")))
     distinct, positive, total = examples.select(F.count("*"), _positive("count"), F.sum("count")).first()
     if not total:
         raise ValueError("A forest needs labelled rows.")
-    sample = examples.where(uniform(growth.seed, "features") < growth.max_rows / distinct)
+    sample = examples.where(uniform(growth.seed, "row_key") < growth.max_rows / distinct)
 
     nodes = growth.trees * 2 ** (growth.depth + 1)
     forest = Forest(growth.trees, growth.depth, [0] * nodes, [_NEVER] * nodes, [round(positive / total, 4)] * nodes)
@@ -94,15 +94,17 @@ def grow_forest(examples: DataFrame, growth: Growth = Growth()) -> Forest:
 
 def _best_splits(sample: DataFrame, forest: Forest, level: int, growth: Growth) -> DataFrame:
     """For each impure node of one level, the split with the least Gini impurity among its draw of the features."""
-    draw = uniform(growth.seed, "tree", "features", "label")
+    drawn = F.get(number_array(_DRAWS), F.pmod(F.hash(F.lit(growth.seed), "tree", "row_key"), F.lit(len(_DRAWS))))
+    lots = (F.hash(F.lit(growth.seed), "tree", "node", F.lit(turn)) for turn in range(growth.features_tried))
+    tried = F.array_distinct(F.array(*(F.pmod(lot, F.size("features")) for lot in lots)))
     histogram = (
         sample.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(growth.trees - 1))))
-        .withColumn("weight", F.col("count") * sum((draw > chance).cast("int") for chance in _POISSON))
-        .where(F.col("weight") > 0)
+        .where(drawn > 0)
+        .select("tree", "features", "label", (F.col("count") * drawn).alias("weight"))
         .repartition("tree")
         .withColumn("node", forest.node(F.col("features"), F.col("tree"), level))
-        .select("tree", "node", "label", "weight", F.posexplode("features").alias("feature", "value"))
-        .where(uniform(growth.seed, "tree", "node", "feature") < growth.feature_share)
+        .withColumn("feature", F.explode(tried))
+        .withColumn("value", F.get("features", "feature"))
         .groupBy("tree", "node", "feature", "value")
         .agg(F.sum("weight").alias("rows"), _positive("weight").alias("hits"))
     )

@@ -40,7 +40,7 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages in the shared folder, and describe each from its reconstructed record."""
     archive = Archive(spark, unused_folder(spark))
     archive_pages(read_table(spark, folder, "pages"), archive)
-    return describe_pages(archive.records())
+    return describe_pages(archive.records()).drop("url")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

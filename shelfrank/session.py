@@ -75,6 +75,12 @@ def own_session(spark: SparkSession) -> SparkSession:
     return configure(own)
 
 
+def configured(spark: SparkSession) -> SparkSession:
+    """The caller's session if it has been through ``configure``, or else one of the job's own."""
+    is_configured = all(spark.conf.get(setting, None) is not None for setting in _PLANNING_SETTINGS)
+    return spark if is_configured else own_session(spark)
+
+
 def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """The same rows, planned from here on with the settings of another session of the application."""
     view = f"shelfrank_{uuid.uuid4().hex}"
@@ -132,11 +138,10 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 def iterating_over(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the input of an iteration for the duration. Results that are to outlast it must be checkpointed.
 
-    Meanwhile Spark drops each query's shuffle files when it ends. Otherwise those of all iterations
-    would stay on the executors' disks until some later garbage collection.
+    The rows are yielded in a session of their own, which meanwhile drops each query's shuffle files when it ends.
     """
-    spark = rows.sparkSession
-    was_unset = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    spark = own_session(rows.sparkSession)
+    rows = moved_to(spark, rows)
     try:
         # Once the cache is filled, Spark knows how it is partitioned and needn't shuffle it again.
         rows.persist().count()
@@ -144,8 +149,7 @@ def iterating_over(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-        if was_unset:
-            spark.conf.unset(_SHUFFLE_CLEANUP)
+        spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

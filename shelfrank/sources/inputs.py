@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank import schemas
-from shelfrank.session import configure
+from shelfrank.session import configured
 from shelfrank.sources.messages import MessageFolder, parse_messages, well_formed
 
 
@@ -36,7 +36,7 @@ class Inputs:
     product_factors = _Input(schemas.PRODUCT_VECTOR)
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = configure(spark)
+        self.spark = configured(spark)
         self.folder = str(folder).rstrip("/")
 
     @property

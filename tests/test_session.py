@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from shelfrank import session
+from shelfrank.sources.inputs import Inputs
 
 SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -47,10 +48,20 @@ def test_the_callers_settings_are_left_alone(spark):
     assert own.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold") == "-1"
 
 
+def test_reading_inputs_plans_in_a_session_of_its_own_with_the_callers_settings(spark, empty_shop):
+    callers = spark.newSession()
+    callers.conf.set("spark.sql.shuffle.partitions", "5")
+    before = callers.conf.getAll
+    own = Inputs(callers, empty_shop).ratings.sparkSession
+    assert (own.conf.get(SKEW_SETTING), own.conf.get("spark.sql.shuffle.partitions")) == ("true", "5")
+    assert callers.conf.getAll == before
+
+
 def test_an_iteration_leaves_no_cache_or_setting_behind(spark):
     with session.iterating_over(spark.range(3)) as rows:
         assert rows.is_cached
-        assert spark.conf.get(CLEANUP_SETTING) == "true"
+        assert rows.sparkSession.conf.get(CLEANUP_SETTING) == "true"
+        assert spark.conf.get(CLEANUP_SETTING, None) is None
     assert not rows.is_cached
     assert spark.conf.get(CLEANUP_SETTING, None) is None
 

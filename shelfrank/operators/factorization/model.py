@@ -1,6 +1,5 @@
 """The vectors of a factor model, and predicting with them."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -44,8 +43,8 @@ def sound_vectors(vectors: DataFrame, rank: int = FACTOR_RANK) -> DataFrame:
     return vectors.where(is_sound("features", rank))
 
 
-def with_prediction(pairs: DataFrame, users: DataFrame, products: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+def with_prediction(pairs: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Add all columns of each pair's user and product, and ``prediction``, the dot product of their ``features``."""
     for kind, vectors in (("user", users), ("product", products)):
-        pairs = lookup(pairs, vectors.withColumnRenamed("features", f"{kind}_vector"), [f"{kind}_id", *also_on], "left")
+        pairs = lookup(pairs, vectors.withColumnRenamed("features", f"{kind}_vector"), f"{kind}_id", "left")
     return pairs.withColumn("prediction", dot("user_vector", "product_vector"))

@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from shelfrank.operators.factorization.training import AlsSettings, fit
 from shelfrank.operators.ratings import split
 from shelfrank.plans import loading, saved_model, training
 from shelfrank.plans.loading_sql import LOAD_RATINGS, LOAD_USERS
 from shelfrank.plans.streams_sql import STREAM_INGEST_RATINGS
+from shelfrank.sources.inputs import Inputs
 from tests import brute_force, shops
 from tests.brute_force import PRODUCT, USER
 from tests.compare import rows_of, run_sql
@@ -134,6 +136,9 @@ def test_the_winner_of_the_search_beats_the_mean_and_is_what_gets_published(spar
     published = training.tuned_offline_recommendations(spark, sample_shop).collect()
     assert {(row.factor_rank, row.reg) for row in published} == {(best.factor_rank, best.reg)}
     assert {row.user_id for row in published} == {rating[USER] for rating in stored}
+    model = fit(Inputs(spark, sample_shop).ratings, AlsSettings(best.factor_rank, best.reg))
+    expected = brute_force.top_lists(brute_force.vectors_of(model.users), brute_force.vectors_of(model.products), 20)
+    assert sorted(row[:4] for row in published) == flattened(expected)
 
 
 def test_cross_validation_beats_the_training_mean(spark, sample_shop):

@@ -18,11 +18,13 @@ def is_finite(value: ColumnOrName) -> Column:
 
 
 def tie_rounded(score: ColumnOrName) -> Column:
-    """The value by which a computed score is ranked: a whole number of its last kept decimal.
+    """The value by which a computed score is ranked: a whole number of its last kept decimal. Halves round up.
 
     This orders like ``round``, which would make a decimal string out of every score.
     """
-    return F.rint(F.try_multiply(score, F.lit(10.0**TIE_DECIMALS)))
+    scaled = F.try_multiply(score, F.lit(10.0**TIE_DECIMALS))
+    to_even = F.rint(scaled)
+    return to_even + (scaled - to_even == 0.5).cast("int")
 
 
 def total(value: ColumnOrName) -> Column:

@@ -7,13 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions import ColumnOrName
-from shelfrank.functions.numbers import is_one_of, number_array
+from shelfrank.functions.numbers import number_array
+from shelfrank.operators.joins import lookup
 from shelfrank.session import cut_lineage
 
-# A key with more rows than this is spread over several tasks, if it is among so many of the largest.
-# Any other then has a ten-thousandth of all rows at most, and is sorted by one task.
+# A key with more rows than this is spread over several tasks.
 MAX_WINDOW_ROWS = 200_000
-_MAX_HOT_KEYS = 10_000
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -69,19 +68,18 @@ def look_back(
     The rows of a hot key are cut into consecutive pieces, each preceded by a copy of the end of
     the piece before, so the result is that of one unbroken window. ``key`` is a non-null id.
     """
-    large = rows.groupBy(key).count().where(F.col("count") > max_window_rows)
-    hot_ids = [id_ for id_, _ in large.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
-    is_hot = is_one_of(key, hot_ids)
-    whole_key = Window.partitionBy(key).orderBy(*order).rowsBetween(-reach, 0)
-    ordinary = rows.where(~is_hot).withColumn(name, value.over(whole_key))
-    if not hot_ids:
-        return ordinary
+    hot_keys = cut_lineage(rows.groupBy(key).count().where(F.col("count") > max_window_rows).select(key))
+    hot_count = hot_keys.count()
+    whole_key = value.over(Window.partitionBy(key).orderBy(*order).rowsBetween(-reach, 0))
+    if not hot_count:
+        return rows.withColumn(name, whole_key)
 
+    ordinary = lookup(rows, hot_keys, key, "left_anti", at_most=hot_count).select(rows.columns).withColumn(name, whole_key)
     size = max(max_window_rows, reach)
     own_piece, last_piece = (F.floor((F.col("_place") + ahead) / size) for ahead in (0, reach))
     one_piece = Window.partitionBy(key, "_piece").orderBy("_place").rowsBetween(-reach, 0)
     # Sorting by the source partition last spreads even rows that are equal in all else.
-    hot = rows.where(is_hot).withColumn("_source", F.spark_partition_id())
+    hot = lookup(rows, hot_keys, key, "left_semi", at_most=hot_count).withColumn("_source", F.spark_partition_id())
     return ordinary.union(
         number_rows(hot, [key, *order, "_source"], "_place")
         .withColumn("_piece", F.explode(F.sequence(own_piece, last_piece)))

@@ -25,6 +25,15 @@ def split_into_lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), values)
 
 
+def all_pairs(left_lengths: np.ndarray, right_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For two list columns, each pairing of a row's left and right values: the row, and the two places when flattened."""
+    counts = left_lengths.astype(np.int64) * right_lengths
+    rows = np.repeat(np.arange(len(counts)), counts)
+    pair_starts, left_starts, right_starts = (np.cumsum(sizes) - sizes for sizes in (counts, left_lengths, right_lengths))
+    left, right = np.divmod(np.arange(len(rows)) - pair_starts[rows], right_lengths[rows])
+    return rows, left_starts[rows] + left, right_starts[rows] + right
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1. Rows of zeros stay as they are."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -1,55 +1,65 @@
 """Approximate search, for when scoring every query against every item costs too much.
 
-Queries that point the same way want the same items. So the queries are clustered into cells by
-direction, and a cell is scored only against the items whose *affinity*, their score against the
-cell's centre, reaches a cut. Reported scores are exact; the only error is missed matches.
-
-How low the cut must be depends on the vectors, so it is measured rather than guessed: a fixed
-number of probe queries are answered exactly, and the cut is set to keep the wanted share of their
-matches. Vectors without structure thus cost more time, not recall.
+Queries that point the same way want the same items. So the queries are clustered into ``cells``,
+and a cell is scored only against the items whose affinity to it reaches a cut. Reported scores
+are exact; the only error is missed matches.
+
+How low the cut must be depends on the vectors, so it is measured rather than guessed: random
+*probe* queries are answered exactly, and the cut is set to keep the wanted share of their matches.
+There are several probes for each cell, and more are drawn for as long as their matches are too few
+to judge by. Vectors without structure thus cost more time, not recall.
 """
 
+import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.defaults import LIST_LENGTH, MIN_SIMILARITY, SEED
-from shelfrank.functions.matrices import split_into_lists, to_matrix, unit_rows
 from shelfrank.functions.numbers import uniform
-from shelfrank.operators.neighbors import similarities
-from shelfrank.operators.ranking import top_k
+from shelfrank.operators.joins import lookup
+from shelfrank.operators.neighbors import LINK, similarities
 from shelfrank.operators.search import exact
-from shelfrank.operators.search.scoring import Criterion, Vectors, find_matches
+from shelfrank.operators.search.cells import Cells
+from shelfrank.operators.search.scoring import Criterion
 from shelfrank.operators.search.tiles import Tiling, in_one_cell
-from shelfrank.session import cut_lineage
+from shelfrank.session import cut_lineage, small_table
+
+logger = logging.getLogger(__name__)
+
+PROBES_PER_CELL = 8
+
+# The probes' matches are enough once so many of them may be missed.
+_MISSES_TO_JUDGE_BY = 16
+_MARGIN_STEPS = 1000
+_SCORE_STEPS = 100
 
-# These three bound what is collected, to about 130,000 vectors, and the centres sent to tasks.
-_MAX_CELLS = 4096
-_SAMPLE_PER_CELL = 32
-_PROBES = 512
 
-_CLUSTERING_ITERATIONS = 6
-_ROWS_AT_ONCE = 1024
-_AFFINITY_BINS = 1000
-_ROUNDING = 1e-9
+class Search(NamedTuple):
+    """What was ``found``, and the share of all pairs of a query and an item that were scored for it, probes included."""
+
+    found: DataFrame
+    scored_share: float
 
 
 def top_predictions(
     users: DataFrame, products: DataFrame, length: int = LIST_LENGTH, recall: float = 0.96, seed: int = SEED
-) -> DataFrame:
+) -> Search:
     """Lists that hold about ``recall`` of the entries of the exact top lists.
 
     Users whose cell offers them nothing are searched exactly, so nobody loses their list.
     """
     users = exact.with_direction(users)
-    lists = cut_lineage(_top_lists(users, products, Criterion(cosine=False, above=0.0, limit=length), recall, seed))
+    search = _top_lists(users, products, Criterion(cosine=False, above=0.0, limit=length), recall, seed)
+    lists = cut_lineage(search.found)
     unserved = cut_lineage(users.join(lists, users.columns[0], "left_anti"))
-    return lists if unserved.isEmpty() else lists.union(exact.top_predictions(unserved, products, length))
+    if not unserved.isEmpty():
+        lists = lists.union(exact.top_predictions(unserved, products, length))
+    return search._replace(found=lists)
 
 
 def nearest_products(
@@ -58,7 +68,7 @@ def nearest_products(
     length: int = LIST_LENGTH,
     recall: float = 0.96,
     seed: int = SEED,
-) -> DataFrame:
+) -> Search:
     """Lists that hold about ``recall`` of each product's ``length`` most similar others."""
     products = exact.with_direction(products)
     return _top_lists(products, products, Criterion(cosine=True, above=above, limit=length), recall, seed)
@@ -67,140 +77,121 @@ def nearest_products(
 def similar_pairs(
     products: DataFrame,
     above: float = MIN_SIMILARITY,
-    recall: float = 0.88,
+    recall: float = 0.9,
     strong_above: float = 0.7,
-    strong_recall: float = 0.99,
+    strong_recall: float = 0.98,
     seed: int = SEED,
-) -> DataFrame:
+) -> Search:
     """About ``recall`` of the similar pairs, ``strong_recall`` of the very similar, and all pairs of equal vectors.
 
-    Each pair comes once, as (product_id, similar_id, similarity) with the smaller id first.
+    Each pair comes once, as (product_id, similar_id, similarity) with the smaller id first. It is
+    found if the cell of either product wants the other.
     """
     products = exact.with_direction(products)
-    index = _Index.learn(products, Criterion(cosine=True, above=above), seed)
-    if index is None:
-        lists = exact.similar_products(products, above)
-    else:
-        histogram = (
-            index.probe_matches(index.probes, products)
-            .groupBy(F.col("score") > strong_above, F.floor(F.col("affinity") * _AFFINITY_BINS))
-            .count()
-            .toArrow()
-        )
-        is_strong, bins, counts = (column.to_numpy() for column in histogram.columns)
-        if counts[is_strong].sum() < _PROBES:
-            # Too few to judge by. Weaker pairs are harder to find, so they are a safe stand-in.
-            is_strong = np.ones_like(is_strong)
-        cut = min(_cut(bins, counts, recall), _cut(bins[is_strong], counts[is_strong], strong_recall))
-        lists = index.search(products, products, np.full(len(index.centres), cut / _AFFINITY_BINS))
-    return similarities(lists).where(F.col("product_id") < F.col("similar_id"))
-
-
-def _top_lists(queries: DataFrame, items: DataFrame, criterion: Criterion, recall: float, seed: int) -> DataFrame:
-    index = _Index.learn(queries, criterion, seed)
-    if index is None:
-        nobody = Tiling([1], [1], tasks=1)
-        names = queries.columns[0], items.columns[0]
-        return nobody.match_lists(in_one_cell(queries), in_one_cell(items.limit(0)), criterion, names)
-
-    # Some cells score higher than others. So the centres are probed too, and each cell's cut is
-    # set relative to the last entry of its centre's own list.
-    cell_count = len(index.centres)
-    centre_ids = np.iinfo(np.int64).min + np.arange(cell_count)
-    asked = Vectors(np.append(centre_ids, index.probes.ids), np.vstack([index.centres, index.probes.matrix]))
-    best = top_k(index.probe_matches(asked, items), ["probe"], [F.desc("score"), "id"], criterion.limit).toArrow()
-    probe, cell, affinity = (best[name].to_numpy() for name in ("probe", "cell", "affinity"))
-    is_centre = probe < cell_count
-    levels = np.full(cell_count, np.nan)
-    np.fmin.at(levels, probe[is_centre], affinity[is_centre])
-    levels = np.nan_to_num(levels, nan=criterion.above)
-    margins = (affinity - levels[cell])[~is_centre]
-    return index.search(queries, items, levels + _cut(margins, np.ones(len(margins)), recall))
+    index = _Index(products, products, Criterion(cosine=True, above=above), seed)
+    margin = F.greatest(index.affinity("cell", "item"), index.affinity("item_cell", "query"))
+    cut = -math.inf
+    for matches in index.growing_probes():
+        matches = matches.withColumn("item_cell", index.cells.nearest("item"))
+        histogram = matches.groupBy(F.floor(F.col("score") * _SCORE_STEPS), F.floor(margin * _MARGIN_STEPS)).count()
+        scores, margins, counts = (column.to_numpy() for column in histogram.toArrow().columns)
+        # The very similar pairs, topped up with the next best. Those are harder to find, so they are a safe stand-in.
+        enough = _matches_needed(max(recall, strong_recall))
+        is_strong = scores >= min(strong_above * _SCORE_STEPS, -_lowest_after(-scores, counts, enough))
+        cut = min(_cut(margins, counts, recall), _cut(margins[is_strong], counts[is_strong], strong_recall))
+        if counts.sum() > enough:
+            break
+
+    search = index.search(cut / _MARGIN_STEPS)
+    pairs = similarities(search.found).select(F.least(*LINK), F.greatest(*LINK), "similarity").toDF(*LINK, "similarity")
+    return search._replace(found=pairs.distinct())
+
+
+def _top_lists(queries: DataFrame, items: DataFrame, criterion: Criterion, recall: float, seed: int) -> Search:
+    """Some cells score higher than others, so each one's cut is set relative to the last entry of its centre's list."""
+    index = _Index(queries, items, criterion, seed)
+    levels = index.last_scores_of_centres()
+    unit, cut = float(np.abs(levels).max(initial=0)) or 1.0, -math.inf
+    table = small_table(queries.sparkSession, list(enumerate(levels.tolist())), "cell int, level double")
+    for matches in index.growing_probes():
+        margin = F.asinh((index.affinity("cell", "item") - F.col("level")) / unit)
+        histogram = lookup(matches, table, "cell", at_most=len(levels)).groupBy(F.floor(margin * _MARGIN_STEPS)).count()
+        margins, counts = (column.to_numpy() for column in histogram.toArrow().columns)
+        cut = _cut(margins, counts, recall)
+        if counts.sum() > _matches_needed(recall):
+            break
+    return index.search(levels + unit * math.sinh(cut / _MARGIN_STEPS))
+
+
+def _matches_needed(recall: float) -> float:
+    return _MISSES_TO_JUDGE_BY / (1 - recall) if recall < 1 else math.inf
 
 
 def _cut(values: np.ndarray, counts: np.ndarray, recall: float) -> float:
     """The highest value that ``recall`` of the probes' matches reach, less two standard errors."""
     expected_misses = (1 - recall) * counts.sum()
-    allowed_misses = expected_misses - 2 * math.sqrt(expected_misses)
-    if allowed_misses <= 0:
-        return -math.inf
+    return _lowest_after(values, counts, expected_misses - 2 * math.sqrt(expected_misses))
+
+
+def _lowest_after(values: np.ndarray, counts: np.ndarray, skipped: float) -> float:
+    """The lowest of the counted values once so many of the lowest are skipped; infinite if none is left."""
     order = np.argsort(values)
-    return values[order][np.searchsorted(counts[order].cumsum(), allowed_misses, side="right")]
+    return np.append(values[order], math.inf)[np.searchsorted(counts[order].cumsum(), skipped, side="right")]
 
 
-@dataclass(frozen=True)
 class _Index:
-    """The centres of the cells, and the queries by which the cut is measured."""
-
-    criterion: Criterion
-    centres: np.ndarray
-    probes: Vectors
-
-    @classmethod
-    def learn(cls, queries: DataFrame, criterion: Criterion, seed: int) -> "_Index | None":
-        """Cluster a sample of bounded size by spherical k-means. None if there are no queries."""
-        count = queries.count()
-        if not count:
-            return None
-        cell_count = min(_MAX_CELLS, math.ceil(math.sqrt(count) / 4))
-        is_sample = uniform(seed, "id") < cell_count * _SAMPLE_PER_CELL / count
-        is_probe = uniform(seed + 1, "id") < _PROBES / count
-        drawn = in_one_cell(queries).where(is_sample | is_probe)
-        drawn = drawn.withColumns({"is_sample": is_sample, "is_probe": is_probe}).toArrow()
-        sample = unit_rows(Vectors.from_arrow(drawn.filter(drawn["is_sample"])).matrix)
-        centres = np.random.default_rng(seed).permutation(np.unique(sample, axis=0))[:cell_count]
-        for _ in range(_CLUSTERING_ITERATIONS):
-            pulled = centres.copy()
-            np.add.at(pulled, _nearest(sample, centres), sample)
-            centres = unit_rows(pulled)
-        return cls(criterion, centres, Vectors.from_arrow(drawn.filter(drawn["is_probe"])))
-
-    def probe_matches(self, probes: Vectors, items: DataFrame) -> DataFrame:
-        """The exact matches of ``probes`` within each batch of items, with their affinity to the probe's cell."""
-        cells = _nearest(probes.matrix, self.centres)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in map(Vectors.from_arrow, batches):
-                scaled = self._as_scored(batch.matrix)
-                for found in find_matches(probes, batch, self.criterion):
-                    used, position = np.unique(cells[found.query], return_inverse=True)
-                    affinity = (self.centres[used] @ scaled.T)[position, found.item]
-                    columns = [found.query, cells[found.query], batch.ids[found.item], found.score, affinity]
-                    yield pa.record_batch(columns, names=["probe", "cell", "id", "score", "affinity"])
-
-        schema = "probe bigint, cell bigint, id bigint, score double, affinity double"
-        return in_one_cell(items).mapInArrow(run, schema)
-
-    def search(self, queries: DataFrame, items: DataFrame, cuts: np.ndarray) -> DataFrame:
-        """Score each cell's queries against the items whose affinity reaches that cell's cut."""
-
-        @F.arrow_udf("int")
-        def own_cell(features: pa.Array) -> pa.Array:
-            return pa.array(_nearest(to_matrix(features), self.centres), pa.int32())
-
-        @F.arrow_udf("array<int>")
-        def interested_cells(features: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._cells_wanting(chunk, cuts) for chunk in _in_chunks(to_matrix(features))])
-
-        names = queries.columns[0], items.columns[0]
-        queries = in_one_cell(queries).withColumn("cell", own_cell("features"))
-        items = in_one_cell(items).withColumn("cell", F.explode(interested_cells("features")))
-        return Tiling.measure(queries, items, len(self.centres)).match_lists(queries, items, self.criterion, names)
-
-    def _cells_wanting(self, items: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
-        affinity = self._as_scored(items) @ self.centres.T
-        # A product always goes to its own cell too, where any copies of it are.
-        needed = np.minimum(cuts, affinity.max(axis=1, keepdims=True)) if self.criterion.cosine else cuts
-        is_wanted = affinity >= needed - _ROUNDING
-        return split_into_lists(pa.array(np.nonzero(is_wanted)[1], pa.int32()), is_wanted.sum(axis=1))
-
-    def _as_scored(self, items: np.ndarray) -> np.ndarray:
-        return unit_rows(items) if self.criterion.cosine else items
-
-
-def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([(chunk @ centres.T).argmax(axis=1) for chunk in _in_chunks(vectors)])
-
-
-def _in_chunks(vectors: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(vectors, len(vectors) // _ROWS_AT_ONCE + 1)
+    """One search: the cells of its queries, its probes, and the count of the pairs that it has scored."""
+
+    def __init__(self, queries: DataFrame, items: DataFrame, criterion: Criterion, seed: int):
+        self._names = queries.columns[0], items.columns[0]
+        self._queries, self._items = in_one_cell(queries), in_one_cell(items)
+        self._criterion, self._lot = criterion, uniform(seed + 1, "id")
+        self._query_count, self._item_count = queries.count(), items.count()
+        self.cells = Cells.fit(queries, self._query_count, seed)
+        self._probed_share = 0.0
+        self._probe_lists = self._exact_lists(self._queries.limit(0), 0)
+
+    def affinity(self, cell: str, features: str) -> Column:
+        return self.cells.affinity(cell, features, self._criterion.cosine)
+
+    def growing_probes(self) -> Iterator[DataFrame]:
+        """The exact matches of ever more probes: ``score``, the vectors ``query`` and ``item``, and the query's ``cell``."""
+        while self._query_count and self._probed_share < 1:
+            share = min(1.0, 2 * self._probed_share or PROBES_PER_CELL * len(self.cells) / self._query_count)
+            probes = self._queries.where((self._lot >= self._probed_share) & (self._lot < share))
+            lists = self._exact_lists(probes, (share - self._probed_share) * self._query_count)
+            self._probe_lists, self._probed_share = self._probe_lists.union(cut_lineage(lists)), share
+
+            asked = self._queries.where(self._lot < share).select("id", F.col("features").alias("query"))
+            matches = self._probe_lists.toDF("id", "recommends").join(asked, "id")
+            matches = matches.withColumn("cell", self.cells.nearest("query"))
+            matches = matches.select("cell", "query", F.inline("recommends").alias("item_id", "score"))
+            yield lookup(matches, self._items.select("id", "features").toDF("item_id", "item"), "item_id")
+
+    def last_scores_of_centres(self) -> np.ndarray:
+        """For each cell, the lowest score in the list that its centre would get as a query."""
+        first_id = np.iinfo(np.int64).min
+        centres = [(0, first_id + cell, centre) for cell, centre in enumerate(self.cells.centres.tolist())]
+        centres = small_table(self._items.sparkSession, centres, "cell int, id bigint, features array<float>")
+        lists = self._exact_lists(centres, len(self.cells))
+        levels = np.full(len(self.cells), self._criterion.above)
+        for id_, score in lists.select(self._names[0], F.array_min("recommends.score")).collect():
+            levels[id_ - first_id] = score
+        return levels
+
+    def search(self, cuts: np.ndarray | float) -> Search:
+        """Score each cell's queries against the items whose affinity reaches its cut. Probes keep their exact lists."""
+        lists, share = self._probe_lists, self._probed_share
+        if 0 < share < 1:
+            queries = self._queries.where(self._lot >= share).withColumn("cell", self.cells.nearest("features"))
+            wanted = self.cells.wanting("features", cuts, self._criterion.cosine)
+            items = self._items.withColumn("cell", F.explode(wanted))
+            tiling = Tiling.measure(queries, items, len(self.cells))
+            lists = lists.union(tiling.match_lists(queries, items, self._criterion, self._names))
+            share += tiling.pairs / (self._query_count * self._item_count)
+        logger.info("Probed %.1f%% of the queries, and scored %.1f%% of all pairs", 100 * self._probed_share, 100 * share)
+        return Search(lists, share)
+
+    def _exact_lists(self, queries: DataFrame, count: float) -> DataFrame:
+        tiling = Tiling.for_sizes(queries.sparkSession, np.array([[count], [self._item_count]]))
+        return tiling.match_lists(queries, self._items if count else self._items.limit(0), self._criterion, self._names)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from shelfrank.defaults import LIST_LENGTH, MIN_SIMILARITY
 from shelfrank.functions.numbers import total
 from shelfrank.functions.vectors import is_nonzero
-from shelfrank.operators.search.scoring import Criterion, Vectors, count_similar
-from shelfrank.operators.search.tiles import BLOCK_SIZE, Tiling, in_one_cell
+from shelfrank.operators.search.scoring import Criterion, count_similar
+from shelfrank.operators.search.tiles import BLOCK_SIZE, Tile, Tiling, in_one_cell
 
 SWEEP_PERCENTS = (30, 40, 50, 60, 70, 80, 90)
 
@@ -49,10 +49,25 @@ def similar_products(
     items = in_one_cell(with_direction(products))
     queries = items if only_for is None else in_one_cell(with_direction(only_for))
     criterion = Criterion(cosine=True, above=above, limit=length)
-    tiling = Tiling.measure(queries, items, block_size=block_size)
+    tiling = Tiling.measure(queries, items, block_size=block_size, whole_lists=length is None)
     return tiling.match_lists(queries, items, criterion, ("product_id", "product_id"))
 
 
+def list_heads(
+    products: DataFrame, depths: DataFrame, above: float = MIN_SIMILARITY, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """For each (product_id, depth), the first ``depth`` entries of the product's list in ``similar_products``."""
+    products = with_direction(products)
+    # Queries with the same limit are searched together, so there are few different limits.
+    limit = F.pow(4, F.ceil(F.log2("depth") / 2)).cast("bigint")
+    queries = products.join(depths, "product_id").select(F.lit(0), "product_id", "features", limit)
+    queries, items = queries.toDF("cell", "id", "features", "limit"), in_one_cell(products)
+    tiling = Tiling.measure(queries, items, block_size=block_size)
+    lists = tiling.match_lists(queries, items, Criterion(cosine=True, above=above), ("product_id", "product_id"))
+    head = F.slice("recommends", 1, F.least("depth", F.size("recommends")).cast("int"))
+    return lists.join(depths, "product_id").select("product_id", head.alias("recommends"))
+
+
 def threshold_sweep(
     products: DataFrame, percents: Sequence[int] = SWEEP_PERCENTS, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
@@ -60,9 +75,9 @@ def threshold_sweep(
     percents = sorted(set(percents))
     columns = [f"length{number}" for number in range(len(percents))]
 
-    def list_lengths(queries: Vectors, items: Vectors, _: np.ndarray) -> Iterator[pa.RecordBatch]:
-        table = count_similar(queries, items, [percent / 100 for percent in percents])
-        yield pa.record_batch([queries.ids, *table.T], names=["id", *columns])
+    def list_lengths(tile: Tile) -> Iterator[pa.RecordBatch]:
+        table = count_similar(tile.queries, tile.items, [percent / 100 for percent in percents])
+        yield pa.record_batch([tile.queries.ids, *table.T], names=["id", *columns])
 
     def summary(percent: int, length: str) -> Column:
         return F.struct(F.lit(percent), total(length), F.count(F.nullifzero(length)), F.zeroifnull(F.max(length)))

@@ -87,6 +87,20 @@ def count_similar(queries: Vectors, items: Vectors, thresholds: Sequence[float])
     return bands.sum(axis=1, keepdims=True) - bands.cumsum(axis=1)[:, :-1]
 
 
+def pair_cosines(vectors: Vectors, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The rounded cosines of single pairs of rows, to the last digit as in any list."""
+    vectors = vectors.unit()
+    return _rounded(_dot_products(vectors, vectors, left, right))
+
+
+def best_per_row(scores: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the ``limit`` highest positive scores in each row. Ties after rounding go to the left."""
+    row, column = _where(scores > np.maximum(_at_most_kth_best(scores, limit) - 2 * _TICK, 0)[:, None])
+    order = np.lexsort([-_rounded(scores[row, column]), row])
+    order = order[np.arange(len(row)) - np.searchsorted(row, row) < limit]
+    return row[order], column[order]
+
+
 def score_floors(queries: Vectors, some_items: Vectors, criterion: Criterion, excluded: np.ndarray) -> np.ndarray:
     """For each query a dot product that all its matches reach, judging by some of the items alone."""
     chunks = _score_chunks(queries, some_items, excluded, _PAIRS_AT_ONCE)
@@ -97,7 +111,7 @@ def score_floors(queries: Vectors, some_items: Vectors, criterion: Criterion, ex
 def _best_few(queries: Vectors, items: Vectors, criterion: Criterion, excluded: np.ndarray) -> Iterator[Matches]:
     for query, item in _contenders(queries, items, criterion, excluded):
         score = _dot_products(queries, items, query, item)
-        merit = np.floor(score * _TICKS_PER_UNIT + 0.5) / _TICKS_PER_UNIT if criterion.round_ties else score
+        merit = _rounded(score) if criterion.round_ties else score
         score = merit if criterion.cosine else score
         order = np.lexsort([-merit, query])
         order = order[score[order] > criterion.above]
@@ -191,6 +205,10 @@ def _dot_products(queries: Vectors, items: Vectors, query: np.ndarray, item: np.
     return np.concatenate([(queries.matrix[rows] * items.matrix[columns]).sum(axis=1) for rows, columns in parts])
 
 
+def _rounded(scores: np.ndarray) -> np.ndarray:
+    return np.floor(scores * _TICKS_PER_UNIT + 0.5) / _TICKS_PER_UNIT
+
+
 def _where(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Like ``nonzero`` for a matrix, and several times faster."""
     return np.divmod(np.flatnonzero(mask), mask.shape[1])

@@ -8,11 +8,12 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.entries import best_first
@@ -25,10 +26,24 @@ from shelfrank.session import task_slots
 # Vectors per block. At rank 50 a full tile takes 50 MB, and up to twenty seconds of one core.
 BLOCK_SIZE = 2**16
 
+# A list without a limit can be as long as the catalogue, so merging its parts would shuffle far more than
+# the vectors. Tasks that make such lists take so many blocks of items at once, and fewer queries.
+BLOCKS_PER_WHOLE_LIST = 16
+
 _MAX_TASKS = 100_000
 _QUERY, _ITEM, _EXCLUDED = range(3)
 
-TileFunction = Callable[[Vectors, Vectors, np.ndarray], Iterator[pa.RecordBatch]]
+
+class Tile(NamedTuple):
+    """What one task compares. ``excluded`` has query ids above item ids; ``limits`` is each query's own, or 0."""
+
+    queries: Vectors
+    items: Vectors
+    excluded: np.ndarray
+    limits: np.ndarray
+
+
+TileFunction = Callable[[Tile], Iterator[pa.RecordBatch]]
 
 
 def in_one_cell(vectors: DataFrame) -> DataFrame:
@@ -40,30 +55,46 @@ def in_one_cell(vectors: DataFrame) -> DataFrame:
 class Tiling:
     """Per cell, into how many blocks its queries and items are cut. Only the same cell's meet.
 
-    The vectors to be tiled are rows of (cell, id, features), with cells numbered from 0.
+    The vectors to be tiled are rows of (cell, id, features), with cells numbered from 0. Queries
+    may also have a ``limit`` of their own for the length of their list.
     """
 
     query_blocks: Sequence[int]
     item_blocks: Sequence[int]
     tasks: int
+    pairs: float
 
     @classmethod
     def measure(
-        cls, queries: DataFrame, items: DataFrame, cell_count: int = 1, block_size: int = BLOCK_SIZE
+        cls,
+        queries: DataFrame,
+        items: DataFrame,
+        cell_count: int = 1,
+        block_size: int = BLOCK_SIZE,
+        whole_lists: bool = False,
     ) -> "Tiling":
-        """Count both sides, and cut them into blocks that fit a task and keep the cluster busy."""
+        """Count both sides, and tile them."""
         sides = queries.select(F.lit(_QUERY).alias("side"), "cell").union(items.select(F.lit(_ITEM), "cell"))
         sizes = np.ones((2, cell_count))
         for side, cell, count in sides.groupBy("side", "cell").count().collect():
             sizes[side, cell] = count
+        return cls.for_sizes(queries.sparkSession, sizes, block_size, whole_lists)
+
+    @classmethod
+    def for_sizes(
+        cls, spark: SparkSession, sizes: np.ndarray, block_size: int = BLOCK_SIZE, whole_lists: bool = False
+    ) -> "Tiling":
+        """Blocks that fit a task and keep the cluster busy. ``sizes`` has each cell's queries above its items."""
+        sizes = np.maximum(sizes, 1.0)
         pairs = sizes.prod(axis=0)
-        tasks = min(_MAX_TASKS, max(task_slots(queries.sparkSession), math.ceil(pairs.sum() / block_size**2)))
+        tasks = min(_MAX_TASKS, max(task_slots(spark), math.ceil(pairs.sum() / block_size**2)))
         tasks_per_cell = pairs / pairs.sum() * tasks
-        query_blocks, item_blocks = np.ceil(sizes / block_size)
+        stretch = BLOCKS_PER_WHOLE_LIST if whole_lists else 1
+        query_blocks, item_blocks = np.ceil(sizes / [[block_size], [block_size * stretch]])
         query_blocks = np.maximum(query_blocks, tasks_per_cell // item_blocks)
         # Items that fit one block stay in one, which saves merging the lists afterwards.
         item_blocks = np.where(item_blocks > 1, np.maximum(item_blocks, tasks_per_cell // query_blocks), 1)
-        return cls(query_blocks.astype(int).tolist(), item_blocks.astype(int).tolist(), tasks)
+        return cls(query_blocks.astype(int).tolist(), item_blocks.astype(int).tolist(), tasks, pairs.sum())
 
     def apply(
         self,
@@ -82,7 +113,8 @@ class Tiling:
             )
             if its_queries.num_rows and its_items.num_rows:
                 pairs = np.array([pairs["id"].to_numpy(), pairs["item_id"].to_numpy()], np.int64)
-                yield from function(Vectors.from_arrow(its_queries), Vectors.from_arrow(its_items), pairs)
+                limits = its_queries.select(["id", "limit"]).sort_by("id")["limit"].fill_null(0).to_numpy()
+                yield from function(Tile(Vectors.from_arrow(its_queries), Vectors.from_arrow(its_items), pairs, limits))
 
         tiles = self._dealt(queries, items, excluded).repartitionById(self.tasks, "tile")
         return tiles.groupBy("tile").applyInArrow(run, schema)
@@ -98,9 +130,9 @@ class Tiling:
         """The non-empty list ``recommends`` of each query, with query and item ids called by ``names``."""
         query_id, item_id = names
 
-        def lists(tile_queries: Vectors, tile_items: Vectors, pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
-            for asking, offered in worth_scoring(tile_queries, tile_items, criterion, pairs):
-                for found in find_matches(asking, offered, criterion, pairs):
+        def lists(tile: Tile) -> Iterator[pa.RecordBatch]:
+            for asking, offered, own_criterion in _searches(tile, criterion):
+                for found in find_matches(asking, offered, own_criterion, tile.excluded):
                     lengths = np.bincount(found.query)
                     owners = np.flatnonzero(lengths)
                     entries = pa.StructArray.from_arrays([offered.ids[found.item], found.score], [item_id, "score"])
@@ -129,14 +161,24 @@ class Tiling:
             return table.select("*", F.lit(role).alias("role"), row.alias("row"), column.alias("column"))
 
         dealt = placed(queries, _QUERY, _own_block("id", rows), _every_block(columns))
-        dealt = dealt.union(placed(items, _ITEM, _every_block(rows), _own_block("id", columns)))
+        dealt_items = placed(items, _ITEM, _every_block(rows), _own_block("id", columns))
+        dealt = dealt.unionByName(dealt_items.withColumn("limit", F.lit(0).cast("bigint")), allowMissingColumns=True)
         dealt = dealt.withColumn("item_id", F.lit(None).cast("bigint"))
         if excluded is not None:
             pairs = placed(excluded, _EXCLUDED, _own_block("id", rows), _own_block("item_id", columns))
             # Spark takes quadratic time to convert a run of null arrays to Arrow, but not one of empty arrays.
-            dealt = dealt.unionByName(pairs.withColumn("features", F.array()))
+            dealt = dealt.unionByName(pairs.withColumn("features", F.array()), allowMissingColumns=True)
         tile = first_tile + F.col("row") * columns + F.col("column")
-        return dealt.select(tile.cast("int").alias("tile"), "role", "id", "item_id", "features")
+        return dealt.select(tile.cast("int").alias("tile"), "role", "id", "item_id", "limit", "features")
+
+
+def _searches(tile: Tile, criterion: Criterion) -> Iterator[tuple[Vectors, Vectors, Criterion]]:
+    """Groups of a tile's queries that have the same limit, each with the items that are worth scoring for it."""
+    for limit in np.unique(tile.limits).tolist():
+        own_criterion = criterion._replace(limit=limit or criterion.limit)
+        queries = tile.queries.take(np.flatnonzero(tile.limits == limit))
+        for asking, offered in worth_scoring(queries, tile.items, own_criterion, tile.excluded):
+            yield asking, offered, own_criterion
 
 
 def _own_block(id_column: str, block_count: Column) -> Column:

@@ -1,16 +1,21 @@
 """Exact search against brute force, and the recall of approximate search."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfrank.functions.matrices import to_lists
 from shelfrank.operators.factorization.model import FactorModel
+from shelfrank.operators.lists import plain_lists
 from shelfrank.operators.ratings import rated_pairs
-from shelfrank.operators.search import exact
+from shelfrank.operators.search import approximate, exact
 from shelfrank.operators.search.pruning import worth_scoring
 from shelfrank.operators.search.scoring import Criterion, Vectors, find_matches
+from shelfrank.operators.search.sparse import nearest_by_features
 from shelfrank.plans import saved_model, similarity
+from shelfrank.session import cut_lineage
 from shelfrank.sources.inputs import Inputs
 from tests import brute_force, shops
 from tests.compare import rows_of
@@ -40,10 +45,41 @@ def test_top_lists_are_merged_across_many_tiles(spark, model, awkward_shop):
     assert_lists(exact.top_predictions(model.users, model.products, 5, rated, block_size=16), expected)
 
 
-@pytest.mark.parametrize("length", [None, 4])
-def test_similar_products_are_merged_across_many_tiles(model, length):
+@pytest.mark.parametrize(("length", "block_size"), [(None, 16), (None, 3), (4, 16)])
+def test_similar_products_are_merged_across_many_tiles(model, length, block_size):
     expected = brute_force.similar_lists(brute_force.vectors_of(model.products), length)
-    assert_lists(exact.similar_products(model.products, length=length, block_size=16), expected)
+    assert_lists(exact.similar_products(model.products, length=length, block_size=block_size), expected)
+
+
+def test_uncapped_lists_over_several_blocks_shuffle_only_vectors(model, capsys):
+    exact.similar_products(model.products, block_size=16).explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("FlatMapGroupsInArrow")[0]
+
+
+def test_each_list_head_has_its_own_depth_across_many_tiles(spark, model):
+    whole = brute_force.similar_lists(brute_force.vectors_of(model.products))
+    depths = {id_: 1 + id_ % 40 for id_ in list(whole)[::2]}
+    heads = exact.list_heads(model.products, spark.createDataFrame(depths.items(), ["product_id", "depth"]), block_size=16)
+    assert_lists(heads, {id_: whole[id_][:depth] for id_, depth in depths.items()})
+
+
+@pytest.mark.parametrize("block_size", [1, 100])
+def test_a_score_exactly_between_two_ticks_rounds_up_in_one_tile_as_in_many(spark, block_size):
+    user = spark.createDataFrame([(1, [1.0])], "user_id bigint, features array<double>")
+    scores = [2**-10, 0.000976563, 0.000976563, 0.000976563]
+    products = spark.createDataFrame([(n, [x]) for n, x in enumerate(scores)], "product_id bigint, features array<double>")
+    assert_lists(exact.top_predictions(user, products, block_size=block_size), {1: list(enumerate(scores))})
+
+
+def test_sparse_neighbours_across_many_tiles_equal_those_of_dense_vectors(spark):
+    dice = np.random.default_rng(4)
+    weights = dice.integers(1, 3, (60, 40)) * (dice.random((60, 40)) < 0.06)
+    # One feature that most products have, and one product that has every feature.
+    weights[:45, 0] = weights[7] = 1
+    entries = [(int(id_), int(feature), float(weights[id_, feature])) for id_, feature in np.argwhere(weights)]
+    lists = nearest_by_features(spark.createDataFrame(entries, ["product_id", "feature", "weight"]), 5, block_size=8)
+    units = brute_force.unit(dict(enumerate(weights)))
+    assert_lists(plain_lists(lists), brute_force.top_lists(units, units, 5, excluded=frozenset(zip(units, units))))
 
 
 def test_the_threshold_sweep_does_not_depend_on_the_tiles(model):
@@ -162,3 +198,24 @@ def test_approximate_pairs_are_true_and_miss_few(spark, shop, request):
 )
 def test_approximate_search_of_nothing_finds_nothing(spark, empty_shop, query):
     assert query(spark, empty_shop).count() == 0
+
+
+def sparse_catalogue(spark, size: int):
+    """Products that are unlike all others, but for a fifth of them which come in families of four; and their cosines."""
+    dice = np.random.default_rng(size)
+    matrix = dice.normal(size=(size, 50))
+    matrix[: size // 5] = 0.5 * matrix[: size // 5] + np.repeat(dice.normal(size=(size // 20, 50)), 4, axis=0)
+    matrix = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
+    products = spark.createDataFrame(pa.table({"product_id": np.arange(size), "features": to_lists(matrix)}))
+    return cut_lineage(products), np.triu(matrix[: size // 5] @ matrix[: size // 5].T, 1)
+
+
+def test_a_sparse_catalogue_keeps_its_recall_and_the_scored_share_falls_as_it_grows(spark):
+    shares = []
+    for size in (4000, 24_000):
+        products, cosines = sparse_catalogue(spark, size)
+        pairs, lists = approximate.similar_pairs(products, 0.7), approximate.nearest_products(products, 0.7)
+        assert pairs.found.count() >= 0.95 * (cosines > 0.7).sum()
+        assert sum(len(row.recommends) for row in lists.found.collect()) >= 0.9 * 2 * (cosines > 0.7).sum()
+        shares.append(np.array([pairs.scored_share, lists.scored_share]))
+    assert (shares[1] < 0.6 * shares[0]).all()

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one user or product holds a large part of the rows."""
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -10,7 +11,7 @@ from shelfrank.functions.numbers import is_one_of
 from shelfrank.session import cut_lineage
 
 # Up to this many ids are written into a filter, and up to this many, some 64 MB, are broadcast.
-MAX_FILTER_IDS = 2_000
+MAX_FILTER_IDS = 20_000
 MAX_BROADCAST_IDS = 2_000_000
 
 
@@ -40,26 +41,29 @@ def _with_unknown_partitioning(table: DataFrame, key: str) -> DataFrame:
 
 
 class IdSet:
-    """The values in a one-column DataFrame of ``at_most`` so many rows, such as a micro-batch's users."""
+    """The values in a one-column DataFrame, such as a micro-batch's users; of ``at_most`` so many rows, if known."""
 
-    def __init__(self, ids: DataFrame, at_most: int):
+    def __init__(self, ids: DataFrame, at_most: int | None = None):
         self._ids = ids
-        self._at_most = at_most
+        self._at_most = math.inf if at_most is None else at_most
+
+    @cached_property
+    def listed(self) -> set[int] | None:
+        """The distinct ids, unless there are more than fit a filter."""
+        ids = self._ids if self._at_most <= MAX_FILTER_IDS else self._ids.distinct().limit(MAX_FILTER_IDS + 1)
+        found = set(ids.toArrow().column(0).to_pylist())
+        return found - {None} if len(found) <= MAX_FILTER_IDS else None
 
     def narrow(self, table: DataFrame, column: str) -> DataFrame:
         """The rows of a large table whose ``column`` holds one of the ids.
 
-        A few ids become a filter, with which the scan skips the row groups that don't hold them.
+        Listed ids become a filter, with which the scan skips the row groups that don't hold them.
         More are broadcast, so that ``table`` is at least not shuffled. Beyond that it is a join.
         """
-        if self._at_most <= MAX_FILTER_IDS:
-            return table.where(is_one_of(column, self._collected))
+        if self.listed is not None:
+            return table.where(is_one_of(column, self.listed))
         return lookup(table, self._distinct.toDF(column), column, "left_semi", at_most=self._distinct_at_most)
 
-    @cached_property
-    def _collected(self) -> set[int]:
-        return {id_ for (id_,) in self._ids.collect()}
-
     @cached_property
     def _distinct(self) -> DataFrame:
         return cut_lineage(self._ids.distinct())

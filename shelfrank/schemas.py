@@ -24,7 +24,7 @@ class TableSpec:
 
     Attributes:
         key: The columns that identify a row, for a table that is upserted into.
-        cluster_by: Columns by which rows are brought together and sorted before writing.
+        bucket_by: The column by whose hash the rows are dealt into subfolders, and by which they are sorted there.
         lookup_by: Columns with Bloom filters, which let a search by id skip row groups.
         long_lists: Whether a row may hold a list as long as the catalogue.
     """
@@ -32,7 +32,7 @@ class TableSpec:
     name: str
     schema: str
     key: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
+    bucket_by: str | None = None
     lookup_by: tuple[str, ...] = ()
     long_lists: bool = False
 
@@ -42,13 +42,16 @@ _PRODUCT = ("product_id",)
 _PAIR = ("user_id", "product_id")
 
 # Loaded files and later deliveries.
-PRODUCTS = TableSpec("products", PRODUCT, cluster_by=_PRODUCT, lookup_by=_PRODUCT)
-RATINGS = TableSpec("ratings", RATING, cluster_by=_USER, lookup_by=_PAIR)
-USERS = TableSpec("users", USER, cluster_by=_USER, lookup_by=_USER)
+PRODUCTS = TableSpec("products", PRODUCT, bucket_by="product_id", lookup_by=_PRODUCT)
+RATINGS = TableSpec("ratings", RATING, bucket_by="user_id", lookup_by=_USER)
+RATINGS_BY_PRODUCT = TableSpec("ratings_by_product", RATING, bucket_by="product_id", lookup_by=_PRODUCT)
+USERS = TableSpec("users", USER, bucket_by="user_id", lookup_by=_USER)
 REJECTED_LINES = TableSpec("rejected_lines", REJECTED_LINE)
 REJECTED_DELIVERY_LINES = TableSpec("rejected_delivery_lines", f"delivery string, {REJECTED_LINE}")
 CATALOGUE = TableSpec("catalogue", PRODUCT, key=_PRODUCT, lookup_by=_PRODUCT)
-LATEST_RATINGS = TableSpec("latest_ratings", f"{RATING}, from_stream boolean", key=_PAIR, lookup_by=_USER)
+LATEST_RATINGS = TableSpec(
+    "latest_ratings", f"{RATING}, from_stream boolean", key=_PAIR, bucket_by="user_id", lookup_by=_USER
+)
 
 # Statistics.
 MONTHLY_POPULARITY = TableSpec(
@@ -69,8 +72,18 @@ SEARCH_RESULTS = TableSpec(
 OFFLINE_LISTS = TableSpec("offline_lists", USER_LIST, lookup_by=_USER)
 PRODUCT_LISTS = TableSpec("product_lists", PRODUCT_LIST, key=_PRODUCT, lookup_by=_PRODUCT, long_lists=True)
 
+# Related products without a model.
+ALSO_LIKED_LISTS = TableSpec(
+    "also_liked_lists",
+    "product_id bigint, recommends array<struct<product_id:bigint,score:double,shared_fans:bigint>>",
+    lookup_by=_PRODUCT,
+)
+CATALOGUE_LISTS = TableSpec("catalogue_lists", PRODUCT_LIST, lookup_by=_PRODUCT)
+
 # Lists for the shop front.
-ONLINE_LISTS = TableSpec("online_lists", f"{USER_LIST}, message_id bigint", key=_USER, lookup_by=_USER)
+ONLINE_LISTS = TableSpec(
+    "online_lists", f"{USER_LIST}, message_id bigint, sent_at bigint", key=_USER, bucket_by="user_id", lookup_by=_USER
+)
 BACKFILLED_LISTS = TableSpec(
     "backfilled_lists",
     "user_id bigint, recommends array<struct<product_id:bigint,score:double,good_count:int,bad_count:int>>",
@@ -88,7 +101,7 @@ FEEDS = TableSpec(
     "product_name:string,image_url:string,avg_score:double>>",
     lookup_by=_USER,
 )
-RECENT_CACHE = TableSpec("recent_cache", CACHE_LIST)
+RECENT_CACHE = TableSpec("recent_cache", CACHE_LIST, bucket_by="cache_key", lookup_by=("cache_key",))
 
 # Output and state of the streaming jobs.
 STREAMED_RATINGS = TableSpec("streamed_ratings", f"message_id bigint, {RATING}")
@@ -98,17 +111,19 @@ RECENTS = TableSpec(
     "recents",
     "user_id bigint, recents array<struct<rated_at:int,product_id:bigint,score:double>>",
     key=_USER,
+    bucket_by="user_id",
     lookup_by=_USER,
 )
 STATEFUL_RECENTS = replace(RECENTS, name="stateful_recents")
 RECENT_MESSAGES = TableSpec(
     "recent_messages",
-    "user_id bigint, recents array<struct<message_id:bigint,product_id:bigint,score:double>>",
+    "user_id bigint, recents array<struct<turn:struct<sent_at:bigint,message_id:bigint>,product_id:bigint,score:double>>",
     key=_USER,
+    bucket_by="user_id",
     lookup_by=_USER,
 )
 RATED_PRODUCTS = TableSpec(
-    "rated_products", "user_id bigint, product_id bigint", key=_PAIR, cluster_by=_USER, lookup_by=_USER
+    "rated_products", "user_id bigint, product_id bigint", key=_PAIR, bucket_by="user_id", lookup_by=_USER
 )
 LIST_LOG = TableSpec("list_log", f"message_id bigint, {USER_LIST}")
 HOURLY_TOTALS = TableSpec(

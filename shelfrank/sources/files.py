@@ -1,15 +1,27 @@
-"""Parquet folders on whichever file system their path names."""
+"""Parquet folders on whichever file system their path names.
+
+A bucketed table has subfolders such as ``bucket=3of64``, by the CRC-32 of a column as text. A search
+for some values lists and opens only their buckets, however large the rest of the table is.
+"""
 
 import logging
+import zlib
+from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.schemas import TableSpec
+from shelfrank.session import task_slots
 
 logger = logging.getLogger(__name__)
 
+# The session setting for the number of buckets. Without it, a table gets one for each core of the cluster.
+BUCKETS = "spark.shelfrank.buckets"
+_MIN_BUCKETS = 8
+
 _OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
@@ -19,41 +31,60 @@ _OPTIONS = {
 _LONG_LIST_OPTIONS = {"parquet.block.size": str(16 * 2**20), "parquet.page.size.row.check.min": "1"}
 
 
-def write_folder(rows: DataFrame, spec: TableSpec, path: str) -> None:
+def write_folder(rows: DataFrame, spec: TableSpec, path: str, buckets: int | None = None) -> None:
     """Overwrite a folder with the columns that ``spec`` declares, laid out for its lookups."""
-    rows = rows.select(StructType.fromDDL(spec.schema).names)
-    if spec.cluster_by:
-        # Unlike a repartition, a rebalance splits the partition of a hot id.
-        rows = rows.hint("rebalance", *spec.cluster_by).sortWithinPartitions(*spec.cluster_by)
+    spark, rows, subfolders = rows.sparkSession, rows.select(StructType.fromDDL(spec.schema).names), []
+    buckets = buckets or int(spark.conf.get(BUCKETS, None) or max(_MIN_BUCKETS, task_slots(spark)))
+    if spec.bucket_by and buckets > 1:
+        number = F.crc32(F.col(spec.bucket_by).cast("string").cast("binary")) % buckets
+        rows, subfolders = rows.withColumn("bucket", F.concat(F.zeroifnull(number), F.lit(f"of{buckets}"))), ["bucket"]
+        # Unlike a repartition, a rebalance splits the bucket of a hot id.
+        rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", spec.bucket_by)
     options = _OPTIONS | {f"parquet.bloom.filter.enabled#{column}": "true" for column in spec.lookup_by}
     if spec.long_lists:
         options |= _LONG_LIST_OPTIONS
-    rows.write.options(**options).parquet(path, mode="overwrite")
+    rows.write.options(partitionOverwriteMode="static", **options).parquet(path, "overwrite", subfolders)
     logger.debug("Wrote %s", path)
 
 
-def read_folders(spark: SparkSession, spec: TableSpec, paths: list[str]) -> DataFrame:
-    """The rows in any number of folders, none included."""
+def read_folders(spark: SparkSession, spec: TableSpec, paths: list[str], holding: Collection | None = None) -> DataFrame:
+    """The rows in any number of folders, none included; or just the buckets ``holding`` some values."""
+    if spec.bucket_by and holding is not None:
+        checksums = {zlib.crc32(str(value).encode()) for value in holding}
+        paths = [bucket for path in paths for bucket in _buckets_holding(spark, path, checksums)]
     if paths:
         return spark.read.schema(spec.schema).option("recursiveFileLookup", True).parquet(*paths)
     fields = StructType.fromDDL(spec.schema)
     return spark.range(0).limit(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in fields])
 
 
+def _buckets_holding(spark: SparkSession, path: str, checksums: set[int]) -> list[str]:
+    present = [name for name in Folder(spark, path).names_in() if name.startswith("bucket=")]
+    if not present:
+        return [path]
+    buckets = int(present[0].rpartition("of")[2])
+    wanted = {f"bucket={checksum % buckets}of{buckets}" for checksum in checksums}
+    return [f"{path}/{name}" for name in present if name in wanted]
+
+
 class Folder:
     """The few file operations that the DataFrame API lacks, through the session's Hadoop client."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._java_class = partial(getattr, spark._jvm)
+        self._to_path = self._java_class("org.apache.hadoop.fs.Path")
         self._root = self._to_path(path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def has(self, name: str = ".") -> bool:
         return self._system.exists(self._child(name))
 
-    def names_in(self, name: str = ".") -> list[str]:
-        statuses = self._system.listStatus(self._child(name)) if self.has(name) else []
-        return [status.getPath().getName() for status in statuses]
+    def names_in(self) -> list[str]:
+        return self._names(self._system.listStatus(self._root)) if self.has() else []
+
+    def names_matching(self, pattern: str) -> list[str]:
+        """The last parts of the paths below this folder that match a glob."""
+        return self._names(self._system.globStatus(self._child(pattern)))
 
     def size(self) -> int:
         return self._system.getContentSummary(self._root).getLength()
@@ -61,11 +92,26 @@ class Folder:
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._root)
 
-    def touch(self, name: str) -> None:
-        self._system.create(self._child(name), False).close()
+    def claim(self, folder: str, name: str) -> bool:
+        """Create ``folder`` with an empty file ``name`` in it, in one step. False if someone else was first.
+
+        A folder is never renamed over one that has contents, on HDFS and on POSIX file systems alike.
+        """
+        target = self._child(folder)
+        draft = self._to_path(target.getParent(), f"_draft-{name}")
+        self._system.create(self._to_path(draft, name), False).close()
+        self._system.rename(draft, target)
+        return self.has(f"{folder}/{name}")
 
     def remove(self, name: str) -> None:
         self._system.delete(self._child(name), True)
 
+    def _names(self, statuses) -> list[str]:
+        # Printed in the JVM, as {hdfs:/a,hdfs:/b}, thousands of paths take one call instead of several each.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        printed = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        scheme = printed.partition("/")[0]
+        return [path.rpartition("/")[2] for path in printed.split(f",{scheme}/") if path]
+
     def _child(self, name: str):
         return self._to_path(self._root, name)

@@ -2,7 +2,8 @@
 
 Every write goes to a new numbered folder and counts once an empty file in ``_written`` names it.
 A job that stops halfway therefore leaves the table as it was, and a DataFrame keeps seeing the
-folders it was read from. A table has one writer at a time.
+folders it was read from. A table has one writer at a time: of two that overlap, only one can claim
+the next number, and the other fails.
 """
 
 import logging
@@ -10,6 +11,7 @@ import math
 import re
 import time
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +28,9 @@ MERGED_AT_ONCE = 8
 # How long a reader may go on using folders that have been merged or replaced.
 RETENTION_SECONDS = 24 * 3600
 
+# A merged folder gets one bucket for so many bytes. A single upsert is taken to be small.
+_BUCKET_BYTES = 64 * 2**20
+
 _MARKERS = "_written"
 _LABEL = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 _REPLACED, _MERGED = "_replaced", "_merged"
@@ -56,9 +61,13 @@ class _Write:
         number, first, token, label = name.split("-", 3)
         return cls(int(number), int(first), token, label)
 
+    @property
+    def claim(self) -> str:
+        return f"{_MARKERS}/{self.number}"
+
     @property
     def marker(self) -> str:
-        return f"{_MARKERS}/{self.number}-{self.first}-{self.token}-{self.label}"
+        return f"{self.number}-{self.first}-{self.token}-{self.label}"
 
     @property
     def folder(self) -> str:
@@ -101,13 +110,13 @@ class KeyedTable:
         older = (name for name in self._folder.names_in() if name[0].isdigit() and name < max(current, default=""))
         return [f"{self.path}/{name}" for name in sorted(older) if name not in current]
 
-    def read(self) -> DataFrame:
-        """The table as it is now, which is empty before the first write."""
+    def read(self, holding: Collection | None = None) -> DataFrame:
+        """The table as it is now, which is empty before the first write; or just the buckets ``holding`` some ids."""
         current = self._current()
-        base = self._scan(current[:1])
+        base = self._scan(current[:1], holding)
         if len(current) <= 1:
             return base
-        changes = self._newest(current[1:])
+        changes = self._newest(current[1:], holding)
         return changes.unionByName(base.join(changes, list(self.spec.key), "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:
@@ -128,12 +137,12 @@ class KeyedTable:
             logger.info("%s has already been applied to %s", label, self.spec.name)
             return
         self._merge_small_folders()
-        self._write(rows, label or "")
+        self._write(rows, label or "", buckets=1)
 
     def compact(self) -> None:
         """Rewrite the table into a single folder, which any Parquet reader can use."""
-        if len(self._current()) > 1:
-            self._write(self.read().hint("rebalance"), _MERGED, first=0)
+        if len(current := self._current()) > 1:
+            self._write(self.read().hint("rebalance"), _MERGED, first=0, after=current[-1])
 
     def expire_own_writes(self) -> None:
         """Forget the labels of this object's superseded writes, and remove their folders after the retention.
@@ -143,7 +152,7 @@ class KeyedTable:
         own_writes, now = set(self._own_writes), time.monotonic()
         for write in sorted(own_writes.difference(self._current())):
             if write.label != _REPLACED:
-                self._folder.remove(write.marker)
+                self._folder.remove(write.claim)
             self._own_writes.remove(write)
             self._superseded_at[write] = now
         for write, since in list(self._superseded_at.items()):
@@ -153,7 +162,7 @@ class KeyedTable:
             del self._superseded_at[write]
 
     def _writes(self) -> list[_Write]:
-        return sorted(map(_Write.from_marker, self._folder.names_in(_MARKERS)))
+        return sorted(map(_Write.from_marker, self._folder.names_matching(f"{_MARKERS}/[0-9]*/[0-9]*")))
 
     def _next_number(self) -> int:
         return max((write.number for write in self._writes()), default=0) + 1
@@ -168,11 +177,11 @@ class KeyedTable:
     def _paths(self, writes: list[_Write]) -> list[str]:
         return [f"{self.path}/{write.folder}" for write in writes]
 
-    def _scan(self, writes: list[_Write]) -> DataFrame:
-        return read_folders(self.spark, self.spec, self._paths(writes))
+    def _scan(self, writes: list[_Write], holding: Collection | None) -> DataFrame:
+        return read_folders(self.spark, self.spec, self._paths(writes), holding)
 
-    def _newest(self, writes: list[_Write]) -> DataFrame:
-        rows = self._scan(writes)
+    def _newest(self, writes: list[_Write], holding: Collection | None = None) -> DataFrame:
+        rows = self._scan(writes, holding)
         if len(writes) == 1:
             return rows
         newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc("_file"))
@@ -188,13 +197,17 @@ class KeyedTable:
             newest = self._current()[1:][-MERGED_AT_ONCE:]
             if len(newest) < MERGED_AT_ONCE or newest[0].times_merged != newest[-1].times_merged:
                 return
-            self._write(self._newest(newest).hint("rebalance"), _MERGED, first=newest[0].first)
-
-    def _write(self, rows: DataFrame, label: str, first: int | None = None) -> None:
-        number = self._next_number()
+            size = sum(Folder(self.spark, path).size() for path in self._paths(newest))
+            merged = self._newest(newest).hint("rebalance")
+            self._write(merged, _MERGED, newest[0].first, after=newest[-1], buckets=size // _BUCKET_BYTES + 1)
+
+    def _write(
+        self, rows: DataFrame, label: str, first: int | None = None, after: _Write | None = None, buckets: int | None = None
+    ) -> None:
+        """A write that stands in for earlier ones names the last of them, so that it can't hide one it hasn't read."""
+        number = after.number + 1 if after else self._next_number()
         write = _Write(number, number if first is None else first, uuid.uuid4().hex[:12], label)
-        write_folder(rows, self.spec, f"{self.path}/{write.folder}")
-        if self._next_number() != number:
+        write_folder(rows, self.spec, f"{self.path}/{write.folder}", buckets)
+        if self._next_number() != number or not self._folder.claim(write.claim, write.marker):
             raise ConcurrentWriteError(f"{self.path} must have one writer at a time.")
-        self._folder.touch(write.marker)
         self._own_writes.append(write)

@@ -7,10 +7,13 @@ There are three kinds of table, one for each way of writing:
 * a ``KeyedTable`` is upserted into, or swapped while others read it.
 """
 
+from collections.abc import Collection, Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.schemas import TableSpec
-from shelfrank.session import unused_folder
+from shelfrank.session import configured, in_parallel, unused_folder
 from shelfrank.sources.files import Folder, read_folders, write_folder
 from shelfrank.sources.keyed import KeyedTable, checked_label
 
@@ -26,8 +29,11 @@ class Table:
     def exists(self) -> bool:
         return Folder(self.spark, self.path).has("_SUCCESS")
 
-    def read(self) -> DataFrame:
-        return read_folders(self.spark, self.spec, [self.path])
+    def read(self, holding: Collection | None = None) -> DataFrame:
+        """The whole table, or just the buckets ``holding`` some ids."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is no complete table at {self.path}.")
+        return read_folders(self.spark, self.spec, [self.path], holding)
 
     def replace(self, rows: DataFrame) -> None:
         write_folder(rows, self.spec, self.path)
@@ -55,6 +61,9 @@ class BatchLog:
             write_folder(rows, self.spec, f"{self.path}/batch={label}")
 
 
+StoredTable = Table | KeyedTable
+
+
 class Warehouse:
     """The tables under ``root``, each in a folder named after it."""
 
@@ -66,9 +75,9 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the session's shared folder."""
-        return cls(spark, unused_folder(spark))
+        return cls(configured(spark), unused_folder(spark))
 
-    def table(self, spec: TableSpec) -> Table | KeyedTable:
+    def table(self, spec: TableSpec) -> StoredTable:
         """A table that can be replaced whole: a keyed one if ``spec`` has a key."""
         return self.keyed(spec) if spec.key else Table(self.spark, self._path(spec), spec)
 
@@ -80,18 +89,29 @@ class Warehouse:
     def log(self, spec: TableSpec) -> BatchLog:
         return BatchLog(self.spark, self._path(spec), spec)
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """Read a table that an earlier job must have written in full."""
+    def open(self, spec: TableSpec) -> StoredTable:
+        """A table that an earlier job must have written in full."""
         table = self.table(spec)
         if not table.exists():
             raise FileNotFoundError(f"There is no complete table at {table.path}.")
-        return table.read()
+        return table
 
-    def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Replace a table with ``rows`` and return it as read back."""
+    def read(self, spec: TableSpec) -> DataFrame:
+        return self.open(spec).read()
+
+    def fill(self, spec: TableSpec, rows: DataFrame) -> StoredTable:
+        """Replace a table with ``rows``."""
         table = self.table(spec)
         table.replace(rows)
-        return table.read()
+        return table
+
+    def fill_all(self, contents: Mapping[TableSpec, DataFrame]) -> list[StoredTable]:
+        """Replace several tables side by side."""
+        return in_parallel(self.spark, *(partial(self.fill, spec, rows) for spec, rows in contents.items()))
+
+    def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Replace a table with ``rows`` and return it as read back."""
+        return self.fill(spec, rows).read()
 
     def expire_own_writes(self) -> None:
         """Let go of what was written through this object and has been superseded since."""

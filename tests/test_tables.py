@@ -8,9 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfrank import schemas
+from shelfrank.jobs import rating_index
 from shelfrank.operators.joins import IdSet
 from shelfrank.schemas import TableSpec
 from shelfrank.sources import keyed
+from shelfrank.sources.files import Folder
 from shelfrank.sources.keyed import KeyedTable
 from tests.compare import rows_of
 
@@ -97,6 +99,32 @@ def test_a_write_that_overlaps_another_fails_instead_of_losing_rows(spark, wareh
     assert rows_of(table.read()) == [(0, "quick")]
 
 
+def test_a_writer_between_the_check_and_the_commit_loses_nothing(spark, warehouse, rows, monkeypatch):
+    table = warehouse.keyed(KEYED)
+
+    def overtaken(*args):
+        monkeypatch.undo()
+        KeyedTable(spark, table.path, KEYED).upsert(rows("quick", 1), "quick")
+        return Folder.claim(*args)
+
+    monkeypatch.setattr(Folder, "claim", overtaken)
+    with pytest.raises(keyed.ConcurrentWriteError):
+        table.upsert(rows("slow", 1, 2), "slow")
+    assert not table.has("slow")
+    table.upsert(rows("slow", 1, 2), "slow")
+    assert rows_of(table.read()) == [(0, "quick"), (1, "slow")]
+
+
+@pytest.mark.parametrize(("column", "id_", "matches"), [("product_id", 0, 3000), ("product_id", 7, 9), ("user_id", 7, 18)])
+def test_a_lookup_by_product_or_user_leaves_most_other_ratings_unread(spark, warehouse, column, id_, matches):
+    ratings = spark.range(12_000).selectExpr("id % 667", "if(id < 9000, 1 + id % 1000, 0)", "4d", "9")
+    warehouse.fill(schemas.RATINGS, ratings.toDF("user_id", "product_id", "score", "rated_at"))
+    rating_index.build(warehouse)
+    found = rating_index.ratings_of(warehouse, spark.range(id_, id_ + 1).toDF(column))
+    assert rows_of(found.groupBy(column, "match_count").count()) == [(id_, matches, matches)]
+    assert spark.read.parquet(*found.inputFiles()).count() - matches < 0.2 * (12_000 - matches)
+
+
 def test_a_reader_keeps_the_version_it_opened(warehouse, rows):
     before = warehouse.store(KEYED, rows("old", 1))
     after = warehouse.store(KEYED, before.withColumn("value", F.upper("value")))

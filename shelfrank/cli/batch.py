@@ -6,9 +6,9 @@ from pyspark.sql import SparkSession
 
 from shelfrank import defaults, schemas
 from shelfrank.cli import options
-from shelfrank.cli.options import RATINGS, WAREHOUSE, command, option
+from shelfrank.cli.options import WAREHOUSE, command, option, rating_options
 from shelfrank.jobs import deliveries, load, maintenance, offline, refresh, statistics
-from shelfrank.operators import neighbors, online, serving
+from shelfrank.operators import neighbors, online, related, serving
 from shelfrank.operators.factorization import training
 from shelfrank.sources.text_files import read_lines
 
@@ -28,7 +28,7 @@ def load_files(spark: SparkSession, args: Namespace) -> None:
     load.report(warehouse, files).show()
 
 
-@command("statistics", WAREHOUSE, RATINGS, options.TIME_ZONE)
+@command("statistics", WAREHOUSE, rating_options, options.TIME_ZONE)
 def rebuild_statistics(spark: SparkSession, args: Namespace) -> None:
     """Replace the tables of monthly popularity and average scores."""
     statistics.rebuild(options.warehouse(spark, args), options.ratings(spark, args), args.time_zone)
@@ -37,11 +37,11 @@ def rebuild_statistics(spark: SparkSession, args: Namespace) -> None:
 @command(
     "offline",
     WAREHOUSE,
-    RATINGS,
+    rating_options,
     options.model_options,
     options.LIST_LENGTH,
     options.MIN_SIMILARITY,
-    options.NEIGHBOR_COUNT,
+    options.FROM_VECTORS,
     option("--warm-start", "start from the saved product vectors", action="store_true"),
 )
 def train(spark: SparkSession, args: Namespace) -> None:
@@ -54,13 +54,16 @@ def train(spark: SparkSession, args: Namespace) -> None:
     else:
         model = training.fit(ratings, options.als_settings(args))
     offline.save_model(warehouse, model)
-    offline.publish_lists(warehouse, model, args.list_length, args.min_similarity, args.neighbor_count)
+    if args.from_vectors:
+        offline.publish_user_lists(warehouse, model, args.list_length, round_ties=False)
+    else:
+        offline.publish_lists(warehouse, model, args.list_length, args.min_similarity)
 
 
 @command(
     "tune",
     WAREHOUSE,
-    RATINGS,
+    rating_options,
     options.model_options,
     option("--ranks", "the ranks to try", type=int, nargs="+", default=defaults.GRID_RANKS),
     option("--regs", "the regularisations to try", type=float, nargs="+", default=defaults.GRID_REGULARISATIONS),
@@ -83,7 +86,8 @@ def tune(spark: SparkSession, args: Namespace) -> None:
     options.CACHE,
     options.model_options,
     options.TIME_ZONE,
-    options.NEIGHBOR_COUNT,
+    options.FROM_VECTORS,
+    option("--run", "a name for this refresh; repeat it to resume one that was stopped", dest="run_name"),
 )
 def refresh_all(spark: SparkSession, args: Namespace) -> None:
     """Run load, statistics, offline and online jobs in turn."""
@@ -91,14 +95,15 @@ def refresh_all(spark: SparkSession, args: Namespace) -> None:
         options.warehouse(spark, args),
         options.raw_files(spark, args),
         options.message_source(args),
-        options.parquet(spark, args.cache, schemas.CACHE_LIST),
+        options.cache(spark, args),
         options.als_settings(args),
         args.time_zone,
-        args.neighbor_count,
+        args.run_name,
+        args.from_vectors,
     )
 
 
-@command("merge-ratings", WAREHOUSE, RATINGS, *_DELIVERY)
+@command("merge-ratings", WAREHOUSE, rating_options, *_DELIVERY)
 def merge_ratings(spark: SparkSession, args: Namespace) -> None:
     """Upsert a rating file into the table of each user's newest rating of each product."""
     warehouse = options.warehouse(spark, args)
@@ -123,12 +128,13 @@ def count_ratings(spark: SparkSession, args: Namespace) -> None:
     deliveries.count_ratings(options.warehouse(spark, args), lines, args.delivery, args.time_zone)
 
 
-@command("add-newcomers", WAREHOUSE, RATINGS, options.model_options, options.MIN_SIMILARITY)
+@command("add-newcomers", WAREHOUSE, rating_options, options.model_options, options.MIN_SIMILARITY, options.FROM_VECTORS)
 def add_newcomers(spark: SparkSession, args: Namespace) -> None:
     """Give vectors and neighbour lists to users and products that the saved model lacks, without retraining."""
     warehouse = options.warehouse(spark, args)
     offline.add_newcomers(warehouse, options.ratings(spark, args), options.als_settings(args))
-    maintenance.add_new_products(warehouse, offline.saved_model(warehouse, args.rank).products, args.min_similarity)
+    if not args.from_vectors:
+        maintenance.add_new_products(warehouse, offline.saved_model(warehouse, args.rank).products, args.min_similarity)
 
 
 @command("purge-delisted", WAREHOUSE)
@@ -139,22 +145,35 @@ def purge_delisted(spark: SparkSession, args: Namespace) -> None:
     warehouse.table(schemas.PRODUCT_LISTS).replace(purged)
 
 
-@command("rebuild-cache", WAREHOUSE, RATINGS)
+@command("rebuild-cache", WAREHOUSE, rating_options)
 def rebuild_cache(spark: SparkSession, args: Namespace) -> None:
     """Write each user's newest ratings in the format of the shop front's cache."""
     maintenance.rebuild_recent_cache(options.warehouse(spark, args), options.ratings(spark, args))
 
 
-@command("backfill", WAREHOUSE, RATINGS, options.rule_options)
+@command("backfill", WAREHOUSE, rating_options, options.rule_options, options.FROM_VECTORS)
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Compute every user's online list from their history, for the online job to start from."""
+    lists = online.backfill(options.ratings(spark, args), options.neighbors(spark, args), options.online_rule(args))
+    options.warehouse(spark, args).table(schemas.BACKFILLED_LISTS).replace(lists)
+
+
+@command("also-liked", WAREHOUSE, rating_options, options.LIST_LENGTH)
+def also_liked(spark: SparkSession, args: Namespace) -> None:
+    """Replace each product's list of the products that share most of its fans."""
+    lists = related.by_shared_fans(options.ratings(spark, args), args.list_length)
+    options.warehouse(spark, args).table(schemas.ALSO_LIKED_LISTS).replace(lists)
+
+
+@command("catalogue-neighbors", WAREHOUSE, options.LIST_LENGTH)
+def catalogue_neighbors(spark: SparkSession, args: Namespace) -> None:
+    """Replace each product's list of the products with the most similar name and categories."""
     warehouse = options.warehouse(spark, args)
-    neighbor_lists = warehouse.read(schemas.PRODUCT_LISTS)
-    lists = online.backfill(options.ratings(spark, args), neighbor_lists, options.online_rule(args))
-    warehouse.table(schemas.BACKFILLED_LISTS).replace(lists)
+    lists = related.by_description(deliveries.products_on_sale(warehouse), args.list_length)
+    warehouse.table(schemas.CATALOGUE_LISTS).replace(lists)
 
 
-@command("feeds", WAREHOUSE, RATINGS, options.LIST_LENGTH)
+@command("feeds", WAREHOUSE, rating_options, options.LIST_LENGTH)
 def build_feeds(spark: SparkSession, args: Namespace) -> None:
     """Fill the online lists up from the offline ones, and make them ready for display."""
     warehouse = options.warehouse(spark, args)
@@ -177,5 +196,7 @@ COMMANDS = (
     purge_delisted,
     rebuild_cache,
     backfill,
+    also_liked,
+    catalogue_neighbors,
     build_feeds,
 )

@@ -2,7 +2,8 @@
 
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,10 +11,10 @@ from shelfrank import defaults, schemas
 from shelfrank.jobs.load import RawFiles
 from shelfrank.operators.factorization.training import AlsSettings
 from shelfrank.operators.online import OnlineRule
-from shelfrank.operators.ratings import COLUMNS
-from shelfrank.sources.documents import Connector
+from shelfrank.sources.documents import Connector, DocumentStore, JsonFolders, read_collection
+from shelfrank.sources.lookups import Input, as_of_now
 from shelfrank.sources.messages import MessageFolder, MessageSource, MessageTopic
-from shelfrank.sources.tables import Warehouse
+from shelfrank.sources.tables import Table, Warehouse
 
 Options = Callable[[ArgumentParser], object]
 Action = Callable[[SparkSession, Namespace], None]
@@ -53,11 +54,6 @@ def key_and_value(text: str) -> tuple[str, str]:
 
 
 WAREHOUSE = option("--warehouse", "the folder in which the jobs keep their tables", required=True)
-RATINGS = option(
-    "--ratings",
-    f"{schemas.RATINGS.name} or {schemas.LATEST_RATINGS.name} in the warehouse, or the path of a Parquet table",
-    default=schemas.RATINGS.name,
-)
 CACHE = option("--cache", "a Parquet dump of the cache of recent ratings", required=True)
 TIME_ZONE = option("--time-zone", "the time zone in which months begin", default=defaults.TIME_ZONE)
 LIST_LENGTH = option("--list-length", "entries per list", type=int, default=defaults.LIST_LENGTH)
@@ -65,9 +61,28 @@ RANK = option("--rank", "values per vector", type=int, default=defaults.FACTOR_R
 MIN_SIMILARITY = option(
     "--min-similarity", "products are similar above this cosine", type=float, default=defaults.MIN_SIMILARITY
 )
-NEIGHBOR_COUNT = option("--neighbor-count", "keep only so many similar products per product", type=int)
-CONNECTOR = option("--connector", "the Spark data source of the shop front's document store, such as mongodb")
-CONNECTOR_OPTION = option("--option", "a connector option, as KEY=VALUE", type=key_and_value, action="append")
+FROM_VECTORS = option(
+    "--from-vectors", "score online from the saved product vectors, and do without product lists", action="store_true"
+)
+
+_RATING_COLLECTION = "Rating"
+
+
+def store_options(parser: ArgumentParser, required: bool = False) -> None:
+    store = parser.add_mutually_exclusive_group(required=required)
+    store.add_argument("--documents", help="a folder with one folder of JSON documents per collection")
+    store.add_argument("--connector", help="the Spark data source of the shop front's document store, such as mongodb")
+    parser.add_argument("--option", type=key_and_value, action="append", help="a connector option, as KEY=VALUE")
+
+
+def rating_options(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--ratings",
+        default=schemas.RATINGS.name,
+        help=f"{schemas.RATINGS.name} or {schemas.LATEST_RATINGS.name} in the warehouse, "
+        f"{_RATING_COLLECTION} in the document store, or the path of a Parquet table",
+    )
+    store_options(parser)
 
 
 def file_options(parser: ArgumentParser) -> None:
@@ -94,6 +109,7 @@ def source_options(parser: ArgumentParser) -> None:
     source.add_argument("--messages", help="a folder into which files of messages are dropped")
     source.add_argument("--kafka-servers", help="the bootstrap servers of the topic")
     parser.add_argument("--topic", default=defaults.TOPIC, help="the Kafka topic")
+    parser.add_argument("--kafka-option", type=key_and_value, action="append", help="a consumer setting, as KEY=VALUE")
     parser.add_argument("--message-format", choices=("parquet", "json"), default="parquet", help="of the files")
     parser.add_argument("--batch-limit", type=int, help="the most files, or Kafka messages, in one micro-batch")
 
@@ -102,11 +118,29 @@ def warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse)
 
 
-def ratings(spark: SparkSession, args: Namespace) -> DataFrame:
+def live_ratings(spark: SparkSession, args: Namespace) -> Input:
+    """The ratings, to be read anew whenever they are needed."""
     for spec in (schemas.RATINGS, schemas.LATEST_RATINGS):
         if args.ratings == spec.name:
-            return warehouse(spark, args).read(spec).select(COLUMNS)
-    return parquet(spark, args.ratings, schemas.RATING)
+            return warehouse(spark, args).open(replace(spec, schema=schemas.RATING))
+    if args.ratings == _RATING_COLLECTION and (store := document_store(args)):
+        return partial(read_collection, spark, store, _RATING_COLLECTION)
+    return partial(parquet, spark, args.ratings, schemas.RATING)
+
+
+def ratings(spark: SparkSession, args: Namespace) -> DataFrame:
+    return as_of_now(live_ratings(spark, args))
+
+
+def cache(spark: SparkSession, args: Namespace) -> Input:
+    """The cache. One that ``rebuild-cache`` wrote is searched by bucket, any other dump by a filter alone."""
+    table = Table(spark, args.cache.rstrip("/"), schemas.RECENT_CACHE)
+    return table if table.exists() else partial(parquet, spark, args.cache, schemas.CACHE_LIST)
+
+
+def neighbors(spark: SparkSession, args: Namespace) -> Input:
+    """The warehouse's product lists, or its product vectors."""
+    return warehouse(spark, args).open(schemas.PRODUCT_FACTORS if args.from_vectors else schemas.PRODUCT_LISTS)
 
 
 def parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -129,7 +163,11 @@ def connector(args: Namespace) -> Connector | None:
     return Connector(args.connector, dict(args.option or [])) if args.connector else None
 
 
+def document_store(args: Namespace) -> DocumentStore | None:
+    return JsonFolders(args.documents) if args.documents else connector(args)
+
+
 def message_source(args: Namespace) -> MessageSource:
     if args.messages:
         return MessageFolder(args.messages, args.message_format, args.batch_limit)
-    return MessageTopic(args.kafka_servers, args.topic, args.batch_limit)
+    return MessageTopic(args.kafka_servers, args.topic, args.batch_limit, dict(args.kafka_option or []))

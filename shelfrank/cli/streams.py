@@ -1,9 +1,8 @@
 """Commands for the jobs that follow the rating stream."""
 
 from argparse import Namespace
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from shelfrank import defaults, schemas
 from shelfrank.cli import options
@@ -11,6 +10,7 @@ from shelfrank.cli.options import command, option
 from shelfrank.jobs.offline import saved_model
 from shelfrank.operators.neighbors import clean_lists
 from shelfrank.operators.serving import current_lists
+from shelfrank.sources.tables import Warehouse
 from shelfrank.streaming.job import StreamJob
 from shelfrank.streaming.ratings import DistinctRatings, Ingest, LatestRatings, RecentRatings
 from shelfrank.streaming.recommenders import (
@@ -28,15 +28,14 @@ _FOLLOWING = (
 )
 _STREAM = (*_FOLLOWING, option("--once", "process the waiting messages and stop", action="store_true"))
 _SCORING = (
-    options.RATINGS,
-    option("--neighbors", "a Parquet table of neighbour lists, in place of the warehouse's product lists"),
+    options.rating_options,
+    option("--neighbors", "a Parquet table of neighbour lists, read once, in place of the warehouse's"),
+    options.FROM_VECTORS,
     options.rule_options,
 )
 _SHOP_FRONT = (
     options.CACHE,
     option("--served-lists", "a Parquet table of lists to start from, in place of the backfilled ones"),
-    options.CONNECTOR,
-    options.CONNECTOR_OPTION,
 )
 
 
@@ -52,7 +51,6 @@ def online(spark: SparkSession, args: Namespace) -> None:
     *_SCORING,
     *_SHOP_FRONT,
     options.model_options,
-    options.NEIGHBOR_COUNT,
     option("--retrain-every", "seconds from one training to the next", type=float, required=True),
 )
 def online_retraining(spark: SparkSession, args: Namespace) -> None:
@@ -60,7 +58,7 @@ def online_retraining(spark: SparkSession, args: Namespace) -> None:
     job = _online_job(RefreshingRecommender, spark, args)
     query = job.start(options.message_source(args), args.interval)
     while not query.awaitTermination(args.retrain_every):
-        job.refresh_model(options.als_settings(args), args.neighbor_count)
+        job.refresh_model(options.als_settings(args))
 
 
 @command("online-stateful", *_STREAM, *_SCORING)
@@ -87,19 +85,19 @@ def distinct(spark: SparkSession, args: Namespace) -> None:
     _run(DistinctRatings(options.warehouse(spark, args)), args)
 
 
-@command("stream-latest", *_STREAM, options.RATINGS)
+@command("stream-latest", *_STREAM, options.rating_options)
 def latest(spark: SparkSession, args: Namespace) -> None:
     """Keep each user's newest rating of each product, for the next training."""
     _run(LatestRatings(options.warehouse(spark, args), options.ratings(spark, args)), args)
 
 
-@command("stream-recents", *_STREAM, options.RATINGS)
+@command("stream-recents", *_STREAM, options.rating_options)
 def recents(spark: SparkSession, args: Namespace) -> None:
     """Keep each user's newest ratings."""
     _run(RecentRatings(options.warehouse(spark, args), options.ratings(spark, args)), args)
 
 
-@command("stream-statistics", *_STREAM, options.RATINGS, options.TIME_ZONE)
+@command("stream-statistics", *_STREAM, options.rating_options, options.TIME_ZONE)
 def statistics(spark: SparkSession, args: Namespace) -> None:
     """Keep monthly popularity and average scores current."""
     _run(LiveStatistics(options.warehouse(spark, args), options.ratings(spark, args), args.time_zone), args)
@@ -126,15 +124,13 @@ def _run(job: StreamJob, args: Namespace) -> None:
 
 
 def _scoring_inputs(spark: SparkSession, args: Namespace) -> tuple:
-    """The warehouse, and functions that read the ratings and the neighbour lists anew."""
-    warehouse = options.warehouse(spark, args)
-
-    def neighbor_lists() -> DataFrame:
-        if args.neighbors:
-            return clean_lists(options.parquet(spark, args.neighbors, schemas.PRODUCT_LIST))
-        return warehouse.read(schemas.PRODUCT_LISTS)
-
-    return warehouse, partial(options.ratings, spark, args), neighbor_lists
+    """The warehouse, the ratings and the neighbours. Lists from outside are cleaned once, not in every batch."""
+    if args.neighbors:
+        lists = clean_lists(options.parquet(spark, args.neighbors, schemas.PRODUCT_LIST))
+        neighbors = Warehouse.scratch(spark).fill(schemas.PRODUCT_LISTS, lists)
+    else:
+        neighbors = options.neighbors(spark, args)
+    return options.warehouse(spark, args), options.live_ratings(spark, args), neighbors
 
 
 def _online_job[Job: CachedRecommender](job_class: type[Job], spark: SparkSession, args: Namespace) -> Job:
@@ -143,9 +139,8 @@ def _online_job[Job: CachedRecommender](job_class: type[Job], spark: SparkSessio
         first_lists = current_lists(options.parquet(spark, args.served_lists, schemas.SERVED_LIST))
     else:
         first_lists = backfilled.read() if backfilled.exists() else None
-    cache = partial(options.parquet, spark, args.cache, schemas.CACHE_LIST)
     rule, shop_front = options.online_rule(args), options.connector(args)
-    return job_class(*_scoring_inputs(spark, args), cache, first_lists, rule, shop_front)
+    return job_class(*_scoring_inputs(spark, args), options.cache(spark, args), first_lists, rule, shop_front)
 
 
 COMMANDS = (

@@ -1,23 +1,19 @@
 """Commands that look after the warehouse's tables and exchange them with a document store."""
 
 from argparse import ArgumentParser, Namespace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from shelfrank import schemas
 from shelfrank.cli import options
 from shelfrank.cli.options import WAREHOUSE, command, option
-from shelfrank.jobs import exchange
-from shelfrank.sources.documents import COLLECTIONS, DocumentStore, JsonFolders
+from shelfrank.jobs import exchange, rating_index
+from shelfrank.session import small_table
+from shelfrank.sources.documents import COLLECTIONS
 
 _KEYED_TABLES = {spec.name: spec for spec in vars(schemas).values() if isinstance(spec, schemas.TableSpec) and spec.key}
-
-
-def _store_options(parser: ArgumentParser) -> None:
-    store = parser.add_mutually_exclusive_group(required=True)
-    store.add_argument("--documents", help="a folder with one folder of JSON documents per collection")
-    options.CONNECTOR(store)
-    options.CONNECTOR_OPTION(parser)
+_STORE = partial(options.store_options, required=True)
 
 
 @command("compact", WAREHOUSE, option("table", "a keyed table that no job is writing", choices=sorted(_KEYED_TABLES)))
@@ -33,13 +29,13 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 @command(
     "export",
     WAREHOUSE,
-    _store_options,
+    _STORE,
     option("--collections", "the collections to replace, if not all", nargs="+", choices=COLLECTIONS),
     option("--verify", "read the collections back and compare them with the tables", action="store_true"),
 )
 def export(spark: SparkSession, args: Namespace) -> None:
     """Publish the warehouse's tables as the shop front's collections."""
-    warehouse, store = options.warehouse(spark, args), _store(args)
+    warehouse, store = options.warehouse(spark, args), options.document_store(args)
     exported = exchange.export_collections(warehouse, store, args.collections)
     print("exported:", *exported)
     if args.verify and exported:
@@ -49,17 +45,33 @@ def export(spark: SparkSession, args: Namespace) -> None:
 @command(
     "import",
     WAREHOUSE,
-    _store_options,
+    _STORE,
     option("--collections", "the collections to read", nargs="+", choices=exchange.IMPORTABLE, required=True),
 )
 def import_collections(spark: SparkSession, args: Namespace) -> None:
     """Replace the warehouse's tables with the shop front's collections."""
     for name in args.collections:
-        exchange.import_collection(options.warehouse(spark, args), _store(args), name)
+        exchange.import_collection(options.warehouse(spark, args), options.document_store(args), name)
+
+
+@command("index-ratings", WAREHOUSE)
+def index_ratings(spark: SparkSession, args: Namespace) -> None:
+    """Index the stored ratings by product, now and with every later load or import."""
+    rating_index.build(options.warehouse(spark, args))
+
+
+def _wanted_ids(parser: ArgumentParser) -> None:
+    ids = parser.add_mutually_exclusive_group(required=True)
+    ids.add_argument("--users", type=int, nargs="+", help="the ids of some users")
+    ids.add_argument("--products", type=int, nargs="+", help="the ids of some products; needs index-ratings")
 
 
-def _store(args: Namespace) -> DocumentStore:
-    return JsonFolders(args.documents) if args.documents else options.connector(args)
+@command("lookup", WAREHOUSE, _wanted_ids, option("--output", "a new folder for the ratings, as Parquet", required=True))
+def look_ratings_up(spark: SparkSession, args: Namespace) -> None:
+    """Fetch all stored ratings of some users or products, without reading those of most others."""
+    column, ids = ("user_id", args.users) if args.users else ("product_id", args.products)
+    wanted = small_table(spark, [(id_,) for id_ in ids], f"{column} bigint")
+    rating_index.ratings_of(options.warehouse(spark, args), wanted).write.parquet(args.output)
 
 
-COMMANDS = (compact, export, import_collections)
+COMMANDS = (compact, export, import_collections, index_ratings, look_ratings_up)

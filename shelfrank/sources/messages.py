@@ -1,15 +1,20 @@
-"""The rating stream, as (message_id, received_at, payload), from a Kafka topic or a folder."""
+"""The rating stream, as (message_id, received_at, payload, sent_at), from a Kafka topic or a folder.
 
-from dataclasses import dataclass
+Messages take their ``turn`` by ``sent_at`` and then by id. A folder's ids rise with arrival, so its
+``sent_at`` is always 0. A topic's don't, so its messages go by timestamp, partition and offset.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank import schemas
 from shelfrank.defaults import TOPIC
 from shelfrank.sources.layouts import RATING_MESSAGE
 
-_MAX_TOPIC_PARTITIONS = 2**16
+_OFFSET_BITS = 47
 
 
 @dataclass(frozen=True)
@@ -25,26 +30,27 @@ class MessageFolder:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # By default Spark skips files that are a week older than the newest one it has seen.
-        return reader.option("maxFileAge", "36500d").load(self.path)
+        return reader.option("maxFileAge", "36500d").load(self.path).withColumn("sent_at", F.lit(0).cast("bigint"))
 
 
 @dataclass(frozen=True)
 class MessageTopic:
     """A Kafka topic. A first start reads from its latest messages; a restart resumes.
 
-    Kafka orders messages only within a partition, so producers should key them by user.
-    Spark's Kafka connector must be on the class path.
+    ``consumer`` holds further Kafka settings, such as ``group.id`` or ``security.protocol``. They may
+    include credentials, so they aren't printed. Spark's Kafka connector must be on the class path.
     """
 
     servers: str
     topic: str = TOPIC
     messages_per_batch: int | None = None
+    consumer: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def options(self) -> dict[str, str]:
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "startingOffsets": "latest"}
         if self.messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
-        return options
+        return options | {f"kafka.{name.removeprefix('kafka.')}": value for name, value in self.consumer.items()}
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.readStream.format("kafka").options(**self.options()).load())
@@ -56,17 +62,24 @@ MessageSource = MessageFolder | MessageTopic
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Give Kafka records ids that are unique in the topic and rise within a partition."""
     return records.select(
-        (F.col("offset") * _MAX_TOPIC_PARTITIONS + F.col("partition")).alias("message_id"),
+        (F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")).alias("message_id"),
         F.col("timestamp").alias("received_at"),
         F.col("value").cast("string").alias("payload"),
+        F.zeroifnull(F.unix_micros("timestamp")).alias("sent_at"),
     )
 
 
+def turn() -> Column:
+    """What messages are ordered by."""
+    return F.struct("sent_at", "message_id").alias("turn")
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the rating's fields to each message, or the ``reason`` why it has none."""
     return RATING_MESSAGE.parse(messages, "payload")
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
-    """The ratings among parsed messages, with their ``message_id`` and ``received_at``."""
-    return parsed.where(F.isnull("reason")).select("message_id", "received_at", *RATING_MESSAGE.columns)
+    """The ratings among parsed messages, with their ids and times."""
+    envelope = [name for name in ("message_id", "received_at", "sent_at") if name in parsed.columns]
+    return parsed.where(F.isnull("reason")).select(*envelope, *RATING_MESSAGE.columns)

@@ -13,9 +13,10 @@ from shelfrank.jobs.deliveries import start_latest_ratings
 from shelfrank.operators.changes import rating_changes
 from shelfrank.operators.ratings import COLUMNS, complete, merge_recents, recents
 from shelfrank.session import in_parallel
+from shelfrank.sources.lookups import Input, as_of_now
 from shelfrank.sources.messages import well_formed
 from shelfrank.sources.tables import Warehouse
-from shelfrank.streaming.job import Batch, Input, MicroBatchJob, StreamJob, as_of_now
+from shelfrank.streaming.job import Batch, MicroBatchJob, StreamJob
 
 
 class Ingest(MicroBatchJob):
@@ -71,7 +72,7 @@ class LatestRatings(MicroBatchJob):
         start_latest_ratings(self.warehouse, as_of_now(self._ratings))
 
     def process(self, batch: Batch) -> None:
-        changed = rating_changes(batch.ratings, batch.for_its_users(self._table.read()))
+        changed = rating_changes(batch.ratings, batch.for_its_users(self._table))
         self._table.upsert(changed.withColumn("from_stream", F.lit(True)), batch.label)
 
     def result(self) -> DataFrame:
@@ -94,7 +95,7 @@ class RecentRatings(MicroBatchJob):
         self._recents.start_from(recents(complete(as_of_now(self._ratings)), self._count))
 
     def process(self, batch: Batch) -> None:
-        arrived, stored = recents(batch.ratings, self._count), batch.for_its_users(self._recents.read())
+        arrived, stored = recents(batch.ratings, self._count), batch.for_its_users(self._recents)
         self._recents.upsert(merge_recents(arrived, stored, self._count), batch.label)
 
     def result(self) -> DataFrame:

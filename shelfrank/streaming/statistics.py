@@ -17,8 +17,9 @@ from shelfrank.operators.evaluation import error_totals
 from shelfrank.operators.factorization.model import FactorModel
 from shelfrank.operators.ranking import top_k
 from shelfrank.operators.statistics import most_rated_first, totals, with_average
+from shelfrank.sources.lookups import Input, as_of_now
 from shelfrank.sources.tables import Warehouse
-from shelfrank.streaming.job import Batch, Input, MicroBatchJob, as_of_now
+from shelfrank.streaming.job import Batch, MicroBatchJob
 
 
 class LiveStatistics(MicroBatchJob):

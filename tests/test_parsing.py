@@ -119,3 +119,9 @@ def test_kafka_records_become_messages_whose_ids_rise_within_a_partition(spark):
 def test_a_topic_is_first_read_from_its_latest_messages(limit, expected):
     fixed = {"kafka.bootstrap.servers": "broker:9092", "subscribe": "recommender", "startingOffsets": "latest"}
     assert MessageTopic("broker:9092", messages_per_batch=limit).options() == fixed | expected
+
+
+def test_a_topic_takes_the_callers_consumer_settings_and_does_not_print_them():
+    topic = MessageTopic("broker:9092", consumer={"group.id": "shop", "kafka.security.protocol": "SASL_SSL"})
+    assert topic.options().items() >= {"kafka.group.id": "shop", "kafka.security.protocol": "SASL_SSL"}.items()
+    assert "SASL_SSL" not in repr(topic)

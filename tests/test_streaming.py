@@ -1,6 +1,7 @@
 """The streaming jobs give the same result however the messages are batched and wherever they are stopped."""
 
 import datetime
+from dataclasses import dataclass
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,13 +12,16 @@ from shelfrank import schemas
 from shelfrank.operators.factorization.training import AlsSettings, fit
 from shelfrank.plans import streams
 from shelfrank.plans.registry import named_queries
+from shelfrank.sources import files
+from shelfrank.sources.cache import entries_of
 from shelfrank.sources.documents import Connector
 from shelfrank.sources.keyed import KeyedTable
-from shelfrank.sources.messages import MessageFolder
+from shelfrank.sources.messages import MessageFolder, from_kafka_records, parse_messages
 from shelfrank.sources.tables import Warehouse
 from shelfrank.streaming import recommenders
+from shelfrank.streaming.job import Batch
 from shelfrank.streaming.ratings import Ingest
-from shelfrank.streaming.recommenders import CachedRecommender, RefreshingRecommender
+from shelfrank.streaming.recommenders import CachedRecommender, RecommendationLog, RefreshingRecommender
 from tests import shops
 from tests.compare import assert_same_rows, rows_of, run_sql, statement_of
 
@@ -150,3 +154,56 @@ def test_a_job_keeps_scoring_during_retraining_and_then_takes_up_the_new_model(s
         query.stop()
     offered = {row.user_id: {entry.product_id for entry in row.recommends} for row in job.result().collect()}
     assert offered == {1: set(), 2: {9}, 3: {2, 3}}
+
+
+@dataclass
+class RecordFolder:
+    """Stands in for a topic: files of Kafka records that are made up for the tests."""
+
+    path: str
+    schema = "value string, partition int, offset bigint, timestamp timestamp"
+
+    def send(self, spark, payload: str, partition: int, offset: int, day: int) -> None:
+        record = (payload, partition, offset, datetime.datetime(2024, 1, day, tzinfo=datetime.UTC))
+        spark.createDataFrame([record], self.schema).write.parquet(self.path, mode="append")
+
+    def stream(self, spark):
+        return from_kafka_records(spark.readStream.schema(self.schema).parquet(self.path))
+
+
+def test_a_topics_messages_count_by_their_time_and_not_by_their_offset(spark, warehouse, inbox):
+    ratings, topic = spark.createDataFrame([], schemas.RATING), RecordFolder(str(inbox))
+    neighbors = [(1, [(11, 0.5)]), (2, [(12, 0.5)]), (11, [(1, 0.5)]), (12, [(1, 0.5)])]
+    neighbors = spark.createDataFrame(neighbors, schemas.PRODUCT_LIST)
+    online = CachedRecommender(warehouse, ratings, neighbors, spark.createDataFrame([("userId:7", ["1:4"])], schemas.CACHE_LIST))
+
+    offered = []
+    for record in (("7|1|4|9", 1, 500, 2), ("7|2|4|9", 0, 0, 3), ("7|3|4|9", 2, 900, 1)):
+        topic.send(spark, *record)
+        offered += [entry.product_id for entry in online.catch_up(topic).first().recommends]
+    assert offered == [11, 12, 12]
+    # Product 12 needs the support of product 1, which only the order of time puts before its trigger.
+    log = RecommendationLog(warehouse, ratings, neighbors).catch_up(topic)
+    assert sorted(row[0] for row in log.select("recommends.product_id").collect()) == [[], [11], [12]]
+
+
+@pytest.mark.parametrize(("size", "users"), [(100, 2), (10_000, 2), (10_000, 10_000)])
+def test_a_batchs_users_reach_the_scans_of_ratings_cache_and_state(spark, warehouse, set_conf, capsys, size, users):
+    set_conf({files.BUCKETS: "16"})
+    everyone = spark.range(20_000).selectExpr(
+        "id AS user_id", "1L AS product_id", "4d AS score", "9 AS rated_at", "true AS from_stream"
+    )
+    cache = everyone.selectExpr("concat('userId:', user_id) AS cache_key", "array('1:4') AS entries")
+    contents = {schemas.RATINGS: everyone, schemas.LATEST_RATINGS: everyone, schemas.RECENT_CACHE: cache}
+    ratings, state, cache = warehouse.fill_all(contents)
+    state.upsert(everyone.limit(1))
+    messages = spark.range(size).selectExpr("id AS message_id", f"concat(id % {users}, '|1|4|9') AS payload")
+    batch = Batch(parse_messages(messages), size, "label")
+
+    for rows in (batch.for_its_users(ratings), batch.for_its_users(state), entries_of(batch.users, cache)):
+        rows.explain("formatted")
+        pushed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+        assert pushed
+        assert all("In(user_id, " in line or "In(cache_key, " in line for line in pushed)
+        assert len({path.rpartition("/")[0] for path in rows.inputFiles() if "bucket=" in path}) <= users
+        assert rows.count() == users

@@ -6,6 +6,7 @@ from shelfrank.plans.shared_sql import (
     DELIVERED,
     PRODUCT_VECTORS,
     REGISTERED,
+    STREAMED,
     TOP_PREDICTIONS,
     USER_VECTORS,
     decimal,
@@ -137,3 +138,10 @@ UNION ALL SELECT 'repeated_pair', count(*) - count(DISTINCT (user_id, product_id
 UNION ALL SELECT 'unknown_product', count(product_id) FROM ratings ANTI JOIN products USING (product_id)
 UNION ALL SELECT 'unknown_user', count(user_id) FROM ratings ANTI JOIN registered USING (user_id)""",
 )
+
+RATINGS_BY_PRODUCT = statement(
+    STREAMED,
+    select="""
+SELECT product_id, user_id, score, rated_at, count(r.product_id) OVER (PARTITION BY q.product_id) AS match_count
+FROM (SELECT DISTINCT product_id FROM streamed) q LEFT JOIN ratings r USING (product_id)""",
+)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank import schemas
 from shelfrank.jobs import maintenance
 from shelfrank.operators import online
+from shelfrank.operators.factorization.model import sound_vectors
 from shelfrank.operators.lists import flatten
 from shelfrank.operators.neighbors import clean_lists, predict_from_neighbors
 from shelfrank.operators.ratings import flatten_recents
@@ -50,6 +51,17 @@ def online_scores_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return flatten(Warehouse.scratch(spark).store(schemas.BACKFILLED_LISTS, lists))
 
 
+def online_scores_from_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Store an online list for every user straight from the saved product vectors, without a similarity table.
+
+    The rows are those that the backfill would give over the vectors' uncapped lists. What is stored
+    and shuffled follows the number of ratings rather than the square of the catalogue.
+    """
+    inputs = Inputs(spark, folder)
+    lists = online.backfill(inputs.ratings, sound_vectors(inputs.product_factors))
+    return flatten(Warehouse.scratch(spark).store(schemas.BACKFILLED_LISTS, lists))
+
+
 def online_replay_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Whether, and at which place, the online rule would have offered what each user rated last.
 

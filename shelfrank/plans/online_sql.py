@@ -3,7 +3,9 @@
 from shelfrank.plans.shared_sql import (
     AGE,
     COMPLETE,
+    COSINES,
     ONLINE_RULE,
+    PRODUCT_VECTORS,
     SIMS,
     STREAMED,
     decimal,
@@ -44,15 +46,22 @@ SELECT user_id, trigger_id,
 FROM offered ANTI JOIN ratings USING (user_id, product_id) QUALIFY list_rank <= 20""",
 )
 
-ONLINE_SCORES_BACKFILL = statement(
-    COMPLETE,
-    SIMS,
-    f"""
+_NEWEST_RATINGS = f"""
 recents AS (SELECT *, user_id AS request, {AGE} AS age FROM complete QUALIFY age <= 21),
 requests AS (SELECT request, user_id, product_id AS trigger_id FROM recents WHERE age = 1),
-rated AS (FROM ratings)""",
+rated AS (FROM ratings)"""
+_SCORES = " SELECT request AS user_id, list_rank, product_id, score, good_count, bad_count FROM online"
+
+ONLINE_SCORES_BACKFILL = statement(COMPLETE, SIMS, _NEWEST_RATINGS, ONLINE_RULE, select=_SCORES)
+
+ONLINE_SCORES_FROM_VECTORS = statement(
+    COMPLETE,
+    PRODUCT_VECTORS,
+    COSINES,
+    " sims AS MATERIALIZED (FROM cosines WHERE similarity > 0.4)",
+    _NEWEST_RATINGS,
     ONLINE_RULE,
-    select=" SELECT request AS user_id, list_rank, product_id, score, good_count, bad_count FROM online",
+    select=_SCORES,
 )
 
 ONLINE_REPLAY_BACKTEST = statement(

@@ -58,7 +58,7 @@ def approx_user_top_products(spark: SparkSession, folder: str) -> DataFrame:
     lists.
     """
     _, model = _open(spark, folder)
-    return flatten(approximate.top_predictions(model.users, model.products))
+    return flatten(approximate.top_predictions(model.users, model.products).found)
 
 
 def fold_in_newcomers(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the similarity queries return, stated in SQL."""
 
-from shelfrank.plans.shared_sql import COMPLETE, COSINES, PRODUCT_VECTORS, SIMS, entries, statement
+from shelfrank.plans.shared_sql import COMPLETE, COSINES, PRODUCT_VECTORS, SIMS, entries, statement, trim
 
 _RANK = "row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, similar_id)::INT"
 
@@ -111,3 +111,35 @@ reached (node, origin) AS (
 members AS (SELECT node AS product_id, min(origin) AS group_id FROM reached GROUP BY node)""",
     select=" SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size FROM members",
 )
+
+_ROUNDED_RANK = "row_number() OVER (PARTITION BY product_id ORDER BY round(similarity, 9) DESC, similar_id)::INT"
+
+ALSO_LIKED_PRODUCTS = statement(
+    COMPLETE,
+    """
+fans AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS n
+    FROM (SELECT DISTINCT product_id, user_id FROM complete WHERE score > 3)),
+pairs AS (
+    SELECT a.product_id, b.product_id AS similar_id, count(*) AS shared_fans, count(*) / sqrt(a.n * b.n) AS similarity
+    FROM fans a JOIN fans b ON a.user_id = b.user_id AND a.product_id != b.product_id
+    GROUP BY a.product_id, b.product_id, a.n, b.n)""",
+    select=f"""
+SELECT product_id, {_ROUNDED_RANK} AS list_rank, similar_id, shared_fans, similarity FROM pairs QUALIFY list_rank <= 20""",
+)
+
+CATALOG_SIMILAR_PRODUCTS = statement(
+    f"""
+pieces AS (
+    SELECT product_id, 'category' AS kind, unnest(string_split(categories, '|')) AS piece FROM products
+    UNION ALL SELECT product_id, 'word', unnest(string_split(product_name, ' ')) FROM products),
+terms AS (SELECT DISTINCT product_id, kind, {trim("piece")} AS term FROM pieces WHERE term != ''),
+weights AS (
+    SELECT *, ln((SELECT count(DISTINCT product_id) FROM products) / count(*) OVER (PARTITION BY kind, term)) AS w
+    FROM terms QUALIFY w > 0),
+units AS (SELECT *, w / sqrt(sum(w * w) OVER (PARTITION BY product_id)) AS unit FROM weights),
+pairs AS (
+    SELECT a.product_id, b.product_id AS similar_id, sum(a.unit * b.unit) AS similarity
+    FROM units a JOIN units b USING (kind, term) WHERE a.product_id != b.product_id GROUP BY ALL)""",
+    select=f" SELECT product_id, {_ROUNDED_RANK} AS list_rank, similar_id, similarity FROM pairs QUALIFY list_rank <= 20",
+)

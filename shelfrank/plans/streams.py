@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank import schemas
 from shelfrank.operators.factorization.model import FactorModel
 from shelfrank.operators.lists import flatten
 from shelfrank.operators.neighbors import clean_lists
 from shelfrank.operators.ratings import flatten_recents
 from shelfrank.operators.serving import current_lists
 from shelfrank.sources.inputs import Inputs
-from shelfrank.sources.tables import Warehouse
+from shelfrank.sources.tables import StoredTable, Warehouse
 from shelfrank.streaming.ratings import DistinctRatings, Ingest, LatestRatings, RecentRatings
 from shelfrank.streaming.recommenders import CachedRecommender, RecommendationLog, StatefulRecommender
 from shelfrank.streaming.statistics import DailyModelError, HourlyHotProducts, LiveStatistics
@@ -21,14 +22,9 @@ def online_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     One row per entry, and a row of rank 0 for an empty list. A user's last message replaces their list,
     even with an empty one; other users keep theirs.
     """
-    inputs = Inputs(spark, folder)
-    job = CachedRecommender(
-        Warehouse.scratch(spark),
-        inputs.ratings,
-        clean_lists(inputs.product_neighbors),
-        inputs.recent_lists,
-        first_lists=current_lists(inputs.served_lists),
-    )
+    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    tables = _scoring_tables(warehouse, inputs, with_cache=True)
+    job = CachedRecommender(warehouse, *tables, first_lists=current_lists(inputs.served_lists))
     return flatten(job.catch_up(inputs.message_source).drop("message_id"), keep_empty=True)
 
 
@@ -38,8 +34,8 @@ def stream_stateful_recommendations(spark: SparkSession, folder: str) -> DataFra
     One row per entry for the users who sent a message, and a row of rank 0 for an empty list. The order
     of arrival makes no difference.
     """
-    inputs = Inputs(spark, folder)
-    job = StatefulRecommender(Warehouse.scratch(spark), inputs.ratings, clean_lists(inputs.product_neighbors))
+    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    job = StatefulRecommender(warehouse, *_scoring_tables(warehouse, inputs))
     return flatten(job.catch_up(inputs.message_source), keep_empty=True)
 
 
@@ -48,8 +44,8 @@ def stream_event_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per well-formed message. The log tells afterwards what a user was offered at any moment.
     """
-    inputs = Inputs(spark, folder)
-    job = RecommendationLog(Warehouse.scratch(spark), inputs.ratings, clean_lists(inputs.product_neighbors))
+    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    job = RecommendationLog(warehouse, *_scoring_tables(warehouse, inputs))
     return job.catch_up(inputs.message_source).select(
         "message_id",
         "user_id",
@@ -123,3 +119,11 @@ def stream_model_error(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     model = FactorModel.from_saved(inputs.user_factors, inputs.product_factors)
     return DailyModelError(Warehouse.scratch(spark), model).catch_up(inputs.message_source)
+
+
+def _scoring_tables(warehouse: Warehouse, inputs: Inputs, with_cache: bool = False) -> list[StoredTable]:
+    """Store the ratings, the cleaned lists and the cache once, so that each batch reads only its own part of them."""
+    contents = {schemas.RATINGS: inputs.ratings, schemas.PRODUCT_LISTS: clean_lists(inputs.product_neighbors)}
+    if with_cache:
+        contents[schemas.RECENT_CACHE] = inputs.recent_lists
+    return warehouse.fill_all(contents)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfrank.llm.dedup.sketches import Likeness, shingle_sets, sketch_distances
-from shelfrank.llm.text.ragged import SMALL_SLAB, Ragged, binary_to_matrix
+from shelfrank.llm.text.ragged import SMALL_SLAB, Ragged, binary_to_matrix, offsets_of
 
 TILE = ("bucket", "part")
 
@@ -39,7 +39,9 @@ def screen(members: DataFrame, likeness: Likeness) -> DataFrame:
     differ, and this is the first band that they share. Each document has a ``place`` in the tile,
     and the first of a pair lists the second among its ``partners``.
     """
-    schema = "bucket bigint, part bigint, doc_id bigint, text_key bigint, component bigint, place int, partners array<int>"
+    schema = (
+        "bucket bigint, part bigint, doc_id bigint, text_key bigint, component bigint, place int, partners array<int>"
+    )
     return _by_tile(members, ["doc_id", "text_key"], _screen, likeness, schema)
 
 
@@ -120,10 +122,13 @@ def _screen(rows: pa.RecordBatch, bounds: np.ndarray, likeness: Likeness) -> pa.
             is_new = (earlier_bands[left] != earlier_bands[right]).all(1)
             pairs.append(np.array([left[is_new], right[is_new]], np.int32))
     left, right = np.concatenate(pairs, axis=1)
-    places = (np.arange(len(rows)) - np.repeat(bounds[:-1], np.diff(bounds))).astype(np.int32)
+    is_suspect = np.zeros(len(rows), bool)
+    is_suspect[left] = is_suspect[right] = True
+    suspects_before = offsets_of(is_suspect)
+    places = suspects_before[:-1] - np.repeat(suspects_before[bounds[:-1]], np.diff(bounds))
     partners = Ragged.of_lengths(places[right], np.bincount(left, minlength=len(rows))).to_lists(np.int32)
-    kept = rows.select([*TILE, "doc_id", "text_key", "component"])
-    return kept.append_column("place", pa.array(places)).append_column("partners", partners).take(np.union1d(left, right))
+    kept = rows.select([*TILE, "doc_id", "text_key", "component"]).append_column("place", pa.array(places, pa.int32()))
+    return kept.append_column("partners", partners).filter(is_suspect)
 
 
 def _confirm(rows: pa.RecordBatch, bounds: np.ndarray, likeness: Likeness) -> pa.RecordBatch:

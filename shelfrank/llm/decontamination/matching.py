@@ -66,14 +66,16 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evi
 
     on = ["window", "is_template", "width"]
     item_windows = item_windows.select(*on, F.struct("*").alias("item"))
-    hits = doc_windows.join(F.broadcast(item_windows) if sum(counts.values()) <= MAX_BROADCAST_WINDOWS else item_windows, on)
+    are_few = sum(counts.values()) <= MAX_BROADCAST_WINDOWS
+    hits = doc_windows.join(F.broadcast(item_windows) if are_few else item_windows, on)
     return _judged(_consistent_alignments(hits, evidence), evidence)
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``contaminated``, ``n_items`` and the ``matches`` of ``find_matches``."""
     match = F.struct("item_id", "kind", "coverage", "start", "end")
-    found = find_matches(docs, benchmark, evidence).groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(match)).alias("all"))
+    in_order = F.sort_array(F.collect_list(match)).alias("all")
+    found = find_matches(docs, benchmark, evidence).groupBy(*ROW_KEY).agg(in_order)
     marked = join_by_row(docs.select(F.col("doc_id").cast("bigint"), text_key()), stored(found), "left")
     matches = F.coalesce("all", F.array())
     return marked.select(
@@ -88,8 +90,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
 
 def _consistent_alignments(hits: DataFrame, evidence: Evidence) -> DataFrame:
     item = [F.col("item.doc_id").alias("item_id"), F.col("item.text_key").alias("item_key"), F.col("item.n_words")]
-    slot_pairs = F.zip_with("item.slots", "slots", lambda asked, found: F.struct(asked.alias("asked"), found.alias("found")))
-    alignments = hits.groupBy(*ROW_KEY, *item, "is_template", (F.col("place") - F.col("item.place")).alias("shift")).agg(
+    slot_pairs = F.arrays_zip(F.col("item.slots").alias("asked"), F.col("slots").alias("found"))
+    shift = (F.col("place") - F.col("item.place")).alias("shift")
+    alignments = hits.groupBy(*ROW_KEY, *item, "is_template", shift).agg(
         _union(F.sequence("item.first_word", "item.last_word")).alias("words"),
         _union(F.filter(slot_pairs, lambda pair: pair.asked != 0)).alias("pairs"),
         F.min("start").alias("start"),
@@ -174,7 +177,9 @@ def _cut_windows(
                     yield pa.record_batch(columns | _extents(texts, readings.literal, reading, places, owners, width))
 
 
-def _extents(texts: Ragged, literal: Reading, reading: Reading, places: np.ndarray, owners: np.ndarray, width: int) -> dict:
+def _extents(
+    texts: Ragged, literal: Reading, reading: Reading, places: np.ndarray, owners: np.ndarray, width: int
+) -> dict[str, np.ndarray]:
     """Which words and characters of their texts some windows cover."""
     lasts, word_offsets = places + width - 1, literal.symbols.offsets[owners]
     extra_bytes = np.flatnonzero(~begins_character(texts.values))

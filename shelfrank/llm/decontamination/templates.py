@@ -86,7 +86,8 @@ class Canonicaliser:
         spans, words = self._words(texts)
         hashes, kinds, values = (column[words.occurrences.values] for column in _describe(words.distinct))
         places = np.arange(len(hashes))
-        literal = Reading(Ragged(hashes, spans.offsets), np.zeros_like(hashes), places, places, spans.starts, spans.ends)
+        no_slots = np.zeros_like(hashes)
+        literal = Reading(Ragged(hashes, spans.offsets), no_slots, places, places, spans.starts, spans.ends)
 
         # The kind of the word before, if at most a blank or a hyphen lies between the two.
         before = np.full(len(kinds) + 1, _WORD, np.uint8)
@@ -134,7 +135,8 @@ def _describe(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     units = pc.index_in(lowered, pa.array(_UNITS + plurals)).fill_null(-1).to_numpy()
     has_digits = pc.utf8_is_decimal(pc.utf8_slice_codeunits(words, 0, 1)).to_numpy(zero_copy_only=False)
     is_name = pc.utf8_is_title(words).to_numpy(zero_copy_only=False) & ~among(_OPENERS)
-    tests = {_NUMBER: has_digits | among(_NUMBER_WORDS), _UNIT: units >= 0, _SHORT_UNIT: among(_SHORT_UNITS), _NAME: is_name}
+    is_number = has_digits | among(_NUMBER_WORDS)
+    tests = {_NUMBER: is_number, _UNIT: units >= 0, _SHORT_UNIT: among(_SHORT_UNITS), _NAME: is_name}
     kinds = np.select(list(tests.values()), list(tests), _WORD).astype(np.uint8)
     return hashes, kinds, np.where(units >= 0, mix((units % len(_UNITS) + 1).astype(np.uint64)), hashes)
 

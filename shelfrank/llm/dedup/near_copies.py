@@ -39,8 +39,8 @@ def near_copy_groups(docs: DataFrame, likeness: Likeness = Likeness(), block: in
     """
     summaries = stored(_summarise(docs, likeness))
     linkable = summaries.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
-    firsts = linkable.groupBy("fingerprint").agg(F.min(F.struct(*ROW_KEY, "n_shingles", "sketch", "bands")).alias("first"))
-    distinct = stored(firsts.select("fingerprint", "first.*"))
+    first = F.min(F.struct(*ROW_KEY, "n_shingles", "sketch", "bands")).alias("first")
+    distinct = stored(linkable.groupBy("fingerprint").agg(first).select("fingerprint", "first.*"))
     equal = linkable.join(distinct.select("fingerprint", F.col("doc_id").alias("other")), "fingerprint")
     equal_links = equal.where(F.col("doc_id") != F.col("other")).select("doc_id", "other")
 

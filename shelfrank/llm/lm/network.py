@@ -159,7 +159,7 @@ class Network:
     def _forward(self, tokens: np.ndarray, layers: Layers) -> _Activations:
         """The state after each of the last ``stride`` inputs of each window; the earlier ones are only attended to.
 
-        With one head, the key and value projections can be applied on the side of the queries, of which there are fewer.
+        With one head, the key and value projections can be applied on the side of the queries, which are fewer.
         """
         width, stride = self.shape.width, self.shape.stride
         inputs = layers.embeddings.take(tokens[:, :-1], axis=0)
@@ -175,7 +175,8 @@ class Network:
         context = (attention @ inputs).reshape(-1, width)
         mixed = current + context @ layers.value
         hidden = np.maximum(mixed @ layers.expand.T, 0)
-        return _Activations(inputs, current, queries, attention, context, mixed, hidden, mixed + hidden @ layers.contract)
+        states = mixed + hidden @ layers.contract
+        return _Activations(inputs, current, queries, attention, context, mixed, hidden, states)
 
     def _surprise(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """-log10 of the probability of each target. They are sorted, so each id's path takes one matrix product."""

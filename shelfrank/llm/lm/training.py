@@ -52,12 +52,13 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, settings: Training = Train
 
     share = max(settings.share, min(settings.min_tokens / counts.sum(), settings.max_epochs))
     tasks = math.ceil(share * counts.sum() / settings.rounds / settings.tokens_per_task)
-    draw = partial(_draw_windows, share=share, shape=settings.shape, end_id=network.end_id, id_type=vocabulary.id_type)
+    id_type = vocabulary.id_type
+    draw = partial(_draw_windows, share=share, shape=settings.shape, end_id=network.end_id, id_type=id_type)
     seeded = encoded.select("ids", F.xxhash64(F.lit(settings.seed), "doc_id", "ids").alias("seed"))
     windows = stored(seeded.mapInArrow(draw, "lot bigint, tokens binary, scored bigint"))
     for number in range(settings.rounds):
         rate = settings.learning_rate * (1 - number / settings.rounds)
-        descend = partial(_descend, start=network, rate=rate, step=settings.windows_per_step, id_type=vocabulary.id_type)
+        descend = partial(_descend, start=network, rate=rate, step=settings.windows_per_step, id_type=id_type)
         changes = (
             windows.where(F.pmod("lot", F.lit(settings.rounds)) == number)
             .repartitionById(tasks, F.pmod(F.xxhash64("lot"), F.lit(tasks)).cast("int"))

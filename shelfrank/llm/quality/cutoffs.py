@@ -66,7 +66,8 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk
     ``quality``, 1 for good and 0 for bad; a null label is none, and an id labelled both ways is
     good. A null stratum is one of its own. Where too few labels certify nothing, no rule applies.
     """
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    words, repeated = F.col("n_words"), F.col("n_repeat_words")
+    base_failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
     signals = count_signals(docs, text_key(), F.col(stratum).cast("string").alias("stratum"))
     signals = stored(signals.withColumn("base_failed", base_failed))
     steps, strata = calibrate(signals.where(~F.col("base_failed")), labels, risk)
@@ -89,8 +90,8 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
 def calibrate(signals: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> Calibration:
     """Propose and test cutoffs on all labelled rows of ``signals``. Copies of a text count once per stratum."""
     verdicts = labels.where(F.isnotnull("quality")).groupBy("doc_id").agg(F.max(F.col("quality") > 0).alias("is_good"))
-    labelled = signals.join(verdicts, "doc_id").groupBy("stratum", "text_key", *COUNTS).agg(F.max("is_good").alias("is_good"))
-    labelled = stored(labelled)
+    copies = signals.join(verdicts, "doc_id").groupBy("stratum", "text_key", *COUNTS)
+    labelled = stored(copies.agg(F.max("is_good").alias("is_good")))
     proposes = uniform(risk.seed, "text_key") < _PROPOSING_SHARE
     steps = _propose(labelled.where(proposes), risk)
 

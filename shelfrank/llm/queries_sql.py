@@ -24,7 +24,8 @@ shingles AS (
            string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS s
     FROM placed QUALIFY place <= greatest(n - 3, 1)),
 sizes AS (SELECT doc_id, count(s) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-shared AS (SELECT a.doc_id AS one, b.doc_id AS two, count(*) AS n FROM shingles a JOIN shingles b USING (s) GROUP BY ALL),
+shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS two, count(*) AS n FROM shingles a JOIN shingles b USING (s) GROUP BY ALL),
 links AS MATERIALIZED (
     SELECT one, two FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = two
     WHERE 100 * n >= 80 * (a.n_shingles + b.n_shingles - n)),
@@ -37,7 +38,7 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles"""
 PAGE_RECORDS = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 originals AS (
-    SELECT *, CASE WHEN strlen(payload) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+    SELECT *, if(strlen(payload) >= 1000, nullif(max(page_id) OVER (PARTITION BY payload), page_id), NULL) AS refers_to
     FROM payloads)
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
        if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to

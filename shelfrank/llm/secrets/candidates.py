@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 # For each shape of candidate: the pattern of what leads up to the value, and that of the value.
 _SHAPES = {
-    "private_key": ("", r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY[A-Z ]{0,8}-----(?:[^-]++|-(?!----))*+-----END [A-Z ]{1,48}-----"),
+    "private_key": (
+        "",
+        r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY[A-Z ]{0,8}-----(?:[^-]++|-(?!----))*+-----END [A-Z ]{1,48}-----",
+    ),
     "url_password": (r"://[^\s:/@]{0,64}+:", r"[^\s/@]{4,}+(?=@)"),
     "quoted_value": (r"""[:=][ \t]{0,4}+["']""", r"""[^\s"']{8,}+(?=["'])"""),
-    "assigned_value": (r"[:=](?!//)[ \t]{0,4}+", r"""[\w+/@#$%!*~^-][\w+/@#$%!*~^.-]{7,}+(?!://)(?:={1,2}+(?![\w"']))?"""),
+    "assigned_value": (
+        r"[:=](?!//)[ \t]{0,4}+",
+        r"""[\w+/@#$%!*~^-][\w+/@#$%!*~^.-]{7,}+(?!://)(?:={1,2}+(?![\w"']))?""",
+    ),
     "bare_token": ("", r"""(?<![\w+/-])[\w+/-]{20,}+(?:\.[\w-]{8,}+){0,2}+(?:={1,2}+(?![\w"']))?"""),
 }
 _ANY_CANDIDATE = "|".join(lead + value for lead, value in _SHAPES.values())
@@ -45,10 +51,11 @@ def candidates(found: Column, between: Column) -> Column:
 def _candidate(near: Column) -> Column:
     lead = F.regexp_extract(near["match"], _ANY_LEAD, 0)
     shapes = [F.when(lead.rlike(f"^{pattern}$"), shape) for shape, (pattern, _) in _SHAPES.items() if pattern]
+    without_lead = F.when(near["match"].startswith("-----BEGIN "), "private_key").otherwise("bare_token")
     before = F.concat(F.right(near.previous, F.lit(_CONTEXT)), F.right(near.gap, F.lit(_CONTEXT)), lead)
     return F.struct(
         F.substr(near["match"], F.length(lead) + 1).alias("value"),
-        F.coalesce(*shapes, F.when(near["match"].startswith("-----BEGIN "), "private_key"), F.lit("bare_token")).alias("shape"),
+        F.coalesce(*shapes, without_lead).alias("shape"),
         F.right(before, F.lit(_CONTEXT)).alias("before"),
         F.left(near.next_gap, F.lit(_CONTEXT)).alias("after"),
         F.concat(near.gap, lead).alias("skipped"),

@@ -1,4 +1,4 @@
-"""What the forest knows about a candidate: its length, its characters, its likeness to words, its path and neighbours."""
+"""What the forest knows about a candidate: length, character transitions, likeness to words, path and neighbours."""
 
 from collections.abc import Sequence
 
@@ -18,8 +18,13 @@ PROGRAM_WORDS = """
 # Prefixes that issuers put on their credentials.
 _ISSUERS = r"AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|glpat-|hf_|npm_|pypi-|[rs]k_live_|sk-|xox[abprs]-|eyJ|-----BEGIN"
 # Names under which credentials are assigned, and names of values that look random but aren't secret.
-_SECRET_NAMES = r"secret|token|passw(?:or)?d|passphrase|pwd|credentials?|bearer|auth(?:orization)?|(?:api|access|private|license)[ _-]?key"
-_PUBLIC_NAMES = r"commit|revision|sha\d*|md5|hash|digest|checksum|integrity|etag|fingerprint|uuid|guid|(?<![a-z])id|nonce|base64"
+_SECRET_NAMES = (
+    r"secret|token|passw(?:or)?d|passphrase|pwd|credentials?|bearer|auth(?:orization)?"
+    r"|(?:api|access|private|license)[ _-]?key"
+)
+_PUBLIC_NAMES = (
+    r"commit|revision|sha\d*|md5|hash|digest|checksum|integrity|etag|fingerprint|uuid|guid|(?<![a-z])id|nonce|base64"
+)
 # Signs that a value is a stand-in, in the value itself and in the words around it.
 _STAND_INS = r"example|sample|dummy|placeholder|change[_-]?me|your[_-]|redacted|x{6}|\*{4}|^[$<{%]"
 _EXAMPLE_WORDS = r"\b(?:example(?!\.)|sample|dummy|placeholder|fake|mock)\b"

@@ -29,9 +29,9 @@ class Growth:
 
 @dataclass(frozen=True)
 class Forest:
-    """Complete binary trees, one after the other. In each, node 1 is the root and ``n`` has the children ``2n``, ``2n + 1``.
+    """Complete binary trees, one after the other. Node 1 is a root, and ``n`` has the children ``2n`` and ``2n + 1``.
 
-    A row goes right if its feature is above the node's threshold. ``chances`` has the share of positive rows at each node.
+    A row goes right if its feature is above the node's threshold. A node's chance is its share of positive rows.
     """
 
     trees: int
@@ -118,7 +118,8 @@ def _best_splits(sample: DataFrame, forest: Forest, level: int, growth: Growth)
     rows, hits = (F.col(f"left_{name}") + F.col(f"right_{name}") for name in ("rows", "hits"))
     chances = {side: F.try_divide(f"{side}_hits", f"{side}_rows") for side in ("left", "right")}
     impurity = sum(F.col(f"{side}_hits") * (1 - chance) for side, chance in chances.items())
-    split = F.struct(impurity, "feature", "threshold", *(chance.alias(f"{side}_chance") for side, chance in chances.items()))
+    children = (chance.alias(f"{side}_chance") for side, chance in chances.items())
+    split = F.struct(impurity, "feature", "threshold", *children)
     return sides.where(F.isnotnull("threshold") & hits.between(1, rows - 1)).groupBy("tree", "node").agg(F.min(split))
 
 

@@ -17,7 +17,7 @@ REDACTED = "[SECRET]"
 
 
 def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Every candidate, for triage: ``doc_id``, ``path``, ``start``, ``end``, ``shape``, ``value``, ``before``, ``after``.
+    """Every candidate, for triage: doc_id, path, start, end, shape, value, and the text before and after it.
 
     ``path`` names the column that says where a document comes from, if there is one. The value is
     the text's characters ``start`` to ``end``, counted from 0. A null or empty text has no
@@ -59,7 +59,8 @@ class Scanner:
         probability = self._probability(F.struct("value", "before", "after"), F.col("path"))
         scored = find_candidates(docs, path).withColumn("probability", probability)
         secrets = scored.where(F.col("probability") >= self.threshold)
-        return secrets.select("doc_id", "start", "end", "shape", "probability", F.sha2("value", 256).alias("value_sha256"))
+        digest = F.sha2("value", 256).alias("value_sha256")
+        return secrets.select("doc_id", "start", "end", "shape", "probability", digest)
 
     def redact(self, docs: DataFrame, path: str | None = None, replacement: str = REDACTED) -> DataFrame:
         """All rows and columns, with every secret in ``text`` replaced. Other texts, null too, stay as they are.
@@ -67,7 +68,8 @@ class Scanner:
         Each row is handled where it is read, without a shuffle.
         """
         row = F.struct(*(docs[f"`{name}`"] for name in docs.columns))
-        rows = docs.select(row.alias("row"), _path(path).alias("path"), candidates.matches(F.col("text")).alias("found"))
+        found = candidates.matches(F.col("text")).alias("found")
+        rows = docs.select(row.alias("row"), _path(path).alias("path"), found)
         rows = rows.withColumn("between", candidates.gaps(F.col("row.text"), F.col("found")))
 
         def cleaned(candidate: Column) -> Column:
@@ -76,7 +78,8 @@ class Scanner:
 
         pieces = F.transform(candidates.candidates(F.col("found"), F.col("between")), cleaned)
         text = F.when(F.size("found") > 0, F.concat(F.array_join(pieces, ""), F.element_at("between", -1)))
-        return rows.select(F.col("row").withField("text", text.otherwise(F.col("row.text"))).alias("row")).select("row.*")
+        redacted = F.col("row").withField("text", text.otherwise(F.col("row.text")))
+        return rows.select(redacted.alias("row")).select("row.*")
 
     def _probability(self, candidate: Column, path: Column) -> Column:
         return self.forest.probability(features(candidate, path, self.dictionary))

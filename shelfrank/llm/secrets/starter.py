@@ -55,8 +55,21 @@ _WORDS = (
     "{word}.{word}.{word}",
     "{word}{word}",
 )
-_STAND_INS = ("YOUR_{WORD}_KEY_HERE", "x" * 24, "<your-{word}-token>", "${{WORD}_TOKEN}", "changeme", "AKIA{upper:9}EXAMPLE")
-_PLAIN = ("{digit:10}", "{digit:22}", "{digit:4}-{digit:2}-{digit:2}", "{digit:3}.{digit:2}.{digit:3}.{digit:1}", "{word}@{word}.org")
+_STAND_INS = (
+    "YOUR_{WORD}_KEY_HERE",
+    "x" * 24,
+    "<your-{word}-token>",
+    "${{WORD}_TOKEN}",
+    "changeme",
+    "AKIA{upper:9}EXAMPLE",
+)
+_PLAIN = (
+    "{digit:10}",
+    "{digit:22}",
+    "{digit:4}-{digit:2}-{digit:2}",
+    "{digit:3}.{digit:2}.{digit:3}.{digit:1}",
+    "{word}@{word}.org",
+)
 
 # What stands before and after a value, which goes where the bar is.
 _AS_SECRET = (
@@ -96,7 +109,9 @@ _CASES = (
 _FIELD = r"\{([A-Za-z0-9]+):?(\d*)\}"
 
 
-def starter_findings(spark: SparkSession, dictionary: Sequence[str], count: int = STARTER_FINDINGS, seed: int = 0) -> DataFrame:
+def starter_findings(
+    spark: SparkSession, dictionary: Sequence[str], count: int = STARTER_FINDINGS, seed: int = 0
+) -> DataFrame:
     """Up to ``count`` rows of ``value``, ``before``, ``after``, ``path`` and ``is_secret``."""
     case = F.col("id") % len(_CASES)
 
@@ -106,7 +121,8 @@ def starter_findings(spark: SparkSession, dictionary: Sequence[str], count: int
 
     around = F.split(F.concat(F.lit("{Word} {word} {word} "), pattern(1), F.lit(" {word} {word}.")), re.escape("|"))
     is_secret = F.get(F.lit([parts[-1] for parts in _CASES]), case.cast("int")).alias("is_secret")
-    filled = F.transform(F.concat(F.array(pattern(0), pattern(2)), around), lambda text, part: _filled(text, part, dictionary, seed))
+    patterns = F.concat(F.array(pattern(0), pattern(2)), around)
+    filled = F.transform(patterns, lambda text, part: _filled(text, part, dictionary, seed))
     samples = stored(spark.range(count).select(is_secret, filled.alias("parts")))
 
     value, path, before, after = (F.col("parts")[place] for place in range(4))
@@ -138,4 +154,5 @@ def _filled(pattern: Column, part: Column, dictionary: Sequence[str], seed: int)
         return F.coalesce(*(F.when(kind == name, filling) for name, filling in fillings.items()))
 
     pieces = F.transform(F.regexp_extract_all(pattern, F.lit(_FIELD), 0), piece)
-    return F.array_join(F.zip_with(F.split(pattern, _FIELD), pieces, lambda fixed, made: F.concat_ws("", fixed, made)), "")
+    in_turn = F.zip_with(F.split(pattern, _FIELD), pieces, lambda fixed, made: F.concat_ws("", fixed, made))
+    return F.array_join(in_turn, "")

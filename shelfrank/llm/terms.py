@@ -26,7 +26,8 @@ def count_terms(docs: DataFrame, split: Splitter) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, LARGE_SLAB):
             terms = split(Ragged.of_bytes(slab["text"]))
-            yield pa.record_batch({"term": terms.distinct.cast(pa.binary()), "n": np.bincount(terms.occurrences.values)})
+            occurrences = np.bincount(terms.occurrences.values)
+            yield pa.record_batch({"term": terms.distinct.cast(pa.binary()), "n": occurrences})
 
     counts = docs.select(whole_text()).mapInArrow(count, "term binary, n bigint")
     return counts.groupBy("term").agg(F.sum("n").alias("occurrences"))

@@ -76,7 +76,9 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> Ragged:
     return merge_pairs(pretokens.distinct, vocabulary).spell(pretokens.occurrences)
 
 
-def encode_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
+def encode_batches(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
+) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
     """A partition's rows with their ids: encoded in large slabs, handed on in small ones."""
     for slab in slabs(batches, LARGE_SLAB):
         ids = encode_texts(slab["text"], vocabulary)

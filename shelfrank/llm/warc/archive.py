@@ -40,10 +40,11 @@ class Archive:
         rerun adds no payload twice. Copies are told by their bytes, first within each task, and
         only then is it checked that no two different payloads got one address.
         """
-        distinct = payloads.where(F.octet_length("payload") > 0).select(address_of("payload").alias("address"), "payload")
+        payloads = payloads.where(F.octet_length("payload") > 0)
+        new = payloads.select(address_of("payload").alias("address"), "payload")
         if self._exists("payloads"):
-            distinct = distinct.join(self.payloads.select("address"), "address", "left_anti")
-        self._append("payloads", distinct.distinct())
+            new = new.join(self.payloads.select("address"), "address", "left_anti")
+        self._append("payloads", new.distinct())
         if clash := self.payloads.groupBy("address").count().where(F.col("count") > 1).first():
             raise CorruptArchiveError(f"{clash['count']} payloads have the address {clash.address}.")
         header = F.coalesce("header", F.lit(b"")).alias("header")
@@ -64,7 +65,8 @@ class Archive:
         """
         headers = self.headers
         verified = F.when(F.sha2("payload", 256) == F.col("address"), F.col("payload"))
-        joined = headers.where(F.isnotnull("address")).join(self.payloads.withColumn("payload", verified), "address", "left")
+        payloads = self.payloads.withColumn("payload", verified)
+        joined = headers.where(F.isnotnull("address")).join(payloads, "address", "left")
         complaint = F.raise_error(F.concat(F.lit("Missing or damaged payload "), "address"))
         with_payload = joined.select("file", "position", "header", F.coalesce("payload", complaint).alias("payload"))
         return with_payload.union(headers.where(F.isnull("address")).select("file", "position", "header", F.lit(b"")))

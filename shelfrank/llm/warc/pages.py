@@ -34,7 +34,8 @@ def archive_pages(
     sizes = F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size")
     captures = pages.select(F.col("page_id").cast("bigint"), _target(F.col("url").cast("string")).alias("uri"), *sizes)
     name = F.md5(F.concat_ws(" ", "page_id", "uri", "digest"))
-    captures = stored(captures.withColumn("record_id", F.regexp_replace(name, _UUID_PARTS, "<urn:uuid:$1-$2-3$3-a$4-$5>")))
+    record_id = F.regexp_replace(name, _UUID_PARTS, "<urn:uuid:$1-$2-3$3-a$4-$5>")
+    captures = stored(captures.withColumn("record_id", record_id))
 
     originals = (
         captures.where(F.col("size") >= min_revisit_bytes)

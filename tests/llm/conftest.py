@@ -42,7 +42,8 @@ def odd_corpus(tmp_path_factory) -> str:
     pages = [(n - 3, [None, "http://a.example/x y\r\n"][n % 2], body) for n, body in enumerate(bodies * 3)]
     benchmark = [(1, documents[5][1]), (2, None), (3, ""), (None, documents[6][1])]
     labels = [(row[0], [1, 0, None][n % 3], None) for n, row in enumerate(documents)]
-    return corpora.write(tmp_path_factory.mktemp("odd"), documents=documents, pages=pages, benchmark=benchmark, labels=labels)
+    folder = tmp_path_factory.mktemp("odd")
+    return corpora.write(folder, documents=documents, pages=pages, benchmark=benchmark, labels=labels)
 
 
 @pytest.fixture(scope="session")

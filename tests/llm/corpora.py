@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SCHEMAS = {
-    "documents": pa.schema({"doc_id": pa.int64(), "text": "str", "lang": "str", "source": "str", "n_chars": pa.int64()}),
+    "documents": pa.schema({"doc_id": pa.int64(), "text": "str", "lang": "str", "source": "str", "n_chars": "int64"}),
     "pages": pa.schema({"page_id": pa.int64(), "url": "str", "html": "str"}),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": "str"}),
     "labels": pa.schema({"doc_id": pa.int64(), "quality": "int32", "toxic": "int32"}),

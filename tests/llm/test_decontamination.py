@@ -16,7 +16,9 @@ from shelfrank.llm.text.ragged import Ragged
 from tests.compare import rows_of
 from tests.llm import corpora
 
-QUESTION = "{0} walks {2} {4} to meet {1}. Then {0} and {1} walk {3} {4} more before {0} rests. How many {4} did {0} walk?"
+QUESTION = (
+    "{0} walks {2} {4} to meet {1}. Then {0} and {1} walk {3} {4} more before {0} rests. How many {4} did {0} walk?"
+)
 ITEM = QUESTION.format("Alice", "Bob", 3, 5, "miles")
 LONG_ITEM = corpora.prose(7, 60)
 SHORT_ITEM = "what colour is a ripe banana"

@@ -4,7 +4,6 @@ import unicodedata
 import zlib
 from collections import Counter, defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.llm import language, queries

@@ -65,7 +65,8 @@ def test_gradients_match_finite_differences():
     for place in np.ndindex(numeric.shape):
         step = np.zeros_like(numeric)
         step[place] = 1e-6
-        lower, higher = (replace(network, weights=network.weights + s).log10_probabilities(ids)[0] for s in (-step, step))
+        moved = (replace(network, weights=network.weights + change) for change in (-step, step))
+        lower, higher = (other.log10_probabilities(ids)[0] for other in moved)
         numeric[place] = (lower - higher) * math.log(10) / 2e-6
     np.testing.assert_allclose(analytic, numeric, atol=1e-5)
 

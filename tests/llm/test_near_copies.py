@@ -69,7 +69,8 @@ def test_messy_rows_get_their_groups_and_only_kept_ones_stay(messy, messy_rows,
 def sketch_pairs(shared: int, own: int, pairs: int = 1500) -> tuple[np.ndarray, np.ndarray]:
     """For random pairs of sets, their sketch distances and how many bands they share."""
     elements = np.random.default_rng(shared).integers(0, 2**64, (pairs, shared + 2 * own), np.uint64)
-    sides = [Ragged.of_lengths(side.ravel(), np.full(pairs, shared + own)) for side in (elements[:, own:], elements[:, :-own])]
+    sizes = np.full(pairs, shared + own)
+    sides = [Ragged.of_lengths(side.ravel(), sizes) for side in (elements[:, own:], elements[:, :-own])]
     samples = [sketches.minhash(side, 256) for side in sides]
     left, right = (sketches.odd_sketches(side, 512).view(np.uint64) for side in samples)
     bands = [sketches.band_keys(side, Likeness()) for side in samples]

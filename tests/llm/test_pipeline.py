@@ -12,8 +12,9 @@ TOKEN = "9f3b7c1e5a2d8f4061c7e9b3a5d2f8047c1e6b9a"
 def test_each_stages_decisions_take_effect_and_clean_documents_stay(spark, tmp_path, tokenizer):
     clean = [document(n, prose(n, 120, lang), lang) for n, lang in enumerate(["en", "de"] * 15)]
     item, leaky = prose(50, 20), f'{prose(51, 40)} token = "{{}}" {prose(52, 40)}'
-    rejected = [None, "", "1 2 3", "совсем другой язык", clean[0][1], edited(clean[2][1], [7]), f"{prose(53, 90)} {item}"]
-    rows = [*clean, document(40, leaky.format(TOKEN)), *(document(100 + n, text, None) for n, text in enumerate(rejected))]
+    rejected = [None, "", "1 2 3", "другой язык", clean[0][1], edited(clean[2][1], [7]), f"{prose(53, 90)} {item}"]
+    rows = [*clean, document(40, leaky.format(TOKEN))]
+    rows += [document(100 + n, text, None) for n, text in enumerate(rejected)]
 
     result = corpus_pipeline.run(spark, corpora.write(tmp_path, documents=rows, benchmark=[(1, item)])).collect()
     expected = [(doc_id, text) for doc_id, text, *_ in clean] + [(40, leaky.format("[SECRET]"))]

@@ -32,7 +32,7 @@ SECRETS = [
     ("curl -H 'Authorization: Bearer {}' localhost", made_up(50)),
     ("mysql://root:{}@db.internal/shop", made_up(12)),
     ("db_password: {}", made_up(7) + "!" + made_up(6)),
-    ("the key\n{}\nfollows", f"-----BEGIN EC PRIVATE KEY-----\n{made_up(64)}\n{made_up(30)}==\n-----END EC PRIVATE KEY-----"),
+    ("the key\n{}\nfollows", f"-----BEGIN EC PRIVATE KEY-----\n{made_up(62)}==\n-----END EC PRIVATE KEY-----"),
 ]
 LOOK_ALIKES = [
     f"fixed in commit {made_up(40, HEX)} yesterday",
@@ -77,8 +77,10 @@ def test_messy_rows_pass_unchanged_and_a_long_repeated_text_loses_only_its_secre
     parts = [f'{corpora.prose(n, 300)} token = "{{}}"\n' for n in range(200)]
     text = "".join(part.format(made_up(40, HEX)) for part in parts)
     docs = corpora.table(spark, "documents", [corpora.document(None, text, None, None)] * 2)
-    assert Counter(len(text[row.start : row.end].strip(HEX)) for row in scanner.scan(docs, "source").collect()) == {0: 200}
-    assert [row.text for row in scanner.redact(docs, "source", "*").collect()] == ["".join(parts).replace("{}", "*")] * 2
+    found = [text[row.start : row.end] for row in scanner.scan(docs, "source").collect()]
+    assert Counter((len(value), value.strip(HEX)) for value in found) == {(40, ""): 200}
+    redacted = [row.text for row in scanner.redact(docs, "source", "*").collect()]
+    assert redacted == ["".join(parts).replace("{}", "*")] * 2
 
 
 def test_a_teams_own_verdicts_teach_the_forest_about_paths(spark):
@@ -94,7 +96,8 @@ def test_a_teams_own_verdicts_teach_the_forest_about_paths(spark):
 
 def test_the_forest_learns_an_interaction_from_noisy_labels_and_is_repeatable(spark):
     features = F.array(*(F.pmod(F.hash("id", F.lit(place)), F.lit(10)) for place in range(4))).alias("features")
-    rows = spark.range(3000).select("id", features).withColumn("truth", F.expr("(features[0] > 6) != (features[2] > 2)"))
+    truth = F.expr("(features[0] > 6) != (features[2] > 2)")
+    rows = spark.range(3000).select("id", features).withColumn("truth", truth)
     noisy = rows.where("id < 2000").withColumn("label", F.expr("if(id % 50 = 1, null, truth != (id % 10 = 0))"))
     growth = Growth(trees=12, depth=4, features_tried=4, max_rows=1200)
     forest = grow_forest(noisy, growth)

@@ -20,7 +20,7 @@ from shelfrank.llm.tokens.vocabulary import load_vocabulary
 from tests.compare import rows_of
 from tests.llm import corpora
 
-FRAGMENTS = [*"' s t d a é 漢 1 ² ! = 😀".split(), "re", "ll", "aa", " ", " ", "\n", " ", "　", "\x1c", "<|endoftext|>", "<|"]
+FRAGMENTS = [*"' s t d re ll a aa é 漢 1 ² ! = 😀 <| <|endoftext|>".split(), *"  \n\xa0　\x1c"]
 tricky_text = st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join)
 
 
@@ -54,7 +54,8 @@ def test_every_messy_row_is_encoded_and_comes_back(messy, messy_rows, vocabulary
     encoded = encoding.encode(messy, vocabulary)
     expected = Counter((doc_id, tuple(ids_of(text))) for doc_id, text, *_ in messy_rows)
     assert Counter((row.doc_id, tuple(row.ids)) for row in encoded.collect()) == expected
-    assert Counter(rows_of(encoding.decode(encoded, vocabulary))) == Counter((row[0], row[1] or "") for row in messy_rows)
+    decoded = encoding.decode(encoded, vocabulary)
+    assert Counter(rows_of(decoded)) == Counter((doc_id, text or "") for doc_id, text, *_ in messy_rows)
 
 
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, vocabulary, tokenizer, ids_of):
@@ -71,7 +72,8 @@ def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark, vocab
 
 
 @pytest.mark.parametrize("max_frequent", [0, 50, 10**6])
-def test_counts_do_not_depend_on_how_the_join_is_split(messy, messy_rows, vocabulary, ids_of, as_if_large, max_frequent):
+@pytest.mark.usefixtures("as_if_large")
+def test_counts_do_not_depend_on_how_the_join_is_split(messy, messy_rows, vocabulary, ids_of, max_frequent):
     expected = Counter((doc_id, len((text or "").encode()), len(ids_of(text))) for doc_id, text, *_ in messy_rows)
     assert Counter(rows_of(count_tokens(messy, vocabulary, max_frequent))) == expected
 

@@ -62,11 +62,16 @@ def test_pages_become_standard_records_that_describe_them(spark, archive, tmp_pa
 def test_a_later_crawl_adds_only_new_payloads(spark, archive):
     assert archive.records().count() == 0
     for number in (1, 2):
-        archive_pages(corpora.table(spark, "pages", [(1, "u", LARGE), (2, "u", f"crawl {number}")]), archive, f"crawl{number}")
+        pages = corpora.table(spark, "pages", [(1, "u", LARGE), (2, "u", f"crawl {number}")])
+        archive_pages(pages, archive, f"crawl{number}")
     assert (archive.payloads.count(), archive.records().count()) == (3, 4)
 
 
-@pytest.mark.parametrize("damage", [lambda t: t.set_column(1, "payload", pa.array([b"x"] * len(t), "binary")), lambda t: t[:0]])
+def overwritten(payloads: pa.Table) -> pa.Table:
+    return payloads.set_column(1, "payload", pa.array([b"x"] * len(payloads)))
+
+
+@pytest.mark.parametrize("damage", [overwritten, lambda payloads: payloads[:0]])
 def test_a_changed_or_missing_payload_is_noticed(spark, archive, tmp_path, damage):
     archive_pages(corpora.table(spark, "pages", [(1, "u", LARGE)]), archive)
     damaged = tmp_path / "damaged"

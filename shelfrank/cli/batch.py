@@ -128,7 +128,9 @@ def count_ratings(spark: SparkSession, args: Namespace) -> None:
     deliveries.count_ratings(options.warehouse(spark, args), lines, args.delivery, args.time_zone)
 
 
-@command("add-newcomers", WAREHOUSE, rating_options, options.model_options, options.MIN_SIMILARITY, options.FROM_VECTORS)
+@command(
+    "add-newcomers", WAREHOUSE, rating_options, options.model_options, options.MIN_SIMILARITY, options.FROM_VECTORS
+)
 def add_newcomers(spark: SparkSession, args: Namespace) -> None:
     """Give vectors and neighbour lists to users and products that the saved model lacks, without retraining."""
     warehouse = options.warehouse(spark, args)

@@ -66,7 +66,7 @@ def _wanted_ids(parser: ArgumentParser) -> None:
     ids.add_argument("--products", type=int, nargs="+", help="the ids of some products; needs index-ratings")
 
 
-@command("lookup", WAREHOUSE, _wanted_ids, option("--output", "a new folder for the ratings, as Parquet", required=True))
+@command("lookup", WAREHOUSE, _wanted_ids, option("--output", "a new Parquet folder for the ratings", required=True))
 def look_ratings_up(spark: SparkSession, args: Namespace) -> None:
     """Fetch all stored ratings of some users or products, without reading those of most others."""
     column, ids = ("user_id", args.users) if args.users else ("product_id", args.products)

@@ -26,10 +26,10 @@ def split_into_lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
 
 
 def all_pairs(left_lengths: np.ndarray, right_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For two list columns, each pairing of a row's left and right values: the row, and the two places when flattened."""
+    """Each pairing of a row's values in two list columns: the row, and the two places in the flattened columns."""
     counts = left_lengths.astype(np.int64) * right_lengths
     rows = np.repeat(np.arange(len(counts)), counts)
-    pair_starts, left_starts, right_starts = (np.cumsum(sizes) - sizes for sizes in (counts, left_lengths, right_lengths))
+    pair_starts, left_starts, right_starts = (np.cumsum(n) - n for n in (counts, left_lengths, right_lengths))
     left, right = np.divmod(np.arange(len(rows)) - pair_starts[rows], right_lengths[rows])
     return rows, left_starts[rows] + left, right_starts[rows] + right
 

@@ -74,7 +74,8 @@ def look_back(
     if not hot_count:
         return rows.withColumn(name, whole_key)
 
-    ordinary = lookup(rows, hot_keys, key, "left_anti", at_most=hot_count).select(rows.columns).withColumn(name, whole_key)
+    ordinary = lookup(rows, hot_keys, key, "left_anti", at_most=hot_count)
+    ordinary = ordinary.select(rows.columns).withColumn(name, whole_key)
     size = max(max_window_rows, reach)
     own_piece, last_piece = (F.floor((F.col("_place") + ahead) / size) for ahead in (0, reach))
     one_piece = Window.partitionBy(key, "_piece").orderBy("_place").rowsBetween(-reach, 0)

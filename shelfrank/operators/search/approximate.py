@@ -40,7 +40,7 @@ _SCORE_STEPS = 100
 
 
 class Search(NamedTuple):
-    """What was ``found``, and the share of all pairs of a query and an item that were scored for it, probes included."""
+    """What was ``found``, and the share of all pairs that were scored for it, those of the probes included."""
 
     found: DataFrame
     scored_share: float
@@ -155,7 +155,7 @@ class _Index:
         return self.cells.affinity(cell, features, self._criterion.cosine)
 
     def growing_probes(self) -> Iterator[DataFrame]:
-        """The exact matches of ever more probes: ``score``, the vectors ``query`` and ``item``, and the query's ``cell``."""
+        """The exact matches of ever more probes: the vectors ``query`` and ``item``, ``score`` and ``cell``."""
         while self._query_count and self._probed_share < 1:
             share = min(1.0, 2 * self._probed_share or PROBES_PER_CELL * len(self.cells) / self._query_count)
             probes = self._queries.where((self._lot >= self._probed_share) & (self._lot < share))
@@ -189,7 +189,7 @@ class _Index:
             tiling = Tiling.measure(queries, items, len(self.cells))
             lists = lists.union(tiling.match_lists(queries, items, self._criterion, self._names))
             share += tiling.pairs / (self._query_count * self._item_count)
-        logger.info("Probed %.1f%% of the queries, and scored %.1f%% of all pairs", 100 * self._probed_share, 100 * share)
+        logger.info("Probed %.1f%% of the queries; scored %.1f%% of all pairs", 100 * self._probed_share, 100 * share)
         return Search(lists, share)
 
     def _exact_lists(self, queries: DataFrame, count: float) -> DataFrame:

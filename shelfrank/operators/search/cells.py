@@ -61,7 +61,7 @@ class Cells:
         return cell_affinity(cell, features)
 
     def wanting(self, features: str, cuts: np.ndarray, by_direction: bool) -> Column:
-        """The cells whose cut a vector's affinity reaches; ``by_direction`` always its own too, where its copies are."""
+        """The cells whose cut a vector's affinity reaches; ``by_direction`` also its own, where its copies are."""
 
         def wanted(affinities: np.ndarray) -> pa.ListArray:
             needed = np.minimum(cuts, affinities.max(axis=1, keepdims=True)) if by_direction else cuts

@@ -125,7 +125,8 @@ pairs AS (
     FROM fans a JOIN fans b ON a.user_id = b.user_id AND a.product_id != b.product_id
     GROUP BY a.product_id, b.product_id, a.n, b.n)""",
     select=f"""
-SELECT product_id, {_ROUNDED_RANK} AS list_rank, similar_id, shared_fans, similarity FROM pairs QUALIFY list_rank <= 20""",
+SELECT product_id, {_ROUNDED_RANK} AS list_rank, similar_id, shared_fans, similarity
+FROM pairs QUALIFY list_rank <= 20""",
 )
 
 CATALOG_SIMILAR_PRODUCTS = statement(
@@ -141,5 +142,6 @@ units AS (SELECT *, w / sqrt(sum(w * w) OVER (PARTITION BY product_id)) AS unit
 pairs AS (
     SELECT a.product_id, b.product_id AS similar_id, sum(a.unit * b.unit) AS similarity
     FROM units a JOIN units b USING (kind, term) WHERE a.product_id != b.product_id GROUP BY ALL)""",
-    select=f" SELECT product_id, {_ROUNDED_RANK} AS list_rank, similar_id, similarity FROM pairs QUALIFY list_rank <= 20",
+    select=f"""
+SELECT product_id, {_ROUNDED_RANK} AS list_rank, similar_id, similarity FROM pairs QUALIFY list_rank <= 20""",
 )

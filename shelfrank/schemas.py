@@ -117,7 +117,8 @@ RECENTS = TableSpec(
 STATEFUL_RECENTS = replace(RECENTS, name="stateful_recents")
 RECENT_MESSAGES = TableSpec(
     "recent_messages",
-    "user_id bigint, recents array<struct<turn:struct<sent_at:bigint,message_id:bigint>,product_id:bigint,score:double>>",
+    "user_id bigint, "
+    "recents array<struct<turn:struct<sent_at:bigint,message_id:bigint>,product_id:bigint,score:double>>",
     key=_USER,
     bucket_by="user_id",
     lookup_by=_USER,

@@ -47,7 +47,9 @@ def write_folder(rows: DataFrame, spec: TableSpec, path: str, buckets: int | Non
     logger.debug("Wrote %s", path)
 
 
-def read_folders(spark: SparkSession, spec: TableSpec, paths: list[str], holding: Collection | None = None) -> DataFrame:
+def read_folders(
+    spark: SparkSession, spec: TableSpec, paths: list[str], holding: Collection | None = None
+) -> DataFrame:
     """The rows in any number of folders, none included; or just the buckets ``holding`` some values."""
     if spec.bucket_by and holding is not None:
         checksums = {zlib.crc32(str(value).encode()) for value in holding}

@@ -202,7 +202,12 @@ class KeyedTable:
             self._write(merged, _MERGED, newest[0].first, after=newest[-1], buckets=size // _BUCKET_BYTES + 1)
 
     def _write(
-        self, rows: DataFrame, label: str, first: int | None = None, after: _Write | None = None, buckets: int | None = None
+        self,
+        rows: DataFrame,
+        label: str,
+        first: int | None = None,
+        after: _Write | None = None,
+        buckets: int | None = None,
     ) -> None:
         """A write that stands in for earlier ones names the last of them, so that it can't hide one it hasn't read."""
         number = after.number + 1 if after else self._next_number()

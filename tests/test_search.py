@@ -59,7 +59,8 @@ def test_uncapped_lists_over_several_blocks_shuffle_only_vectors(model, capsys):
 def test_each_list_head_has_its_own_depth_across_many_tiles(spark, model):
     whole = brute_force.similar_lists(brute_force.vectors_of(model.products))
     depths = {id_: 1 + id_ % 40 for id_ in list(whole)[::2]}
-    heads = exact.list_heads(model.products, spark.createDataFrame(depths.items(), ["product_id", "depth"]), block_size=16)
+    wanted = spark.createDataFrame(depths.items(), ["product_id", "depth"])
+    heads = exact.list_heads(model.products, wanted, block_size=16)
     assert_lists(heads, {id_: whole[id_][:depth] for id_, depth in depths.items()})
 
 
@@ -67,7 +68,8 @@ def test_each_list_head_has_its_own_depth_across_many_tiles(spark, model):
 def test_a_score_exactly_between_two_ticks_rounds_up_in_one_tile_as_in_many(spark, block_size):
     user = spark.createDataFrame([(1, [1.0])], "user_id bigint, features array<double>")
     scores = [2**-10, 0.000976563, 0.000976563, 0.000976563]
-    products = spark.createDataFrame([(n, [x]) for n, x in enumerate(scores)], "product_id bigint, features array<double>")
+    vectors = [(id_, [score]) for id_, score in enumerate(scores)]
+    products = spark.createDataFrame(vectors, "product_id bigint, features array<double>")
     assert_lists(exact.top_predictions(user, products, block_size=block_size), {1: list(enumerate(scores))})
 
 
@@ -201,7 +203,7 @@ def test_approximate_search_of_nothing_finds_nothing(spark, empty_shop, query):
 
 
 def sparse_catalogue(spark, size: int):
-    """Products that are unlike all others, but for a fifth of them which come in families of four; and their cosines."""
+    """Products that are unlike all others, but for a fifth that come in families of four; and the cosines of those."""
     dice = np.random.default_rng(size)
     matrix = dice.normal(size=(size, 50))
     matrix[: size // 5] = 0.5 * matrix[: size // 5] + np.repeat(dice.normal(size=(size // 20, 50)), 4, axis=0)

@@ -175,7 +175,8 @@ def test_a_topics_messages_count_by_their_time_and_not_by_their_offset(spark, wa
     ratings, topic = spark.createDataFrame([], schemas.RATING), RecordFolder(str(inbox))
     neighbors = [(1, [(11, 0.5)]), (2, [(12, 0.5)]), (11, [(1, 0.5)]), (12, [(1, 0.5)])]
     neighbors = spark.createDataFrame(neighbors, schemas.PRODUCT_LIST)
-    online = CachedRecommender(warehouse, ratings, neighbors, spark.createDataFrame([("userId:7", ["1:4"])], schemas.CACHE_LIST))
+    cache = spark.createDataFrame([("userId:7", ["1:4"])], schemas.CACHE_LIST)
+    online = CachedRecommender(warehouse, ratings, neighbors, cache)
 
     offered = []
     for record in (("7|1|4|9", 1, 500, 2), ("7|2|4|9", 0, 0, 3), ("7|3|4|9", 2, 900, 1)):

@@ -115,7 +115,9 @@ def test_a_writer_between_the_check_and_the_commit_loses_nothing(spark, warehous
     assert rows_of(table.read()) == [(0, "quick"), (1, "slow")]
 
 
-@pytest.mark.parametrize(("column", "id_", "matches"), [("product_id", 0, 3000), ("product_id", 7, 9), ("user_id", 7, 18)])
+@pytest.mark.parametrize(
+    ("column", "id_", "matches"), [("product_id", 0, 3000), ("product_id", 7, 9), ("user_id", 7, 18)]
+)
 def test_a_lookup_by_product_or_user_leaves_most_other_ratings_unread(spark, warehouse, column, id_, matches):
     ratings = spark.range(12_000).selectExpr("id % 667", "if(id < 9000, 1 + id % 1000, 0)", "4d", "9")
     warehouse.fill(schemas.RATINGS, ratings.toDF("user_id", "product_id", "score", "rated_at"))

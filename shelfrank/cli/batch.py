@@ -156,7 +156,8 @@ def rebuild_cache(spark: SparkSession, args: Namespace) -> None:
 @command("backfill", WAREHOUSE, rating_options, options.rule_options, options.FROM_VECTORS)
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Compute every user's online list from their history, for the online job to start from."""
-    lists = online.backfill(options.ratings(spark, args), options.neighbors(spark, args), options.online_rule(args))
+    ratings, similar = options.ratings(spark, args), options.neighbors(spark, args).read()
+    lists = online.backfill(ratings, similar, options.online_rule(args))
     options.warehouse(spark, args).table(schemas.BACKFILLED_LISTS).replace(lists)
 
 

@@ -14,7 +14,7 @@ from shelfrank.operators.online import OnlineRule
 from shelfrank.sources.documents import Connector, DocumentStore, JsonFolders, read_collection
 from shelfrank.sources.lookups import Input, as_of_now
 from shelfrank.sources.messages import MessageFolder, MessageSource, MessageTopic
-from shelfrank.sources.tables import Table, Warehouse
+from shelfrank.sources.tables import StoredTable, Table, Warehouse
 
 Options = Callable[[ArgumentParser], object]
 Action = Callable[[SparkSession, Namespace], None]
@@ -138,7 +138,7 @@ def cache(spark: SparkSession, args: Namespace) -> Input:
     return table if table.exists() else partial(parquet, spark, args.cache, schemas.CACHE_LIST)
 
 
-def neighbors(spark: SparkSession, args: Namespace) -> Input:
+def neighbors(spark: SparkSession, args: Namespace) -> StoredTable:
     """The warehouse's product lists, or its product vectors."""
     return warehouse(spark, args).open(schemas.PRODUCT_FACTORS if args.from_vectors else schemas.PRODUCT_LISTS)
 

@@ -68,6 +68,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def own_session(spark: SparkSession) -> SparkSession:
     """A configured session with the caller's settings, in which a job can change them without affecting the caller."""
     own = spark.newSession()
+    # A builder can put settings such as the checkpoint folder on a running session, and those are copied too.
+    own.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     inherited = own.conf.getAll
     for setting, value in spark.conf.getAll.items():
         if inherited.get(setting) != value:

@@ -57,7 +57,13 @@ def test_a_lookup_broadcasts_only_within_its_bound(skewed, final_plan):
 
 @pytest.mark.parametrize(
     ("filter_limit", "broadcast_limit", "step"),
-    [(3, 3, " IN ("), (2, 3, "BroadcastHashJoin"), (2, 2, "BroadcastHashJoin"), (1, 1, "hashpartitioning")],
+    [
+        (3, 3, " IN ("),
+        (2, 3, " IN ("),
+        (1, 3, "BroadcastHashJoin"),
+        (1, 2, "BroadcastHashJoin"),
+        (1, 1, "hashpartitioning"),
+    ],
 )
 def test_every_way_of_narrowing_gives_the_same_rows(
     spark, monkeypatch, final_plan, filter_limit, broadcast_limit, step

@@ -1,4 +1,4 @@
-"""Between Arrow list columns and numpy matrices, inside tasks."""
+"""Between Arrow columns and numpy matrices, inside tasks."""
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,20 @@ def to_lists(matrix: np.ndarray, is_null: np.ndarray | None = None) -> pa.ListAr
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=None if is_null is None else pa.array(is_null))
 
 
+def packed(matrix: np.ndarray, is_null: np.ndarray) -> pa.BinaryArray:
+    """The rows of a matrix as a column of bytes, which Spark moves whole where it would convert a list by element."""
+    offsets = np.cumulative_sum(~is_null * (matrix.shape[1] * matrix.itemsize), dtype=np.int32, include_initial=True)
+    buffers = np.packbits(~is_null, bitorder="little"), offsets, matrix[~is_null].ravel()
+    return pa.Array.from_buffers(pa.binary(), len(matrix), list(map(pa.py_buffer, buffers)))
+
+
+def unpacked(column: pa.ChunkedArray, dtype: type, width: int) -> np.ndarray:
+    """The matrix of the rows that aren't null in a ``packed`` column."""
+    rows = column.drop_null().cast(pa.binary(width * np.dtype(dtype).itemsize)).combine_chunks()
+    values = np.frombuffer(rows.buffers()[1] or b"", dtype, (rows.offset + len(rows)) * width)
+    return values.reshape(-1, width)[rows.offset :]
+
+
 def split_into_lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Cut ``values`` into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), values)

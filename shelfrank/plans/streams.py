@@ -9,6 +9,7 @@ from shelfrank.operators.lists import flatten
 from shelfrank.operators.neighbors import clean_lists
 from shelfrank.operators.ratings import flatten_recents
 from shelfrank.operators.serving import current_lists
+from shelfrank.session import in_parallel
 from shelfrank.sources.inputs import Inputs
 from shelfrank.sources.tables import StoredTable, Warehouse
 from shelfrank.streaming.ratings import DistinctRatings, Ingest, LatestRatings, RecentRatings
@@ -23,8 +24,9 @@ def online_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     even with an empty one; other users keep theirs.
     """
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    tables = _scoring_tables(warehouse, inputs, with_cache=True)
-    job = CachedRecommender(warehouse, *tables, first_lists=current_lists(inputs.served_lists))
+    lists, served = warehouse.keyed(schemas.PRODUCT_LISTS), current_lists(inputs.served_lists)
+    job = CachedRecommender(warehouse, inputs.ratings, lists, inputs.recent_lists, served)
+    in_parallel(spark, lambda: _cleaned_once(warehouse, inputs), job.prepare)
     return flatten(job.catch_up(inputs.message_source).drop("message_id"), keep_empty=True)
 
 
@@ -35,7 +37,7 @@ def stream_stateful_recommendations(spark: SparkSession, folder: str) -> DataFra
     of arrival makes no difference.
     """
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    job = StatefulRecommender(warehouse, *_scoring_tables(warehouse, inputs))
+    job = StatefulRecommender(warehouse, inputs.ratings, _cleaned_once(warehouse, inputs))
     return flatten(job.catch_up(inputs.message_source), keep_empty=True)
 
 
@@ -45,7 +47,7 @@ def stream_event_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     One row per well-formed message. The log tells afterwards what a user was offered at any moment.
     """
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    job = RecommendationLog(warehouse, *_scoring_tables(warehouse, inputs))
+    job = RecommendationLog(warehouse, inputs.ratings, _cleaned_once(warehouse, inputs))
     return job.catch_up(inputs.message_source).select(
         "message_id",
         "user_id",
@@ -121,9 +123,5 @@ def stream_model_error(spark: SparkSession, folder: str) -> DataFrame:
     return DailyModelError(Warehouse.scratch(spark), model).catch_up(inputs.message_source)
 
 
-def _scoring_tables(warehouse: Warehouse, inputs: Inputs, with_cache: bool = False) -> list[StoredTable]:
-    """Store the ratings, the cleaned lists and the cache once, so that each batch reads only its own part of them."""
-    contents = {schemas.RATINGS: inputs.ratings, schemas.PRODUCT_LISTS: clean_lists(inputs.product_neighbors)}
-    if with_cache:
-        contents[schemas.RECENT_CACHE] = inputs.recent_lists
-    return warehouse.fill_all(contents)
+def _cleaned_once(warehouse: Warehouse, inputs: Inputs) -> StoredTable:
+    return warehouse.fill(schemas.PRODUCT_LISTS, clean_lists(inputs.product_neighbors))

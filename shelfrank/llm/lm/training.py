@@ -1,4 +1,4 @@
-"""Training the network on Spark: tasks descend side by side, and their changes are averaged after each round."""
+"""Training the network on Spark: tasks descend side by side, and their changes are averaged after each phase."""
 
 import math
 from collections.abc import Iterator
@@ -31,7 +31,7 @@ class Training:
     share: float = 1 / 32
     min_tokens: int = 1_000_000
     max_epochs: int = 4
-    rounds: int = 4
+    phases: int = 4
     tokens_per_task: int = 500_000
     windows_per_step: int = 128
     learning_rate: float = 0.2
@@ -51,16 +51,16 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, settings: Training = Train
         return network
 
     share = max(settings.share, min(settings.min_tokens / counts.sum(), settings.max_epochs))
-    tasks = math.ceil(share * counts.sum() / settings.rounds / settings.tokens_per_task)
+    tasks = math.ceil(share * counts.sum() / settings.phases / settings.tokens_per_task)
     id_type = vocabulary.id_type
     draw = partial(_draw_windows, share=share, shape=settings.shape, end_id=network.end_id, id_type=id_type)
     seeded = encoded.select("ids", F.xxhash64(F.lit(settings.seed), "doc_id", "ids").alias("seed"))
     windows = stored(seeded.mapInArrow(draw, "lot bigint, tokens binary, scored bigint"))
-    for number in range(settings.rounds):
-        rate = settings.learning_rate * (1 - number / settings.rounds)
+    for number in range(settings.phases):
+        rate = settings.learning_rate * (1 - number / settings.phases)
         descend = partial(_descend, start=network, rate=rate, step=settings.windows_per_step, id_type=id_type)
         changes = (
-            windows.where(F.pmod("lot", F.lit(settings.rounds)) == number)
+            windows.where(F.pmod("lot", F.lit(settings.phases)) == number)
             .repartitionById(tasks, F.pmod(F.xxhash64("lot"), F.lit(tasks)).cast("int"))
             .sortWithinPartitions("lot")
             .mapInArrow(descend, "row bigint, change array<float>")
@@ -88,7 +88,7 @@ def _count_ids(encoded: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 def _draw_windows(
     batches: Iterator[pa.RecordBatch], share: float, shape: Shape, end_id: int, id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
-    """Each document's share of its windows, with a random ``lot`` that settles their round, task and order."""
+    """Each document's share of its windows, with a random ``lot`` that settles their phase, task and order."""
     for slab in slabs(batches, SMALL_SLAB, "ids"):
         ids, seeds = Ragged.of_bytes(slab["ids"], id_type), slab["seed"].to_numpy().view(np.uint64)
         available = window_counts(ids, shape)

@@ -16,7 +16,7 @@ from shelfrank.llm.text.ragged import Ragged
 from tests.llm import corpora
 
 END = 6
-QUICK = Training(min_tokens=20_000, rounds=2, tokens_per_task=4000)
+QUICK = Training(min_tokens=20_000, phases=2, tokens_per_task=4000)
 
 
 def random_network(shape: Shape) -> Network:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.operators.joins import MAX_BROADCAST_IDS
 from shelfrank.session import task_slots, unused_folder, with_shuffle_cleanup
 from shelfrank.sources.files import Folder
 
@@ -63,7 +64,8 @@ def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     rejected = stored(rejected.select(*ROW_KEY))
     own_key = F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit("")))
     same_row = docs["doc_id"].eqNullSafe(rejected["doc_id"]) & (own_key == rejected["text_key"])
-    return docs.join(rejected, same_row, "left_anti")
+    are_few = rejected.count() <= MAX_BROADCAST_IDS
+    return docs.join(F.broadcast(rejected) if are_few else rejected, same_row, "left_anti")
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import MAX_BROADCAST_IDS
-from shelfrank.session import task_slots, unused_folder, with_shuffle_cleanup
+from shelfrank.session import moved_to, own_session, set_default, task_slots, unused_folder, with_shuffle_cleanup
 from shelfrank.sources.files import Folder
 
 # Tells rows apart without numbering them, which a retried task might do differently.
@@ -13,6 +13,12 @@ ROW_KEY = ("doc_id", "text_key")
 # Spark decodes thousands of rows at a time, but never more than one row group.
 LONG_VALUE_OPTIONS = {"parquet.block.size": str(16 * 2**20), "parquet.page.size.row.check.min": "1"}
 
+# Spark's batches are sized for short values. With whole texts they would take hundreds of MB per task.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**21),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
 # Spark doesn't cut files into splits smaller than this.
 _SMALLEST_SPLIT = 4 * 2**20
 
@@ -35,7 +41,17 @@ def whole_text(column: str = "text") -> Column:
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     """``doc_id`` and ``text`` as the operators expect them, and any further columns."""
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text(), *more)
+    return in_small_batches(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text(), *more))
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session that reads them and hands them to Python a few MB at a time."""
+    if all(rows.sparkSession.conf.get(setting, None) for setting in _SMALL_BATCHES):
+        return rows
+    own = own_session(rows.sparkSession)
+    for setting, value in _SMALL_BATCHES.items():
+        set_default(own, setting, value)
+    return moved_to(own, rows)
 
 
 def text_key() -> Column:
@@ -74,6 +90,7 @@ def stored(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table can be read column by column, and the shuffle files that led to
     it are dropped at once. The table itself goes when the application ends.
     """
+    rows = in_small_batches(rows)
     spark = rows.sparkSession
     path = unused_folder(spark)
     with_shuffle_cleanup(rows).write.options(**LONG_VALUE_OPTIONS).parquet(path)

@@ -135,7 +135,15 @@ def slabs(batches: Iterable[pa.RecordBatch], max_bytes: int, column: str = "text
             room -= offsets[last] - offsets[first]
             first = last
             if room <= 0:
-                yield pa.concat_batches(held) if len(held) > 1 else held[0]
-                held, room = [], max_bytes
+                yield _drained(held)
+                room = max_bytes
     if held:
-        yield pa.concat_batches(held)
+        yield _drained(held)
+    # Workers are reused, and Arrow would keep this task's memory while the next takes its own from numpy.
+    pa.default_memory_pool().release_unused()
+
+
+def _drained(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    slab = pa.concat_batches(held) if len(held) > 1 else held[0]
+    held.clear()
+    return slab

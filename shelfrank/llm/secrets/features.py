@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.llm.tables import stored
+
 DICTIONARY_WORDS = 2000
 
 # Words of programs and their settings, which belong to every dictionary.
@@ -42,7 +44,8 @@ _STEPS = 20
 def corpus_dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
     """``PROGRAM_WORDS`` and the most frequent runs of 4 to 16 small letters in all texts, whatever their language."""
     words = docs.select(F.explode(F.regexp_extract_all("text", F.lit("[a-z]{4,16}"), 0)).alias("word"))
-    frequent = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size)
+    # Collected directly, every partition would send its own top list to be merged here.
+    frequent = stored(words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size))
     # In a small corpus even the fragments of a credential would make the list.
     return sorted({*PROGRAM_WORDS, *(word for word, count in frequent.collect() if count > 2 and word.strip("abcdef"))})
 

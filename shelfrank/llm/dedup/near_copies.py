@@ -25,7 +25,10 @@ from shelfrank.operators.groups import connected_components
 from shelfrank.operators.joins import lookup
 
 # A bucket is cut into blocks of about so many documents, or fewer if they are long. A tile holds two blocks.
+# Within these bounds, blocks are small enough that each task gets many, so that the tasks come out even.
 BLOCK_DOCUMENTS = 1024
+_SMALLEST_BLOCK = 128
+_BLOCKS_PER_TASK = 8
 _SHINGLES_PER_DOCUMENT = 1024
 
 
@@ -44,7 +47,10 @@ def near_copy_groups(docs: DataFrame, likeness: Likeness = Likeness(), block: in
     equal = linkable.join(distinct.select("fingerprint", F.col("doc_id").alias("other")), "fingerprint")
     equal_links = equal.where(F.col("doc_id") != F.col("other")).select("doc_id", "other")
 
-    members = stored(_members_of_shared_buckets(distinct, block))
+    members = stored(_members_of_shared_buckets(distinct))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = min(block, max(_SMALLEST_BLOCK, members.count() // (tasks * _BLOCKS_PER_TASK)))
+    members = members.withColumn("blocks", _blocks(F.col("bucket_weight"), block)).drop("bucket_weight")
     texts = stored(_texts_of_members(docs, members))
 
     def confirmed(suspects: DataFrame) -> DataFrame:
@@ -84,10 +90,10 @@ def _summarise(docs: DataFrame, likeness: Likeness) -> DataFrame:
     return texts_of(docs, text_key()).mapInArrow(run, schema)
 
 
-def _members_of_shared_buckets(distinct: DataFrame, block: int) -> DataFrame:
-    """A row for each document in each ``bucket`` that it isn't alone in, with the bucket's number of ``blocks``."""
+def _members_of_shared_buckets(distinct: DataFrame) -> DataFrame:
+    """A row for each document in each ``bucket`` that it isn't alone in, with the ``bucket_weight``."""
     entries = distinct.select(*ROW_KEY, "n_shingles", F.explode("bands").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), _blocks(F.sum(_weight()), block).alias("blocks"))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.sum(_weight()).alias("bucket_weight"))
     shared = stored(sizes.where(F.col("size") > 1).drop("size"))
     members = lookup(entries.drop("n_shingles"), shared, "bucket", at_most=shared.count())
     return members.join(distinct.drop("fingerprint"), list(ROW_KEY))

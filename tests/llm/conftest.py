@@ -46,6 +46,12 @@ def odd_corpus(tmp_path_factory) -> str:
     return corpora.write(folder, documents=documents, pages=pages, benchmark=benchmark, labels=labels)
 
 
+@pytest.fixture(scope="session")
+def blank_corpus(tmp_path_factory) -> str:
+    """Two rows in each table, with nothing but their ids."""
+    return corpora.write(tmp_path_factory.mktemp("blank"), **dict.fromkeys(corpora.SCHEMAS, [(1,), (2,)]))
+
+
 @pytest.fixture(scope="session")
 def empty_corpus(tmp_path_factory) -> str:
     return corpora.write(tmp_path_factory.mktemp("nothing"))

@@ -39,7 +39,7 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-@pytest.mark.parametrize("corpus", ["sample_corpus", "odd_corpus", "empty_corpus"])
+@pytest.mark.parametrize("corpus", ["sample_corpus", "odd_corpus", "blank_corpus", "empty_corpus"])
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_the_exact_columns_equal_the_statement(spark, request, query, corpus):
     folder = request.getfixturevalue(corpus)
@@ -52,3 +52,9 @@ def test_the_exact_columns_equal_the_statement(spark, request, query, corpus):
 @pytest.mark.parametrize("query", WITHOUT_STATEMENT)
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
+
+
+@pytest.mark.parametrize("query", WITHOUT_STATEMENT)
+def test_a_corpus_without_any_text_gives_its_usual_rows(spark, blank_corpus, query):
+    rows = {queries.secret_findings: 0, queries.packed_sequences: 1}.get(query, 2)
+    assert len(query(spark, blank_corpus).collect()) == rows

@@ -11,7 +11,7 @@ from shelfrank.llm.lm.code_tree import CodeTree
 from shelfrank.llm.text.ragged import Ragged, offsets_of, ranges
 
 # So many windows go through the block at a time, which keeps the activations in the processor's cache.
-_WINDOWS_AT_ONCE = 128
+_WINDOWS_AT_ONCE = 256
 # No exponent goes beyond this, so single precision can't overflow.
 _MAX_LOGIT = np.float32(30)
 
@@ -70,8 +70,7 @@ def cut_windows(ids: Ragged, docs: np.ndarray, numbers: np.ndarray, shape: Shape
     """Window ``numbers[i]`` of document ``docs[i]``. Before and after a document there are only end tokens."""
     margin = shape.window + 1
     starts = ids.offsets[:-1] + margin * np.arange(1, len(ids) + 1)
-    padded = np.full(len(ids.values) + margin * (len(ids) + 1), end_id, ids.values.dtype)
-    padded[ranges(starts, ids.lengths)] = ids.values
+    padded = np.insert(ids.values, np.repeat(ids.offsets, margin), end_id)
     done = numbers * shape.stride
     tokens = np.lib.stride_tricks.sliding_window_view(padded, margin)[starts[docs] + done + shape.stride - margin]
     return Windows(tokens, np.minimum(ids.lengths[docs] + 1 - done, shape.stride))
@@ -110,10 +109,7 @@ class Network:
             last = first + _WINDOWS_AT_ONCE
             states[first * stride : last * stride] = self._forward(windows.tokens[first:last], layers).states
         places, targets = self._targets(windows)
-        order = targets.argsort(kind="stable")
-        places = places[order]
-        surprise = self._surprise(states.take(places, axis=0), targets[order])
-        return -np.bincount(docs[places // stride], surprise, len(ids))
+        return -np.add.reduceat(self._surprise(states, places, targets), offsets_of(ids.lengths + 1)[:-1])
 
     def gradients(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
         """The rows of ``weights`` on which the windows' negative log-likelihood depends, and its gradient for each."""
@@ -178,21 +174,29 @@ class Network:
         states = mixed + hidden @ layers.contract
         return _Activations(inputs, current, queries, attention, context, mixed, hidden, states)
 
-    def _surprise(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """-log10 of the probability of each target. They are sorted, so each id's path takes one matrix product."""
-        ids, counts = np.unique(targets, return_counts=True)
-        paths = self.tree.paths.take(ids)
-        signs = (2 * (paths.values & 1) - 1).astype(states.dtype)
+    def _surprise(self, states: np.ndarray, places: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """-log10 of the probability of each target, given the state at its place.
+
+        All occurrences of an id share one matrix product, and all ids of one depth the rest of the work.
+        """
+        ids = np.flatnonzero(counts := np.bincount(targets))
+        ids = ids[self.tree.paths.lengths[ids].argsort(kind="stable")]
+        turns = np.zeros(len(counts), targets.dtype)
+        turns[ids] = np.arange(len(ids))
+        order, paths, bounds = turns[targets].argsort(kind="stable"), self.tree.paths.take(ids), offsets_of(counts[ids])
+        places, signs = places[order], (2 * (paths.values & 1) - 1).astype(states.dtype)
         vectors, odds = self.layers.nodes[paths.values >> 1] * signs[:, None], self.tree.log_odds[paths.values]
-        against = np.empty(counts @ paths.lengths, states.dtype)
-        bounds = (pairwise(offsets_of(sizes).tolist()) for sizes in (counts, paths.lengths, counts * paths.lengths))
-        for (first, last), (top, bottom), (start, end) in zip(*bounds, strict=True):
-            logits = states[first:last] @ vectors[top:bottom].T
-            np.subtract(logits, odds[top:bottom], out=against[start:end].reshape(logits.shape))
-        np.exp(np.minimum(against, _MAX_LOGIT, out=against), out=against)
-        against += 1
-        firsts = offsets_of(np.repeat(paths.lengths, counts))[:-1]
-        return np.log10(np.multiply.reduceat(against, firsts, dtype=np.float64))
+
+        surprise = np.empty(len(targets))
+        for depth, first, size in zip(*np.unique(paths.lengths, return_index=True, return_counts=True), strict=True):
+            steps, own = slice(*paths.offsets[[first, first + size]]), bounds[first : first + size + 1]
+            products = zip(vectors[steps].reshape(size, depth, -1), pairwise(own.tolist()), strict=True)
+            against = np.hstack([path @ states.take(places[start:end], axis=0).T for path, (start, end) in products])
+            against -= odds[steps].reshape(size, depth).T.repeat(np.diff(own), axis=1)
+            np.exp(np.minimum(against, _MAX_LOGIT, out=against), out=against)
+            against += 1
+            surprise[order[own[0] : own[-1]]] = np.log10(against.prod(axis=0, dtype=np.float64))
+        return surprise
 
     def _targets(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
         """The places among the states that count, and the id that follows each."""

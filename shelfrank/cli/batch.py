@@ -8,7 +8,7 @@ from shelfrank import defaults, schemas
 from shelfrank.cli import options
 from shelfrank.cli.options import WAREHOUSE, command, option, rating_options
 from shelfrank.jobs import deliveries, load, maintenance, offline, refresh, statistics
-from shelfrank.operators import neighbors, online, related, serving
+from shelfrank.operators import catalogue, neighbors, online, related, serving
 from shelfrank.operators.factorization import training
 from shelfrank.sources.text_files import read_lines
 
@@ -139,12 +139,14 @@ def add_newcomers(spark: SparkSession, args: Namespace) -> None:
         maintenance.add_new_products(warehouse, offline.saved_model(warehouse, args.rank).products, args.min_similarity)
 
 
-@command("purge-delisted", WAREHOUSE)
+@command("purge-delisted", WAREHOUSE, options.FROM_VECTORS)
 def purge_delisted(spark: SparkSession, args: Namespace) -> None:
-    """Remove the products that have left the catalogue from the neighbour lists."""
-    warehouse = options.warehouse(spark, args)
-    purged = neighbors.without_delisted(warehouse.read(schemas.PRODUCT_LISTS), deliveries.products_on_sale(warehouse))
-    warehouse.table(schemas.PRODUCT_LISTS).replace(purged)
+    """Remove the products that have left the catalogue from the neighbour lists, or from the product vectors."""
+    table, products = options.neighbors(spark, args), deliveries.products_on_sale(options.warehouse(spark, args))
+    if args.from_vectors:
+        table.replace(table.read().join(catalogue.listed_ids(products), "product_id", "left_semi"))
+    else:
+        table.replace(neighbors.without_delisted(table.read(), products))
 
 
 @command("rebuild-cache", WAREHOUSE, rating_options)

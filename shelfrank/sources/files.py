@@ -5,6 +5,7 @@ for some values lists and opens only their buckets, however large the rest of th
 """
 
 import logging
+import re
 import zlib
 from collections.abc import Collection
 from functools import partial
@@ -61,7 +62,7 @@ def read_folders(
 
 
 def _buckets_holding(spark: SparkSession, path: str, checksums: set[int]) -> list[str]:
-    present = [name for name in Folder(spark, path).names_in() if name.startswith("bucket=")]
+    present = [name for name in Folder(spark, path).names_in() if re.fullmatch(r"bucket=\d+of\d+", name)]
     if not present:
         return [path]
     buckets = int(present[0].rpartition("of")[2])

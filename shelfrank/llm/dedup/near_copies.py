@@ -31,6 +31,12 @@ _SMALLEST_BLOCK = 128
 _BLOCKS_PER_TASK = 8
 _SHINGLES_PER_DOCUMENT = 1024
 
+_FINGERPRINT = ("fingerprint_low", "fingerprint_high")
+_SUMMARY = (
+    "doc_id bigint, text_key bigint, n_shingles bigint, fingerprint_low bigint, fingerprint_high bigint,"
+    " sketch binary, bands array<bigint>"
+)
+
 
 def near_copy_groups(docs: DataFrame, likeness: Likeness = Likeness(), block: int = BLOCK_DOCUMENTS) -> DataFrame:
     """For each row: its key, ``n_shingles``, ``component_id`` and ``kept``.
@@ -43,9 +49,10 @@ def near_copy_groups(docs: DataFrame, likeness: Likeness = Likeness(), block: in
     summaries = stored(_summarise(docs, likeness))
     linkable = summaries.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
     first = F.min(F.struct(*ROW_KEY, "n_shingles", "sketch", "bands")).alias("first")
-    distinct = stored(linkable.groupBy("fingerprint").agg(first).select("fingerprint", "first.*"))
-    equal = linkable.join(distinct.select("fingerprint", F.col("doc_id").alias("other")), "fingerprint")
-    equal_links = equal.where(F.col("doc_id") != F.col("other")).select("doc_id", "other")
+    distinct = linkable.groupBy(*_FINGERPRINT).agg(first, F.count("*").alias("copies"))
+    distinct = stored(distinct.select(*_FINGERPRINT, "copies", "first.*"))
+    copied = distinct.where(F.col("copies") > 1).select(*_FINGERPRINT, F.col("doc_id").alias("other"))
+    equal_links = lookup(linkable, copied, _FINGERPRINT, at_most=copied.count()).select("doc_id", "other")
 
     members = stored(_members_of_shared_buckets(distinct))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -80,14 +87,13 @@ def _summarise(docs: DataFrame, likeness: Likeness) -> DataFrame:
             bands = sketches.band_keys(samples, likeness)
             summary = {
                 "n_shingles": sets.lengths,
-                "fingerprint": matrix_to_binary(sketches.fingerprints(sets)),
+                **dict(zip(_FINGERPRINT, sketches.fingerprints(sets), strict=True)),
                 "sketch": matrix_to_binary(sketches.odd_sketches(samples, likeness.sketch_bits)),
                 "bands": Ragged.of_lengths(bands.ravel(), np.full(len(slab), bands.shape[1])).to_lists(np.int64),
             }
             yield pa.record_batch({column: slab[column] for column in ROW_KEY} | summary)
 
-    schema = "doc_id bigint, text_key bigint, n_shingles bigint, fingerprint binary, sketch binary, bands array<bigint>"
-    return texts_of(docs, text_key()).mapInArrow(run, schema)
+    return texts_of(docs, text_key()).mapInArrow(run, _SUMMARY)
 
 
 def _members_of_shared_buckets(distinct: DataFrame) -> DataFrame:
@@ -96,7 +102,7 @@ def _members_of_shared_buckets(distinct: DataFrame) -> DataFrame:
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.sum(_weight()).alias("bucket_weight"))
     shared = stored(sizes.where(F.col("size") > 1).drop("size"))
     members = lookup(entries.drop("n_shingles"), shared, "bucket", at_most=shared.count())
-    return members.join(distinct.drop("fingerprint"), list(ROW_KEY))
+    return members.join(distinct.drop(*_FINGERPRINT, "copies"), list(ROW_KEY))
 
 
 def _texts_of_members(docs: DataFrame, members: DataFrame) -> DataFrame:

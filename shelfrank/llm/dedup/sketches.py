@@ -69,9 +69,9 @@ def shingle_sets(texts: Ragged, width: int) -> Ragged:
     return Ragged.of_lengths(shingles.values[is_first[:-1]], shingles.sums(is_first[:-1]))
 
 
-def fingerprints(sets: Ragged) -> np.ndarray:
-    """128 bits for each set, the same exactly if the sets are."""
-    return np.column_stack([sets.sums(values, np.uint64) for values in (sets.values, mix(sets.values))])
+def fingerprints(sets: Ragged) -> list[np.ndarray]:
+    """Two 64-bit numbers for each set, which together tell it from any other."""
+    return [sets.sums(values, np.uint64).view(np.int64) for values in (sets.values, mix(sets.values))]
 
 
 def minhash(sets: Ragged, samples: int) -> np.ndarray:

@@ -54,6 +54,8 @@ def train(spark: SparkSession, args: Namespace) -> None:
     else:
         model = training.fit(ratings, options.als_settings(args))
     offline.save_model(warehouse, model)
+    # Saving rounds a warm start's vectors. The lists follow the saved ones, so that both give the same online results.
+    model = offline.saved_model(warehouse, args.rank)
     if args.from_vectors:
         offline.publish_user_lists(warehouse, model, args.list_length, round_ties=False)
     else:

@@ -1,8 +1,8 @@
 """Approximate search, for when scoring every query against every item costs too much.
 
 Queries that point the same way want the same items. So the queries are clustered into ``cells``,
-and a cell is scored only against the items whose affinity to it reaches a cut. Reported scores
-are exact; the only error is missed matches.
+and a cell is scored only against the items whose affinity to it reaches a cut. A pair of products
+is found if the cell of either wants the other. Reported scores are exact; the only error is missed matches.
 
 How low the cut must be depends on the vectors, so it is measured rather than guessed: random
 *probe* queries are answered exactly, and the cut is set to keep the wanted share of their matches.
@@ -16,17 +16,21 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.defaults import LIST_LENGTH, MIN_SIMILARITY, SEED
 from shelfrank.functions.numbers import uniform
 from shelfrank.operators.joins import lookup
+from shelfrank.operators.lists import nest
 from shelfrank.operators.neighbors import LINK, similarities
+from shelfrank.operators.ranking import top_k
 from shelfrank.operators.search import exact
 from shelfrank.operators.search.cells import Cells
-from shelfrank.operators.search.scoring import Criterion
-from shelfrank.operators.search.tiles import Tiling, in_one_cell
+from shelfrank.operators.search.pruning import worth_scoring
+from shelfrank.operators.search.scoring import Criterion, nearest_both_ways
+from shelfrank.operators.search.tiles import Tile, Tiling, in_one_cell
 from shelfrank.session import cut_lineage, small_table
 
 logger = logging.getLogger(__name__)
@@ -84,15 +88,12 @@ def similar_pairs(
 ) -> Search:
     """About ``recall`` of the similar pairs, ``strong_recall`` of the very similar, and all pairs of equal vectors.
 
-    Each pair comes once, as (product_id, similar_id, similarity) with the smaller id first. It is
-    found if the cell of either product wants the other.
+    Each pair comes once, as (product_id, similar_id, similarity) with the smaller id first.
     """
     products = exact.with_direction(products)
     index = _Index(products, products, Criterion(cosine=True, above=above), seed)
-    margin = F.greatest(index.affinity("cell", "item"), index.affinity("item_cell", "query"))
-    cut = -math.inf
+    margin, cut = index.margin(np.zeros(len(index.cells))), -math.inf
     for matches in index.growing_probes():
-        matches = matches.withColumn("item_cell", index.cells.nearest("item"))
         histogram = matches.groupBy(F.floor(F.col("score") * _SCORE_STEPS), F.floor(margin * _MARGIN_STEPS)).count()
         scores, margins, counts = (column.to_numpy() for column in histogram.toArrow().columns)
         # The very similar pairs, topped up with the next best. Those are harder to find, so they are a safe stand-in.
@@ -112,10 +113,8 @@ def _top_lists(queries: DataFrame, items: DataFrame, criterion: Criterion, recal
     index = _Index(queries, items, criterion, seed)
     levels = index.last_scores_of_centres()
     unit, cut = float(np.abs(levels).max(initial=0)) or 1.0, -math.inf
-    table = small_table(queries.sparkSession, list(enumerate(levels.tolist())), "cell int, level double")
     for matches in index.growing_probes():
-        margin = F.asinh((index.affinity("cell", "item") - F.col("level")) / unit)
-        histogram = lookup(matches, table, "cell", at_most=len(levels)).groupBy(F.floor(margin * _MARGIN_STEPS)).count()
+        histogram = matches.groupBy(F.floor(F.asinh(index.margin(levels) / unit) * _MARGIN_STEPS)).count()
         margins, counts = (column.to_numpy() for column in histogram.toArrow().columns)
         cut = _cut(margins, counts, recall)
         if counts.sum() > _matches_needed(recall):
@@ -151,11 +150,15 @@ class _Index:
         self._probed_share = 0.0
         self._probe_lists = self._exact_lists(self._queries.limit(0), 0)
 
-    def affinity(self, cell: str, features: str) -> Column:
-        return self.cells.affinity(cell, features, self._criterion.cosine)
+    def margin(self, levels: np.ndarray) -> Column:
+        """How far the cuts could be raised above the cells' ``levels`` before a probe's match is missed."""
+        if not self._criterion.cosine:
+            return self.cells.margin("query", "item", levels, by_direction=False)
+        sides = (("query", "item"), ("item", "query"))
+        return F.greatest(*(self.cells.margin(*side, levels, by_direction=True) for side in sides))
 
     def growing_probes(self) -> Iterator[DataFrame]:
-        """The exact matches of ever more probes: the vectors ``query`` and ``item``, ``score`` and ``cell``."""
+        """The exact matches of ever more probes: the vectors ``query`` and ``item``, and their ``score``."""
         while self._query_count and self._probed_share < 1:
             share = min(1.0, 2 * self._probed_share or PROBES_PER_CELL * len(self.cells) / self._query_count)
             probes = self._queries.where((self._lot >= self._probed_share) & (self._lot < share))
@@ -164,8 +167,7 @@ class _Index:
 
             asked = self._queries.where(self._lot < share).select("id", F.col("features").alias("query"))
             matches = self._probe_lists.toDF("id", "recommends").join(asked, "id")
-            matches = matches.withColumn("cell", self.cells.nearest("query"))
-            matches = matches.select("cell", "query", F.inline("recommends").alias("item_id", "score"))
+            matches = matches.select("query", F.inline("recommends").alias("item_id", "score"))
             yield lookup(matches, self._items.select("id", "features").toDF("item_id", "item"), "item_id")
 
     def last_scores_of_centres(self) -> np.ndarray:
@@ -183,15 +185,33 @@ class _Index:
         """Score each cell's queries against the items whose affinity reaches its cut. Probes keep their exact lists."""
         lists, share = self._probe_lists, self._probed_share
         if 0 < share < 1:
-            queries = self._queries.where(self._lot >= share).withColumn("cell", self.cells.nearest("features"))
+            queries = self._queries.withColumn("cell", self.cells.nearest("features"))
             wanted = self.cells.wanting("features", cuts, self._criterion.cosine)
             items = self._items.withColumn("cell", F.explode(wanted))
-            tiling = Tiling.measure(queries, items, len(self.cells))
-            lists = lists.union(tiling.match_lists(queries, items, self._criterion, self._names))
+            if self._criterion.cosine and self._criterion.limit:
+                tiling = Tiling.measure(queries, items, len(self.cells))
+                lists = self._nearest_from_either_side(tiling, queries, items)
+            else:
+                queries = queries.where(self._lot >= share)
+                tiling = Tiling.measure(queries, items, len(self.cells))
+                lists = lists.union(tiling.match_lists(queries, items, self._criterion, self._names))
             share += tiling.pairs / (self._query_count * self._item_count)
         logger.info("Probed %.1f%% of the queries; scored %.1f%% of all pairs", 100 * self._probed_share, 100 * share)
         return Search(lists, share)
 
+    def _nearest_from_either_side(self, tiling: Tiling, queries: DataFrame, items: DataFrame) -> DataFrame:
+        criterion = self._criterion
+
+        def links(tile: Tile) -> Iterator[pa.RecordBatch]:
+            for asking, offered in worth_scoring(tile.queries, tile.items, criterion, tile.excluded):
+                for columns in nearest_both_ways(asking, offered, criterion):
+                    yield pa.record_batch(list(columns), [*LINK, "score"])
+
+        found = tiling.apply(queries, items, links, "product_id bigint, similar_id bigint, score double")
+        found = found.union(similarities(self._probe_lists)).distinct()
+        best = top_k(found, ["product_id"], [F.desc("score"), "similar_id"], criterion.limit)
+        return nest(best, ["product_id"], ["list_rank"], [F.col("similar_id").alias("product_id"), "score"])
+
     def _exact_lists(self, queries: DataFrame, count: float) -> DataFrame:
         tiling = Tiling.for_sizes(queries.sparkSession, np.array([[count], [self._item_count]]))
         return tiling.match_lists(queries, self._items if count else self._items.limit(0), self._criterion, self._names)

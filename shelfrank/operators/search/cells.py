@@ -50,15 +50,16 @@ class Cells:
 
         return nearest_cell(features)
 
-    def affinity(self, cell: str, features: str, by_direction: bool) -> Column:
-        """A vector's affinity to a given cell; ``by_direction``, as if it had length 1."""
+    def margin(self, member: str, other: str, levels: np.ndarray, by_direction: bool) -> Column:
+        """Another vector's affinity to a member's cell, less that cell's level; ``by_direction``, as if of length 1."""
 
         @F.arrow_udf("double")
-        def cell_affinity(cells: pa.Array, vectors: pa.Array) -> pa.Array:
-            matrix = to_matrix(vectors)
-            return pa.array(np.vecdot(self.centres[cells.to_numpy()], unit_rows(matrix) if by_direction else matrix))
+        def margin_over_level(members: pa.Array, others: pa.Array) -> pa.Array:
+            cells, matrix = self._nearest(to_matrix(members)), to_matrix(others)
+            affinities = np.vecdot(self.centres[cells], unit_rows(matrix) if by_direction else matrix)
+            return pa.array(affinities - levels[cells])
 
-        return cell_affinity(cell, features)
+        return margin_over_level(member, other)
 
     def wanting(self, features: str, cuts: np.ndarray, by_direction: bool) -> Column:
         """The cells whose cut a vector's affinity reaches; ``by_direction`` also its own, where its copies are."""

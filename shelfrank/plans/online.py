@@ -9,6 +9,7 @@ from shelfrank.operators.factorization.model import sound_vectors
 from shelfrank.operators.lists import flatten
 from shelfrank.operators.neighbors import clean_lists, predict_from_neighbors
 from shelfrank.operators.ratings import flatten_recents
+from shelfrank.session import cut_lineage
 from shelfrank.sources import cache
 from shelfrank.sources.inputs import Inputs
 from shelfrank.sources.tables import Warehouse
@@ -47,7 +48,7 @@ def online_scores_backfill(spark: SparkSession, folder: str) -> DataFrame:
     newest rating stands in for the trigger.
     """
     inputs = Inputs(spark, folder)
-    lists = online.backfill(inputs.ratings, clean_lists(inputs.product_neighbors))
+    lists = online.backfill(inputs.ratings, _cleaned_once(inputs))
     return flatten(Warehouse.scratch(spark).store(schemas.BACKFILLED_LISTS, lists))
 
 
@@ -69,7 +70,7 @@ def online_replay_backtest(spark: SparkSession, folder: str) -> DataFrame:
     trigger.
     """
     inputs = Inputs(spark, folder)
-    return online.backtest(inputs.ratings, clean_lists(inputs.product_neighbors))
+    return online.backtest(inputs.ratings, _cleaned_once(inputs))
 
 
 def neighbor_rating_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +82,8 @@ def neighbor_rating_predictions(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     events = inputs.streamed_ratings.select("message_id", "user_id", "product_id", "score")
     return predict_from_neighbors(events, inputs.ratings, clean_lists(inputs.product_neighbors))
+
+
+def _cleaned_once(inputs: Inputs) -> DataFrame:
+    """The clean lists, which the rule reads twice: for candidates and for their support."""
+    return cut_lineage(clean_lists(inputs.product_neighbors.hint("rebalance")))

@@ -14,14 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.llm.decontamination.sharing import family_members, join_windows
 from shelfrank.llm.decontamination.templates import Canonicaliser, Reading
 from shelfrank.llm.tables import ROW_KEY, join_by_row, stored, text_key, texts_of, without_rows
 from shelfrank.llm.text.characters import begins_character
 from shelfrank.llm.text.ragged import Ragged, slabs
 
-# Up to so many windows of items, some 50 MB, are broadcast; more are shuffled.
-MAX_BROADCAST_WINDOWS = 250_000
-
 # A filter of at most 32 MB keeps nearly all windows that can't match from becoming rows.
 _FILTER_BITS_PER_WINDOW = 256
 _MAX_FILTER_BITS = 2**28
@@ -41,6 +39,9 @@ class Evidence:
     ``coverage`` of them are in windows that match in either way. A window has ``window`` symbols.
     A shorter item must match whole, and one of under ``min_words`` words is too common to count.
     A template window needs ``min_literals`` symbols that aren't placeholders.
+
+    A passage that occurs over ``max_sharing`` times in the benchmark is reported under a stand-in
+    rather than under every item that has it. That doesn't affect which documents are found.
     """
 
     window: int = 8
@@ -49,6 +50,7 @@ class Evidence:
     min_words: int = 4
     min_literals: int = 3
     slot_consistency: float = 0.75
+    max_sharing: int = 32
 
 
 def find_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
@@ -57,20 +59,21 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evi
     Beside the document's key: ``item_id``; ``kind``, which is ``reparameterised`` if a slot differs
     and else ``verbatim``; the item's ``coverage``; and the characters ``start`` to ``end`` of the
     document, counted from 0, within which the matches lie. Null and empty texts on either side
-    match nothing. Repeated rows on either side give one row.
+    match nothing. Repeated rows on either side give one row. Items that a document holds only by
+    a passage which many of them share are named by one of them; ``stand_ins`` lists the others.
     """
-    items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
-    item_windows = stored(_windows(items, evidence, range(evidence.min_words, evidence.window + 1)))
+    item_windows = _item_windows(benchmark, evidence)
     counts = dict(item_windows.groupBy("width").count().collect())
     doc_windows = _windows(docs, evidence, sorted(counts), _filter_of(item_windows, sum(counts.values())))
-
-    on = ["window", "is_template", "width"]
-    item_windows = item_windows.select(*on, F.struct("*").alias("item"))
-    are_few = sum(counts.values()) <= MAX_BROADCAST_WINDOWS
-    hits = doc_windows.join(F.broadcast(item_windows) if are_few else item_windows, on)
+    hits = join_windows(doc_windows, item_windows, sum(counts.values()), evidence.max_sharing)
     return _judged(_consistent_alignments(hits, evidence), evidence)
 
 
+def stand_ins(benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
+    """Each ``item_id`` that shares passages with many items, and the ``stand_in_id`` that they are reported under."""
+    return family_members(_item_windows(benchmark, evidence), evidence.max_sharing)
+
+
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``contaminated``, ``n_items`` and the ``matches`` of ``find_matches``."""
     match = F.struct("item_id", "kind", "coverage", "start", "end")
@@ -88,11 +91,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
     return without_rows(docs, find_matches(docs, benchmark, evidence))
 
 
+def _item_windows(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
+    items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
+    return stored(_windows(items, evidence, range(evidence.min_words, evidence.window + 1)))
+
+
 def _consistent_alignments(hits: DataFrame, evidence: Evidence) -> DataFrame:
     item = [F.col("item.doc_id").alias("item_id"), F.col("item.text_key").alias("item_key"), F.col("item.n_words")]
     slot_pairs = F.arrays_zip(F.col("item.slots").alias("asked"), F.col("slots").alias("found"))
     shift = (F.col("place") - F.col("item.place")).alias("shift")
-    alignments = hits.groupBy(*ROW_KEY, *item, "is_template", shift).agg(
+    alignments = hits.groupBy(*ROW_KEY, *item, "stands_in", "is_template", shift).agg(
         _union(F.sequence("item.first_word", "item.last_word")).alias("words"),
         _union(F.filter(slot_pairs, lambda pair: pair.asked != 0)).alias("pairs"),
         F.min("start").alias("start"),
@@ -103,7 +111,7 @@ def _consistent_alignments(hits: DataFrame, evidence: Evidence) -> DataFrame:
 
 
 def _judged(alignments: DataFrame, evidence: Evidence) -> DataFrame:
-    totals = alignments.groupBy(*ROW_KEY, "item_id", "item_key", "n_words").agg(
+    totals = alignments.groupBy(*ROW_KEY, "item_id", "item_key", "n_words", "stands_in").agg(
         F.size(_union(F.col("words"))).alias("covered"),
         F.size(_union(F.when(~F.col("is_template"), F.col("words")))).alias("verbatim"),
         F.bool_or(F.exists("pairs", lambda pair: pair.asked != pair.found)).alias("differs"),
@@ -113,7 +121,10 @@ def _judged(alignments: DataFrame, evidence: Evidence) -> DataFrame:
     coverage = F.col("covered") / F.col("n_words")
     kind = F.when(F.col("differs") & (F.col("covered") > F.col("verbatim")), "reparameterised").otherwise("verbatim")
     held = totals.where((F.col("verbatim") >= evidence.verbatim_words) | (coverage >= evidence.coverage))
-    return held.select(*ROW_KEY, "item_id", kind.alias("kind"), coverage.alias("coverage"), "start", "end")
+    # A stand-in may be held both for its family and in its own right.
+    fullest = F.max(F.struct(~F.col("stands_in"), coverage.alias("coverage"), kind.alias("kind"), "start", "end"))
+    matches = held.groupBy(*ROW_KEY, "item_id", "item_key").agg(fullest.alias("match"))
+    return matches.select(*ROW_KEY, "item_id", "match.kind", "match.coverage", "match.start", "match.end")
 
 
 def _union(arrays: Column) -> Column:

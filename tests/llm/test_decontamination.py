@@ -9,8 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfrank.llm import queries
-from shelfrank.llm.decontamination import matching
-from shelfrank.llm.decontamination.matching import drop_contaminated, find_matches, mark_contaminated
+from shelfrank.llm.decontamination import sharing
+from shelfrank.llm.decontamination.matching import (
+    Evidence,
+    drop_contaminated,
+    find_matches,
+    mark_contaminated,
+    stand_ins,
+)
 from shelfrank.llm.decontamination.templates import Canonicaliser
 from shelfrank.llm.text.ragged import Ragged
 from tests.compare import rows_of
@@ -48,7 +54,7 @@ def benchmark(spark):
 
 @pytest.mark.parametrize("max_broadcast", [0, 10**6])
 def test_an_item_is_found_in_its_variants_and_only_there(spark, benchmark, monkeypatch, as_if_large, max_broadcast):
-    monkeypatch.setattr(matching, "MAX_BROADCAST_WINDOWS", max_broadcast)
+    monkeypatch.setattr(sharing, "MAX_BROADCAST_WINDOWS", max_broadcast)
     texts = [f"ünrelated words before.\n{passage}\nand some after" for passage, _ in CASES.values()]
     matches = find_matches(corpora.documents_of(spark, texts), benchmark).collect()
     expected = [(name, kind) for name, (_, kind) in CASES.items() if kind]
@@ -57,6 +63,26 @@ def test_an_item_is_found_in_its_variants_and_only_there(spark, benchmark, monke
         assert texts[row.doc_id][row.start : row.end] == list(CASES.values())[row.doc_id][0].rstrip("? ")
 
 
+def test_a_passage_that_many_items_share_is_reported_once_and_no_document_is_lost(spark, as_if_large):
+    instruction = corpora.prose(8, 15)
+    items = [(n, f"{instruction} q{chr(97 + n)} {corpora.prose(100 + n, 40 - n)}") for n in range(20)]
+    items += [(100 + n, QUESTION.format(f"A{'a' * n}l", f"B{'o' * n}b", n, n + 50, "miles")) for n in range(20)]
+    items += [(None, SHORT_ITEM), *((200 + n, SHORT_ITEM) for n in range(20))]
+    texts = [instruction, items[3][1], items[19][1], QUESTION.format("Wei", "Ann", 777, 888, "km"), SHORT_ITEM]
+    texts += [items[25][1], *(passage for passage, _ in CASES.values())]
+    docs, benchmark = corpora.documents_of(spark, texts), corpora.table(spark, "benchmark", items)
+
+    every_pair, found = (
+        {(row.doc_id, row.item_id): row for row in find_matches(docs, benchmark, Evidence(max_sharing=most)).collect()}
+        for most in (1000, 10)
+    )
+    assert sum(doc_id == 0 for doc_id, _ in every_pair) == 20
+    assert {pair for pair in found if pair[0] < 5} == {(0, 19), (1, 3), (1, 19), (2, 19), (3, 100), (4, None)}
+    assert found.items() <= every_pair.items()
+    stand_in = dict(stand_ins(benchmark, Evidence(max_sharing=10)).collect())
+    assert all((doc_id, stand_in[item_id]) in found for doc_id, item_id in every_pair.keys() - found.keys())
+
+
 def test_an_item_does_not_match_across_two_documents(spark, benchmark):
     docs = corpora.documents_of(spark, ["what colour is", "a ripe banana"]).coalesce(1).sortWithinPartitions("doc_id")
     assert find_matches(docs, benchmark).count() == 0

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.dedup import sketches, tiles
 from shelfrank.llm.dedup.sketches import Likeness
-from shelfrank.llm.tables import ROW_KEY, stored, text_key, texts_of, without_rows
+from shelfrank.llm.tables import ROW_KEY, one_row_each, stored, text_key, texts_of, without_rows
 from shelfrank.llm.text.ragged import SMALL_SLAB, Ragged, matrix_to_binary, slabs
 from shelfrank.operators.groups import connected_components
 from shelfrank.operators.joins import lookup
@@ -75,8 +75,15 @@ def near_copy_groups(docs: DataFrame, likeness: Likeness = Likeness(), block: in
 
 
 def drop_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The documents, with all their columns, that ``near_copy_groups`` keeps: one id of each group."""
-    return without_rows(docs, near_copy_groups(docs, likeness).where(~F.col("kept")))
+    """The documents, with all their columns, that ``near_copy_groups`` keeps: one id of each group.
+
+    Of rows that repeat a kept id together with its text, as after a delivery was loaded twice, one
+    stays. Rows without id or without words are in no group and all stay.
+    """
+    groups = near_copy_groups(docs, likeness).where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
+    surplus = stored(groups.groupBy(*ROW_KEY, "kept").count().where(~F.col("kept") | (F.col("count") > 1)))
+    single, repeated = without_rows(docs, surplus), surplus.where("kept")
+    return single if repeated.isEmpty() else single.union(one_row_each(docs, repeated))
 
 
 def _summarise(docs: DataFrame, likeness: Likeness) -> DataFrame:

@@ -77,11 +77,14 @@ def join_by_row(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:
 
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``ROW_KEY`` is not in ``rejected``."""
-    rejected = stored(rejected.select(*ROW_KEY))
-    own_key = F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit("")))
-    same_row = docs["doc_id"].eqNullSafe(rejected["doc_id"]) & (own_key == rejected["text_key"])
-    are_few = rejected.count() <= MAX_BROADCAST_IDS
-    return docs.join(F.broadcast(rejected) if are_few else rejected, same_row, "left_anti")
+    return _filtered_by_key(docs, rejected, "left_anti")
+
+
+def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One document, with all its columns, for each ``ROW_KEY`` in ``keys``; the same one on every run."""
+    row = F.struct(*(F.col(f"`{name}`") for name in docs.columns))
+    chosen = F.min_by(row, F.xxhash64(F.to_json(row))).alias("row")
+    return _filtered_by_key(docs, keys, "left_semi").groupBy("doc_id", text_key()).agg(chosen).select("row.*")
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -98,5 +101,12 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _filtered_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    keys = stored(keys.select(*ROW_KEY))
+    own_key = F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit("")))
+    same_row = docs["doc_id"].eqNullSafe(keys["doc_id"]) & (own_key == keys["text_key"])
+    return docs.join(F.broadcast(keys) if keys.count() <= MAX_BROADCAST_IDS else keys, same_row, how)
+
+
 def _path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"

@@ -1,6 +1,7 @@
 """Near-copy groups against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -63,7 +64,18 @@ def test_messy_rows_get_their_groups_and_only_kept_ones_stay(messy, messy_rows,
     assert rows_of(near_copy_groups(messy).drop("text_key")) == expected
     remaining = drop_near_copies(messy)
     assert remaining.columns == messy.columns
-    assert rows_of(remaining.select("doc_id")) == [row[:1] for row in expected if row[3]]
+    kept_ids = {doc_id for doc_id, *_, kept in expected if kept}
+    kept = Counter(row for row in messy_rows if row[0] in kept_ids)
+    once_each = {row: 1 if row[0] is not None and shingles(row[1]) else copies for row, copies in kept.items()}
+    assert Counter(row[:5] for row in rows_of(remaining)) == once_each != kept
+
+
+def test_a_delivery_that_was_loaded_twice_leaves_each_document_once(spark, as_if_large):
+    texts = [prose(1, 80), prose(2, 80), edited(prose(2, 80), [79])]
+    rows = [corpora.document(n, text, source=source) for n, text in enumerate(texts) for source in ("a", "b", None)]
+    forwards, backwards = (rows_of(drop_near_copies(corpora.table(spark, "documents", r))) for r in (rows, rows[::-1]))
+    assert [row[:2] for row in forwards] == list(enumerate(texts[:2]))
+    assert forwards == backwards
 
 
 def sketch_pairs(shared: int, own: int, pairs: int = 1500) -> tuple[np.ndarray, np.ndarray]:

@@ -16,18 +16,25 @@ MAX_BROADCAST_IDS = 2_000_000
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", *, at_most: int | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    at_most: int | None = None,
+    hot_ids: bool = True,
 ) -> DataFrame:
     """Join ``facts``, which may have hot ids, with ``table``, which has none.
 
     A table of a few numbers per id that has been counted to have ``at_most`` so many rows is
     broadcast if that is within bounds. Otherwise adaptive execution measures both sides, and either
     broadcasts ``table`` or splits the oversized partitions of ``facts``; see ``session.configure``.
+    Facts without ``hot_ids`` need no splitting, so sides that are already partitioned by the key stay put.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if at_most is not None and at_most <= MAX_BROADCAST_IDS:
         return facts.join(F.broadcast(table), keys, how)
-    return facts.join(_with_unknown_partitioning(table, keys[0]), keys, how)
+    return facts.join(_with_unknown_partitioning(table, keys[0]) if hot_ids else table, keys, how)
 
 
 def _with_unknown_partitioning(table: DataFrame, key: str) -> DataFrame:

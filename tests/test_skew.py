@@ -49,6 +49,12 @@ def test_a_lookup_into_an_aggregate_splits_the_hot_key(skewed, set_conf, final_p
     assert "skew=true" in final_plan(joins.lookup(skewed, skewed.groupBy("key").count(), "key", how))
 
 
+def test_a_lookup_without_hot_ids_reuses_the_partitioning_of_both_sides(skewed, final_plan):
+    counts, largest = skewed.groupBy("key").count(), skewed.groupBy("key").max("value")
+    assert final_plan(joins.lookup(counts, largest, "key", hot_ids=False)).count("Exchange") == 2
+    assert final_plan(joins.lookup(counts, largest, "key")).count("Exchange") == 3
+
+
 def test_a_lookup_broadcasts_only_within_its_bound(skewed, final_plan):
     table = skewed.select("key").distinct()
     assert "Broadcast" in final_plan(joins.lookup(skewed, table, "key", at_most=joins.MAX_BROADCAST_IDS))

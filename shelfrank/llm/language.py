@@ -96,7 +96,13 @@ def identify(docs: DataFrame, profiles: Profiles, *carried: Column, size: int =
 def keep_languages(
     docs: DataFrame, profiles: Profiles, wanted: Collection[str] | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The documents, with all their columns, that are close enough to a wanted language; by default to any."""
+    """The documents, with all their columns, that are close enough to a wanted language; by default to any.
+
+    If no language was learned and none is asked for, as in a corpus without labels, there is nothing
+    to judge a text by, and only those without a letter go.
+    """
+    if wanted is None and not profiles.languages:
+        return docs.where(whole_text().rlike(r"\p{L}"))
     wanted = set(profiles.languages if wanted is None else wanted) - {UNDETERMINED}
     accepted = F.col("lang_pred").isin(sorted(wanted)) & (F.col("score") >= min_score)
     return without_rows(docs, identify(docs, profiles, text_key()).where(~accepted))

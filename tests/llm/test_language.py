@@ -63,3 +63,10 @@ def test_unknown_and_unwanted_languages_are_dropped(spark, messy):
     docs, profiles = corpora.with_clashing_columns(corpora.documents_of(spark, texts)), language.learn_profiles(messy)
     assert rows_of(language.keep_languages(docs, profiles)) == rows_of(docs)[:2]
     assert rows_of(language.keep_languages(docs, profiles, {"de"})) == rows_of(docs)[1:2]
+
+
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark):
+    docs = corpora.documents_of(spark, ["some words", "漢字", "12 34", "", None]).withColumn("lang", F.lit(None))
+    profiles = language.learn_profiles(docs)
+    assert rows_of(language.keep_languages(docs, profiles)) == rows_of(docs)[:2]
+    assert language.keep_languages(docs, profiles, {"en"}).count() == 0

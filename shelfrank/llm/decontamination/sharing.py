@@ -38,6 +38,7 @@ def join_windows(doc_windows: DataFrame, item_windows: DataFrame, count: int, ma
     doc_windows = stored(doc_windows.withColumn("document", F.struct(*ROW_KEY)))
     own_hits = meeting(doc_windows, own, _WINDOW)
     sought = meeting(own_hits.select("document", "member").distinct(), shared, ["member"])
+    # Both sides grow with the corpus, so neither may be broadcast on an estimate.
     shared_hits = doc_windows.hint("merge").join(sought, ["document", *_WINDOW])
     return own_hits.unionByName(shared_hits).unionByName(meeting(doc_windows, once, _WINDOW))
 

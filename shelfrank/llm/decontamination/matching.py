@@ -60,7 +60,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evi
     and else ``verbatim``; the item's ``coverage``; and the characters ``start`` to ``end`` of the
     document, counted from 0, within which the matches lie. Null and empty texts on either side
     match nothing. Repeated rows on either side give one row. Items that a document holds only by
-    a passage which many of them share are named by one of them; ``stand_ins`` lists the others.
+    a passage which many of them share are named by one per family; ``stand_ins`` lists the others.
     """
     item_windows = _item_windows(benchmark, evidence)
     counts = dict(item_windows.groupBy("width").count().collect())

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.lm.network import Network, Shape, Windows, cut_windows, window_counts
-from shelfrank.llm.tables import stored
 from shelfrank.llm.text.ragged import LARGE_SLAB, SMALL_SLAB, Ragged, binary_to_matrix, matrix_to_binary, ranges, slabs
 from shelfrank.llm.text.words import mix
 from shelfrank.llm.tokens.vocabulary import Vocabulary
+from shelfrank.session import with_shuffle_cleanup
 
 
 @dataclass(frozen=True)
@@ -22,15 +22,11 @@ class Training:
     """How the network is trained.
 
     Its output layer starts from the exact counts of all tokens. Gradient descent then reads
-    ``share`` of the windows of every document, evenly spaced and at least one, so the training
-    grows with the corpus; a share of 1 is a full epoch. Where that comes to less than
-    ``min_tokens``, the share is raised to reach them, up to ``max_epochs``.
+    every window of every document ``epochs`` times, whatever the size of the corpus.
     """
 
     shape: Shape = Shape()
-    share: float = 1 / 32
-    min_tokens: int = 1_000_000
-    max_epochs: int = 4
+    epochs: int = 1
     phases: int = 4
     tokens_per_task: int = 500_000
     windows_per_step: int = 128
@@ -39,8 +35,9 @@ class Training:
 
 
 def train(encoded: DataFrame, vocabulary: Vocabulary, settings: Training = Training()) -> Network:
-    """Fit a network to documents given as ``doc_id`` and ``ids``, the latter as bytes. They are read twice.
+    """Fit a network to documents given as ``doc_id`` and ``ids``, the latter as bytes.
 
+    They are read once for the counts and once per phase, since all their windows would take several times their room.
     Only counts and weights are collected, and the vocabulary bounds both. Which windows a task gets,
     and in which order, follows from hashes, so the model doesn't depend on how the input is split.
     Without documents, all ids are equally likely.
@@ -50,22 +47,20 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, settings: Training = Train
     if not counts.any():
         return network
 
-    share = max(settings.share, min(settings.min_tokens / counts.sum(), settings.max_epochs))
-    tasks = math.ceil(share * counts.sum() / settings.phases / settings.tokens_per_task)
+    tasks = math.ceil(settings.epochs * counts.sum() / settings.phases / settings.tokens_per_task)
     id_type = vocabulary.id_type
-    draw = partial(_draw_windows, share=share, shape=settings.shape, end_id=network.end_id, id_type=id_type)
     seeded = encoded.select("ids", F.xxhash64(F.lit(settings.seed), "doc_id", "ids").alias("seed"))
-    windows = stored(seeded.mapInArrow(draw, "lot bigint, tokens binary, scored bigint"))
     for number in range(settings.phases):
         rate = settings.learning_rate * (1 - number / settings.phases)
+        cut = partial(_phase_windows, phase=number, settings=settings, end_id=network.end_id, id_type=id_type)
         descend = partial(_descend, start=network, rate=rate, step=settings.windows_per_step, id_type=id_type)
         changes = (
-            windows.where(F.pmod("lot", F.lit(settings.phases)) == number)
+            seeded.mapInArrow(cut, "lot bigint, tokens binary, scored bigint")
             .repartitionById(tasks, F.pmod(F.xxhash64("lot"), F.lit(tasks)).cast("int"))
             .sortWithinPartitions("lot")
             .mapInArrow(descend, "row bigint, change array<float>")
         )
-        network = _with_mean_change(network, changes)
+        network = _with_mean_change(network, with_shuffle_cleanup(changes))
     return network
 
 
@@ -85,20 +80,18 @@ def _count_ids(encoded: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     return np.bincount(ids.to_numpy(), occurrences.to_numpy(), size)
 
 
-def _draw_windows(
-    batches: Iterator[pa.RecordBatch], share: float, shape: Shape, end_id: int, id_type: np.dtype
+def _phase_windows(
+    batches: Iterator[pa.RecordBatch], phase: int, settings: Training, end_id: int, id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
-    """Each document's share of its windows, with a random ``lot`` that settles their phase, task and order."""
+    """One phase's windows. Every window gets a random ``lot`` per epoch that settles its phase, task and order."""
     for slab in slabs(batches, SMALL_SLAB, "ids"):
         ids, seeds = Ragged.of_bytes(slab["ids"], id_type), slab["seed"].to_numpy().view(np.uint64)
-        available = window_counts(ids, shape)
-        drawn = np.ceil(available * share).astype(np.int64)
-        docs, turns = np.repeat(np.arange(len(ids)), drawn), ranges(np.zeros_like(drawn), drawn)
-        shifts = (seeds % available.astype(np.uint64)).astype(np.int64)
-        numbers = (turns * available[docs] + shifts[docs]) // drawn[docs]
-        windows = cut_windows(ids, docs, numbers, shape, end_id)
+        counts = window_counts(ids, settings.shape) * settings.epochs
+        docs, turns = np.repeat(np.arange(len(ids)), counts), ranges(np.zeros_like(counts), counts)
         lots = mix(seeds[docs] + turns.astype(np.uint64)).view(np.int64)
-        yield pa.record_batch({"lot": lots, "tokens": matrix_to_binary(windows.tokens), "scored": windows.scored})
+        due = lots % settings.phases == phase
+        windows = cut_windows(ids, docs[due], turns[due] // settings.epochs, settings.shape, end_id)
+        yield pa.record_batch({"lot": lots[due], "tokens": matrix_to_binary(windows.tokens), "scored": windows.scored})
 
 
 def _descend(

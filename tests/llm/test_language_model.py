@@ -5,18 +5,20 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.llm import queries
+from shelfrank.llm.lm import training
 from shelfrank.llm.lm.network import Network, Shape, cut_windows, window_counts
 from shelfrank.llm.lm.scoring import train_and_score
 from shelfrank.llm.lm.training import Training
-from shelfrank.llm.text.ragged import Ragged
+from shelfrank.llm.text.ragged import Ragged, binary_to_matrix
 from tests.llm import corpora
 
 END = 6
-QUICK = Training(min_tokens=20_000, phases=2, tokens_per_task=4000)
+QUICK = Training(phases=2, tokens_per_task=4000)
 
 
 def random_network(shape: Shape) -> Network:
@@ -71,6 +73,30 @@ def test_gradients_match_finite_differences():
     np.testing.assert_allclose(analytic, numeric, atol=1e-5)
 
 
+@pytest.mark.parametrize(("long_documents", "overrides"), [(0, {}), (1, {}), (1200, {}), (1, {"epochs": 3})])
+def test_every_token_is_a_target_once_per_epoch_at_any_size(spark, vocabulary, monkeypatch, long_documents, overrides):
+    id_type, lengths, seen = vocabulary.id_type, [0, 1, 7, 8, 9, *[1000] * long_documents], Counter()
+    ids = Ragged.of_lengths(np.random.default_rng(4).integers(1, 5000, sum(lengths)).astype(id_type), lengths)
+
+    def count_targets(batches, **_):
+        for batch in batches:
+            windows = zip(binary_to_matrix(batch["tokens"], id_type).tolist(), batch["scored"].to_pylist())
+            targets = Counter(id_ for tokens, scored in windows for id_ in tokens[-Shape().stride :][:scored])
+            counts = pa.array([[count] for count in targets.values()], pa.list_(pa.float32()))
+            yield pa.record_batch({"row": list(targets), "change": counts})
+
+    def add_up(network, changes):
+        for id_, (count,) in changes.collect():
+            seen[id_] += count
+        return network
+
+    monkeypatch.setattr(training, "_descend", count_targets)
+    monkeypatch.setattr(training, "_with_mean_change", add_up)
+    encoded = spark.createDataFrame(pa.table({"doc_id": np.arange(len(ids)), "ids": ids.to_binary()}))
+    training.train(encoded.repartition(3), vocabulary, Training(**overrides))
+    assert seen == Counter([*ids.values.tolist(), *[vocabulary.end_id] * len(ids)] * overrides.get("epochs", 1))
+
+
 def test_held_out_text_is_far_likelier_than_by_subword_counts(spark, sample_corpus, ids_of):
     scores = {row.doc_id: row for row in queries.language_model_scores(spark, sample_corpus).collect()}
     encoded = {doc_id: [*ids_of(text), -1] for doc_id, text, *_ in corpora.read(sample_corpus, "documents")}

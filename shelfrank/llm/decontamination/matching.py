@@ -61,6 +61,10 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evi
     document, counted from 0, within which the matches lie. Null and empty texts on either side
     match nothing. Repeated rows on either side give one row. Items that a document holds only by
     a passage which many of them share are named by one per family; ``stand_ins`` lists the others.
+
+    Such a row has ``stands_in`` set, even if the document also holds that item in its own right, and
+    ``family_size`` counts the members, itself included. On other rows it is 1. The stand-in is the
+    shortest member, so a passage that counts only by its coverage may fall short for longer ones.
     """
     item_windows = _item_windows(benchmark, evidence)
     counts = dict(item_windows.groupBy("width").count().collect())
@@ -75,8 +79,11 @@ def stand_ins(benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFram
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
-    """For each row of ``docs``: ``doc_id``, ``contaminated``, ``n_items`` and the ``matches`` of ``find_matches``."""
-    match = F.struct("item_id", "kind", "coverage", "start", "end")
+    """For each row of ``docs``: ``doc_id``, ``contaminated``, ``n_items`` and the ``matches`` of ``find_matches``.
+
+    ``n_items`` counts the matches, so one that ``stands_in`` counts once for its ``family_size`` items.
+    """
+    match = F.struct("item_id", "kind", "coverage", "start", "end", "stands_in", "family_size")
     in_order = F.sort_array(F.collect_list(match)).alias("all")
     found = find_matches(docs, benchmark, evidence).groupBy(*ROW_KEY).agg(in_order)
     marked = join_by_row(docs.select(F.col("doc_id").cast("bigint"), text_key()), stored(found), "left")
@@ -100,7 +107,7 @@ def _consistent_alignments(hits: DataFrame, evidence: Evidence) -> DataFrame:
     item = [F.col("item.doc_id").alias("item_id"), F.col("item.text_key").alias("item_key"), F.col("item.n_words")]
     slot_pairs = F.arrays_zip(F.col("item.slots").alias("asked"), F.col("slots").alias("found"))
     shift = (F.col("place") - F.col("item.place")).alias("shift")
-    alignments = hits.groupBy(*ROW_KEY, *item, "stands_in", "is_template", shift).agg(
+    alignments = hits.groupBy(*ROW_KEY, *item, "stands_in", "family_size", "is_template", shift).agg(
         _union(F.sequence("item.first_word", "item.last_word")).alias("words"),
         _union(F.filter(slot_pairs, lambda pair: pair.asked != 0)).alias("pairs"),
         F.min("start").alias("start"),
@@ -111,7 +118,7 @@ def _consistent_alignments(hits: DataFrame, evidence: Evidence) -> DataFrame:
 
 
 def _judged(alignments: DataFrame, evidence: Evidence) -> DataFrame:
-    totals = alignments.groupBy(*ROW_KEY, "item_id", "item_key", "n_words", "stands_in").agg(
+    totals = alignments.groupBy(*ROW_KEY, "item_id", "item_key", "n_words", "stands_in", "family_size").agg(
         F.size(_union(F.col("words"))).alias("covered"),
         F.size(_union(F.when(~F.col("is_template"), F.col("words")))).alias("verbatim"),
         F.bool_or(F.exists("pairs", lambda pair: pair.asked != pair.found)).alias("differs"),
@@ -123,8 +130,10 @@ def _judged(alignments: DataFrame, evidence: Evidence) -> DataFrame:
     held = totals.where((F.col("verbatim") >= evidence.verbatim_words) | (coverage >= evidence.coverage))
     # A stand-in may be held both for its family and in its own right.
     fullest = F.max(F.struct(~F.col("stands_in"), coverage.alias("coverage"), kind.alias("kind"), "start", "end"))
-    matches = held.groupBy(*ROW_KEY, "item_id", "item_key").agg(fullest.alias("match"))
-    return matches.select(*ROW_KEY, "item_id", "match.kind", "match.coverage", "match.start", "match.end")
+    family_size = F.max("family_size").alias("family_size")
+    matches = held.groupBy(*ROW_KEY, "item_id", "item_key").agg(fullest.alias("match"), family_size)
+    family = (F.col("family_size") > 1).alias("stands_in"), "family_size"
+    return matches.select(*ROW_KEY, "item_id", "match.kind", "match.coverage", "match.start", "match.end", *family)
 
 
 def _union(arrays: Column) -> Column:

@@ -21,7 +21,8 @@ _WINDOW = ["window", "is_template", "width"]
 def join_windows(doc_windows: DataFrame, item_windows: DataFrame, count: int, max_sharing: int) -> DataFrame:
     """The documents' windows, each with an equal one of the ``count`` item windows as ``item``, and ``stands_in``.
 
-    A window is much shared if it occurs over ``max_sharing`` times in the items.
+    A window is much shared if it occurs over ``max_sharing`` times in the items. ``family_size`` is
+    the number of items for which a row was joined, so 1 unless it stands in.
     """
 
     def meeting(rows: DataFrame, items: DataFrame, on: list[str]) -> DataFrame:
@@ -33,7 +34,8 @@ def join_windows(doc_windows: DataFrame, item_windows: DataFrame, count: int, ma
 
     own, shared = (stored(lookup(items, much_shared, _WINDOW, how)) for how in ("left_anti", "left_semi"))
     stand_ins = stored(_families(shared).where(F.col("member") == F.col("stand_in")))
-    once = shared.join(stand_ins, "member", "left_semi").withColumn("stands_in", F.lit(True))
+    sizes = stand_ins.select("member", "family_size")
+    once = shared.drop("family_size").join(sizes, "member").withColumn("stands_in", F.lit(True))
 
     doc_windows = stored(doc_windows.withColumn("document", F.struct(*ROW_KEY)))
     own_hits = meeting(doc_windows, own, _WINDOW)
@@ -52,7 +54,8 @@ def family_members(item_windows: DataFrame, max_sharing: int) -> DataFrame:
 def _nested(item_windows: DataFrame) -> DataFrame:
     # Within a struct, a null id matches a null id.
     member = F.struct(*ROW_KEY).alias("member")
-    return item_windows.select(*_WINDOW, member, F.struct("*").alias("item"), F.lit(False).alias("stands_in"))
+    alone = F.lit(False).alias("stands_in"), F.lit(1).cast("bigint").alias("family_size")
+    return item_windows.select(*_WINDOW, member, F.struct("*").alias("item"), *alone)
 
 
 def _much_shared(item_windows: DataFrame, max_sharing: int) -> DataFrame:
@@ -60,7 +63,7 @@ def _much_shared(item_windows: DataFrame, max_sharing: int) -> DataFrame:
 
 
 def _families(shared: DataFrame) -> DataFrame:
-    """Each ``member`` with its family's ``stand_in``: the shortest item, of which the shared windows cover most."""
+    """Each ``member``, its ``family_size`` and ``stand_in``: the shortest item, of which shared windows cover most."""
     # Only alignments of templates can be inconsistent, so only their places matter.
     place = F.when(F.col("is_template"), F.col("item.place"))
     window = F.struct("item.first_word", "item.last_word", place.alias("place"), *_WINDOW, "item.slots")
@@ -70,8 +73,9 @@ def _families(shared: DataFrame) -> DataFrame:
         F.min(place).alias("first_place"),
     )
     members = stored(members.select("member", "n_words", _layout().alias("family")))
-    shortest = members.groupBy("family").agg(F.min(F.struct("n_words", "member"))["member"].alias("stand_in"))
-    return lookup(members, shortest, "family").select("member", "stand_in")
+    shortest = F.min(F.struct("n_words", "member"))["member"]
+    families = members.groupBy("family").agg(shortest.alias("stand_in"), F.count("*").alias("family_size"))
+    return lookup(members, families, "family").select("member", "stand_in", "family_size")
 
 
 def _layout() -> Column:

@@ -73,8 +73,8 @@ def test_a_passage_that_many_items_share_is_reported_once_and_no_document_is_los
     docs, benchmark = corpora.documents_of(spark, texts), corpora.table(spark, "benchmark", items)
 
     every_pair, found = (
-        {(row.doc_id, row.item_id): row for row in find_matches(docs, benchmark, Evidence(max_sharing=most)).collect()}
-        for most in (1000, 10)
+        {(row.doc_id, row.item_id): row for row in matches.drop("stands_in", "family_size").collect()}
+        for matches in (find_matches(docs, benchmark, Evidence(max_sharing=most)) for most in (1000, 10))
     )
     assert sum(doc_id == 0 for doc_id, _ in every_pair) == 20
     assert {pair for pair in found if pair[0] < 5} == {(0, 19), (1, 3), (1, 19), (2, 19), (3, 100), (4, None)}
@@ -83,6 +83,30 @@ def test_a_passage_that_many_items_share_is_reported_once_and_no_document_is_los
     assert all((doc_id, stand_in[item_id]) in found for doc_id, item_id in every_pair.keys() - found.keys())
 
 
+def test_a_match_says_whether_it_stands_for_a_family_and_for_how_many_items(spark, as_if_large):
+    instruction, too_short = corpora.prose(8, 15), corpora.prose(9, 10)
+    items = {
+        first + n: f"{opening} q{'x' * n} {corpora.prose(500 + first + n, 60 - n)}"
+        for first, opening in ((0, instruction), (100, too_short))
+        for n in range(40)
+    }
+    items |= {200: LONG_ITEM} | dict.fromkeys([None, *range(300, 334)], SHORT_ITEM)
+    texts = [instruction, items[3], items[39], items[139], LONG_ITEM, SHORT_ITEM, too_short]
+    docs, benchmark = corpora.documents_of(spark, texts), corpora.table(spark, "benchmark", [*items.items()] * 2)
+
+    marked = mark_contaminated(docs, benchmark).collect()
+    assert {row.doc_id: [(m.item_id, m.stands_in, m.family_size) for m in row.matches] for row in marked} == {
+        0: [(39, True, 40)],
+        1: [(3, False, 1), (39, True, 40)],
+        2: [(39, True, 40)],
+        3: [(139, False, 1)],
+        4: [(200, False, 1)],
+        5: [(None, True, 35)],
+        6: [],
+    }
+    assert Counter(row.stand_in_id for row in stand_ins(benchmark).collect()) == {39: 40, 139: 40, None: 35}
+
+
 def test_an_item_does_not_match_across_two_documents(spark, benchmark):
     docs = corpora.documents_of(spark, ["what colour is", "a ripe banana"]).coalesce(1).sortWithinPartitions("doc_id")
     assert find_matches(docs, benchmark).count() == 0

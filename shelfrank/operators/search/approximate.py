@@ -13,6 +13,7 @@ to judge by. Vectors without structure thus cost more time, not recall.
 import logging
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -29,9 +30,9 @@ from shelfrank.operators.ranking import top_k
 from shelfrank.operators.search import exact
 from shelfrank.operators.search.cells import Cells
 from shelfrank.operators.search.pruning import worth_scoring
-from shelfrank.operators.search.scoring import Criterion, nearest_both_ways
-from shelfrank.operators.search.tiles import Tile, Tiling, in_one_cell
-from shelfrank.session import cut_lineage, small_table
+from shelfrank.operators.search.scoring import Criterion, find_matches, nearest_both_ways
+from shelfrank.operators.search.tiles import BLOCK_SIZE, Tile, TileFunction, Tiling, in_one_cell
+from shelfrank.session import cut_lineage, small_table, task_slots
 
 logger = logging.getLogger(__name__)
 
@@ -42,6 +43,9 @@ _MISSES_TO_JUDGE_BY = 16
 _MARGIN_STEPS = 1000
 _SCORE_STEPS = 100
 
+# Cells that share a task have about this many members, which leaves room for uneven cells in one block.
+_GROUP_SIZE = 0.8 * BLOCK_SIZE
+
 
 class Search(NamedTuple):
     """What was ``found``, and the share of all pairs that were scored for it, those of the probes included."""
@@ -103,9 +107,7 @@ def similar_pairs(
         if counts.sum() > enough:
             break
 
-    search = index.search(cut / _MARGIN_STEPS)
-    pairs = similarities(search.found).select(F.least(*LINK), F.greatest(*LINK), "similarity").toDF(*LINK, "similarity")
-    return search._replace(found=pairs.distinct())
+    return index.pairs(cut / _MARGIN_STEPS)
 
 
 def _top_lists(queries: DataFrame, items: DataFrame, criterion: Criterion, recall: float, seed: int) -> Search:
@@ -138,13 +140,21 @@ def _lowest_after(values: np.ndarray, counts: np.ndarray, skipped: float) -> flo
     return np.append(values[order], math.inf)[np.searchsorted(counts[order].cumsum(), skipped, side="right")]
 
 
+def _cell_by_cell(homes: np.ndarray, is_wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each cell, the rows of a tile's queries that belong to it and of the items that it wants."""
+    for cell in np.unique(homes):
+        if len(offered := np.flatnonzero(is_wanted[:, cell])):
+            yield np.flatnonzero(homes == cell), offered
+
+
 class _Index:
     """One search: the cells of its queries, its probes, and the count of the pairs that it has scored."""
 
     def __init__(self, queries: DataFrame, items: DataFrame, criterion: Criterion, seed: int):
         self._names = queries.columns[0], items.columns[0]
         self._queries, self._items = in_one_cell(queries), in_one_cell(items)
-        self._criterion, self._lot = criterion, uniform(seed + 1, "id")
+        self._criterion, self._lot_of = criterion, partial(uniform, seed + 1)
+        self._lot = self._lot_of("id")
         self._query_count, self._item_count = queries.count(), items.count()
         self.cells = Cells.fit(queries, self._query_count, seed)
         self._probed_share = 0.0
@@ -199,6 +209,46 @@ class _Index:
         logger.info("Probed %.1f%% of the queries; scored %.1f%% of all pairs", 100 * self._probed_share, 100 * share)
         return Search(lists, share)
 
+    def pairs(self, cut: float) -> Search:
+        """The pairs of products that a probe or the cell of either finds, each once and without shuffling any.
+
+        A pair that is found from both sides is reported from that of its smaller id.
+        """
+        cells, criterion, share = self.cells, self._criterion, self._probed_share
+
+        def own_pairs(tile: Tile) -> Iterator[pa.RecordBatch]:
+            query_homes, is_query_wanted = cells.place(tile.queries.matrix, cut)
+            item_homes, is_item_wanted = cells.place(tile.items.matrix, cut)
+            for asking, offered in _cell_by_cell(query_homes, is_item_wanted):
+                for found in find_matches(tile.queries.take(asking), tile.items.take(offered), criterion):
+                    query, item = asking[found.query], offered[found.item]
+                    own, other = tile.queries.ids[query], tile.items.ids[item]
+                    reports = (own < other) | ~is_query_wanted[query, item_homes[item]]
+                    yield pa.record_batch([own[reports], other[reports], found.score[reports]], [*LINK, "score"])
+
+        other_is_probe = self._lot_of(F.col("similar_id").cast(self._items.schema["id"].dataType)) < share
+        links = similarities(self._probe_lists).where((F.col("product_id") < F.col("similar_id")) | ~other_is_probe)
+        if 0 < share < 1:
+            rest = self._queries.where(self._lot >= share)
+            links = links.union(self._links_among(rest, own_pairs))
+            share += self._share_of(Tiling.measure(*self._in_cells(rest, rest, cut), len(cells)))
+        return Search(links.select(F.least(*LINK), F.greatest(*LINK), "similarity").toDF(*LINK, "similarity"), share)
+
+    def _in_cells(self, queries: DataFrame, items: DataFrame, cuts: np.ndarray | float) -> tuple[DataFrame, DataFrame]:
+        wanted = self.cells.wanting("features", cuts, self._criterion.cosine)
+        return queries.withColumn("cell", self.cells.nearest("features")), items.withColumn("cell", F.explode(wanted))
+
+    def _share_of(self, tiling: Tiling) -> float:
+        return tiling.pairs / (self._query_count * self._item_count)
+
+    def _links_among(self, products: DataFrame, function: TileFunction) -> DataFrame:
+        """Call ``function`` on tiles of many cells. A product travels once to a tile, however many of them want it."""
+        groups = max(task_slots(products.sparkSession), math.ceil(self._query_count / _GROUP_SIZE))
+        queries = products.withColumn("cell", self.cells.nearest("features") % groups)
+        items = products.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        schema = "product_id bigint, similar_id bigint, score double"
+        return Tiling.measure(queries, items, groups).apply(queries, items, function, schema)
+
     def _nearest_from_either_side(self, tiling: Tiling, queries: DataFrame, items: DataFrame) -> DataFrame:
         criterion = self._criterion
 

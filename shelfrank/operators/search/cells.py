@@ -17,6 +17,9 @@ _ITERATIONS = 4
 _AFFINITIES_AT_ONCE = 2**21
 _ROUNDING = 1e-9
 
+# Dot products of unit vectors on a grid this fine are exact in doubles, so every task decides alike by them.
+_GRID = 2.0**26
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -65,17 +68,21 @@ class Cells:
         """The cells whose cut a vector's affinity reaches; ``by_direction`` also its own, where its copies are."""
 
         def wanted(affinities: np.ndarray) -> pa.ListArray:
-            needed = np.minimum(cuts, affinities.max(axis=1, keepdims=True)) if by_direction else cuts
-            is_wanted = affinities >= needed - _ROUNDING
+            is_wanted = _is_wanted(affinities, cuts, by_direction)
             return split_into_lists(pa.array(np.nonzero(is_wanted)[1], pa.int32()), is_wanted.sum(axis=1))
 
         @F.arrow_udf("array<int>")
         def wanting_cells(vectors: pa.Array) -> pa.Array:
-            matrix = to_matrix(vectors)
-            return pa.concat_arrays(list(map(wanted, self._affinities(unit_rows(matrix) if by_direction else matrix))))
+            return pa.concat_arrays(list(map(wanted, self._affinities(to_matrix(vectors), by_direction))))
 
         return wanting_cells(features)
 
+    def place(self, vectors: np.ndarray, cuts: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+        """Inside a task: each vector's ``nearest`` cell, and a row that marks those ``wanting`` it by direction."""
+        parts = [(part.argmax(axis=1), _is_wanted(part, cuts, by_direction=True)) for part in self._affinities(vectors)]
+        homes, is_wanted = zip(*parts)
+        return np.concatenate(homes), np.concatenate(is_wanted)
+
     def _moved_to_members(self, vectors: DataFrame) -> Self:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros_like(self.centres)
@@ -96,6 +103,13 @@ class Cells:
     def _nearest(self, vectors: np.ndarray) -> np.ndarray:
         return np.concatenate([affinities.argmax(axis=1) for affinities in self._affinities(vectors)])
 
-    def _affinities(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
-        step = _AFFINITIES_AT_ONCE // len(self) + 1
-        return (vectors[first : first + step] @ self.centres.T for first in range(0, len(vectors), step))
+    def _affinities(self, vectors: np.ndarray, by_direction: bool = True) -> Iterator[np.ndarray]:
+        centres, step = self.centres, _AFFINITIES_AT_ONCE // len(self) + 1
+        if by_direction:
+            vectors, centres = (np.rint(matrix * _GRID) / _GRID for matrix in (unit_rows(vectors), centres))
+        return (vectors[first : first + step] @ centres.T for first in range(0, len(vectors), step))
+
+
+def _is_wanted(affinities: np.ndarray, cuts: np.ndarray | float, by_direction: bool) -> np.ndarray:
+    needed = np.minimum(cuts, affinities.max(axis=1, keepdims=True)) if by_direction else cuts
+    return affinities >= needed - _ROUNDING

@@ -19,6 +19,7 @@ from shelfrank.session import cut_lineage
 from shelfrank.sources.inputs import Inputs
 from tests import brute_force, shops
 from tests.compare import rows_of
+from tests.usage import shuffled_bytes
 
 any_shop = pytest.mark.parametrize("shop", ["large_shop", "awkward_shop"])
 
@@ -221,3 +222,17 @@ def test_a_sparse_catalogue_keeps_its_recall_and_the_scored_share_falls_as_it_gr
         assert sum(len(row.recommends) for row in lists.found.collect()) >= 0.9 * 2 * (cosines > 0.7).sum()
         shares.append(np.array([pairs.scored_share, lists.scored_share]))
     assert (shares[1] < 0.6 * shares[0]).all()
+
+
+def clustered_catalogue(spark, size: int):
+    """Products in four large families, within which nearly all are similar."""
+    dice = np.random.default_rng(size)
+    matrix = (0.8 * dice.normal(size=(size, 50)) + dice.normal(size=(4, 50))[np.arange(size) % 4]).astype(np.float32)
+    return cut_lineage(spark.createDataFrame(pa.table({"product_id": np.arange(size), "features": to_lists(matrix)})))
+
+
+def test_approximate_pairs_come_once_each_without_being_shuffled(spark):
+    products, found = clustered_catalogue(spark, 3000), []
+    shuffled = shuffled_bytes(spark, lambda: found.append(approximate.similar_pairs(products).found.toArrow()))
+    assert found[0].group_by(["product_id", "similar_id"]).aggregate([]).num_rows == found[0].num_rows > 900_000
+    assert 0 < shuffled < 2500 * 3000

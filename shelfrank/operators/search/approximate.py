@@ -121,7 +121,8 @@ def _top_lists(queries: DataFrame, items: DataFrame, criterion: Criterion, recal
         cut = _cut(margins, counts, recall)
         if counts.sum() > _matches_needed(recall):
             break
-    return index.search(levels + unit * math.sinh(cut / _MARGIN_STEPS))
+    cuts = levels + unit * math.sinh(cut / _MARGIN_STEPS)
+    return index.nearest_from_either_side(cuts) if criterion.cosine else index.search(cuts)
 
 
 def _matches_needed(recall: float) -> float:
@@ -195,19 +196,37 @@ class _Index:
         """Score each cell's queries against the items whose affinity reaches its cut. Probes keep their exact lists."""
         lists, share = self._probe_lists, self._probed_share
         if 0 < share < 1:
-            queries = self._queries.withColumn("cell", self.cells.nearest("features"))
-            wanted = self.cells.wanting("features", cuts, self._criterion.cosine)
-            items = self._items.withColumn("cell", F.explode(wanted))
-            if self._criterion.cosine and self._criterion.limit:
-                tiling = Tiling.measure(queries, items, len(self.cells))
-                lists = self._nearest_from_either_side(tiling, queries, items)
-            else:
-                queries = queries.where(self._lot >= share)
-                tiling = Tiling.measure(queries, items, len(self.cells))
-                lists = lists.union(tiling.match_lists(queries, items, self._criterion, self._names))
-            share += tiling.pairs / (self._query_count * self._item_count)
-        logger.info("Probed %.1f%% of the queries; scored %.1f%% of all pairs", 100 * self._probed_share, 100 * share)
-        return Search(lists, share)
+            queries, items = self._in_cells(self._queries.where(self._lot >= share), self._items, cuts)
+            tiling = Tiling.measure(queries, items, len(self.cells))
+            lists = lists.union(tiling.match_lists(queries, items, self._criterion, self._names))
+            share += self._share_of(tiling)
+        return self._reported(lists, share)
+
+    def nearest_from_either_side(self, cuts: np.ndarray) -> Search:
+        """Each product's best among those that its cell wants, or whose cell wants it.
+
+        The end of a product's list within its own cell is its ``floor``. Links below it never leave a task.
+        """
+        cells, criterion, share = self.cells, self._criterion, self._probed_share
+        if not 0 < share < 1:
+            return self._reported(self._probe_lists, share)
+
+        def links(tile: Tile) -> Iterator[pa.RecordBatch]:
+            homes, is_wanted = cells.place(tile.queries.matrix, cuts)[0], cells.place(tile.items.matrix, cuts)[1]
+            for members, wanted in _cell_by_cell(homes, is_wanted):
+                sides = tile.queries.take(members), tile.items.take(wanted)
+                for asking, offered in worth_scoring(*sides, criterion, tile.excluded):
+                    for columns in nearest_both_ways(asking, offered, criterion, tile.floors_of(asking, offered)):
+                        yield pa.record_batch(list(columns), [*LINK, "score"])
+
+        queries, items = self._in_cells(self._queries, self._items, cuts)
+        at_home = Tiling.measure(queries, queries, len(cells)).match_lists(queries, queries, criterion, ("id", "other"))
+        floors = at_home.select("id", F.get("recommends.score", criterion.limit - 1).alias("floor"))
+        found = self._links_among(cut_lineage(self._queries.join(floors, "id", "left")), links)
+        found = found.union(similarities(self._probe_lists)).repartition("product_id").distinct()
+        best = top_k(found, ["product_id"], [F.desc("score"), "similar_id"], criterion.limit)
+        lists = nest(best, ["product_id"], ["list_rank"], [F.col("similar_id").alias("product_id"), "score"])
+        return self._reported(lists, share + self._share_of(Tiling.measure(queries, items, len(cells))))
 
     def pairs(self, cut: float) -> Search:
         """The pairs of products that a probe or the cell of either finds, each once and without shuffling any.
@@ -232,7 +251,12 @@ class _Index:
             rest = self._queries.where(self._lot >= share)
             links = links.union(self._links_among(rest, own_pairs))
             share += self._share_of(Tiling.measure(*self._in_cells(rest, rest, cut), len(cells)))
-        return Search(links.select(F.least(*LINK), F.greatest(*LINK), "similarity").toDF(*LINK, "similarity"), share)
+        ordered = links.select(F.least(*LINK), F.greatest(*LINK), "similarity")
+        return self._reported(ordered.toDF(*LINK, "similarity"), share)
+
+    def _reported(self, found: DataFrame, share: float) -> Search:
+        logger.info("Probed %.1f%% of the queries; scored %.1f%% of all pairs", 100 * self._probed_share, 100 * share)
+        return Search(found, share)
 
     def _in_cells(self, queries: DataFrame, items: DataFrame, cuts: np.ndarray | float) -> tuple[DataFrame, DataFrame]:
         wanted = self.cells.wanting("features", cuts, self._criterion.cosine)
@@ -249,19 +273,6 @@ class _Index:
         schema = "product_id bigint, similar_id bigint, score double"
         return Tiling.measure(queries, items, groups).apply(queries, items, function, schema)
 
-    def _nearest_from_either_side(self, tiling: Tiling, queries: DataFrame, items: DataFrame) -> DataFrame:
-        criterion = self._criterion
-
-        def links(tile: Tile) -> Iterator[pa.RecordBatch]:
-            for asking, offered in worth_scoring(tile.queries, tile.items, criterion, tile.excluded):
-                for columns in nearest_both_ways(asking, offered, criterion):
-                    yield pa.record_batch(list(columns), [*LINK, "score"])
-
-        found = tiling.apply(queries, items, links, "product_id bigint, similar_id bigint, score double")
-        found = found.union(similarities(self._probe_lists)).distinct()
-        best = top_k(found, ["product_id"], [F.desc("score"), "similar_id"], criterion.limit)
-        return nest(best, ["product_id"], ["list_rank"], [F.col("similar_id").alias("product_id"), "score"])
-
     def _exact_lists(self, queries: DataFrame, count: float) -> DataFrame:
         tiling = Tiling.for_sizes(queries.sparkSession, np.array([[count], [self._item_count]]))
         return tiling.match_lists(queries, self._items if count else self._items.limit(0), self._criterion, self._names)

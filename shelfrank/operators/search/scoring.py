@@ -79,15 +79,20 @@ def find_matches(
     return search(queries, items, criterion, excluded)
 
 
-def nearest_both_ways(queries: Vectors, items: Vectors, criterion: Criterion) -> Iterator[tuple[np.ndarray, ...]]:
-    """(id, other id, cosine) for the best items of each query and, from the same scores, best queries of each item."""
+def nearest_both_ways(
+    queries: Vectors, items: Vectors, criterion: Criterion, floors: Sequence[np.ndarray]
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """(id, other id, cosine) for the best items of each query and, from the same scores, best queries of each item.
+
+    ``floors`` are the cosines that the matches of each query, and those of each item, must reach.
+    """
     queries, items = queries.unit(), items.unit()
-    for query, item in _contenders(queries, items, criterion, np.array([queries.ids] * 2), both_ways=True):
+    for query, item in _contenders(queries, items, criterion, np.array([queries.ids] * 2), floors):
         ids, score = (queries.ids[query], items.ids[item]), _rounded(_dot_products(queries, items, query, item))
-        for own, other in (ids, ids[::-1]):
-            order = np.lexsort([other, -score, own])
+        for (own, other), floor in ((ids, floors[0][query]), (ids[::-1], floors[1][item])):
+            order = np.flatnonzero((score >= floor) & (score > criterion.above))
+            order = order[np.lexsort([other[order], -score[order], own[order]])]
             order = order[np.arange(len(order)) - np.searchsorted(own[order], own[order]) < criterion.limit]
-            order = order[score[order] > criterion.above]
             yield own[order], other[order], score[order]
 
 
@@ -125,12 +130,12 @@ def _best_few(queries: Vectors, items: Vectors, criterion: Criterion, excluded:
 
 
 def _contenders(
-    queries: Vectors, items: Vectors, criterion: Criterion, excluded: np.ndarray, both_ways: bool = False
+    queries: Vectors, items: Vectors, criterion: Criterion, excluded: np.ndarray, both_floors: Sequence[np.ndarray] = ()
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs that may be among a query's best, found in single precision, which is twice as fast.
 
     The vectors are scaled so that no score exceeds 1, which bounds the rounding error of every score.
-    With ``both_ways``, which needs vectors of length 1, also the pairs that may be among an item's best.
+    With ``both_floors``, which need vectors of length 1, also the pairs that may be among an item's best.
     """
     longest_item = np.linalg.norm(items.matrix, axis=1).max() or 1.0
     scale = np.maximum(np.linalg.norm(queries.matrix, axis=1) * longest_item, np.finfo(float).tiny)
@@ -139,10 +144,12 @@ def _contenders(
     items = items._replace(matrix=(items.matrix / longest_item).astype(np.float32))
     for rows, scores in _score_chunks(queries, items, excluded, _SCREENED_AT_ONCE):
         floors = np.maximum(_at_most_kth_best(scores, criterion.limit), criterion.above / scale[rows]) - leeway[rows]
+        if both_floors:
+            floors = np.maximum(floors, both_floors[0][rows] - leeway[rows])
         contends = scores >= floors.clip(-2, 2).astype(np.float32)[:, None]
-        if both_ways:
-            floors = np.maximum(_at_most_kth_best(scores.T, criterion.limit), criterion.above) - leeway.max()
-            contends |= scores >= floors.astype(np.float32)
+        if both_floors:
+            floors = np.maximum(_at_most_kth_best(scores.T, criterion.limit), both_floors[1].clip(criterion.above))
+            contends |= scores >= (floors - leeway.max()).astype(np.float32)
         query, item = _where(contends)
         yield query + rows.start, item
 

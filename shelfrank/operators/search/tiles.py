@@ -35,12 +35,21 @@ _QUERY, _ITEM, _EXCLUDED = range(3)
 
 
 class Tile(NamedTuple):
-    """What one task compares. ``excluded`` has query ids above item ids; ``limits`` is each query's own, or 0."""
+    """What one task compares. ``excluded`` has query ids above item ids; ``limits`` is each query's own, or 0.
+
+    ``floors`` are those of the queries and those of the items, if the vectors have that column.
+    """
 
     queries: Vectors
     items: Vectors
     excluded: np.ndarray
     limits: np.ndarray
+    floors: Sequence[np.ndarray] = ()
+
+    def floors_of(self, queries: Vectors, items: Vectors) -> list[np.ndarray]:
+        """The floors of some of the queries, and of some of the items."""
+        sides = zip(self.floors, (self.queries, self.items), (queries, items))
+        return [floors[np.searchsorted(whole.ids, part.ids)] for floors, whole, part in sides]
 
 
 TileFunction = Callable[[Tile], Iterator[pa.RecordBatch]]
@@ -56,7 +65,8 @@ class Tiling:
     """Per cell, into how many blocks its queries and items are cut. Only the same cell's meet.
 
     The vectors to be tiled are rows of (cell, id, features), with cells numbered from 0. Queries
-    may also have a ``limit`` of their own for the length of their list.
+    may also have a ``limit`` of their own for the length of their list, and both sides a ``floor``: a score
+    that their matches are known to reach.
     """
 
     query_blocks: Sequence[int]
@@ -114,7 +124,10 @@ class Tiling:
             if its_queries.num_rows and its_items.num_rows:
                 pairs = np.array([pairs["id"].to_numpy(), pairs["item_id"].to_numpy()], np.int64)
                 limits = its_queries.select(["id", "limit"]).sort_by("id")["limit"].fill_null(0).to_numpy()
-                yield from function(Tile(Vectors.from_arrow(its_queries), Vectors.from_arrow(its_items), pairs, limits))
+                sides = its_queries, its_items
+                floors = [side.select(["id", "floor"]).sort_by("id") for side in sides if "floor" in side.column_names]
+                floors = [side["floor"].fill_null(-math.inf).to_numpy() for side in floors]
+                yield from function(Tile(*map(Vectors.from_arrow, sides), pairs, limits, floors))
 
         tiles = self._dealt(queries, items, excluded).repartitionById(self.tasks, "tile")
         return tiles.groupBy("tile").applyInArrow(run, schema)
@@ -169,7 +182,8 @@ class Tiling:
             # Spark takes quadratic time to convert a run of null arrays to Arrow, but not one of empty arrays.
             dealt = dealt.unionByName(pairs.withColumn("features", F.array()), allowMissingColumns=True)
         tile = first_tile + F.col("row") * columns + F.col("column")
-        return dealt.select(tile.cast("int").alias("tile"), "role", "id", "item_id", "limit", "features")
+        floor = ["floor"] if "floor" in dealt.columns else []
+        return dealt.select(tile.cast("int").alias("tile"), "role", "id", "item_id", "limit", "features", *floor)
 
 
 def _searches(tile: Tile, criterion: Criterion) -> Iterator[tuple[Vectors, Vectors, Criterion]]:

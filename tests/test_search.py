@@ -236,3 +236,8 @@ def test_approximate_pairs_come_once_each_without_being_shuffled(spark):
     shuffled = shuffled_bytes(spark, lambda: found.append(approximate.similar_pairs(products).found.toArrow()))
     assert found[0].group_by(["product_id", "similar_id"]).aggregate([]).num_rows == found[0].num_rows > 900_000
     assert 0 < shuffled < 2500 * 3000
+
+
+def test_approximate_neighbours_shuffle_no_vector_or_list_per_cell(spark):
+    products = clustered_catalogue(spark, 8000)
+    assert 0 < shuffled_bytes(spark, lambda: approximate.nearest_products(products).found.toArrow()) < 6000 * 8000

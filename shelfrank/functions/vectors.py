@@ -30,10 +30,11 @@ def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
 
     Arrow batches are faster here than ``zip_with``, which Spark interprets element by element.
     """
-    return F.arrow_udf(_dot, DoubleType())(left, right)
+    return F.arrow_udf(row_dots, DoubleType())(left, right)
 
 
-def _dot(left: pa.Array, right: pa.Array) -> pa.Array:
+def row_dots(left: pa.Array, right: pa.Array) -> pa.Array:
+    """What ``dot`` gives, for two list columns inside a task."""
     is_known = pc.and_(left.is_valid(), right.is_valid())
     left, right = left.filter(is_known), right.filter(is_known)
     terms = np.multiply(left.flatten(), right.flatten(), dtype=np.float64)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from shelfrank.defaults import GOOD_SCORE
 from shelfrank.functions.entries import or_empty
 from shelfrank.functions.numbers import root_mean, total
-from shelfrank.operators.factorization.model import FactorModel, with_prediction
+from shelfrank.operators.factorization.model import FactorModel
+from shelfrank.operators.joins import lookup
 from shelfrank.operators.lists import flatten
 from shelfrank.operators.ratings import PAIR, complete, rated_pairs
 from shelfrank.operators.search.exact import top_predictions
@@ -22,7 +23,8 @@ QUANTILE_PERCENTS = (50, 90, 99)
 
 def error_totals(ratings: DataFrame, model: FactorModel, *by: str) -> DataFrame:
     """Per group ``rating_count``, ``scored_count`` and ``squared_error``, all of which can be added up."""
-    return model.predict(ratings).groupBy(*by).agg(*_counts(), total(_error() ** 2).alias("squared_error"))
+    predicted = model.predict(ratings.select(*dict.fromkeys([*PAIR, "score", *by])))
+    return predicted.groupBy(*by).agg(*_counts(), total(_error() ** 2).alias("squared_error"))
 
 
 def error_against_means(ratings: DataFrame, model: FactorModel) -> DataFrame:
@@ -32,7 +34,7 @@ def error_against_means(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """
     scored = F.when(F.isnotnull("prediction"), F.col("score"))
     per_product = (
-        model.predict(complete(ratings))
+        model.predict(complete(ratings).select(*PAIR, "score"))
         .groupBy("product_id")
         .agg(
             *_counts(),
@@ -59,12 +61,11 @@ def error_by_activity(ratings: DataFrame, model: FactorModel) -> DataFrame:
     ratings = complete(ratings)
     band = F.pow(10.0, F.floor(F.log10(F.count("*")))).cast("bigint")
 
-    def with_band(kind: str, vectors: DataFrame) -> DataFrame:
-        bands = ratings.groupBy(f"{kind}_id").agg(band.alias(f"{kind}_band"))
-        return bands.join(vectors.select(f"{kind}_id", "features"), f"{kind}_id", "left")
-
+    banded = ratings.select(*PAIR, "score")
+    for kind in ("user", "product"):
+        banded = lookup(banded, ratings.groupBy(f"{kind}_id").agg(band.alias(f"{kind}_band")), f"{kind}_id")
     return (
-        with_prediction(ratings, with_band("user", model.users), with_band("product", model.products))
+        model.predict(banded)
         .groupBy("user_band", "product_band")
         .agg(*_counts(), F.sqrt(F.avg(_error() ** 2)).alias("rmse"), F.avg(F.abs(_error())).alias("mae"))
     )
@@ -76,7 +77,7 @@ def monthly_error_quantiles(
     """Quantiles of the absolute error per month, each within ``rank_error`` of its place in the sorted errors."""
     quantiles = F.percentile_approx(F.abs(_error()), [percent / 100 for percent in percents], math.ceil(1 / rank_error))
     return (
-        model.predict(with_month(ratings))
+        model.predict(with_month(ratings).select(*PAIR, "score", "year_month"))
         .groupBy("year_month")
         .agg(*_counts(), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles"))
         .select("*", F.explode("quantiles").alias("quantile_pct", "abs_error"))

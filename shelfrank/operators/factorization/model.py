@@ -1,13 +1,21 @@
 """The vectors of a factor model, and predicting with them."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfrank.defaults import FACTOR_RANK
-from shelfrank.functions.vectors import dot, is_sound
-from shelfrank.operators.joins import lookup
+from shelfrank.functions.vectors import is_sound, row_dots
+from shelfrank.operators.ratings import PAIR
+from shelfrank.operators.shards import SHARD, Shards
+
+_PAIRS_PER_SHARD = 2**20
+_PAIRS_AT_ONCE = 2**13
 
 
 @dataclass(frozen=True)
@@ -27,15 +35,15 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``coverage``, which names the side that the model lacks, and ``prediction``, null if it lacks any."""
-        users, products = self.users.select("user_id", "features"), self.products.select("product_id", "features")
-        is_new_user, is_new_product = F.isnull("user_vector"), F.isnull("product_vector")
-        coverage = (
-            F.when(is_new_user & is_new_product, "cold_both")
-            .when(is_new_user, "cold_user")
-            .when(is_new_product, "cold_product")
-            .otherwise("scored")
-        )
-        return with_prediction(pairs, users, products).select(*pairs.columns, coverage.alias("coverage"), "prediction")
+        shards = Shards.deal(pairs, "user_id", _PAIRS_PER_SHARD, spread_by=["product_id"])
+
+        def needed(side: str, vectors: DataFrame) -> DataFrame:
+            fetched = shards.facts.select(SHARD, side).distinct().join(vectors.select(side, "features"), side)
+            return fetched.select(SHARD, F.lit(PAIR.index(side)).alias("side"), F.col(side).alias("id"), "features")
+
+        vectors = needed("user_id", self.users).union(needed("product_id", self.products))
+        schema = StructType([*pairs.schema, *StructType.fromDDL("coverage string, prediction double")])
+        return shards.apply(vectors, _predicted, schema)
 
 
 def sound_vectors(vectors: DataFrame, rank: int = FACTOR_RANK) -> DataFrame:
@@ -43,8 +51,20 @@ def sound_vectors(vectors: DataFrame, rank: int = FACTOR_RANK) -> DataFrame:
     return vectors.where(is_sound("features", rank))
 
 
-def with_prediction(pairs: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """Add all columns of each pair's user and product, and ``prediction``, the dot product of their ``features``."""
-    for kind, vectors in (("user", users), ("product", products)):
-        pairs = lookup(pairs, vectors.withColumnRenamed("features", f"{kind}_vector"), f"{kind}_id", "left")
-    return pairs.withColumn("prediction", dot("user_vector", "product_vector"))
+def _predicted(pairs: pa.Table, vectors: pa.Table) -> Iterator[pa.RecordBatch]:
+    """One shard's pairs with their coverage and prediction, given the vectors of both sides once each."""
+    features, ids = vectors["features"].combine_chunks(), vectors["id"].cast(pa.int64())
+    rows = {
+        side: pc.index_in(pairs[side], pc.if_else(pc.equal(vectors["side"], tag), ids, None), skip_nulls=True)
+        for tag, side in enumerate(PAIR)
+    }
+    first = 0
+    for batch in pairs.to_batches(_PAIRS_AT_ONCE):
+        users, products = (features.take(rows[side].slice(first, len(batch)).combine_chunks()) for side in PAIR)
+        first += len(batch)
+        coverage = pc.if_else(
+            users.is_null(),
+            pc.if_else(products.is_null(), "cold_both", "cold_user"),
+            pc.if_else(products.is_null(), "cold_product", "scored"),
+        )
+        yield batch.append_column("coverage", coverage).append_column("prediction", row_dots(users, products))

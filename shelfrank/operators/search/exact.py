@@ -57,12 +57,11 @@ def list_heads(
 ) -> DataFrame:
     """For each (product_id, depth), the first ``depth`` entries of the product's list in ``similar_products``."""
     products = with_direction(products)
-    # Queries with the same limit are searched together, so there are few different limits.
-    limit = F.pow(4, F.ceil(F.log2("depth") / 2)).cast("bigint")
+    limit = F.greatest("depth", F.lit(1)).cast("bigint")
     queries = products.join(depths, "product_id").select(F.lit(0), "product_id", "features", limit)
     queries, items = queries.toDF("cell", "id", "features", "limit"), in_one_cell(products)
-    tiling = Tiling.measure(queries, items, block_size=block_size)
-    lists = tiling.match_lists(queries, items, Criterion(cosine=True, above=above), ("product_id", "product_id"))
+    tiling = Tiling.for_top_lists(queries, items, block_size)
+    lists = tiling.top_lists(queries, items, Criterion(cosine=True, above=above), ("product_id", "product_id"))
     head = F.slice("recommends", 1, F.least("depth", F.size("recommends")).cast("int"))
     return lists.join(depths, "product_id").select("product_id", head.alias("recommends"))
 

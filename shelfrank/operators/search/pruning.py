@@ -21,14 +21,14 @@ def worth_scoring(
     """Groups of the queries, each with a part of the items that is certain to hold all their matches."""
     if criterion.limit is not None:
         most_excluded = np.unique_counts(excluded[0]).counts.max(initial=0)
-        items = _first_copies(items, criterion.limit + most_excluded + 1)
+        items = first_copies(items, criterion.limit + most_excluded + 1)
     if criterion.cosine or criterion.limit is None or len(items.ids) < 4 * _PILOT_ITEMS:
         yield queries, items
     else:
         yield from _by_common_taste(queries, items, criterion, excluded)
 
 
-def _first_copies(items: Vectors, count: int) -> Vectors:
+def first_copies(items: Vectors, count: int) -> Vectors:
     """Keep ``count`` of any number of equal vectors. They tie, so only the smallest ids can get a place."""
     order = np.argsort(items.matrix.sum(axis=1), kind="stable")
     is_new = np.append(True, np.diff(items.matrix[order], axis=0).any(axis=1))

@@ -14,9 +14,12 @@ from shelfrank.functions.matrices import to_matrix, unit_rows
 _PAIRS_AT_ONCE = 2**19
 _SCREENED_AT_ONCE = 2**23
 
+# The vectors of so many single pairs stay within the processor's cache.
+_SINGLE_PAIRS_AT_ONCE = 2**9
+
 # A tick is one unit of the last decimal that a rounded score keeps.
 _TICKS_PER_UNIT = 10**TIE_DECIMALS
-_TICK = 1 / _TICKS_PER_UNIT
+TICK = 1 / _TICKS_PER_UNIT
 
 _NO_PAIRS = np.empty((2, 0), np.int64)
 
@@ -88,7 +91,7 @@ def nearest_both_ways(
     """
     queries, items = queries.unit(), items.unit()
     for query, item in _contenders(queries, items, criterion, np.array([queries.ids] * 2), floors):
-        ids, score = (queries.ids[query], items.ids[item]), _rounded(_dot_products(queries, items, query, item))
+        ids, score = (queries.ids[query], items.ids[item]), rounded(dot_products(queries, items, query, item))
         for (own, other), floor in ((ids, floors[0][query]), (ids[::-1], floors[1][item])):
             order = np.flatnonzero((score >= floor) & (score > criterion.above))
             order = order[np.lexsort([other[order], -score[order], own[order]])]
@@ -107,20 +110,30 @@ def count_similar(queries: Vectors, items: Vectors, thresholds: Sequence[float])
 def pair_cosines(vectors: Vectors, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The rounded cosines of single pairs of rows, to the last digit as in any list."""
     vectors = vectors.unit()
-    return _rounded(_dot_products(vectors, vectors, left, right))
+    return rounded(dot_products(vectors, vectors, left, right))
 
 
 def score_floors(queries: Vectors, some_items: Vectors, criterion: Criterion, excluded: np.ndarray) -> np.ndarray:
     """For each query a dot product that all its matches reach, judging by some of the items alone."""
     chunks = _score_chunks(queries, some_items, excluded, _PAIRS_AT_ONCE)
-    kth_best = np.concatenate([_at_most_kth_best(scores, criterion.limit) for _, scores in chunks])
-    return np.maximum(kth_best, criterion.above) - 2 * _TICK
+    kth_best = np.concatenate([at_most_kth_best(scores, criterion.limit) for _, scores in chunks])
+    return np.maximum(kth_best, criterion.above) - 2 * TICK
+
+
+def products_into(buffer: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The dot products of all rows of two matrices, as a matrix at the start of a flat buffer."""
+    return np.matmul(left, right.T, out=buffer[: len(left) * len(right)].reshape(len(left), len(right)))
+
+
+def screening_error(vectors: Vectors) -> float:
+    """Twice what single precision can be off by in a dot product of such vectors, scaled to length 1 at most."""
+    return (vectors.matrix.shape[1] + 4) * float(np.finfo(np.float32).eps)
 
 
 def _best_few(queries: Vectors, items: Vectors, criterion: Criterion, excluded: np.ndarray) -> Iterator[Matches]:
     for query, item in _contenders(queries, items, criterion, excluded):
-        score = _dot_products(queries, items, query, item)
-        merit = _rounded(score) if criterion.round_ties else score
+        score = dot_products(queries, items, query, item)
+        merit = rounded(score) if criterion.round_ties else score
         score = merit if criterion.cosine else score
         order = np.lexsort([-merit, query])
         order = order[score[order] > criterion.above]
@@ -139,18 +152,18 @@ def _contenders(
     """
     longest_item = np.linalg.norm(items.matrix, axis=1).max() or 1.0
     scale = np.maximum(np.linalg.norm(queries.matrix, axis=1) * longest_item, np.finfo(float).tiny)
-    leeway = (items.matrix.shape[1] + 4) * float(np.finfo(np.float32).eps) + 2 * _TICK / scale
+    leeway = screening_error(items) + 2 * TICK / scale
     queries = queries._replace(matrix=unit_rows(queries.matrix).astype(np.float32))
     items = items._replace(matrix=(items.matrix / longest_item).astype(np.float32))
     for rows, scores in _score_chunks(queries, items, excluded, _SCREENED_AT_ONCE):
-        floors = np.maximum(_at_most_kth_best(scores, criterion.limit), criterion.above / scale[rows]) - leeway[rows]
+        floors = np.maximum(at_most_kth_best(scores, criterion.limit), criterion.above / scale[rows]) - leeway[rows]
         if both_floors:
             floors = np.maximum(floors, both_floors[0][rows] - leeway[rows])
         contends = scores >= floors.clip(-2, 2).astype(np.float32)[:, None]
         if both_floors:
-            floors = np.maximum(_at_most_kth_best(scores.T, criterion.limit), both_floors[1].clip(criterion.above))
+            floors = np.maximum(at_most_kth_best(scores.T, criterion.limit), both_floors[1].clip(criterion.above))
             contends |= scores >= (floors - leeway.max()).astype(np.float32)
-        query, item = _where(contends)
+        query, item = where(contends)
         yield query + rows.start, item
 
 
@@ -172,12 +185,12 @@ def _rounded_cosines(
     are therefore computed again on their own, so that a pair is rounded alike in both directions.
     """
     for rows, scores in _score_chunks(queries, items, excluded, _PAIRS_AT_ONCE):
-        may_be_above = scores >= above - _TICK
-        query, item = _where(may_be_above)
+        may_be_above = scores >= above - TICK
+        query, item = where(may_be_above)
         query += rows.start
         scaled = scores[may_be_above] * _TICKS_PER_UNIT
         close = np.flatnonzero(np.abs(scaled - np.rint(scaled)) > 0.499)
-        scaled[close] = _dot_products(queries, items, query[close], item[close]) * _TICKS_PER_UNIT
+        scaled[close] = dot_products(queries, items, query[close], item[close]) * _TICKS_PER_UNIT
         ticks = np.floor(scaled + 0.5)
         is_above = ticks / _TICKS_PER_UNIT > above
         yield query[is_above], item[is_above], ticks[is_above]
@@ -201,7 +214,7 @@ def _score_chunks(
         yield rows, scores
 
 
-def _at_most_kth_best(scores: np.ndarray, k: int) -> np.ndarray:
+def at_most_kth_best(scores: np.ndarray, k: int) -> np.ndarray:
     """A lower bound on each row's k-th best score: the k-th best of the maxima of groups of columns.
 
     It leaves few more than k survivors, at a tenth of the cost of selecting among all columns.
@@ -214,17 +227,26 @@ def _at_most_kth_best(scores: np.ndarray, k: int) -> np.ndarray:
     return np.partition(maxima, -k, axis=1)[:, -k]
 
 
-def _dot_products(queries: Vectors, items: Vectors, query: np.ndarray, item: np.ndarray) -> np.ndarray:
+def dot_products(queries: Vectors, items: Vectors, query: np.ndarray, item: np.ndarray) -> np.ndarray:
     """The scores of single pairs, each summed in the same order wherever it is computed."""
-    part_count = len(query) * items.matrix.shape[1] // _PAIRS_AT_ONCE + 1
-    parts = zip(np.array_split(query, part_count), np.array_split(item, part_count))
-    return np.concatenate([(queries.matrix[rows] * items.matrix[columns]).sum(axis=1) for rows, columns in parts])
+    scores = np.empty(len(query))
+    for first in range(0, len(query), _SINGLE_PAIRS_AT_ONCE):
+        part = slice(first, first + _SINGLE_PAIRS_AT_ONCE)
+        scores[part] = (queries.matrix.take(query[part], axis=0) * items.matrix.take(item[part], axis=0)).sum(axis=1)
+    return scores
 
 
-def _rounded(scores: np.ndarray) -> np.ndarray:
+def rounded(scores: np.ndarray) -> np.ndarray:
     return np.floor(scores * _TICKS_PER_UNIT + 0.5) / _TICKS_PER_UNIT
 
 
-def _where(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``nonzero`` for a matrix, and several times faster."""
-    return np.divmod(np.flatnonzero(mask), mask.shape[1])
+def where(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``nonzero`` for a matrix, and several times faster. A sparse mask is searched eight places at a time."""
+    if np.count_nonzero(mask) > mask.size / 10:
+        return np.divmod(np.flatnonzero(mask), mask.shape[1])
+    octets = np.packbits(mask)
+    occupied = np.flatnonzero(octets != 0)
+    bits = np.flatnonzero(np.unpackbits(octets[occupied]).view(bool))
+    places = occupied[bits >> 3] << 3 | bits & 7
+    rows = places // mask.shape[1]
+    return rows, places - rows * mask.shape[1]

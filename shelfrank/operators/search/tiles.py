@@ -7,7 +7,7 @@ distributed, even if a third of them are equal. Neither side is collected or bro
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.entries import best_first
-from shelfrank.functions.matrices import split_into_lists
-from shelfrank.functions.numbers import number_array
+from shelfrank.functions.matrices import split_into_lists, to_matrix
+from shelfrank.functions.numbers import number_array, total
+from shelfrank.operators.search.leaders import Lists, best_lists
 from shelfrank.operators.search.pruning import worth_scoring
 from shelfrank.operators.search.scoring import Criterion, Vectors, find_matches
 from shelfrank.session import task_slots
@@ -30,12 +31,19 @@ BLOCK_SIZE = 2**16
 # the vectors. Tasks that make such lists take so many blocks of items at once, and fewer queries.
 BLOCKS_PER_WHOLE_LIST = 16
 
+# A task that makes top lists takes as many items, but holds only a slab of them at a time. That leaves room for so
+# many blocks of queries, of which one with a longer list than usual counts as several.
+_SLAB_ITEMS = 2**15
+_BLOCKS_OF_LEADERS = 2
+_USUAL_LIMIT = 64
+
 _MAX_TASKS = 100_000
-_QUERY, _ITEM, _EXCLUDED = range(3)
+_QUERY, _EXCLUDED, _ITEM = range(3)
+_LISTS = "{} bigint, recommends array<struct<{}:bigint,score:double>>"
 
 
 class Tile(NamedTuple):
-    """What one task compares. ``excluded`` has query ids above item ids; ``limits`` is each query's own, or 0.
+    """What one task compares. ``excluded`` has query ids above item ids.
 
     ``floors`` are those of the queries and those of the items, if the vectors have that column.
     """
@@ -43,7 +51,6 @@ class Tile(NamedTuple):
     queries: Vectors
     items: Vectors
     excluded: np.ndarray
-    limits: np.ndarray
     floors: Sequence[np.ndarray] = ()
 
     def floors_of(self, queries: Vectors, items: Vectors) -> list[np.ndarray]:
@@ -64,9 +71,9 @@ def in_one_cell(vectors: DataFrame) -> DataFrame:
 class Tiling:
     """Per cell, into how many blocks its queries and items are cut. Only the same cell's meet.
 
-    The vectors to be tiled are rows of (cell, id, features), with cells numbered from 0. Queries
-    may also have a ``limit`` of their own for the length of their list, and both sides a ``floor``: a score
-    that their matches are known to reach.
+    The vectors to be tiled are rows of (cell, id, features), with cells numbered from 0. Both sides
+    may also have a ``floor``: a score that their matches are known to reach. For ``top_lists``, each query
+    has a positive ``limit`` for the length of its list.
     """
 
     query_blocks: Sequence[int]
@@ -84,7 +91,7 @@ class Tiling:
         whole_lists: bool = False,
     ) -> "Tiling":
         """Count both sides, and tile them."""
-        sides = queries.select(F.lit(_QUERY).alias("side"), "cell").union(items.select(F.lit(_ITEM), "cell"))
+        sides = queries.select(F.lit(0).alias("side"), "cell").union(items.select(F.lit(1), "cell"))
         sizes = np.ones((2, cell_count))
         for side, cell, count in sides.groupBy("side", "cell").count().collect():
             sizes[side, cell] = count
@@ -106,6 +113,18 @@ class Tiling:
         item_blocks = np.where(item_blocks > 1, np.maximum(item_blocks, tasks_per_cell // query_blocks), 1)
         return cls(query_blocks.astype(int).tolist(), item_blocks.astype(int).tolist(), tasks, pairs.sum())
 
+    @classmethod
+    def for_top_lists(cls, queries: DataFrame, items: DataFrame, block_size: int = BLOCK_SIZE) -> "Tiling":
+        """Count both sides of one cell, and cut them into few large tiles that fill the cluster in whole waves."""
+        weights = queries.select(F.greatest(F.col("limit") / _USUAL_LIMIT, F.lit(1)), F.lit(0))
+        both = weights.union(items.select(F.lit(0), F.lit(1))).toDF("queries", "items")
+        query_weight, item_count = both.agg(*map(total, both.columns)).first()
+        rows = max(1, math.ceil(query_weight / (block_size * _BLOCKS_OF_LEADERS)))
+        columns = max(1, math.ceil(item_count / (block_size * BLOCKS_PER_WHOLE_LIST)))
+        slots = task_slots(queries.sparkSession)
+        rows = math.ceil(rows * columns / slots) * slots // columns
+        return cls([rows], [columns], rows * columns, query_weight * item_count)
+
     def apply(
         self,
         queries: DataFrame,
@@ -123,11 +142,10 @@ class Tiling:
             )
             if its_queries.num_rows and its_items.num_rows:
                 pairs = np.array([pairs["id"].to_numpy(), pairs["item_id"].to_numpy()], np.int64)
-                limits = its_queries.select(["id", "limit"]).sort_by("id")["limit"].fill_null(0).to_numpy()
                 sides = its_queries, its_items
                 floors = [side.select(["id", "floor"]).sort_by("id") for side in sides if "floor" in side.column_names]
                 floors = [side["floor"].fill_null(-math.inf).to_numpy() for side in floors]
-                yield from function(Tile(*map(Vectors.from_arrow, sides), pairs, limits, floors))
+                yield from function(Tile(*map(Vectors.from_arrow, sides), pairs, floors))
 
         tiles = self._dealt(queries, items, excluded).repartitionById(self.tasks, "tile")
         return tiles.groupBy("tile").applyInArrow(run, schema)
@@ -141,19 +159,45 @@ class Tiling:
         excluded: DataFrame | None = None,
     ) -> DataFrame:
         """The non-empty list ``recommends`` of each query, with query and item ids called by ``names``."""
-        query_id, item_id = names
 
         def lists(tile: Tile) -> Iterator[pa.RecordBatch]:
-            for asking, offered, own_criterion in _searches(tile, criterion):
-                for found in find_matches(asking, offered, own_criterion, tile.excluded):
+            for asking, offered in worth_scoring(tile.queries, tile.items, criterion, tile.excluded):
+                for found in find_matches(asking, offered, criterion, tile.excluded):
                     lengths = np.bincount(found.query)
                     owners = np.flatnonzero(lengths)
-                    entries = pa.StructArray.from_arrays([offered.ids[found.item], found.score], [item_id, "score"])
-                    recommends = split_into_lists(entries, lengths[owners])
-                    yield pa.record_batch({query_id: asking.ids[owners], "recommends": recommends})
+                    entries = offered.ids[found.item], found.score
+                    yield _as_batch(Lists(asking.ids[owners], lengths[owners], *entries), names)
+
+        return self._merged(self.apply(queries, items, lists, _LISTS.format(*names), excluded), criterion, names)
+
+    def top_lists(
+        self,
+        queries: DataFrame,
+        items: DataFrame,
+        criterion: Criterion,
+        names: tuple[str, str],
+        excluded: DataFrame | None = None,
+    ) -> DataFrame:
+        """Like ``match_lists``, for queries with a ``limit``. A tile's items pass through its task without staying.
+
+        A list that is merged from several tiles is right up to its query's limit, but cut only at the criterion's.
+        """
 
-        schema = f"{query_id} bigint, recommends array<struct<{item_id}:bigint,score:double>>"
-        parts = self.apply(queries, items, lists, schema, excluded)
+        def lists(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            asking = None
+            for are_items, batches in groupby(_by_role(tile), lambda batch: batch["role"][0].as_py() == _ITEM):
+                if not are_items:
+                    asking = _asking_side(batches)
+                elif asking:
+                    yield from (_as_batch(found, names) for found in best_lists(*asking, _slabs(batches), criterion))
+
+        tiles = self._dealt(queries, items, excluded).repartitionById(self.tasks, "tile")
+        items_last = tiles.sortWithinPartitions("role")
+        return self._merged(items_last.mapInArrow(lists, _LISTS.format(*names)), criterion, names)
+
+    def _merged(self, parts: DataFrame, criterion: Criterion, names: tuple[str, str]) -> DataFrame:
+        """One list per query, from its lists for each block of items."""
+        query_id, item_id = names
         if max(self.item_blocks) == 1:
             return parts
         round_ties = criterion.round_ties and not criterion.cosine
@@ -186,13 +230,41 @@ class Tiling:
         return dealt.select(tile.cast("int").alias("tile"), "role", "id", "item_id", "limit", "features", *floor)
 
 
-def _searches(tile: Tile, criterion: Criterion) -> Iterator[tuple[Vectors, Vectors, Criterion]]:
-    """Groups of a tile's queries that have the same limit, each with the items that are worth scoring for it."""
-    for limit in np.unique(tile.limits).tolist():
-        own_criterion = criterion._replace(limit=limit or criterion.limit)
-        queries = tile.queries.take(np.flatnonzero(tile.limits == limit))
-        for asking, offered in worth_scoring(queries, tile.items, own_criterion, tile.excluded):
-            yield asking, offered, own_criterion
+def _by_role(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by their role, in batches that each have only one."""
+    for batch in batches:
+        _, starts, lengths = np.unique(batch["role"].to_numpy(), return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, lengths)
+
+
+def _asking_side(batches: Iterator[pa.RecordBatch]) -> tuple[Vectors, np.ndarray, np.ndarray] | None:
+    """A tile's queries, if it has any, in the order and precision in which they come; their limits; excluded pairs."""
+    queries, pairs = [], [np.empty((2, 0), np.int64)]
+    for batch in batches:
+        if batch["role"][0].as_py() == _QUERY:
+            queries.append(batch)
+        else:
+            pairs.append(np.array([batch["id"].to_numpy(), batch["item_id"].to_numpy()], np.int64))
+    if not queries:
+        return None
+    queries, pairs = pa.Table.from_batches(queries), np.hstack(pairs)
+    vectors = Vectors(queries["id"].to_numpy(), to_matrix(queries["features"], None))
+    return vectors, queries["limit"].to_numpy(), pairs
+
+
+def _slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[Vectors]:
+    held = []
+    for batch in batches:
+        if held and sum(map(len, held)) + len(batch) > _SLAB_ITEMS:
+            yield Vectors.from_arrow(pa.Table.from_batches(held))
+            held = []
+        held.append(batch.select(["id", "features"]))
+    yield Vectors.from_arrow(pa.Table.from_batches(held))
+
+
+def _as_batch(lists: Lists, names: tuple[str, str]) -> pa.RecordBatch:
+    entries = pa.StructArray.from_arrays([lists.item_ids, lists.scores], [names[1], "score"])
+    return pa.record_batch({names[0]: lists.query_ids, "recommends": split_into_lists(entries, lists.lengths)})
 
 
 def _own_block(id_column: str, block_count: Column) -> Column:

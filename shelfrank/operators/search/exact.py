@@ -31,9 +31,9 @@ def top_predictions(
     names = queries.columns[0], items.columns[0]
     if excluded is not None:
         excluded = excluded.select(F.lit(0), *names).toDF("cell", "id", "item_id")
-    queries, items = in_one_cell(with_direction(queries)), in_one_cell(items)
+    queries, items = _with_limit(in_one_cell(with_direction(queries)), length), in_one_cell(items)
     criterion = Criterion(cosine=False, above=0.0, limit=length, round_ties=round_ties)
-    return Tiling.measure(queries, items, block_size=block_size).match_lists(queries, items, criterion, names, excluded)
+    return Tiling.for_top_lists(queries, items, block_size).top_lists(queries, items, criterion, names, excluded)
 
 
 def similar_products(
@@ -95,3 +95,7 @@ def threshold_sweep(
 def with_direction(vectors: DataFrame) -> DataFrame:
     """The vectors that aren't all zero. The others have no cosine and no positive dot product."""
     return vectors.where(is_nonzero("features"))
+
+
+def _with_limit(queries: DataFrame, length: int) -> DataFrame:
+    return queries.withColumn("limit", F.lit(length).cast("bigint")).where(F.col("limit") > 0)

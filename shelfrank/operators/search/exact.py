@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,7 +76,7 @@ def threshold_sweep(
 
     def list_lengths(tile: Tile) -> Iterator[pa.RecordBatch]:
         table = count_similar(tile.queries, tile.items, [percent / 100 for percent in percents])
-        yield pa.record_batch([tile.queries.ids, *table.T], names=["id", *columns])
+        yield pa.record_batch([np.append(tile.queries.ids, tile.items.ids), *table.T], names=["id", *columns])
 
     def summary(percent: int, length: str) -> Column:
         return F.struct(F.lit(percent), total(length), F.count(F.nullifzero(length)), F.zeroifnull(F.max(length)))

@@ -17,6 +17,9 @@ _SCREENED_AT_ONCE = 2**23
 # The vectors of so many single pairs stay within the processor's cache.
 _SINGLE_PAIRS_AT_ONCE = 2**9
 
+# A matrix product with fewer rows than this spends its time on reading the other side.
+_QUERIES_AT_ONCE = 2**8
+
 # A tick is one unit of the last decimal that a rounded score keeps.
 _TICKS_PER_UNIT = 10**TIE_DECIMALS
 TICK = 1 / _TICKS_PER_UNIT
@@ -100,10 +103,22 @@ def nearest_both_ways(
 
 
 def count_similar(queries: Vectors, items: Vectors, thresholds: Sequence[float]) -> np.ndarray:
-    """For each query and each of the ascending thresholds, the number of other ids with a cosine above it."""
-    bands = np.zeros((len(queries.ids), len(thresholds) + 1), np.int64)
-    for query, _, ticks in _rounded_cosines(queries.unit(), items.unit(), thresholds[0], np.array([queries.ids] * 2)):
-        np.add.at(bands, (query, np.searchsorted(thresholds, ticks / _TICKS_PER_UNIT)), 1)
+    """For each of the queries and then of the items, its number of pairs above each of the ascending thresholds.
+
+    Cosines are symmetric, so only the pairs in which the query has the smaller id count, but for both sides.
+    Single precision settles all of them except those next to a threshold.
+    """
+    queries, items, error = queries.unit(), items.unit(), screening_error(items) + TICK
+    width = len(thresholds) + 1
+    sure_from = np.array([-np.inf, *thresholds], np.float32) + error
+    query_bands, item_bands = (np.zeros(len(side.ids) * width, np.int64) for side in (queries, items))
+    for query, item, cosines in _ascending_pairs(queries, items, thresholds[0] - error):
+        band = sum((cosines >= threshold - error for threshold in thresholds), np.int16(0)).astype(np.intp)
+        if len(close := np.flatnonzero(cosines <= sure_from[band])):
+            band[close] = np.searchsorted(thresholds, rounded(dot_products(queries, items, query[close], item[close])))
+        np.add.at(query_bands, query * width + band, 1)
+        np.add.at(item_bands, item * width + band, 1)
+    bands = np.concatenate([query_bands, item_bands]).reshape(-1, width)
     return bands.sum(axis=1, keepdims=True) - bands.cumsum(axis=1)[:, :-1]
 
 
@@ -196,6 +211,22 @@ def _rounded_cosines(
         yield query[is_above], item[is_above], ticks[is_above]
 
 
+def _ascending_pairs(queries: Vectors, items: Vectors, at_least: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """The pairs of a smaller query id and a larger item id that score ``at_least`` so much in single precision."""
+    left, right = queries.matrix.astype(np.float32), items.matrix.astype(np.float32)
+    buffer, width = np.empty(_PAIRS_AT_ONCE, np.float32), _PAIRS_AT_ONCE // _QUERIES_AT_ONCE
+    first_larger = np.searchsorted(items.ids, queries.ids, "right")
+    for top in range(0, len(left), _QUERIES_AT_ONCE):
+        rows = slice(top, top + _QUERIES_AT_ONCE)
+        for first in range(first_larger[top], len(right), width):
+            scores = products_into(buffer, left[rows], right[first : first + width])
+            is_reached = scores >= at_least
+            diagonal = is_reached[:, : max(0, first_larger[rows][-1] - first)]
+            diagonal &= np.arange(diagonal.shape[1]) >= first_larger[rows, None] - first
+            query, item = where(is_reached)
+            yield query + top, item + first, buffer[query * scores.shape[1] + item]
+
+
 def _score_chunks(
     queries: Vectors, items: Vectors, excluded: np.ndarray, pairs_at_once: int
 ) -> Iterator[tuple[slice, np.ndarray]]:

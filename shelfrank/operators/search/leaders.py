@@ -5,7 +5,8 @@ that any further match must reach.
 
 Factor vectors lie mostly in a few directions. A vector's *outline* is its coordinates in those and the
 length of the rest, so the dot product of two outlines is at least that of the vectors, and much cheaper.
-A group of like queries scores only the items whose outline reaches one of their floors.
+A group of like queries scores only the items whose outline reaches one of their floors, and most items
+are ruled out before that for the whole group at once, by the box around its outlines.
 After Li, Chan, Yiu and Mamoulis (2017).
 """
 
@@ -32,8 +33,14 @@ _GROUP_QUERIES = 2**7
 _PIECE_ITEMS = 2**13
 _DIRECTIONS = 6
 
-# Where the outlines rule out less than a quarter of a piece, the next few pieces are scored without asking them.
-_PIECES_UNASKED = 3
+# A group's products with so many items stay within the processor's cache.
+_CACHED_ITEMS = 2**10
+
+# Where the outlines rule out less than a third of a stretch, so many more are scored without asking them.
+_STRETCHES_UNASKED = 1
+
+# Far more than single precision can take from the bound that a box gives.
+_BOX_SLACK = 1e-4
 
 # Floors are lowered by this share, since rounding can make very large scores tie that are many ticks apart.
 _MARGIN = 1e-12
@@ -65,12 +72,19 @@ def best_lists(
 
 
 class _Slab:
-    """Items ``scaled`` to length 1 at most, which bounds the error of single precision, and their ``outlines``."""
+    """Items ``scaled`` to length 1 at most, which bounds the error of single precision, and their ``outlines``.
+
+    Both end in a coordinate of 1. ``offsets`` are how far the outlines lie above their ``centre``, then below it.
+    """
 
     def __init__(self, items: Vectors, directions: np.ndarray):
         self.items, self.longest = items, np.linalg.norm(items.matrix, axis=1).max() or 1.0
-        self.scaled = np.vstack([(piece / self.longest).astype(np.float32) for piece in _pieces(items.matrix)])
+        self.scaled = np.ones((len(items.ids), items.matrix.shape[1] + 1), np.float32)
+        np.divide(items.matrix, self.longest, out=self.scaled[:, :-1])
         self.outlines = np.vstack([_outlines(piece / self.longest, directions) for piece in _pieces(items.matrix)])
+        self.centre = self.outlines.mean(axis=0)
+        offsets = np.ascontiguousarray((self.outlines - self.centre).T)
+        self.offsets = np.vstack([offsets.clip(min=0), offsets.clip(max=0)])
 
 
 class _Block:
@@ -81,7 +95,7 @@ class _Block:
         outlines = np.vstack([_outlines(unit_rows(piece), self._directions) for piece in _pieces(queries.matrix)])
         weights = np.linalg.norm(_Slab(some, self._directions).outlines, axis=0)
         members = list(_alike(outlines * weights, np.arange(len(limits))))
-        buffer = np.empty(_GROUP_QUERIES * _PIECE_ITEMS, np.float32)
+        buffer = np.empty(_GROUP_QUERIES * max(_PIECE_ITEMS, _CACHED_ITEMS), np.float32)
         self.groups = [_Group(queries, rows, outlines[rows], limits[rows], criterion, buffer) for rows in members]
 
         places = np.append(np.argsort(np.concatenate(members)), -1).astype(np.int32)[queries.rows_of(excluded[0])]
@@ -112,29 +126,30 @@ class _Group:
         self._criterion, self._buffer = criterion, buffer
         self._floors = np.full(len(limits), criterion.above - 2 * TICK)
         self._found = [(np.empty(0, np.int16), np.empty(0, np.int64), np.empty(0))]
-        self._room, self._fresh, self._unasked = int(limits.sum()), 0, 1
+        self._room, self._fresh, self._seen, self._unasked = int(limits.sum()), 0, 0, 0
 
     def meet(self, slab: _Slab, barred_rows: np.ndarray, barred_columns: np.ndarray) -> None:
         queries = Vectors(self._members, self._block.matrix[self._members].astype(np.float64))
         queries = queries.unit() if self._criterion.cosine else queries
         scale = np.maximum(np.linalg.norm(queries.matrix, axis=1) * slab.longest, np.finfo(float).tiny)
-        units, error = unit_rows(queries.matrix).astype(np.float32), screening_error(queries)
-        for first in range(0, len(slab.scaled), _PIECE_ITEMS):
-            piece, bars = slice(first, first + _PIECE_ITEMS), _as_bars(self._floors / scale - error)
-            if not len(columns := first + self._within_reach(slab.outlines[piece], bars - error)):
-                continue
-            offered = slab.scaled[piece] if len(columns) == _PIECE_ITEMS else slab.scaled.take(columns, axis=0)
-            scores = products_into(self._buffer, units, offered)
-            if len(barred_rows):
-                places = np.searchsorted(columns[:-1], barred_columns)
-                is_here = columns[places] == barred_columns
-                scores[barred_rows[is_here], places[is_here]] = -np.inf
-            contends = scores >= bars[:, None]
-            if np.count_nonzero(contends) > 2 * self._room:
-                kth_best = at_most_kth_best(scores, self._limits.max())
-                contends &= scores >= _as_bars(kth_best - (error + 2 * TICK / scale))[:, None]
-            rows, places = where(contends)
-            self._add(queries, slab.items, rows, columns[places])
+        units, error = np.zeros((len(scale), slab.scaled.shape[1]), np.float32), screening_error(queries)
+        units[:, :-1] = unit_rows(queries.matrix)
+        for stretch in self._stretches(len(slab.scaled)):
+            bars = _as_bars(self._floors / scale - error)
+            possible = self._within_reach(slab, stretch, units, bars - 2 * error)
+            for first in range(0, len(possible), _PIECE_ITEMS):
+                columns = possible[first : first + _PIECE_ITEMS]
+                scores = products_into(self._buffer, units[:, :-1], slab.scaled.take(columns, axis=0)[:, :-1])
+                if len(barred_rows):
+                    places = np.searchsorted(columns[:-1], barred_columns)
+                    is_here = columns[places] == barred_columns
+                    scores[barred_rows[is_here], places[is_here]] = -np.inf
+                contends = scores >= bars[:, None]
+                if np.count_nonzero(contends) > 2 * self._room:
+                    kth_best = at_most_kth_best(scores, self._limits.max())
+                    contends &= scores >= _as_bars(kth_best - (error + 2 * TICK / scale))[:, None]
+                rows, places = where(contends)
+                self._add(queries, slab.items, rows, columns[places])
 
     def lists(self) -> Lists:
         self._raise_floors()
@@ -142,15 +157,36 @@ class _Group:
         owners, lengths = np.unique(rows, return_counts=True)
         return Lists(self._block.ids[self._members[owners]], lengths, ids, scores)
 
-    def _within_reach(self, outlines: np.ndarray, bars: np.ndarray) -> np.ndarray:
-        """The items that may reach the bar of any query."""
+    def _stretches(self, count: int) -> Iterator[slice]:
+        """Runs of items, each as long as all before it, since the floors rise ever more slowly."""
+        first = 0
+        while first < count:
+            last = min(count, first + max(_PIECE_ITEMS, self._seen))
+            yield slice(first, last)
+            first, self._seen = last, self._seen + last - first
+
+    def _within_reach(self, slab: _Slab, stretch: slice, units: np.ndarray, bars: np.ndarray) -> np.ndarray:
+        """The items that may reach the bar of any query, by ever dearer and sharper tests."""
+        if not self._seen:
+            return np.arange(stretch.start, stretch.stop)
+        self._outlines[:, -1] = -bars
+        corners = np.append(self._outlines.max(axis=0), self._outlines.min(axis=0))
+        to_gain = -(self._outlines @ slab.centre).max() - _BOX_SLACK
+        in_box = possible = stretch.start + np.flatnonzero(corners @ slab.offsets[:, stretch] >= to_gain)
         if self._unasked:
             self._unasked -= 1
-            return np.arange(len(outlines))
-        self._outlines[:, -1] = -bars
-        possible = np.flatnonzero(products_into(self._buffer, self._outlines, outlines).max(axis=0) >= 0)
-        self._unasked = _PIECES_UNASKED if len(possible) > 0.75 * len(outlines) else 0
-        return possible
+        else:
+            possible = self._reaching(self._outlines, slab.outlines, in_box)
+            self._unasked = _STRETCHES_UNASKED if len(possible) > 2 / 3 * len(in_box) else 0
+        return self._reaching(np.column_stack([units[:, :-1], -bars]), slab.scaled, possible)
+
+    def _reaching(self, queries: np.ndarray, items: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Those ``rows`` of the items whose product with some query isn't negative."""
+        best = np.empty(len(rows), np.float32)
+        for first in range(0, len(rows), _CACHED_ITEMS):
+            part = slice(first, first + _CACHED_ITEMS)
+            products_into(self._buffer, queries, items.take(rows[part], axis=0)).max(axis=0, out=best[part])
+        return rows[best >= 0]
 
     def _add(self, queries: Vectors, items: Vectors, rows: np.ndarray, columns: np.ndarray) -> None:
         scores = dot_products(queries, items, rows, columns)

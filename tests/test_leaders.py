@@ -69,3 +69,18 @@ def test_most_pairs_go_unscored_when_tastes_have_few_directions(monkeypatch):
     slabs = (numbered(dice.normal(size=(2000, 30)), 2000 * number) for number in range(20))
     list(leaders.best_lists(queries, np.full(500, 5), NO_PAIRS, slabs, PREDICTIONS))
     assert 0 < sum(scored) < 0.2 * 500 * 40_000
+
+
+def test_most_items_are_ruled_out_for_a_whole_group_of_like_queries_at_once(monkeypatch):
+    compared = []
+
+    def counted(buffer, left, right):
+        compared.append(len(left) * len(right))
+        return products_into(buffer, left, right)
+
+    monkeypatch.setattr(leaders, "products_into", counted)
+    dice = np.random.default_rng(4)
+    queries = numbered(dice.normal(1, 0.2, (500, 3)) @ dice.normal(size=(3, 30)) + dice.normal(0, 0.05, (500, 30)))
+    slabs = (numbered(dice.normal(size=(2000, 30)), 2000 * number) for number in range(20))
+    list(leaders.best_lists(queries, np.full(500, 5), NO_PAIRS, slabs, PREDICTIONS))
+    assert 0 < sum(compared) < 0.2 * 500 * 40_000

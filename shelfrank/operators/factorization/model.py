@@ -35,7 +35,7 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``coverage``, which names the side that the model lacks, and ``prediction``, null if it lacks any."""
-        shards = Shards.deal(pairs, "user_id", _PAIRS_PER_SHARD, spread_by=["product_id"])
+        shards = Shards.deal(pairs, "user_id", _PAIRS_PER_SHARD, spread_by=["product_id"], shared="product_id")
 
         def needed(side: str, vectors: DataFrame) -> DataFrame:
             fetched = shards.facts.select(SHARD, side).distinct().join(vectors.select(side, "features"), side)

@@ -40,12 +40,19 @@ class Shards:
     count: int
 
     @classmethod
-    def deal(cls, facts: DataFrame, key: str, size: int, spread_by: Sequence[str]) -> Self:
-        """Shards of up to about ``size`` facts. Those of one ``key`` stay together, unless it is hot."""
+    def deal(cls, facts: DataFrame, key: str, size: int, spread_by: Sequence[str], shared: str | None = None) -> Self:
+        """Shards of up to about ``size`` facts. Those of one ``key`` stay together, unless it is hot.
+
+        If a fact needs just the wide rows of its key and of its ``shared`` id, a shard takes more facts
+        as long as they need no more than ``size`` wide rows between them.
+        """
         home, part_size = F.xxhash64(key), size * _PART_SHARE
         parts = F.when(F.col("count") > part_size, F.struct("_home", F.ceil(F.col("count") / part_size)))
-        fact_count, hot = facts.groupBy(home.alias("_home")).count().agg(total("count"), F.collect_list(parts)).first()
+        per_key = facts.groupBy(home.alias("_home")).count()
+        fact_count, key_count, hot = per_key.agg(total("count"), F.count("*"), F.collect_list(parts)).first()
         count = max(math.ceil(fact_count / size), min(task_slots(facts.sparkSession), fact_count // _MIN_SIZE + 1))
+        if shared:
+            count = min(count, fewest_shards(fact_count, size, facts.groupBy(shared).count().drop(shared), key_count))
 
         placed, part = facts, F.lit(0)
         if hot:

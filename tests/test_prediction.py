@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shelfrank.functions.matrices import to_lists
+from shelfrank.operators.factorization import model as factor_model
 from shelfrank.operators.factorization.model import FactorModel
 from shelfrank.operators.shards import SHARD, Shards
 from tests.usage import shuffled_bytes
@@ -32,3 +33,24 @@ def test_only_a_hot_key_is_spread_over_shards(spark):
     assert sum(sizes) == 10_000
     assert max(sizes) < 1500
     assert shards.facts.dropna().select("key", SHARD).distinct().count() == 100
+
+
+def test_more_pairs_of_the_same_ids_send_no_more_vectors(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(factor_model, "_PAIRS_PER_SHARD", 1000)
+    vectors = np.random.default_rng(2).normal(size=(100, 2000)).astype(np.float32)
+    tables = (pa.table({side: np.arange(100), "features": to_lists(vectors)}) for side in ("user_id", "product_id"))
+    model, found = FactorModel(*map(spark.createDataFrame, tables)), []
+
+    def shuffled_for(count: int) -> int:
+        pairs = spark.range(count).select(*(F.pmod(F.xxhash64("id", F.lit(side)), F.lit(100)) for side in range(2)))
+        return shuffled_bytes(spark, lambda: found.append(model.predict(pairs.toDF("user_id", "product_id")).toArrow()))
+
+    assert shuffled_for(16_000) < 1.2 * shuffled_for(4000)
+    user, product, _, prediction = (column.to_numpy() for column in found[0].columns)
+    assert len(prediction) == 16_000
+    np.testing.assert_allclose(prediction, (vectors.astype(float) @ vectors.T)[user, product], atol=1e-9)
+
+
+def test_facts_that_share_no_wide_rows_keep_their_small_shards(spark):
+    facts = spark.range(16_000).withColumn("other", F.col("id"))
+    assert Shards.deal(facts, "id", 1000, spread_by=["other"], shared="other").count == 16

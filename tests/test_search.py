@@ -57,6 +57,16 @@ def test_uncapped_lists_over_several_blocks_shuffle_only_vectors(model, capsys):
     assert "Exchange" not in capsys.readouterr().out.partition("FlatMapGroupsInArrow")[0]
 
 
+def test_capped_lists_over_several_blocks_shuffle_only_vectors(model, capsys):
+    exact.similar_products(model.products, length=4, block_size=16).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_capped_lists_are_merged_where_the_products_pass_through_several_tasks(model):
+    expected = brute_force.similar_lists(brute_force.vectors_of(model.products), 4)
+    assert_lists(exact.similar_products(model.products, length=4, block_size=3), expected)
+
+
 def test_each_list_head_has_its_own_depth_across_many_tiles(spark, model):
     whole = brute_force.similar_lists(brute_force.vectors_of(model.products))
     depths = {id_: 1 + id_ % 40 for id_ in list(whole)[::2]}

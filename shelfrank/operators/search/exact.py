@@ -34,7 +34,8 @@ def top_predictions(
         excluded = excluded.select(F.lit(0), *names).toDF("cell", "id", "item_id")
     queries, items = _with_limit(in_one_cell(with_direction(queries)), length), in_one_cell(items)
     criterion = Criterion(cosine=False, above=0.0, limit=length, round_ties=round_ties)
-    return Tiling.for_top_lists(queries, items, block_size).top_lists(queries, items, criterion, names, excluded)
+    tiling = Tiling.for_top_lists(queries, items, block_size, likeliest_first=True)
+    return tiling.top_lists(queries, items, criterion, names, excluded)
 
 
 def similar_products(

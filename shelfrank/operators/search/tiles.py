@@ -73,13 +73,14 @@ class Tiling:
 
     The vectors to be tiled are rows of (cell, id, features), with cells numbered from 0. Both sides
     may also have a ``floor``: a score that their matches are known to reach. For ``top_lists``, each query
-    has a positive ``limit`` for the length of its list.
+    has a positive ``limit`` for the length of its list, and ``mean_query``, if known, orders the items.
     """
 
     query_blocks: Sequence[int]
     item_blocks: Sequence[int]
     tasks: int
     pairs: float
+    mean_query: Sequence[float] = ()
 
     @classmethod
     def measure(
@@ -114,8 +115,14 @@ class Tiling:
         return cls(query_blocks.astype(int).tolist(), item_blocks.astype(int).tolist(), tasks, pairs.sum())
 
     @classmethod
-    def for_top_lists(cls, queries: DataFrame, items: DataFrame, block_size: int = BLOCK_SIZE) -> "Tiling":
-        """Count both sides of one cell, and cut them into few large tiles that fill the cluster in whole waves."""
+    def for_top_lists(
+        cls, queries: DataFrame, items: DataFrame, block_size: int = BLOCK_SIZE, likeliest_first: bool = False
+    ) -> "Tiling":
+        """Count both sides of one cell, and cut them into few large tiles that fill the cluster in whole waves.
+
+        With ``likeliest_first``, the items of highest mean dot product come first. The lists are the same,
+        but they are nearly final early on, which rules out more of the other items.
+        """
         weights = queries.select(F.greatest(F.col("limit") / _USUAL_LIMIT, F.lit(1)), F.lit(0))
         both = weights.union(items.select(F.lit(0), F.lit(1))).toDF("queries", "items")
         query_weight, item_count = both.agg(*map(total, both.columns)).first()
@@ -123,7 +130,8 @@ class Tiling:
         columns = max(1, math.ceil(item_count / (block_size * BLOCKS_PER_WHOLE_LIST)))
         slots = task_slots(queries.sparkSession)
         rows = math.ceil(rows * columns / slots) * slots // columns
-        return cls([rows], [columns], rows * columns, query_weight * item_count)
+        mean_query = _mean_vector(queries) if likeliest_first and item_count > _SLAB_ITEMS else ()
+        return cls([rows], [columns], rows * columns, query_weight * item_count, mean_query)
 
     def apply(
         self,
@@ -191,10 +199,17 @@ class Tiling:
                 elif asking:
                     yield from (_as_batch(found, names) for found in best_lists(*asking, _slabs(batches), criterion))
 
-        tiles = self._dealt(queries, items, excluded).repartitionById(self.tasks, "tile")
-        items_last = tiles.sortWithinPartitions("role").withColumn("is_item", F.col("role") == _ITEM)
+        tiles = self._dealt(queries, items.withColumn("turn", -self._mean_score()), excluded)
+        tiles = tiles.repartitionById(self.tasks, "tile").sortWithinPartitions(F.asc_nulls_first("turn"), "role")
+        items_last = tiles.drop("turn").withColumn("is_item", F.col("role") == _ITEM)
         return self._merged(items_last.mapInArrow(lists, _LISTS.format(*names)), criterion, names)
 
+    def _mean_score(self) -> Column:
+        if not self.mean_query:
+            return F.lit(0.0)
+        terms = F.zip_with("features", F.lit(self.mean_query), lambda value, mean: value * mean)
+        return F.aggregate(terms, F.lit(0.0), lambda score, term: score + term).cast("float")
+
     def _merged(self, parts: DataFrame, criterion: Criterion, names: tuple[str, str]) -> DataFrame:
         """One list per query, from its lists for each block of items."""
         query_id, item_id = names
@@ -226,8 +241,13 @@ class Tiling:
             # Spark takes quadratic time to convert a run of null arrays to Arrow, but not one of empty arrays.
             dealt = dealt.unionByName(pairs.withColumn("features", F.array()), allowMissingColumns=True)
         tile = first_tile + F.col("row") * columns + F.col("column")
-        floor = ["floor"] if "floor" in dealt.columns else []
-        return dealt.select(tile.cast("int").alias("tile"), "role", "id", "item_id", "limit", "features", *floor)
+        optional = [name for name in ("floor", "turn") if name in dealt.columns]
+        return dealt.select(tile.cast("int").alias("tile"), "role", "id", "item_id", "limit", "features", *optional)
+
+
+def _mean_vector(vectors: DataFrame) -> list[float]:
+    means = vectors.select(F.posexplode("features").alias("place", "value")).groupBy("place").avg("value")
+    return [mean for _, mean in sorted(means.collect())]
 
 
 def _asking_side(batches: Iterator[pa.RecordBatch]) -> tuple[Vectors, np.ndarray, np.ndarray] | None:

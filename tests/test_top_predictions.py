@@ -1,9 +1,11 @@
 """Top predictions over a catalogue of several blocks, whose vectors pass through the tasks."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfrank.operators.search import exact
+from shelfrank.operators.search import exact, tiles
+from shelfrank.operators.search.scoring import Vectors
 from tests import brute_force
 
 USERS, PRODUCTS = (dict(enumerate(np.random.default_rng(size).normal(size=(size, 10)))) for size in (3, 40))
@@ -31,3 +33,19 @@ def test_top_lists_are_merged_from_tiles_that_arrive_in_small_batches(spark, tab
     assert {user: [id_ for id_, _ in entries] for user, entries in lists.collect()} == {
         user: [id_ for id_, _ in entries] for user, entries in expected.items()
     }
+
+
+def test_a_large_catalogue_passes_by_with_the_likeliest_products_first(tables, monkeypatch):
+    mean_user = np.mean(list(USERS.values()), axis=0)
+    likeliest_first = sorted(PRODUCTS, key=lambda product: -mean_user @ PRODUCTS[product])
+
+    def checked_slabs(batches):
+        products = pa.Table.from_batches(batches)
+        np.testing.assert_array_equal(products["id"], likeliest_first)
+        return map(Vectors.from_arrow, products.to_batches(8))
+
+    monkeypatch.setattr(tiles, "_SLAB_ITEMS", 8)
+    monkeypatch.setattr(tiles, "_slabs", checked_slabs)
+    assert {user: [id_ for id_, _ in entries] for user, entries in exact.top_predictions(*tables, 5).collect()} == {
+        user: [id_ for id_, _ in entries] for user, entries in brute_force.top_lists(USERS, PRODUCTS, 5).items()
+    }

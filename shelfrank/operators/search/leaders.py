@@ -1,7 +1,7 @@
 """The exact top lists of a block of queries, inside a task, while the items pass by a *slab* at a time.
 
 Only the queries and their best matches so far stay in memory. Those set each query's *floor*, a score
-that any further match must reach.
+that any further match must reach. The items that suit a query's group best are scored first, as its *pilot*.
 
 Factor vectors lie mostly in a few directions. A vector's *outline* is its coordinates in those and the
 length of the rest, so the dot product of two outlines is at least that of the vectors, and much cheaper.
@@ -31,6 +31,7 @@ from shelfrank.operators.search.scoring import (
 
 _GROUP_QUERIES = 2**7
 _PIECE_ITEMS = 2**13
+_PILOT_ITEMS = 2**10
 _DIRECTIONS = 6
 
 # A group's products with so many items stay within the processor's cache.
@@ -127,18 +128,15 @@ class _Group:
         self._floors = np.full(len(limits), criterion.above - 2 * TICK)
         self._found = [(np.empty(0, np.int16), np.empty(0, np.int64), np.empty(0))]
         self._room, self._fresh, self._seen, self._unasked = int(limits.sum()), 0, 0, 0
+        queries = self._queries()
+        self._lengths, self._error = np.linalg.norm(queries.matrix, axis=1), screening_error(queries)
+        self._units = np.pad(unit_rows(queries.matrix).astype(np.float32), [(0, 0), (0, 1)])
 
     def meet(self, slab: _Slab, barred_rows: np.ndarray, barred_columns: np.ndarray) -> None:
-        queries = Vectors(self._members, self._block.matrix[self._members].astype(np.float64))
-        queries = queries.unit() if self._criterion.cosine else queries
-        scale = np.maximum(np.linalg.norm(queries.matrix, axis=1) * slab.longest, np.finfo(float).tiny)
-        units, error = np.zeros((len(scale), slab.scaled.shape[1]), np.float32), screening_error(queries)
-        units[:, :-1] = unit_rows(queries.matrix)
-        for stretch in self._stretches(len(slab.scaled)):
-            bars = _as_bars(self._floors / scale - error)
-            possible = self._within_reach(slab, stretch, units, bars - 2 * error)
+        scale, units, error = np.maximum(self._lengths * slab.longest, np.finfo(float).tiny), self._units, self._error
+        for possible in self._worth_scoring(slab, scale):
             for first in range(0, len(possible), _PIECE_ITEMS):
-                columns = possible[first : first + _PIECE_ITEMS]
+                columns, bars = possible[first : first + _PIECE_ITEMS], self._bars(scale)
                 scores = products_into(self._buffer, units[:, :-1], slab.scaled.take(columns, axis=0)[:, :-1])
                 if len(barred_rows):
                     places = np.searchsorted(columns[:-1], barred_columns)
@@ -149,7 +147,7 @@ class _Group:
                     kth_best = at_most_kth_best(scores, self._limits.max())
                     contends &= scores >= _as_bars(kth_best - (error + 2 * TICK / scale))[:, None]
                 rows, places = where(contends)
-                self._add(queries, slab.items, rows, columns[places])
+                self._add(slab.items, rows, columns[places])
 
     def lists(self) -> Lists:
         self._raise_floors()
@@ -157,6 +155,23 @@ class _Group:
         owners, lengths = np.unique(rows, return_counts=True)
         return Lists(self._block.ids[self._members[owners]], lengths, ids, scores)
 
+    def _queries(self) -> Vectors:
+        queries = Vectors(self._members, self._block.matrix.take(self._members, axis=0).astype(np.float64))
+        return queries.unit() if self._criterion.cosine else queries
+
+    def _bars(self, scale: np.ndarray) -> np.ndarray:
+        return _as_bars(self._floors / scale - self._error)
+
+    def _worth_scoring(self, slab: _Slab, scale: np.ndarray) -> Iterator[np.ndarray]:
+        """Ascending runs of a slab's items, each chosen by the floors that the runs before it have set."""
+        is_due = np.ones(len(slab.scaled), bool)
+        if not self._seen:
+            merits, count = slab.scaled[:, :-1] @ self._units[:, :-1].sum(axis=0), min(_PILOT_ITEMS, len(is_due))
+            is_due[np.argpartition(merits, -count)[-count:]] = False
+            yield np.flatnonzero(~is_due)
+        for stretch in self._stretches(len(is_due)):
+            yield self._within_reach(slab, stretch, is_due[stretch], self._bars(scale) - 2 * self._error)
+
     def _stretches(self, count: int) -> Iterator[slice]:
         """Runs of items, each as long as all before it, since the floors rise ever more slowly."""
         first = 0
@@ -165,20 +180,18 @@ class _Group:
             yield slice(first, last)
             first, self._seen = last, self._seen + last - first
 
-    def _within_reach(self, slab: _Slab, stretch: slice, units: np.ndarray, bars: np.ndarray) -> np.ndarray:
-        """The items that may reach the bar of any query, by ever dearer and sharper tests."""
-        if not self._seen:
-            return np.arange(stretch.start, stretch.stop)
-        self._outlines[:, -1] = -bars
+    def _within_reach(self, slab: _Slab, stretch: slice, is_due: np.ndarray, bars: np.ndarray) -> np.ndarray:
+        """The due items that may reach the bar of any query, by ever dearer and sharper tests."""
+        self._outlines[:, -1] = self._units[:, -1] = -bars
         corners = np.append(self._outlines.max(axis=0), self._outlines.min(axis=0))
         to_gain = -(self._outlines @ slab.centre).max() - _BOX_SLACK
-        in_box = possible = stretch.start + np.flatnonzero(corners @ slab.offsets[:, stretch] >= to_gain)
+        in_box = possible = stretch.start + np.flatnonzero(is_due & (corners @ slab.offsets[:, stretch] >= to_gain))
         if self._unasked:
             self._unasked -= 1
         else:
             possible = self._reaching(self._outlines, slab.outlines, in_box)
             self._unasked = _STRETCHES_UNASKED if len(possible) > 2 / 3 * len(in_box) else 0
-        return self._reaching(np.column_stack([units[:, :-1], -bars]), slab.scaled, possible)
+        return self._reaching(self._units, slab.scaled, possible)
 
     def _reaching(self, queries: np.ndarray, items: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Those ``rows`` of the items whose product with some query isn't negative."""
@@ -188,8 +201,8 @@ class _Group:
             products_into(self._buffer, queries, items.take(rows[part], axis=0)).max(axis=0, out=best[part])
         return rows[best >= 0]
 
-    def _add(self, queries: Vectors, items: Vectors, rows: np.ndarray, columns: np.ndarray) -> None:
-        scores = dot_products(queries, items, rows, columns)
+    def _add(self, items: Vectors, rows: np.ndarray, columns: np.ndarray) -> None:
+        scores = dot_products(self._queries(), items, rows, columns)
         scores = rounded(scores) if self._criterion.cosine else scores
         kept = np.flatnonzero(scores > self._criterion.above)
         self._found.append((rows[kept].astype(np.int16), items.ids[columns[kept]], scores[kept]))

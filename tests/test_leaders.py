@@ -84,3 +84,21 @@ def test_most_items_are_ruled_out_for_a_whole_group_of_like_queries_at_once(monk
     slabs = (numbered(dice.normal(size=(2000, 30)), 2000 * number) for number in range(20))
     list(leaders.best_lists(queries, np.full(500, 5), NO_PAIRS, slabs, PREDICTIONS))
     assert 0 < sum(compared) < 0.2 * 500 * 40_000
+
+
+def test_a_pilot_spares_most_full_scores_from_the_first_slab_on(monkeypatch):
+    scored = []
+
+    def counted(buffer, left, right):
+        scored.append(len(left) * len(right) * (left.shape[1] >= 30))
+        return products_into(buffer, left, right)
+
+    monkeypatch.setattr(leaders, "products_into", counted)
+    dice = np.random.default_rng(5)
+    queries = numbered(dice.normal(1, 0.2, (500, 3)) @ dice.normal(size=(3, 30)) + dice.normal(0, 0.05, (500, 30)))
+    items = numbered(dice.normal(size=(8000, 30)))
+    lists = leaders.best_lists(queries, np.full(500, 5), NO_PAIRS, [items], PREDICTIONS)
+    owners, _, ids, _ = map(np.concatenate, zip(*lists))
+    expected = np.argsort(-queries.matrix @ items.matrix.T)[:, :5]
+    np.testing.assert_array_equal(ids.reshape(500, 5)[np.argsort(owners)], expected)
+    assert 0 < sum(scored) < 0.3 * 500 * 8000

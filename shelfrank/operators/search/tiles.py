@@ -7,7 +7,7 @@ distributed, even if a third of them are equal. Neither side is collected or bro
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, batched
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +37,9 @@ _SLAB_ITEMS = 2**15
 _BLOCKS_OF_LEADERS = 2
 _USUAL_LIMIT = 64
 
+# The excluded pairs of so many Arrow batches are bundled at a time.
+_BATCHES_PER_BUNDLE = 16
+
 _MAX_TASKS = 100_000
 _QUERY, _EXCLUDED, _ITEM = range(3)
 _LISTS = "{} bigint, recommends array<struct<{}:bigint,score:double>>"
@@ -199,7 +202,9 @@ class Tiling:
                 elif asking:
                     yield from (_as_batch(found, names) for found in best_lists(*asking, _slabs(batches), criterion))
 
-        tiles = self._dealt(queries, items.withColumn("turn", -self._mean_score()), excluded)
+        tiles = self._dealt(queries, items.withColumn("turn", -self._mean_score()), None)
+        if excluded is not None:
+            tiles = tiles.unionByName(self._bundled(excluded), allowMissingColumns=True)
         tiles = tiles.repartitionById(self.tasks, "tile").sortWithinPartitions(F.asc_nulls_first("turn"), "role")
         items_last = tiles.drop("turn").withColumn("is_item", F.col("role") == _ITEM)
         return self._merged(items_last.mapInArrow(lists, _LISTS.format(*names)), criterion, names)
@@ -221,13 +226,25 @@ class Tiling:
             merged = F.slice(merged, 1, criterion.limit)
         return parts.groupBy(query_id).agg(merged.alias("recommends"))
 
-    def _dealt(self, queries: DataFrame, items: DataFrame, excluded: DataFrame | None) -> DataFrame:
-        """Each query for every tile in its row, each item for every tile in its column, each pair for one."""
+    def _grid(self) -> list[Column]:
+        """The first tile of a row's cell, and the cell's numbers of rows and of columns of tiles."""
         tile_counts = (rows * columns for rows, columns in zip(self.query_blocks, self.item_blocks))
-        first_tile, rows, columns = (
+        return [
             F.get(number_array(per_cell), "cell")
             for per_cell in (accumulate(tile_counts, initial=0), self.query_blocks, self.item_blocks)
-        )
+        ]
+
+    def _bundled(self, excluded: DataFrame) -> DataFrame:
+        """The excluded ``pairs`` of each tile as bytes, many to a row, since they far outnumber the vectors."""
+        first_tile, rows, columns = self._grid()
+        tile = first_tile + _own_block("id", rows) * columns + _own_block("item_id", columns)
+        pairs = excluded.select(tile.cast("int").alias("tile"), "id", "item_id")
+        bundles = pairs.mapInArrow(_as_bundles, "tile int, pairs binary")
+        return bundles.withColumns({"role": F.lit(_EXCLUDED), "features": F.array()})
+
+    def _dealt(self, queries: DataFrame, items: DataFrame, excluded: DataFrame | None) -> DataFrame:
+        """Each query for every tile in its row, each item for every tile in its column, each pair for one."""
+        first_tile, rows, columns = self._grid()
 
         def placed(table: DataFrame, role: int, row: Column, column: Column) -> DataFrame:
             return table.select("*", F.lit(role).alias("role"), row.alias("row"), column.alias("column"))
@@ -250,6 +267,15 @@ def _mean_vector(vectors: DataFrame) -> list[float]:
     return [mean for _, mean in sorted(means.collect())]
 
 
+def _as_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in batched(batches, _BATCHES_PER_BUNDLE):
+        rows = pa.Table.from_batches(some).drop_null().sort_by("tile")
+        pairs = np.column_stack([rows["id"].to_numpy(), rows["item_id"].to_numpy()]).astype(np.int64, copy=False)
+        tiles, starts = np.unique(rows["tile"].to_numpy(), return_index=True)
+        bundles = [part.tobytes() for part in np.split(pairs, starts)[1:]]
+        yield pa.record_batch({"tile": tiles, "pairs": pa.array(bundles, pa.binary())})
+
+
 def _asking_side(batches: Iterator[pa.RecordBatch]) -> tuple[Vectors, np.ndarray, np.ndarray] | None:
     """A tile's queries, if it has any, in the order and precision in which they come; their limits; excluded pairs."""
     queries, pairs = [], [np.empty((2, 0), np.int64)]
@@ -257,7 +283,8 @@ def _asking_side(batches: Iterator[pa.RecordBatch]) -> tuple[Vectors, np.ndarray
         if role == _QUERY:
             queries.extend(rows)
         else:
-            pairs.extend(np.array([batch["id"].to_numpy(), batch["item_id"].to_numpy()], np.int64) for batch in rows)
+            bundles = (bundle for batch in rows for bundle in batch["pairs"].to_pylist())
+            pairs.extend(np.frombuffer(bundle, np.int64).reshape(-1, 2).T for bundle in bundles)
     if not queries:
         return None
     queries, pairs = pa.Table.from_batches(queries), np.hstack(pairs)
@@ -281,7 +308,7 @@ def _as_batch(lists: Lists, names: tuple[str, str]) -> pa.RecordBatch:
 
 
 def _own_block(id_column: str, block_count: Column) -> Column:
-    return F.pmod(F.xxhash64(id_column), block_count)
+    return F.pmod(F.xxhash64(F.col(id_column).cast("bigint")), block_count)
 
 
 def _every_block(block_count: Column) -> Column:

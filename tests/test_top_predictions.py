@@ -49,3 +49,21 @@ def test_a_large_catalogue_passes_by_with_the_likeliest_products_first(tables, m
     assert {user: [id_ for id_, _ in entries] for user, entries in exact.top_predictions(*tables, 5).collect()} == {
         user: [id_ for id_, _ in entries] for user, entries in brute_force.top_lists(USERS, PRODUCTS, 5).items()
     }
+
+
+def test_excluded_pairs_reach_their_tiles_many_to_a_row(spark, tables, monkeypatch):
+    rows_read, asking_side = spark.sparkContext.accumulator(0), tiles._asking_side
+
+    def counted(batches):
+        batches = list(batches)
+        rows_read.add(sum(map(len, batches)))
+        return asking_side(batches)
+
+    monkeypatch.setattr(tiles, "_asking_side", counted)
+    rated = [(user, product) for user in USERS for product in range(user, 3000, 2)]
+    lists = exact.top_predictions(*tables, 5, spark.createDataFrame(rated, "user_id int, product_id int"))
+    expected = brute_force.top_lists(USERS, PRODUCTS, 5, excluded=frozenset(rated))
+    assert {user: [id_ for id_, _ in entries] for user, entries in lists.collect()} == {
+        user: [id_ for id_, _ in entries] for user, entries in expected.items()
+    }
+    assert 0 < rows_read.value < len(rated) / 100

@@ -6,7 +6,7 @@ from typing import Self
 
 import numpy as np
 
-from shelfrank.llm.text.ragged import Ragged
+from shelfrank.llm.text.ragged import Ragged, ranges
 
 # Added to every count, so that ids which the training texts lack keep some probability.
 _PRIOR_COUNT = 0.1
@@ -41,3 +41,9 @@ class CodeTree:
         ids, branches = np.concatenate(ids), np.concatenate(branches, dtype=np.int32)
         paths = Ragged.of_lengths(branches[np.argsort(ids, kind="stable")], np.bincount(ids))
         return cls(paths, np.log(masses / masses[:, ::-1]).astype(np.float32).ravel())
+
+    def paths_to(self, ids: np.ndarray) -> Ragged:
+        """The paths of a few ids, at a cost that doesn't depend on the size of the tree."""
+        starts = self.paths.offsets.take(ids)
+        lengths = self.paths.offsets[1:].take(ids) - starts
+        return Ragged.of_lengths(self.paths.values.take(ranges(starts, lengths)), lengths)

@@ -116,14 +116,18 @@ class Network:
         shape, layers = self.shape, self.layers
         seen = self._forward(windows.tokens, layers)
         places, targets = self._targets(windows)
-        paths = self.tree.paths.take(targets)
+        paths = self.tree.paths_to(targets)
         nodes, signs = paths.values >> 1, (1 - 2 * (paths.values & 1)).astype(self.weights.dtype)
-        states, vectors = seen.states[np.repeat(places, paths.lengths)], layers.nodes[nodes]
-        logits = signs * np.einsum("ij,ij->i", states, vectors) + self.tree.log_odds[paths.values]
+        # These two have a row for every branch taken and dwarf all else, so they are scaled in place and never copied.
+        states, vectors = seen.states.take(np.repeat(places, paths.lengths), axis=0), layers.nodes.take(nodes, axis=0)
+        logits = signs * np.einsum("ij,ij->i", states, vectors) + self.tree.log_odds.take(paths.values)
         d_logits = (-signs / (1 + np.exp(np.minimum(logits, _MAX_LOGIT))))[:, None]
+        states *= d_logits
+        vectors *= d_logits
 
         d_states = np.zeros_like(seen.states)
-        d_states[places] = np.add.reduceat(d_logits * vectors, paths.offsets[:-1])
+        d_states[places] = np.add.reduceat(vectors, paths.offsets[:-1])
+        nodes, d_nodes = _sum_by_row(nodes, states, scratch=vectors)
         d_hidden = (d_states @ layers.contract.T) * (seen.hidden > 0)
         d_mixed = d_states + d_hidden @ layers.expand
         d_context = (d_mixed @ layers.value.T).reshape(seen.queries.shape)
@@ -136,7 +140,6 @@ class Network:
 
         d_distances = np.bincount(self._distances().clip(0).ravel(), d_scores.sum(0).ravel(), layers.distances.size)
         ids, d_embeddings = _sum_by_row(windows.tokens[:, :-1].ravel(), d_inputs.reshape(-1, shape.width))
-        nodes, d_nodes = _sum_by_row(nodes, d_logits * states)
         gradients = Layers(
             query=d_matching @ layers.key,
             key=d_matching.T @ layers.query,
@@ -220,8 +223,8 @@ def _layer_sizes(shape: Shape, ids: int) -> tuple[int, ...]:
     return *[shape.width] * 3, *[shape.hidden] * 2, math.ceil(shape.window / shape.width), ids, ids - 1
 
 
-def _sum_by_row(rows: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _sum_by_row(rows: np.ndarray, amounts: np.ndarray, scratch: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     order = rows.astype(np.min_scalar_type(rows.max())).argsort(kind="stable")
-    rows = rows[order].astype(np.int64)
-    firsts = np.flatnonzero(np.diff(rows, prepend=-1))
-    return rows[firsts], np.add.reduceat(amounts.take(order, axis=0), firsts)
+    rows = rows.take(order)
+    firsts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    return rows[firsts].astype(np.int64), np.add.reduceat(amounts.take(order, 0, scratch, mode="clip"), firsts)

@@ -104,8 +104,8 @@ def _descend(
         tokens, scored = binary_to_matrix(slab["tokens"], id_type), slab["scored"].to_numpy()
         for first in range(0, len(slab), step):
             rows, gradients = network.gradients(Windows(tokens[first : first + step], scored[first : first + step]))
-            squares[rows] += np.square(gradients).mean(1)
-            network.weights[rows] -= rate * gradients / np.sqrt(squares[rows, None])
+            squares[rows] = totals = squares.take(rows) + np.square(gradients).mean(1)
+            network.weights[rows] = network.weights.take(rows, axis=0) - rate * gradients / np.sqrt(totals)[:, None]
     changes = network.weights - start.weights
     rows = np.flatnonzero(changes.any(1))
     change = Ragged.of_lengths(changes[rows].ravel(), np.full(len(rows), changes.shape[1]))

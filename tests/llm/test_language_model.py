@@ -1,6 +1,7 @@
 """The attention model against its definition, and what it learns from a corpus."""
 
 import math
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
@@ -73,6 +74,21 @@ def test_gradients_match_finite_differences():
     np.testing.assert_allclose(analytic, numeric, atol=1e-5)
 
 
+def test_a_step_copies_nothing_of_the_size_of_the_vocabulary():
+    def peak_bytes(vocabulary_size: int) -> int:
+        network = Network.untrained(np.ones(vocabulary_size), END, Shape(), seed=1)
+        windows = cut_windows(as_ids([5, 0, 2]), np.zeros(1, int), np.zeros(1, int), network.shape, END)
+        network.gradients(windows)
+        tracemalloc.start()
+        try:
+            network.gradients(windows)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(50_000) < 1.5 * peak_bytes(1000)
+
+
 @pytest.mark.parametrize(("long_documents", "overrides"), [(0, {}), (1, {}), (1200, {}), (1, {"epochs": 3})])
 def test_every_token_is_a_target_once_per_epoch_at_any_size(spark, vocabulary, monkeypatch, long_documents, overrides):
     id_type, lengths, seen = vocabulary.id_type, [0, 1, 7, 8, 9, *[1000] * long_documents], Counter()
